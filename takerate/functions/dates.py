@@ -25,7 +25,7 @@ def _epoch() -> Column:
 
 def to_instant(utc_time: Column) -> Column:
     """The instant of a zoneless UTC time. Watermarks accept only instants."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), utc_time))
+    return F.timestamp_seconds((utc_time - _epoch()).cast("decimal(18,6)"))
 
 
 def to_utc_time(instant: Column) -> Column:

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from takerate.functions.parsing import computed_once
@@ -46,8 +46,6 @@ def screen(raw: DataFrame, readers: Readers) -> Screened:
 def quarantine(rejected: DataFrame, folder: str | None = None) -> str:
     """Add rejected rows to a Parquet folder, a new one in the shared folder by default, and name it."""
     folder = folder or new_folder(rejected.sparkSession, "quarantine")
-    written = Observation()
-    rejected.observe(written, F.count("*").alias("n_rows")).write.mode("append").parquet(folder)
-    n_rows = written.get["n_rows"]
-    log.log(logging.WARNING if n_rows else logging.INFO, "%d rows set aside in %s", n_rows, folder)
+    rejected.write.mode("append").parquet(folder)
+    log.info("rows that can't be used are set aside in %s", folder)
     return folder

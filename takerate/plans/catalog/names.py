@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from takerate.functions.text import tidy_name
 from takerate.operators.similarity import similar_texts
 from takerate.plans.orders.dimensions import has_gold_flag
+from takerate.queries import query
 from takerate.scratch import materialize
 from takerate.sources.tables import read_table
 
@@ -45,11 +46,13 @@ def names_with_slips(parceiro: DataFrame) -> DataFrame:
     )
 
 
+@query
 def customer_directory_masked(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers for analysts, without their names."""
     return masked_directory(read_table(spark, data_dir, "cliente"))
 
 
+@query
 def similar_partner_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Partner names that differ by a typing slip, which the exact uniqueness check misses."""
     return names_with_slips(read_table(spark, data_dir, "parceiro"))

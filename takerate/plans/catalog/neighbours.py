@@ -7,6 +7,7 @@ from takerate.functions.parsing import computed_once
 from takerate.functions.text import terms
 from takerate.operators.similarity import similar_sets
 from takerate.operators.vectors import is_usable, nearest_neighbours
+from takerate.queries import query
 from takerate.sources.tables import read_table
 
 # A description with fewer distinct terms says too little to call anything its duplicate.
@@ -28,11 +29,13 @@ def usable_embeddings(embeddings: DataFrame) -> DataFrame:
     return usable.select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
 
 
+@query
 def near_duplicate_products(spark: SparkSession, data_dir: str, max_distance: float = 0.6) -> DataFrame:
     """Products listed more than once under nearly the same description."""
     return near_duplicates(read_table(spark, data_dir, "produto"), max_distance)
 
 
+@query
 def embedding_neighbours(spark: SparkSession, data_dir: str, k: int = 2, seed: int = 0) -> DataFrame:
     """Approximate nearest neighbours of every vector."""
     vectors = usable_embeddings(read_table(spark, data_dir, "embeddings"))

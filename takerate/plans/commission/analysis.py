@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from takerate.functions.dates import month_label
+from takerate.functions.dates import month_label, month_number
 from takerate.functions.money import FINE_MONEY, MONEY, bonus, money_sum, or_zero, ratio
 from takerate.operators.running import running
 from takerate.plans.commission import flat_rate
@@ -16,9 +16,12 @@ from takerate.plans.commission.category_rate import (
     compute_report,
     monthly_report,
 )
+from takerate.plans.metrics.partners import monthly_revenue
 from takerate.plans.orders.book import OrderBook
+from takerate.plans.orders.cleaning import orders_clean
 from takerate.plans.orders.dimensions import sold_lines
-from takerate.scratch import materialize
+from takerate.queries import query
+from takerate.scratch import materialize, materialize_measured
 from takerate.sources.tables import folder_tables, read_table
 
 
@@ -80,6 +83,24 @@ def share_of_revenue(lines: DataFrame) -> DataFrame:
     )
 
 
+def churn_by_share(shares: DataFrame, orders: DataFrame) -> DataFrame:
+    """Partner months by the whole percent of revenue paid, and how often the next month had no sale.
+
+    The latest month has no next one yet, and a month without positive revenue has no meaningful share.
+    """
+    selling, seen = materialize_measured(monthly_revenue(orders).drop("revenue"), latest=F.max("month_number"))
+    percent = F.floor(F.col("payable") * 100 / F.col("revenue")).cast("bigint")
+    n_lost = F.count_if(F.col("stayed").isNull())
+    return (
+        shares.withColumn("month_number", month_number(F.col("month").cast("date")) + 1)
+        .filter((F.col("revenue") > 0) & (F.col("month_number") <= F.lit(seen["latest"])))
+        .join(selling.withColumn("stayed", F.lit(True)), ["id_parceiro", "month_number"], "left")
+        .groupBy(percent.alias("payable_percent"))
+        .agg(F.count("*").alias("n_partner_months"), n_lost.alias("n_lost"))
+        .withColumn("churn_rate", ratio("n_lost", "n_partner_months"))
+    )
+
+
 def category_yield(lines: DataFrame) -> DataFrame:
     """Revenue and commission per month, category and subcategory, with subtotals and a total."""
     levels = ("month", "id_categoria", "id_subcategoria")
@@ -106,6 +127,7 @@ def category_yield(lines: DataFrame) -> DataFrame:
     return totals.select(level.alias("level"), "*", ratio("commission", "revenue").alias("effective_rate"))
 
 
+@query
 def commission_mode_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partner and month, how far the flat-rate edition (written) is from the category rates."""
     tables = folder_tables(spark, data_dir)
@@ -119,17 +141,26 @@ def commission_mode_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.withColumn("payable_gap", payable_difference("written", "documented"))
 
 
+@query
 def partner_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each partner's monthly statement: every order's commission, the running total and the bonus so far."""
     commissions = materialize(commission_per_order(sold_lines(spark, data_dir)))
     return statements(commissions, read_table(spark, data_dir, "parceiro"))
 
 
+@query
 def commission_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each partner's monthly revenue goes to commission."""
     return share_of_revenue(sold_lines(spark, data_dir))
 
 
+@query
+def churn_by_commission_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether partners that pay a larger share of their revenue stop selling more often."""
+    return churn_by_share(commission_share(spark, data_dir), orders_clean(spark, data_dir))
+
+
+@query
 def commission_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commission that each category and subcategory earns per month, with subtotals."""
     return category_yield(sold_lines(spark, data_dir))

@@ -15,6 +15,7 @@ from takerate.plans.commission.period import ALL_MONTHS, Period
 from takerate.plans.orders.book import OrderBook
 from takerate.plans.orders.cleaning import ORDER_KEY, with_line_total
 from takerate.plans.orders.dimensions import sell, with_commission
+from takerate.queries import query
 from takerate.scratch import materialize
 from takerate.sources.tables import Tables, folder_tables
 from takerate.sources.warehouse import Table, Warehouse
@@ -129,6 +130,7 @@ def store_report(warehouse: Warehouse, period: Period = ALL_MONTHS) -> None:
     report_table(warehouse).replace_partitions(monthly_report(commissions), period.covers)
 
 
+@query
 def normalized_orders_documented(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated order table: one row per order and partner, holding only that partner's items."""
     warehouse = Warehouse.scratch(spark)
@@ -136,6 +138,7 @@ def normalized_orders_documented(spark: SparkSession, data_dir: str) -> DataFram
     return orders_table(warehouse).read().select(*NORMALIZED_COLUMNS)
 
 
+@query
 def order_commission_documented(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commission per order and partner, each item charged at its category's rate."""
     warehouse, tables = Warehouse.scratch(spark), folder_tables(spark, data_dir)
@@ -144,6 +147,7 @@ def order_commission_documented(spark: SparkSession, data_dir: str) -> DataFrame
     return commission_table(warehouse).read()
 
 
+@query
 def monthly_commission_documented(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main report: each partner's monthly commission, bonus and amount to pay."""
     warehouse, tables = Warehouse.scratch(spark), folder_tables(spark, data_dir)

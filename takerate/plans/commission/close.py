@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from takerate.functions.dates import month_label
 from takerate.functions.money import money_sum
-from takerate.plans.commission import category_rate
+from takerate.plans.commission import category_rate, flat_rate
 from takerate.plans.commission.category_rate import BONUS, MONTH, PAYABLE
 from takerate.plans.commission.period import ALL_MONTHS, LAST_MONTH, Period
 from takerate.plans.orders.cleaning import typed_orders
 from takerate.plans.quality.raw_zone import store_raw
+from takerate.queries import query
 from takerate.session import concurrently
 from takerate.sources.metadata import read_metadata
 from takerate.sources.tables import folder_tables, raw_zone_tables
@@ -27,21 +28,18 @@ INPUT_TABLES = ("pedido", "item_pedido", "produto", "subcategoria", "categoria",
 RETRY_DELAY_SECONDS = 60
 
 
-def stages_between(first_stage: str, last_stage: str) -> tuple[str, ...]:
-    """The stages from one to another, both included."""
-    stages = STAGES[STAGES.index(first_stage) : STAGES.index(last_stage) + 1]
+def _run_stages(runs: Mapping[str, Callable[[], None]], first: str, last: str, retry_delay_seconds: float) -> None:
+    stages = STAGES[STAGES.index(first) : STAGES.index(last) + 1]
     if not stages:
-        raise ValueError(f"stage {first_stage} comes after {last_stage}")
-    return stages
-
-
-def _with_one_retry(stage: str, run: Callable[[], None], delay_seconds: float) -> None:
-    try:
-        run()
-    except Exception:
-        log.exception("stage %s failed; trying once more in %s seconds", stage, delay_seconds)
-        time.sleep(delay_seconds)
-        run()
+        raise ValueError(f"stage {first} comes after {last}")
+    for stage in stages:
+        try:
+            runs[stage]()
+        except Exception:
+            log.exception("stage %s failed; trying once more in %s seconds", stage, retry_delay_seconds)
+            time.sleep(retry_delay_seconds)
+            runs[stage]()
+        log.info("stage %s is done", stage)
 
 
 def close_period(
@@ -62,9 +60,23 @@ def close_period(
         "commission": partial(category_rate.store_commission, warehouse, tables, period),
         "report": partial(category_rate.store_report, warehouse, period),
     }
-    for stage in stages_between(first_stage, last_stage):
-        _with_one_retry(stage, runs[stage], retry_delay_seconds)
-        log.info("stage %s done for %s to %s", stage, period.first, period.last)
+    _run_stages(runs, first_stage, last_stage, retry_delay_seconds)
+
+
+def close_flat_rate(
+    warehouse: Warehouse,
+    first_stage: str = STAGES[0],
+    last_stage: str = STAGES[-1],
+    retry_delay_seconds: float = RETRY_DELAY_SECONDS,
+    strict: bool = True,
+) -> None:
+    """Run the stages of the flat-rate edition in the same way. They always rebuild their whole tables."""
+    runs = {
+        "orders": partial(flat_rate.store_orders, warehouse, raw_zone_tables(warehouse), strict),
+        "commission": partial(flat_rate.store_commission, warehouse),
+        "report": partial(flat_rate.store_report, warehouse),
+    }
+    _run_stages(runs, first_stage, last_stage, retry_delay_seconds)
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:
@@ -88,6 +100,7 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
     )
 
 
+@query
 def monthly_close_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill all earlier months, then close the latest with a stop and restart; the control totals."""
     warehouse, tables, metadata = Warehouse.scratch(spark), folder_tables(spark, data_dir), read_metadata()

@@ -19,6 +19,7 @@ from takerate.operators.hot_keys import HotKeys
 from takerate.plans.commission.category_rate import BONUS, COMMISSION, MONTH, PAYABLE, REPORT_COLUMNS, item_map
 from takerate.plans.orders.attribution import PAID_AMOUNT, price_ties, unseparated_line_id
 from takerate.plans.orders.dimensions import with_category
+from takerate.queries import query
 from takerate.scratch import materialize
 from takerate.session import concurrently
 from takerate.sources.tables import Tables, folder_tables
@@ -164,6 +165,7 @@ def store_report(warehouse: Warehouse) -> None:
     report_table(warehouse).replace(daily_report(commission_table(warehouse).read()))
 
 
+@query
 def flat_rate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat-rate order table, with cross-matched shared orders and doubled items."""
     warehouse = Warehouse.scratch(spark)
@@ -171,6 +173,7 @@ def flat_rate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders_table(warehouse).read().select(*ORDER_COLUMNS)
 
 
+@query
 def flat_rate_commission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six percent of every row of the flat-rate order table."""
     warehouse = Warehouse.scratch(spark)
@@ -179,6 +182,7 @@ def flat_rate_commission(spark: SparkSession, data_dir: str) -> DataFrame:
     return commission_table(warehouse).read()
 
 
+@query
 def flat_rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat-rate report: labelled by month, but summed and rewarded per day."""
     warehouse = Warehouse.scratch(spark)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from takerate.functions.parsing import computed_once, read_id
 from takerate.operators.quarantine import null_names, quarantine
 from takerate.plans.orders.cleaning import ORDER_COLUMNS, ORDER_READERS, typed_orders, with_day
+from takerate.queries import query
 from takerate.scratch import materialize
 from takerate.sources.tables import read_table
 
@@ -91,6 +92,7 @@ def quarantine_lines(pedido_remessa: DataFrame, folder: str | None = None) -> st
     return quarantine(rejected.select("id_linha", "nm_arquivo", "nr_linha", "ds_linha", "reason"), folder)
 
 
+@query
 def delivery_file_parse(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Every redelivered line with its status and typed values. Rejected lines are also set aside."""
     pedido_remessa = read_table(spark, data_dir, "pedido_remessa")
@@ -98,6 +100,7 @@ def delivery_file_parse(spark: SparkSession, data_dir: str, quarantine_dir: str
     return parse_lines(pedido_remessa).select("id_linha", "nr_remessa", "status", *ORDER_COLUMNS)
 
 
+@query
 def delivery_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which order rows the redeliveries would keep, remove and add, to audit them before applying."""
     orders = typed_orders(read_table(spark, data_dir, "pedido"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from takerate.plans.corrections.deliveries import corrections, latest_delivery_per_day
 from takerate.plans.orders.cleaning import current_orders, orders_clean
+from takerate.queries import query
 from takerate.sources.tables import read_table
 from takerate.sources.warehouse import Table, Warehouse
 
@@ -29,6 +30,7 @@ def reload_days(table: Table, corrected: DataFrame) -> None:
     table.replace_partitions(delivered_days(corrected))
 
 
+@query
 def order_partition_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored order table after each delivery has replaced just its days."""
     table = reloaded_table(Warehouse.scratch(spark))

@@ -11,6 +11,7 @@ from takerate.plans.corrections.deliveries import corrections, on_days_of
 from takerate.plans.corrections.reload import delivered_days
 from takerate.plans.orders.book import OrderBook
 from takerate.plans.orders.cleaning import current_orders, typed_items, typed_orders
+from takerate.queries import query
 from takerate.scratch import materialize
 from takerate.sources.tables import Tables, folder_tables
 from takerate.sources.warehouse import Table, Warehouse
@@ -56,6 +57,7 @@ def restate(report: Table, tables: Tables, corrected: DataFrame) -> DataFrame:
     return materialize(changes)
 
 
+@query
 def commission_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partners and months whose commission changes when the corrected days reach the stored report."""
     tables, report = folder_tables(spark, data_dir), report_table(Warehouse.scratch(spark))

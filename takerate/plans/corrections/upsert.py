@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from takerate.plans.corrections.deliveries import corrections
 from takerate.plans.orders.cleaning import ORDER_KEY, ORDER_VALUES, VERSION_ORDER, orders_clean, with_day
+from takerate.queries import query
 from takerate.scratch import materialize
 from takerate.sources.tables import read_table
 from takerate.sources.warehouse import Table, Warehouse
@@ -53,6 +54,7 @@ def with_action(stored: DataFrame) -> DataFrame:
     return stored.select(*ORDER_KEY, *ORDER_VALUES, "partition", "nr_remessa", action.alias("action"))
 
 
+@query
 def order_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored order table after corrected and additional rows are merged in; nothing is deleted."""
     table = merged_table(Warehouse.scratch(spark))

@@ -9,6 +9,7 @@ from takerate.functions.dates import month_label
 from takerate.functions.money import or_zero
 from takerate.operators.hot_keys import HotKeys
 from takerate.plans.orders.cleaning import orders_clean, read_items
+from takerate.queries import query
 from takerate.scratch import materialize
 from takerate.session import concurrently, setting, shuffle_width
 from takerate.sources.warehouse import Table, Warehouse
@@ -62,6 +63,7 @@ def branch_report(warehouse: Warehouse) -> DataFrame:
         return materialize(report)
 
 
+@query
 def bucketed_order_store(spark: SparkSession, data_dir: str, n_buckets: int | None = None) -> DataFrame:
     """Store orders and items bucketed by order; the branch report answered from those tables."""
     warehouse = Warehouse.scratch(spark)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from takerate.plans.orders.attribution import item_attribution
+from takerate.queries import query
 from takerate.scratch import new_folder
 
 DOCUMENT_SCHEMA = """
@@ -52,6 +53,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(DOCUMENT_SCHEMA).json(folder, mode="FAILFAST")
 
 
+@query
 def order_documents_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Export the attributed orders into a new folder of JSON lines; the items read back from it."""
     folder = folder or new_folder(spark, "order-documents")

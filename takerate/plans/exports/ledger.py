@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from takerate.functions.money import MONEY
 from takerate.operators.running import running
 from takerate.plans.orders.cleaning import ORDER_KEY, orders_clean
+from takerate.queries import query
 from takerate.scratch import materialize, new_folder
 from takerate.session import shuffle_width
 from takerate.sources.delimited import dialect, write_delimited
@@ -32,6 +33,7 @@ def write_ledger(lines: DataFrame, folder: str) -> None:
     write_delimited(ranged.sortWithinPartitions("line_number"), folder)
 
 
+@query
 def order_ledger_sorted(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Export the ledger into a new folder; its lines read back from there."""
     folder = folder or new_folder(spark, "ledger")

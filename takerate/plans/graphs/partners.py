@@ -10,6 +10,7 @@ from takerate.operators import graph
 from takerate.operators.communities import louvain
 from takerate.operators.running import with_previous
 from takerate.plans.orders.cleaning import orders_clean
+from takerate.queries import query
 from takerate.scratch import materialize
 from takerate.sources.tables import read_table
 
@@ -55,16 +56,19 @@ def most_attractive(orders: DataFrame, parceiro: DataFrame, top: int = 5) -> Dat
     return leaders.withColumnRenamed("id", "id_parceiro")
 
 
+@query
 def partner_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How tightly knit the circle of partners is that each partner shares orders with."""
     return circles(read_table(spark, data_dir, "pedido"))
 
 
+@query
 def partner_communities(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Communities of partners, from the graph weighted by the orders they share."""
     return communities(read_table(spark, data_dir, "pedido"), seed)
 
 
+@query
 def top_partners_in_subgraph(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     """The registered partners that customers most tend to move to."""
     return most_attractive(orders_clean(spark, data_dir), read_table(spark, data_dir, "parceiro"), top)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from takerate.functions.money import ratio
 from takerate.operators import graph
 from takerate.plans.orders.cleaning import typed_items
+from takerate.queries import query
 from takerate.scratch import materialize
 from takerate.sources.tables import read_table
 
@@ -62,17 +63,20 @@ def companion_chains(baskets: DataFrame) -> DataFrame:
     return graph.transitive_closure(companions).toDF("id_from", "id_to", "hops")
 
 
+@query
 def copurchase_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links between products bought together, with their strength."""
     return weighted_links(read_baskets(spark, data_dir))
 
 
+@query
 def product_pagerank(spark: SparkSession, data_dir: str, iterations: int = 10) -> DataFrame:
     """How central each linked product is."""
     edges = materialize(_neighbours(read_baskets(spark, data_dir)).drop("weight"))
     return graph.pagerank(edges, iterations).withColumnRenamed("id", "id_produto")
 
 
+@query
 def product_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of products that are linked through common orders, named by their smallest id."""
     baskets = read_baskets(spark, data_dir)
@@ -80,16 +84,19 @@ def product_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.toDF("id_produto", "component", "component_size")
 
 
+@query
 def product_shortest_paths(spark: SparkSession, data_dir: str, source: int | None = None) -> DataFrame:
     """How far each linked product is from one source product; null if it can't be reached."""
     return distances_from(read_baskets(spark, data_dir), source)
 
 
+@query
 def dearer_neighbour_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dearer products bought together with each product, as upsell candidates."""
     return dearer_neighbours(read_baskets(spark, data_dir), typed_items(read_table(spark, data_dir, "item_pedido")))
 
 
+@query
 def companion_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's "most often bought with" link, followed to its end."""
     return companion_chains(read_baskets(spark, data_dir))

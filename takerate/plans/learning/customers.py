@@ -3,15 +3,15 @@
 import math
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import AFTSurvivalRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from takerate.plans.learning.common import Learned, is_held_out, learned
+from takerate.plans.learning.common import Learned, fit_and_score, is_held_out, learned
 from takerate.plans.orders.cleaning import orders_clean
 from takerate.plans.orders.dimensions import gold_customers, has_gold_flag, with_tier
+from takerate.queries import query
 from takerate.scratch import materialize_measured
 from takerate.sources.tables import read_table
 
@@ -38,19 +38,9 @@ def classify_gold(orders: DataFrame, cliente: DataFrame) -> Learned:
     )
     buyers = _shopping_days(orders).groupBy("id_cliente").agg(array_to_vector(habits).alias("features"))
     listed = cliente.groupBy("id_cliente").agg(F.bool_or(has_gold_flag()).alias("is_gold"))
-    held_out, label = is_held_out("id_cliente"), F.col("label")
-    customers, gold_share = materialize_measured(
-        buyers.join(listed, "id_cliente").withColumn("label", F.col("is_gold").cast("double")),
-        training=F.avg(F.when(~held_out, label)),
-        held_out=F.avg(F.when(held_out, label)),
-    )
-    if gold_share["training"] in (None, 0, 1):
-        model, scored = None, customers.filter(held_out).withColumn("probability", F.lit(gold_share["training"] or 0.0))
-    else:
-        model = LogisticRegression(regParam=0.001, tol=1e-5).fit(customers.filter(~held_out))
-        scored = model.transform(customers.filter(held_out)).withColumn("probability", vector_to_array("probability")[1])
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
-    area = None if gold_share["held_out"] in (None, 0, 1) else evaluator.evaluate(scored)
+    customers = buyers.join(listed, "id_cliente").withColumn("held_out", is_held_out("id_cliente"))
+    regression = LogisticRegression(regParam=0.001, tol=1e-5)
+    scored, model, area = fit_and_score(regression, customers, "is_gold", ["id_cliente"])
     rows = scored.select("id_cliente", "is_gold", "probability", (F.col("probability") > 0.5).alias("predicted"))
     return learned("gold customers", rows, model, area_under_roc=area)
 
@@ -99,11 +89,13 @@ def model_return_time(orders: DataFrame, cliente: DataFrame) -> Learned:
     return learned("time to second purchase", rows, model, **report)
 
 
+@query
 def gold_customer_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely customers that the model hasn't seen are to be gold, judged by their buying."""
     return classify_gold(orders_clean(spark, data_dir), read_table(spark, data_dir, "cliente")).rows
 
 
+@query
 def repurchase_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time until each customer's second purchase, observed and modelled."""
     return model_return_time(orders_clean(spark, data_dir), read_table(spark, data_dir, "cliente")).rows

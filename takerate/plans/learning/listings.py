@@ -16,6 +16,7 @@ from takerate.functions.money import ratio
 from takerate.functions.text import terms
 from takerate.plans.learning.common import Learned, in_fixed_order, is_held_out, learned
 from takerate.plans.orders.cleaning import distinct_items, typed_items
+from takerate.queries import query
 from takerate.scratch import materialize_measured
 from takerate.sources.tables import Tables, folder_tables
 
@@ -102,11 +103,13 @@ def model_prices(tables: Tables) -> Learned:
     return learned("product prices", rows, model, **errors)
 
 
+@query
 def product_category_classifier(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Categories predicted from descriptions, so that uncategorised products can be given a rate."""
     return classify_categories(folder_tables(spark, data_dir), seed).rows
 
 
+@query
 def product_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usual price of products as predicted from their catalog entry, to suggest prices for listings."""
     return model_prices(folder_tables(spark, data_dir)).rows

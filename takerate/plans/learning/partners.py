@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from takerate.functions.money import ratio
 from takerate.plans.learning.common import Learned, in_fixed_order, learned
 from takerate.plans.orders.cleaning import orders_clean
+from takerate.queries import query
 from takerate.scratch import materialize, materialize_measured
 from takerate.session import concurrently
 
@@ -70,11 +71,13 @@ def segment(features: DataFrame, k: int = 2, seed: int = 0) -> Learned:
     return learned("partner segments", rows, model, centres=centres, silhouette=silhouette)
 
 
+@query
 def partner_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scaled model features for every partner: volume, ticket size, idle days and spacing of sales."""
     return scaled_features(orders_clean(spark, data_dir))
 
 
+@query
 def partner_segments(spark: SparkSession, data_dir: str, k: int = 2, seed: int = 0) -> DataFrame:
     """Partners segmented by their selling behaviour."""
     return segment(partner_features(spark, data_dir), k, seed).rows

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from takerate.plans.graphs.products import read_baskets
 from takerate.plans.orders.book import OrderBook, purchases
 from takerate.plans.orders.dimensions import with_category
+from takerate.queries import query
 from takerate.scratch import materialize, materialize_counted
 from takerate.sources.tables import folder_tables
 
@@ -72,6 +73,7 @@ def category_sequences(bought: DataFrame, min_support: float = 0.02, max_length:
     )
 
 
+@query
 def basket_rules(
     spark: SparkSession, data_dir: str, min_support: float = 0.002, min_confidence: float = 0.6
 ) -> DataFrame:
@@ -79,6 +81,7 @@ def basket_rules(
     return association_rules(read_baskets(spark, data_dir), min_support, min_confidence)
 
 
+@query
 def purchase_sequences(spark: SparkSession, data_dir: str, min_support: float = 0.02, max_length: int = 5) -> DataFrame:
     """The sequences of product categories that many customers buy one after another."""
     tables = folder_tables(spark, data_dir)

@@ -9,6 +9,7 @@ from takerate.operators.running import with_row_number
 from takerate.operators.series import day_gaps
 from takerate.plans.orders.cleaning import orders_clean
 from takerate.plans.orders.dimensions import gold_customers, with_tier
+from takerate.queries import query
 from takerate.scratch import materialize_counted
 from takerate.sources.tables import read_table
 
@@ -96,21 +97,25 @@ def value_scores(orders: DataFrame) -> DataFrame:
     return customers.join(scores, "id_cliente")
 
 
+@query
 def partner_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of a partner's new customers come back to it in later months."""
     return cohorts(orders_clean(spark, data_dir))
 
 
+@query
 def repurchase_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long customers take to buy from the same partner again."""
     return repurchase_gaps(orders_clean(spark, data_dir))
 
 
+@query
 def gold_acquisition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of gold customers among each partner's newly won customers, per month."""
     return gold_share_of_acquisitions(orders_clean(spark, data_dir), read_table(spark, data_dir, "cliente"))
 
 
+@query
 def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer scored from 1 to 5 on recency, frequency and spending."""
     return value_scores(orders_clean(spark, data_dir))

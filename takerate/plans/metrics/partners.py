@@ -8,6 +8,7 @@ from takerate.functions.money import MONEY, money_sum, ratio
 from takerate.operators.distributions import rank_values
 from takerate.operators.series import fill_days, smooth
 from takerate.plans.orders.cleaning import orders_clean
+from takerate.queries import query
 from takerate.scratch import materialize, materialize_measured
 from takerate.sources.tables import read_table
 
@@ -26,6 +27,26 @@ def find_inactive(orders: DataFrame, parceiro: DataFrame, months: int = 3, days:
     )
 
 
+def find_unusually_silent(orders: DataFrame, factor: int = 5, min_sale_days: int = 5) -> DataFrame:
+    """The partners whose silence up to the latest order is over ``factor`` times their usual gap."""
+    rhythms, seen = materialize_measured(
+        orders.groupBy("id_parceiro").agg(
+            F.count_distinct("partition").alias("n_sale_days"),
+            F.max("partition").alias("last_sale"),
+            F.datediff(F.max("partition"), F.min("partition")).alias("span"),
+        ),
+        today=F.unix_date(F.max("last_sale")),
+    )
+    silence, n_gaps = F.lit(seen["today"]) - F.unix_date("last_sale"), F.col("n_sale_days") - 1
+    return rhythms.filter((F.col("n_sale_days") >= min_sale_days) & (silence * n_gaps > factor * F.col("span"))).select(
+        "id_parceiro",
+        "n_sale_days",
+        "last_sale",
+        silence.alias("days_silent"),
+        ratio("span", n_gaps).alias("usual_gap_days"),
+    )
+
+
 def monthly_revenue(orders: DataFrame) -> DataFrame:
     """Each partner's ``revenue`` per ``month_number`` with a sale."""
     months = orders.groupBy("id_parceiro", month_number(F.col("partition")).alias("month_number"))
@@ -100,21 +121,31 @@ def daily_trend(orders: DataFrame, alpha: float = 0.2) -> DataFrame:
     return smooth(series.withColumns(moving), ["id_parceiro"], "revenue", alpha)
 
 
+@query
 def inactive_partners(spark: SparkSession, data_dir: str, months: int = 3, days: int = 0) -> DataFrame:
     """The partners who haven't sold for the given months and days, or never sold."""
     return find_inactive(orders_clean(spark, data_dir), read_table(spark, data_dir, "parceiro"), months, days)
 
 
+@query
+def partner_silence_alerts(spark: SparkSession, data_dir: str, factor: int = 5) -> DataFrame:
+    """Partners silent for far longer than is usual for them: days for a large seller, months for a small one."""
+    return find_unusually_silent(orders_clean(spark, data_dir), factor)
+
+
+@query
 def partner_churn_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partner base month by month, with the share of last month's sellers that was lost."""
     return churn(orders_clean(spark, data_dir))
 
 
+@query
 def partner_monthly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All partners ranked by revenue in each month, and how they moved."""
     return rank_by_revenue(orders_clean(spark, data_dir))
 
 
+@query
 def partner_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each partner's daily revenue with moving and smoothed values, to spot falling sales."""
     return daily_trend(orders_clean(spark, data_dir))

@@ -10,6 +10,7 @@ from takerate.plans.orders.attribution import attribute_items
 from takerate.plans.orders.book import OrderBook, purchases
 from takerate.plans.orders.cleaning import ORDER_KEY, current_orders, distinct_items, read_items
 from takerate.plans.orders.dimensions import gold_customers, with_category, with_tier
+from takerate.queries import query
 from takerate.scratch import materialize
 from takerate.sources.tables import Tables, folder_tables
 
@@ -68,23 +69,27 @@ def best_sellers(items: DataFrame, tables: Tables, top: int = 10) -> DataFrame:
     return leaders.join(totals, "id_categoria").select(*leaders.columns, share)
 
 
+@query
 def product_repurchase_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how soon each product is bought again."""
     return product_repurchase_gaps(purchases(OrderBook.of(folder_tables(spark, data_dir))))
 
 
+@query
 def product_gold_acquisition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that bring partners gold customers, and whether those customers come back."""
     tables = folder_tables(spark, data_dir)
     return gold_share_by_first_product(OrderBook.of(tables), tables["cliente"])
 
 
+@query
 def category_quarter_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's yearly item revenue with one column per quarter."""
     tables = folder_tables(spark, data_dir)
     return quarterly_revenue(OrderBook.of(tables), tables)
 
 
+@query
 def top_products_by_category(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """The best-selling products of each category, with their share of its revenue."""
     return best_sellers(read_items(spark, data_dir), folder_tables(spark, data_dir), top)

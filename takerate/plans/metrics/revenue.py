@@ -13,6 +13,7 @@ from takerate.functions.text import blank_as_null
 from takerate.operators.cubes import distinct_per_cell
 from takerate.plans.orders.cleaning import orders_clean
 from takerate.plans.orders.dimensions import gold_customers, with_tier
+from takerate.queries import query
 from takerate.scratch import materialize
 from takerate.sources.tables import Tables, folder_tables
 
@@ -84,11 +85,13 @@ def value_bands(orders: DataFrame, limits: Limits = BAND_LIMITS) -> DataFrame:
     )
 
 
+@query
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, orders and customers by state, month and customer tier, with all subtotals."""
     return cube(orders_clean(spark, data_dir), folder_tables(spark, data_dir))
 
 
+@query
 def order_value_bands(spark: SparkSession, data_dir: str, limits: Limits = BAND_LIMITS) -> DataFrame:
     """A histogram of paid amounts per month."""
     return value_bands(orders_clean(spark, data_dir), limits)

@@ -18,6 +18,7 @@ from takerate.plans.orders.cleaning import (
     typed_orders,
     with_line_total,
 )
+from takerate.queries import query
 from takerate.scratch import materialize
 from takerate.sources.tables import Tables, folder_tables
 
@@ -116,6 +117,7 @@ def probe_order(tables: Tables, order_id: int | None) -> DataFrame:
     )
 
 
+@query
 def multi_partner_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that several partners share, with those partners and what they were paid together."""
     return (
@@ -130,16 +132,19 @@ def multi_partner_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
 def untrackable_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shared orders whose items can't be traced to partners because different products cost the same."""
     return find_untrackable(folder_tables(spark, data_dir))
 
 
+@query
 def item_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item with the partner that sold it."""
     return attribute_items(OrderBook.of(folder_tables(spark, data_dir)))
 
 
+@query
 def order_match_probe(spark: SparkSession, data_dir: str, order_id: int | None = None) -> DataFrame:
     """Which items of one shared order match which partner; by default the first untrackable order."""
     tables = folder_tables(spark, data_dir)

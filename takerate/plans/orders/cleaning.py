@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from takerate.functions.money import line_total
 from takerate.functions.parsing import read_amount, read_quantity, read_time
 from takerate.operators.quarantine import Readers, quarantine, read_values, screen
+from takerate.queries import query
 from takerate.sources.tables import read_table
 
 ORDER_READERS: Readers = {
@@ -69,6 +70,7 @@ def distinct_items(items: DataFrame) -> DataFrame:
     return with_line_total(items.select(*ITEM_COLUMNS).distinct())
 
 
+@query
 def orders_typed(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Typed order rows. Those that can't be used are set aside with their failing columns."""
     screened = screen(read_table(spark, data_dir, "pedido"), ORDER_READERS)
@@ -76,6 +78,7 @@ def orders_typed(spark: SparkSession, data_dir: str, quarantine_dir: str | None
     return screened.valid
 
 
+@query
 def orders_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per order and partner, however often it was sent or changed."""
     return current_orders(typed_orders(read_table(spark, data_dir, "pedido")))
@@ -86,6 +89,7 @@ def read_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_items(typed_items(read_table(spark, data_dir, "item_pedido")))
 
 
+@query
 def order_items_clean(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Distinct typed order lines with exact totals. Those that can't be used are set aside."""
     screened = screen(read_table(spark, data_dir, "item_pedido"), ITEM_READERS)

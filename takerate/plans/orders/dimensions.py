@@ -11,6 +11,7 @@ from takerate.functions.money import line_commission
 from takerate.functions.parsing import read_rate
 from takerate.plans.orders.attribution import ATTRIBUTION_COLUMNS, attribute_items
 from takerate.plans.orders.book import OrderBook
+from takerate.queries import query
 from takerate.scratch import materialize
 from takerate.sources.tables import Tables, folder_tables
 
@@ -69,6 +70,7 @@ def sell(book: OrderBook, tables: Tables) -> DataFrame:
     return lines.select(*ATTRIBUTION_COLUMNS, *found)
 
 
+@query
 def sold_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows behind the reports: attributed items with category, place and commission."""
     tables = folder_tables(spark, data_dir)

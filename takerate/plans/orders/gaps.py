@@ -1,11 +1,14 @@
 """What attribution leaves open: payments without items, and amounts that don't add up."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from takerate.functions.money import MONEY, money_sum, or_zero
-from takerate.plans.orders.attribution import PAID_AMOUNT, as_paid_amount
-from takerate.plans.orders.cleaning import ITEM_COLUMNS, orders_clean, read_items
+from takerate.functions.dates import month_label
+from takerate.functions.money import MONEY, money_sum, or_zero, ratio
+from takerate.plans.orders.attribution import PAID_AMOUNT, as_paid_amount, item_attribution
+from takerate.plans.orders.cleaning import ITEM_COLUMNS, ORDER_KEY, orders_clean, read_items
+from takerate.plans.orders.dimensions import sold_lines
+from takerate.queries import query
 from takerate.scratch import materialize
 from takerate.session import concurrently
 
@@ -79,20 +82,56 @@ def reconcile(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def find_double_attribution(attributed: DataFrame) -> DataFrame:
+    """The items that belong to several partners, with the value that is counted more than once."""
+    excess = (F.sum("line_total") - F.max("line_total")).cast(MONEY)
+    items = attributed.groupBy(*ITEM_COLUMNS).agg(F.count("*").alias("n_partners"), excess.alias("excess_value"))
+    return items.filter(F.col("n_partners") > 1)
+
+
+def coverage(orders: DataFrame, unattributed: DataFrame, sold: DataFrame) -> DataFrame:
+    """Per month, the order rows by ``outcome``: ``charged``, or the reason why they earn no commission."""
+    charged = sold.select(*ORDER_KEY, F.lit("charged").alias("outcome")).distinct()
+    outcomes = charged.union(unattributed.select(*ORDER_KEY, "reason"))
+    return (
+        orders.join(outcomes, list(ORDER_KEY), "left")
+        .fillna("unknown_category_or_place", "outcome")
+        .groupBy(month_label(F.col("partition")).alias("month"), "outcome")
+        .agg(F.count("*").alias("n_rows"), money_sum("vr_total_pago").alias("paid"))
+        .withColumn("row_share", ratio("n_rows", F.sum("n_rows").over(Window.partitionBy("month"))))
+    )
+
+
 def _stored_orders_and_items(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return concurrently(spark, materialize, [orders_clean(spark, data_dir), read_items(spark, data_dir)])
 
 
+@query
 def unattributed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paid orders that attribution leaves without items, and so without commission."""
     return find_unattributed(*_stored_orders_and_items(spark, data_dir))
 
 
+@query
 def multi_item_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items of partners that sold several in a shared order, which matching single totals misses."""
     return recover_multi_item_sales(*_stored_orders_and_items(spark, data_dir))
 
 
+@query
 def order_value_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every disagreement between what was paid for an order and what its items are worth."""
     return reconcile(orders_clean(spark, data_dir), read_items(spark, data_dir))
+
+
+@query
+def double_attributed_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items on which several partners pay commission because they were all paid its total."""
+    return find_double_attribution(item_attribution(spark, data_dir))
+
+
+@query
+def attribution_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's sales reaches the commission report, and why the rest doesn't."""
+    orders, items = _stored_orders_and_items(spark, data_dir)
+    return coverage(orders, find_unattributed(orders, items), sold_lines(spark, data_dir))

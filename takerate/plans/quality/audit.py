@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from takerate.functions.money import or_zero
-from takerate.functions.text import joined_key
+from takerate.functions.text import blank_as_null, joined_key
 from takerate.operators.checks import CheckResult, evaluate, log_results
 from takerate.operators.hot_keys import HotKeys
 from takerate.plans.orders.attribution import unseparated_line_id
+from takerate.queries import query
 from takerate.scratch import materialize
 from takerate.sources.metadata import SourceFile, read_metadata
 from takerate.sources.tables import Tables, folder_tables
@@ -105,22 +106,51 @@ def colliding_line_ids(pedido: DataFrame, item_pedido: DataFrame) -> DataFrame:
     )
 
 
+def profile_columns(table_name: str, rows: DataFrame) -> DataFrame:
+    """Per column, its missing and distinct values, their lengths as text, and the commonest of them."""
+    texts = [blank_as_null(F.col(name).cast("string")).alias(name) for name in rows.columns]
+    counts = rows.select(texts).unpivot([], None, "column_name", "value").groupBy("column_name", "value").count()
+    value, n = F.col("value"), F.col("count")
+    commonest = F.min(F.when(value.isNotNull(), F.struct((-n).alias("negated"), value)))
+    profile = counts.groupBy("column_name").agg(
+        F.sum(n).alias("n_rows"),
+        or_zero(F.sum(F.when(value.isNull(), n))).alias("n_missing"),
+        F.count(value).alias("n_distinct"),
+        F.min(F.length(value)).alias("min_length"),
+        F.max(F.length(value)).alias("max_length"),
+        commonest["value"].alias("top_value"),
+        (-commonest["negated"]).alias("top_rows"),
+    )
+    return profile.select(F.lit(table_name).alias("table_name"), "*")
+
+
+@query
+def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A description of every source column, to see which checks to declare and which keys are hot."""
+    tables = folder_tables(spark, data_dir)
+    return reduce(DataFrame.union, (profile_columns(name, tables[name]) for name in read_metadata()))
+
+
+@query
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result of every declared null and uniqueness check."""
     return run_declared_checks(folder_tables(spark, data_dir), read_metadata())
 
 
+@query
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that break an intended key; more than one variant means the rows conflict."""
     tables = folder_tables(spark, data_dir)
     return reduce(DataFrame.union, (repeated_keys(name, tables[name], key) for name, key in INTENDED_KEYS.items()))
 
 
+@query
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that joins would lose silently because an id is missing or unknown."""
     return count_orphans(folder_tables(spark, data_dir))
 
 
+@query
 def order_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Different order lines that get the same flat-rate id because it has no separator."""
     tables = folder_tables(spark, data_dir)

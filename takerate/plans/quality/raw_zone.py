@@ -12,6 +12,7 @@ from takerate.functions.money import or_zero
 from takerate.functions.parsing import read_day
 from takerate.functions.text import blank_as_null
 from takerate.operators.checks import CheckResult, ValidationError, validate
+from takerate.queries import query
 from takerate.scratch import new_folder
 from takerate.session import concurrently
 from takerate.sources.delimited import read_delimited, write_delimited
@@ -131,12 +132,14 @@ def _load_through_files(spark: SparkSession, data_dir: str, strict: bool) -> tup
     return warehouse, load_folder(warehouse, folder, metadata, strict)
 
 
+@query
 def warehouse_raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the source files into the raw zone, reporting failed checks; what each partition then holds."""
     warehouse, outcomes = _load_through_files(spark, data_dir, strict=False)
     return raw_zone_contents(warehouse, [outcome.table_name for outcome in outcomes])
 
 
+@query
 def warehouse_raw_load_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw zone behind its gate: a file that fails a check is refused and leaves no table."""
     return gate_report(*_load_through_files(spark, data_dir, strict=True))

@@ -8,6 +8,7 @@ from takerate.operators.distributions import mean_rank, rank_values
 from takerate.plans.orders.book import OrderBook, purchases
 from takerate.plans.orders.cleaning import read_items
 from takerate.plans.orders.dimensions import gold_customers, with_category, with_tier
+from takerate.queries import query
 from takerate.scratch import materialize, materialize_measured
 from takerate.sources.tables import folder_tables
 
@@ -94,11 +95,13 @@ def independence_table(bought: DataFrame) -> DataFrame:
     return cells.withColumns({"chi_square": chi_square, "degrees_of_freedom": F.lit(freedom).cast("bigint")})
 
 
+@query
 def price_quantity_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the quantity bought depends on the unit price, per category."""
     return correlate(with_category(read_items(spark, data_dir), folder_tables(spark, data_dir)))
 
 
+@query
 def gold_category_independence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer tier against product category, and the test of whether gold customers buy differently."""
     tables = folder_tables(spark, data_dir)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from takerate.functions.dates import month_label
 from takerate.functions.money import money_sum
 from takerate.plans.orders.cleaning import orders_clean, typed_orders
+from takerate.queries import query
 from takerate.sources.tables import read_table
 
 # 2^12 HyperLogLog registers give a standard error of about 1.6 percent.
@@ -68,21 +69,25 @@ def sample_orders(orders: DataFrame, rates: Sequence[float] = SAMPLE_RATES, seed
     return units.filter(draw < F.element_at(F.lit([float(rate) for rate in rates]), F.col("stratum")))
 
 
+@query
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct customers per partner and month, per partner, per month and overall."""
     return estimate_customers(typed_orders(read_table(spark, data_dir, "pedido")))
 
 
+@query
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str, percents: Sequence[int] = PERCENTS) -> DataFrame:
     """Estimated typical and extreme paid amounts of each branch."""
     return estimate_quantiles(typed_orders(read_table(spark, data_dir, "pedido")), percents)
 
 
+@query
 def frequent_products(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """The products that dominate the order lines, with approximate counts."""
     return heavy_hitters(read_table(spark, data_dir, "item_pedido"), share)
 
 
+@query
 def stratified_order_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """A repeatable audit sample of orders, with its own rate for each number of partners."""
     return sample_orders(orders_clean(spark, data_dir), seed=seed)

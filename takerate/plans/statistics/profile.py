@@ -3,14 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from takerate.functions.dates import month_label
+from takerate.functions.dates import month_label, month_number, month_number_label
 from takerate.functions.money import ratio
 from takerate.operators.distributions import quantile, rank_values
+from takerate.operators.running import running
 from takerate.plans.orders.cleaning import orders_clean
+from takerate.queries import query
 from takerate.scratch import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
+# The large-sample critical value of the Kolmogorov-Smirnov test at the one percent level.
+KS_CRITICAL_FACTOR = 1.628
+
 
 def monthly_profile(orders: DataFrame) -> DataFrame:
     """Per month, the extremes, moments and quartiles of ``vr_total_pago``."""
@@ -43,6 +48,35 @@ def monthly_profile(orders: DataFrame) -> DataFrame:
     )
 
 
+def monthly_drift(orders: DataFrame) -> DataFrame:
+    """The exact two-sample Kolmogorov-Smirnov test of each month's amounts against the month before's."""
+    month, amount = F.col("month_number"), F.col("vr_total_pago")
+    counts = materialize(orders.groupBy(month_number(F.col("partition")).alias("month_number"), amount).count())
+    sides = counts.select(month, amount, F.col("count").alias("own"), F.lit(0).alias("earlier")).union(
+        counts.select(month + 1, amount, F.lit(0), "count")
+    )
+    steps = sides.groupBy(month, amount).agg(F.sum("own").alias("own"), F.sum("earlier").alias("earlier"))
+    up_to = running(steps, ["month_number"], [amount], sums={"own_sum": F.col("own"), "earlier_sum": F.col("earlier")})
+    # One row per month, so the calendar bounds this broadcast.
+    sizes = F.broadcast(sides.groupBy(month).agg(F.sum("own").alias("n"), F.sum("earlier").alias("n_before")))
+    critical = KS_CRITICAL_FACTOR * F.sqrt(1 / F.col("n") + 1 / F.col("n_before"))
+    return (
+        up_to.join(sizes, "month_number")
+        .filter(F.least("n", "n_before") > 0)
+        .groupBy(month, "n", "n_before")
+        .agg(F.max(F.abs(ratio("own_sum", "n") - ratio("earlier_sum", "n_before"))).alias("statistic"))
+        .select(month_number_label(month).alias("month"), "n", "n_before", "statistic")
+        .withColumn("drifted", F.col("statistic") > critical)
+    )
+
+
+@query
+def order_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months whose paid amounts are distributed unlike the month before, as after a faulty delivery."""
+    return monthly_drift(orders_clean(spark, data_dir))
+
+
+@query
 def order_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of paid amounts per month, with exact moments and quartiles."""
     return monthly_profile(orders_clean(spark, data_dir))

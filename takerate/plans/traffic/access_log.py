@@ -7,6 +7,7 @@ from takerate.functions.dates import plus_seconds
 from takerate.functions.money import or_zero
 from takerate.functions.parsing import computed_once
 from takerate.operators.quarantine import quarantine
+from takerate.queries import query
 from takerate.sources.tables import read_table
 
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
@@ -73,6 +74,7 @@ def usage(acesso_log: DataFrame) -> DataFrame:
     return records.distinct().groupBy(*key).agg(F.count("*").alias("n_requests"), F.sum("bytes").alias("bytes"))
 
 
+@query
 def access_log_parse(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Typed requests, each once. Malformed lines are set aside."""
     acesso_log = read_table(spark, data_dir, "acesso_log")
@@ -81,6 +83,7 @@ def access_log_parse(spark: SparkSession, data_dir: str, quarantine_dir: str | N
     return requests_with_repeats(acesso_log).distinct()
 
 
+@query
 def access_log_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and bytes per address, user and request."""
     return usage(read_table(spark, data_dir, "acesso_log"))

@@ -7,6 +7,7 @@ from takerate.functions.dates import plus_seconds
 from takerate.functions.money import or_zero
 from takerate.functions.parsing import read_json_int
 from takerate.operators.running import running
+from takerate.queries import query
 from takerate.sources.tables import read_table
 
 EVENT_KEY = ("event_id", "user_id", "ts")
@@ -60,11 +61,13 @@ def property_summary(events: DataFrame, member: str = "k") -> DataFrame:
     )
 
 
+@query
 def purchase_last_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase linked to the user's latest earlier view, with the errors in the hour before it."""
     return purchase_context(read_table(spark, data_dir, "events"))
 
 
+@query
 def event_property_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number ``k`` from the events' JSON properties, summarised per type and day; bad JSON is missing."""
     return property_summary(read_table(spark, data_dir, "events"))

@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from takerate.session import is_local
@@ -73,13 +73,15 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
 
 def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize ``rows`` and evaluate aggregates over them in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in metrics.items())))
-    return stored, observation.get
+    """Materialize ``rows`` and evaluate aggregates over just the stored columns that they need."""
+    # An Observation would save this scan, but in Spark 4.1 it leaves the session unserializable, and
+    # with it every ML model that holds a training summary.
+    stored = materialize(rows)
+    (measured,) = stored.agg(*(value.alias(name) for name, value in metrics.items())).collect()
+    return stored, measured.asDict()
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Materialize ``rows`` and count them in the same pass."""
+    """Materialize ``rows`` and count them."""
     stored, metrics = materialize_measured(rows, n_rows=F.count("*"))
     return stored, metrics["n_rows"]

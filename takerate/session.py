@@ -1,6 +1,6 @@
 """Session settings that the jobs count on, and small helpers around the session."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
@@ -26,6 +26,24 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# These take effect only when a session is created.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Iterative jobs and streams run the same generated code again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def new_session(app_name: str, metastore: bool = False, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """The running session, or a new one. With ``metastore``, tables outlive it in the Hive metastore."""
+    if running := SparkSession.getActiveSession():
+        return running
+    builder = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})})
+    return (builder.enableHiveSupport() if metastore else builder).getOrCreate()
+
 
 def apply_defaults(spark: SparkSession) -> None:
     """Fill in the settings the jobs were designed for. A value that the session sets itself is kept."""

@@ -6,10 +6,10 @@ from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from takerate.scratch import new_folder
+from takerate.scratch import materialize_measured, new_folder
 from takerate.session import apply_defaults, setting
 
 ZONES = ("raw", "curated")
@@ -81,15 +81,14 @@ class Table:
         are emptied, so that nothing outdated stays behind.
         """
         self.create(rows)
-        covered = set(filter(covers, self.partitions()))
-        written = Observation()
-        values = F.collect_set(F.col(self.partition_by).cast("string")).alias("values")
-        arranged = self._arranged(rows).observe(written, values) if covered else self._arranged(rows)
+        outdated = set(filter(covers, self.partitions()))
+        if outdated:
+            rows, seen = materialize_measured(rows, values=F.collect_set(F.col(self.partition_by).cast("string")))
+            outdated -= set(seen["values"])
         with setting(rows.sparkSession, OVERWRITE_MODE, "dynamic"):
-            arranged.write.insertInto(self.name, overwrite=True)
-        if covered:
-            for value in sorted(covered - set(written.get["values"])):
-                self._empty_partition(value)
+            self._arranged(rows).write.insertInto(self.name, overwrite=True)
+        for value in sorted(outdated):
+            self._empty_partition(value)
 
     def rewrite_partitions(self, rows: DataFrame, values: Collection[str]) -> None:
         """Replace the partitions ``values`` by rows that were computed from this very table.
@@ -169,5 +168,18 @@ class Warehouse:
         """A table of the curated zone: typed rows, modelled for a purpose."""
         return self._table("curated", name, partition_by)
 
+    def describe(self) -> DataFrame:
+        """What the catalog knows: one row per column of every table in the two zones."""
+        catalog = self.spark.catalog
+        columns = [
+            (zone, table.name, column.name, column.dataType, column.isPartition, column.isBucket)
+            for zone in ZONES
+            for table in catalog.listTables(_identifier(self.database(zone)))
+            if not table.isTemporary
+            for column in catalog.listColumns(self._table(zone, table.name, None).name)
+        ]
+        schema = "zone string, table string, column string, type string, is_partition boolean, is_bucket boolean"
+        return self.spark.createDataFrame(columns, schema)
+
     def _table(self, zone: str, name: str, partition_by: str | None) -> Table:
         return Table(self.spark, self.database(zone), name, f"{self.location}/{zone}/{name}", partition_by)

@@ -17,6 +17,11 @@ def _with_dependencies(name: str) -> list[str]:
     return list(dict.fromkeys([*(step for other in used for step in _with_dependencies(other)), name]))
 
 
+def has_statement(name: str) -> bool:
+    """Whether SQL states the result of the query ``name``."""
+    return name in _texts()
+
+
 def statement(name: str) -> str:
     """``NAME.sql`` as one DuckDB query, preceded by the statements that its ``-- uses:`` line names."""
     steps = ",\n".join(f"{step} AS (\n{_texts()[step]})" for step in _with_dependencies(name))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from takerate.functions.dates import to_instant
+from takerate.queries import query
 from takerate.scratch import new_folder
 from takerate.sources.tables import read_table
 from takerate.streaming.job import StreamJob, cut_in_order, replay
@@ -56,6 +57,7 @@ class ViewPurchaseJoin(StreamJob):
         )
 
 
+@query
 def stream_view_purchase_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each view with every purchase that the same user made within the hour after it."""
     events = read_table(spark, data_dir, "events").select("event_id", "user_id", "ts", "event_type")

@@ -15,7 +15,6 @@ from takerate.plans.commission.category_rate import (
     MONTH,
     REPORT_COLUMNS,
     commission_per_order,
-    report_table,
     with_bonus,
 )
 from takerate.plans.orders.book import OrderBook
@@ -29,6 +28,7 @@ from takerate.plans.orders.cleaning import (
     with_day,
 )
 from takerate.plans.orders.dimensions import sell
+from takerate.queries import query
 from takerate.scratch import materialize, materialize_measured, new_folder
 from takerate.sources.files import list_folder
 from takerate.sources.tables import Tables, folder_tables, read_table
@@ -75,6 +75,11 @@ class OrderIngest(StreamJob):
         return self.spark.read.schema(schema).option("basePath", table).parquet(*(f"{table}/{name}" for name in names))
 
 
+def live_report_table(warehouse: Warehouse) -> Table:
+    """The streamed report. It is kept apart from the one that the monthly close writes."""
+    return warehouse.curated("partners_commissions_by_month_live", partition_by=MONTH)
+
+
 @dataclass(frozen=True)
 class LiveCommission(StreamJob):
     """Keeps ``report`` equal to the monthly report of all order rows so far; the other ``tables`` are static.
@@ -158,14 +163,16 @@ def _order_batches(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return cut_in_order(read_table(spark, data_dir, "pedido"), F.unix_date(F.col("dt_pedido").try_cast("date")))
 
 
+@query
 def stream_order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day-partitioned order table after the orders have streamed in as delimited files."""
     job = OrderIngest(spark, new_folder(spark, "order-ingest"))
     return replay(job, _order_batches(spark, data_dir), file_format="csv")
 
 
+@query
 def stream_monthly_commission(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly commission report, kept current batch by batch while the orders streamed in."""
-    report = report_table(Warehouse.scratch(spark))
+    report = live_report_table(Warehouse.scratch(spark))
     job = LiveCommission(spark, new_folder(spark, "live-commission"), folder_tables(spark, data_dir), report)
     return replay(job, _order_batches(spark, data_dir))

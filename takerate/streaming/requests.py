@@ -12,6 +12,7 @@ from takerate.functions.dates import to_instant, to_utc_time
 from takerate.functions.money import MONEY, ratio
 from takerate.plans.orders.dimensions import category_rates, gold_customers, with_tier
 from takerate.plans.traffic.access_log import requests_with_repeats
+from takerate.queries import query
 from takerate.scratch import new_folder
 from takerate.sources.tables import read_table
 from takerate.streaming.changelog import ChangeLog
@@ -182,28 +183,33 @@ def log_batches(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return cut_in_order(read_table(spark, data_dir, "acesso_log"), F.unix_millis(to_instant(F.col("dt_recebido"))))
 
 
+@query
 def stream_sliding_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views of each page in sliding ten-second windows."""
     return replay(PageCounts(spark, new_folder(spark, "page-counts")), log_batches(spark, data_dir))
 
 
+@query
 def stream_error_rate_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of failed requests per postal zone in sliding windows, with an alert above five percent."""
     return replay(ErrorRates(spark, new_folder(spark, "error-rates")), log_batches(spark, data_dir))
 
 
+@query
 def stream_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct customers, and gold customers, active in sliding windows."""
     job = ActiveCustomers(spark, new_folder(spark, "active-customers"), read_table(spark, data_dir, "cliente"))
     return replay(job, log_batches(spark, data_dir))
 
 
+@query
 def stream_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every five seconds, the categories being browsed, ranked by views weighted with the commission rate."""
     job = TopCategories(spark, new_folder(spark, "top-categories"), read_table(spark, data_dir, "categoria"))
     return replay(job, log_batches(spark, data_dir))
 
 
+@query
 def stream_late_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each minute's traffic, published once and for good after waiting ten minutes for late requests."""
     return replay(MinuteTraffic(spark, new_folder(spark, "minute-traffic")), log_batches(spark, data_dir))

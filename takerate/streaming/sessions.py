@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from takerate.functions.dates import to_utc_time
+from takerate.queries import query
 from takerate.scratch import materialize_measured, new_folder
 from takerate.streaming.changelog import ChangeLog
 from takerate.streaming.job import StreamJob, replay
@@ -79,6 +80,7 @@ class CustomerSessions(StreamJob):
         )
 
 
+@query
 def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's sessions, which end after ten seconds of silence; open ones are included."""
     return replay(CustomerSessions(spark, new_folder(spark, "sessions")), log_batches(spark, data_dir))

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from takerate.functions.money import or_zero
 from takerate.functions.text import words
+from takerate.queries import query
 from takerate.scratch import new_folder
 from takerate.sources.tables import read_table
 from takerate.streaming.changelog import ChangeLog
@@ -44,6 +45,7 @@ class WordCount(StreamJob):
         return blocked.agg(or_zero(F.sum("n"))).first()[0]
 
 
+@query
 def stream_word_count(spark: SparkSession, data_dir: str, block_list: Sequence[str] = BLOCK_LIST) -> DataFrame:
     """The count of every word that isn't blocked, after the documents have streamed in."""
     job = WordCount(spark, new_folder(spark, "word-count"), block_list)
