@@ -1,11 +1,14 @@
 """Exact money arithmetic and the commission rules."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(18,2)"
 FINE_MONEY = "decimal(20,4)"
 RATE = "decimal(5,2)"
+ONE_PERCENT = Decimal("0.01")
 
 # A partner is let off BONUS_AMOUNT for every full BONUS_STEP of commission.
 BONUS_STEP = 10_000
@@ -35,7 +38,7 @@ def line_total(quantity: Column, unit_price: Column) -> Column:
 
 def line_commission(total: Column, rate: Column) -> Column:
     """The commission on one line: total times percentage, rounded to two decimals, over 100."""
-    return (F.round(total * rate, 2) / 100).cast(FINE_MONEY)
+    return (F.round(total * rate, 2) * F.lit(ONE_PERCENT)).cast(FINE_MONEY)
 
 
 def signed_bonus(commission: Column) -> Column:

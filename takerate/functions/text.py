@@ -4,14 +4,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _between_spaces(text: Column) -> Column:
+    # Splitting at anything but a single character would compile its pattern again for every row.
+    return F.array_remove(F.split(text, " "), "")
+
+
 def words(text: Column) -> Column:
     """The non-empty pieces between spaces and line breaks, exactly as written."""
-    return F.array_remove(F.split(text, r"[ \n\r]"), "")
+    return _between_spaces(F.regexp_replace(text, r"[\n\r]", " "))
 
 
 def terms(text: Column) -> Column:
     """The lower-case pieces between runs of ASCII white space, in order. Null text has none."""
-    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), "")
+    return _between_spaces(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[\t-\r]", " "))
 
 
 def tidy_name(name: Column) -> Column:

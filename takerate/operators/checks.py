@@ -11,7 +11,7 @@ can then name it like the built-in ones::
 import logging
 import operator
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from typing import ClassVar, NamedTuple
 
@@ -52,8 +52,8 @@ class TableCheck(Check):
     """A rule that compares rows with each other."""
 
     @abstractmethod
-    def count_bad(self, rows: DataFrame) -> DataFrame:
-        """One row with one column: the number of rows that break the rule."""
+    def count_bad(self, rows: DataFrame) -> int:
+        """The number of rows that break the rule."""
 
 
 class NotNull(RowCheck, kind="null"):
@@ -67,10 +67,10 @@ class NotNull(RowCheck, kind="null"):
 class Unique(TableCheck, kind="unique"):
     """No combination of values occurs twice. Null and empty text count as one value."""
 
-    def count_bad(self, rows: DataFrame) -> DataFrame:
+    def count_bad(self, rows: DataFrame) -> int:
         keys = [blank_as_null(F.col(name).cast("string")) for name in self.columns]
         repeated = rows.groupBy(*keys).agg(F.count("*").alias("n_rows")).filter(F.col("n_rows") > 1)
-        return repeated.agg(or_zero(F.sum("n_rows")))
+        return repeated.agg(or_zero(F.sum("n_rows"))).first()[0]
 
 
 class CheckResult(NamedTuple):
@@ -103,42 +103,23 @@ def check_of_kind(kind: str, *columns: str) -> Check:
     return _KINDS[kind](*columns)
 
 
-def evaluate(table_name: str, rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """One row per check with the fields of ``CheckResult``, also for an empty table."""
-    slots = {f"bad_{position}": check for position, check in enumerate(checks)}
-    row_counts = [
-        F.count_if(reduce(operator.or_, (check.is_bad(F.col(name)) for name in check.columns))).alias(slot)
-        for slot, check in slots.items()
-        if isinstance(check, RowCheck)
+def _evaluate(table_name: str, rows: DataFrame, checks: Sequence[Check]) -> list[CheckResult]:
+    row_checks = [check for check in checks if isinstance(check, RowCheck)]
+    breaches = (reduce(operator.or_, (check.is_bad(F.col(name)) for name in check.columns)) for check in row_checks)
+    n_rows, *counts = rows.agg(F.count("*"), *map(F.count_if, breaches)).first()
+    n_bad = dict(zip(row_checks, counts))
+    n_bad |= {check: check.count_bad(rows) for check in checks if isinstance(check, TableCheck)}
+    return [
+        CheckResult(table_name, ",".join(check.columns), check.kind, n_rows, n_bad[check], n_bad[check] == 0)
+        for check in checks
     ]
-    counts = rows.agg(F.count("*").alias("n_rows"), *row_counts)
-    for slot, check in slots.items():
-        if isinstance(check, TableCheck):
-            counts = counts.unionByName(check.count_bad(rows).toDF(slot), allowMissingColumns=True)
-    results = [
-        F.struct(
-            F.lit(table_name).alias("table_name"),
-            F.lit(",".join(check.columns)).alias("column_name"),
-            F.lit(check.kind).alias("check_name"),
-            F.col("n_rows"),
-            F.col(slot).alias("bad_rows"),
-            (F.col(slot) == 0).alias("passed"),
-        )
-        for slot, check in slots.items()
-    ]
-    return counts.agg(*(F.max(name).alias(name) for name in counts.columns)).select(F.inline(F.array(*results)))
-
-
-def log_results(results: Iterable[CheckResult]) -> None:
-    """Log each check as passed or failed."""
-    for result in results:
-        log.log(logging.INFO if result.passed else logging.WARNING, "%s", str(result))
 
 
 def validate(table_name: str, rows: DataFrame, checks: Sequence[Check], fatal: bool = True) -> list[CheckResult]:
     """Run and log all checks; then, if ``fatal``, raise ``ValidationError`` for those that failed."""
-    results = [CheckResult(*row) for row in evaluate(table_name, rows, checks).collect()] if checks else []
-    log_results(results)
+    results = _evaluate(table_name, rows, checks) if checks else []
+    for result in results:
+        log.log(logging.INFO if result.passed else logging.WARNING, "%s", result)
     if fatal and not all(result.passed for result in results):
         raise ValidationError(results)
     return results

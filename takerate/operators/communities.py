@@ -12,6 +12,8 @@ from takerate.scratch import materialize, materialize_measured
 # The share of vertices that may move at once. If all did, neighbours would swap places for ever.
 MOVING_PERCENT = 70
 
+ROUNDING_NOISE = 1e-9
+
 
 class Communities(NamedTuple):
     """A ``label`` per vertex ``id``, and the modularity of that division."""
@@ -43,6 +45,10 @@ def _sweep(links: DataFrame, state: DataFrame, total_weight: float, lot: int) ->
     )
 
 
+def _gains(before: float, after: float, min_gain: float) -> bool:
+    return after - before > max(min_gain * abs(after), ROUNDING_NOISE)
+
+
 def _move_vertices(links: DataFrame, total_weight: float, min_gain: float, seed: int) -> Communities:
     strengths = links.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("strength"))
     state = materialize(strengths.withColumn("label", F.col("id")))
@@ -53,7 +59,7 @@ def _move_vertices(links: DataFrame, total_weight: float, min_gain: float, seed:
             modularity=F.sum("modularity"),
             n_restless=F.count_if("restless"),
         )
-        stalls = 0 if seen["modularity"] > best.modularity + min_gain else stalls + 1
+        stalls = 0 if _gains(best.modularity, seen["modularity"], min_gain) else stalls + 1
         if seen["modularity"] > best.modularity:
             best = Communities(state.select("id", "label"), seen["modularity"])
         if not seen["n_restless"] or stalls == 2:
@@ -61,11 +67,12 @@ def _move_vertices(links: DataFrame, total_weight: float, min_gain: float, seed:
         state = swept.select("id", "strength", F.col("next_label").alias("label"))
 
 
-def louvain(edges: DataFrame, vertices: DataFrame, min_gain: float = 0.005, seed: int = 0) -> Communities:
+def louvain(edges: DataFrame, vertices: DataFrame, min_gain: float = 0.02, seed: int = 0) -> Communities:
     """Divide the vertices so that far more weight lies within communities than chance would put there.
 
     Vertices move to the neighbouring community that raises modularity most. When that stalls, each
-    community becomes one vertex and moving starts again, until it gains less than ``min_gain``.
+    community becomes one vertex and moving starts again, until modularity gains less than the fraction
+    ``min_gain`` of itself.
     """
     # A weightless loop makes every vertex's own community one of its options.
     loops = vertices.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0).alias("weight"))
@@ -75,9 +82,9 @@ def louvain(edges: DataFrame, vertices: DataFrame, min_gain: float = 0.005, seed
         return found._replace(modularity=0.0)
     while True:
         level = _move_vertices(links, seen["total"], min_gain, seed)
-        gain = level.modularity - found.modularity
+        gained = _gains(found.modularity, level.modularity, min_gain)
         found = Communities(follow_labels(found.labels, level.labels), level.modularity)
-        if gain <= min_gain:
+        if not gained:
             return found
         merged = relabel_ends(links, level.labels).groupBy("src", "dst")
         links = materialize(merged.agg(F.sum("weight").alias("weight")))

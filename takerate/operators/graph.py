@@ -1,19 +1,27 @@
 """Graph algorithms on a table of edges from ``src`` to ``dst``.
 
 Every iteration is a join and a grouping, and its result is stored in the shared folder: a lost executor
-costs one iteration at most. Messages to a hub are combined before they are shuffled, and because both
-sides of each join are stored tables, adaptive execution can split a hub's edges over many tasks.
+costs one iteration at most. Messages to a hub are combined before they are shuffled, and a hub's edges
+are spread over many tasks.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from takerate.functions.money import or_zero
-from takerate.operators.hot_keys import HotKeys
-from takerate.scratch import materialize, materialize_counted, materialize_measured
+from takerate.operators.hot_keys import pieces_for, tiled_join
+from takerate.scratch import materialize, materialize_measured
+from takerate.session import shuffle_width
 
 DAMPING = 0.85
 
+# While the lots stay the same, a vertex that has won its neighbours goes on to win theirs.
+CONTRACTIONS_PER_DRAW = 4
+
 
 def memberships(rows: DataFrame, group: str, member: str) -> DataFrame:
     """The distinct pairs of ``group`` and member ``id`` in which neither is null."""
@@ -25,7 +33,7 @@ def co_occurrence_edges(members: DataFrame) -> DataFrame:
 
     Each pair formed here is an edge of the result. A huge group is cut into tiles that many tasks share.
     """
-    pairs = HotKeys.find("group", members).join(members.toDF("group", "src"), members.toDF("group", "dst"))
+    pairs = tiled_join(members.toDF("group", "src"), members.toDF("group", "dst"), "group")
     return pairs.filter(F.col("src") < F.col("dst")).groupBy("src", "dst").agg(F.count("*").alias("weight"))
 
 
@@ -47,38 +55,52 @@ def out_degrees(edges: DataFrame) -> DataFrame:
     return edges.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("degree"))
 
 
-def _along_edges(edges: DataFrame, vertices: DataFrame) -> DataFrame:
-    return edges.join(vertices.withColumnRenamed("id", "src"), "src").withColumnRenamed("dst", "id")
+class _Layout(NamedTuple):
+    """Edges partitioned once for all iterations, so that only vertices travel. A hub's are cut in pieces."""
+
+    edges: DataFrame
+    degrees: DataFrame
+
+    def send(self, vertices: DataFrame) -> DataFrame:
+        """Each vertex's row, which must hold its ``degree``, once for every ``id`` that it has an edge to."""
+        pieces = F.sequence(F.lit(0), pieces_for(vertices.sparkSession, F.col("degree")) - 1)
+        senders = vertices.withColumn("piece", F.explode(pieces)).withColumnRenamed("id", "src")
+        return self.edges.join(senders, ["src", "piece"]).withColumnRenamed("dst", "id")
 
 
-def _initial_scores(edges: DataFrame, vertices: DataFrame | None) -> DataFrame:
-    degrees = out_degrees(edges)
-    if vertices is not None:
-        degrees = vertices.select("id").join(degrees, "id", "left").fillna(0, "degree")
-    return degrees.withColumn("score", F.lit(1.0))
+@contextmanager
+def _laid_out(edges: DataFrame) -> Iterator[_Layout]:
+    # The edges are stored as well as cached, so a lost executor's part of the cache is soon rebuilt.
+    spark, edges = edges.sparkSession, materialize(edges)
+    degrees = materialize(out_degrees(edges))
+    piece = F.pmod(F.hash("dst"), pieces_for(spark, F.col("degree"))).alias("piece")
+    cut = edges.join(degrees.withColumnRenamed("id", "src"), "src").select(*edges.columns, piece)
+    cached = cut.repartition(shuffle_width(spark), "src", "piece").sortWithinPartitions("src", "piece").persist()
+    try:
+        yield _Layout(cached, degrees)
+    finally:
+        cached.unpersist()
 
 
-def _next_scores(edges: DataFrame, scores: DataFrame) -> DataFrame:
-    inflow = _along_edges(edges, scores).select("id", (F.col("score") / F.col("degree")).alias("inflow"))
+def _next_scores(layout: _Layout, scores: DataFrame) -> DataFrame:
+    inflow = layout.send(scores).select("id", (F.col("score") / F.col("degree")).alias("inflow"))
     return (
         inflow.unionByName(scores, allowMissingColumns=True)
         .groupBy("id")
         .agg(
-            F.max("degree").alias("degree"),
+            or_zero(F.max("degree")).alias("degree"),
             (1 - DAMPING + DAMPING * or_zero(F.sum("inflow"))).alias("score"),
             F.max("score").alias("previous"),
         )
     )
 
 
-def pagerank(edges: DataFrame, iterations: int, vertices: DataFrame | None = None) -> DataFrame:
-    """Each vertex's ``degree`` and ``score`` after a fixed number of iterations from 1.
-
-    ``vertices`` is needed only if some have no outgoing edge.
-    """
-    scores = _initial_scores(edges, vertices)
-    for _ in range(iterations):
-        scores = _next_scores(edges, materialize(scores)).drop("previous")
+def pagerank(edges: DataFrame, iterations: int) -> DataFrame:
+    """Each vertex's ``degree`` and ``score`` after a fixed number of iterations from 1."""
+    with _laid_out(edges) as layout:
+        scores = layout.degrees.withColumn("score", F.lit(1.0))
+        for _ in range(iterations):
+            scores = materialize(_next_scores(layout, scores).drop("previous"))
     return scores
 
 
@@ -92,10 +114,12 @@ def converged_pagerank(edges: DataFrame, vertices: DataFrame, tolerance: float =
     lost = F.sum(F.when(F.col("degree") > 0, (1 - DAMPING) * score).otherwise(score))
     scale = F.try_divide((1 - DAMPING) * F.count("*"), lost)
     movement = F.max(F.abs(score - F.col("previous")) / score)
-    scores, seen = materialize_measured(_initial_scores(edges, vertices), scale=scale, movement=F.max(score))
-    while (seen["movement"] or 0) > tolerance:
-        scaled = scores.select("id", "degree", (score * seen["scale"]).alias("score"))
-        scores, seen = materialize_measured(_next_scores(edges, scaled), scale=scale, movement=movement)
+    with _laid_out(edges) as layout:
+        start = vertices.join(layout.degrees, "id", "left").select("id", or_zero("degree").alias("degree"))
+        scores, seen = materialize_measured(start.withColumn("score", F.lit(1.0)), scale=scale, movement=F.max(score))
+        while (seen["movement"] or 0) > tolerance:
+            scaled = scores.select("id", "degree", (score * seen["scale"]).alias("score"))
+            scores, seen = materialize_measured(_next_scores(layout, scaled), scale=scale, movement=movement)
     return scores.select("id", "score")
 
 
@@ -129,14 +153,15 @@ def connected_components(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     merges: list[DataFrame] = []
 
     def lot(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(len(merges)), end).alias("lot"), F.col(end).alias("id"))
+        draw = F.lit(len(merges) // CONTRACTIONS_PER_DRAW)
+        return F.struct(F.xxhash64(draw, end).alias("lot"), F.col(end).alias("id"))
 
-    edges, n_edges = materialize_counted(edges.select("src", "dst"))
-    while n_edges:
-        picks = both_directions(edges).groupBy("src").agg(F.min(F.least(lot("src"), lot("dst")))["id"])
-        merges.append(materialize(picks.toDF("id", "label")))
+    edges = materialize(edges.select("src", "dst"))
+    while not edges.isEmpty():
+        offers = both_directions(edges).select("src", F.least(lot("src"), lot("dst")).alias("offer"))
+        merges.append(materialize(offers.groupBy("src").agg(F.min_by("offer.id", "offer.lot")).toDF("id", "label")))
         between = relabel_ends(edges, merges[-1]).filter(F.col("src") != F.col("dst"))
-        edges, n_edges = materialize_counted(
+        edges = materialize(
             between.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
         )
     # Composed from the last and smallest step backwards, so that each join is no larger than its step.
@@ -146,25 +171,40 @@ def connected_components(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     return name_groups(labels)
 
 
-def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """The least total ``length`` (``distance``) and the fewest ``hops`` to every reachable vertex.
+def _relax(layout: _Layout, best: DataFrame) -> DataFrame:
+    offers = layout.send(best.filter("improved")).select(
+        "id", (F.col("distance") + F.col("length")).alias("new_distance"), (F.col("hops") + 1).alias("new_hops")
+    )
+    distance, hops = (F.least(F.min(name), F.min(f"new_{name}")) for name in ("distance", "hops"))
+    unchanged = distance.eqNullSafe(F.min("distance")) & hops.eqNullSafe(F.min("hops"))
+    return (
+        best.unionByName(offers, allowMissingColumns=True)
+        .groupBy("id")
+        .agg(
+            or_zero(F.max("degree")).alias("degree"),
+            distance.alias("distance"),
+            hops.alias("hops"),
+            (~unchanged).alias("improved"),
+        )
+    )
+
+
+def shortest_paths(edges: DataFrame, source: int | None = None) -> DataFrame:
+    """The least total ``length`` (``distance``) and the fewest ``hops`` from ``source`` to each vertex.
 
-    Only vertices whose values have just improved pass them on. Lengths must not be negative.
+    The source is by default the first of the vertices with the most outgoing edges. A vertex with an
+    outgoing edge that can't be reached has nulls. Only vertices whose values have just improved pass them
+    on. Lengths must not be negative.
     """
-    start = sources.select("id", F.lit(0.0).alias("distance"), F.lit(0).alias("hops"), F.lit(True).alias("improved"))
-    best, seen = materialize_measured(start, n_improved=F.count_if("improved"))
-    while seen["n_improved"]:
-        offers = _along_edges(edges, best.filter("improved")).select(
-            "id", (F.col("distance") + F.col("length")).alias("new_distance"), (F.col("hops") + 1).alias("new_hops")
-        )
-        distance, hops = (F.least(F.min(name), F.min(f"new_{name}")) for name in ("distance", "hops"))
-        unchanged = distance.eqNullSafe(F.min("distance")) & hops.eqNullSafe(F.min("hops"))
-        merged = best.unionByName(offers, allowMissingColumns=True).groupBy("id")
-        best, seen = materialize_measured(
-            merged.agg(distance.alias("distance"), hops.alias("hops"), (~unchanged).alias("improved")),
-            n_improved=F.count_if("improved"),
-        )
-    return best.drop("improved")
+    with _laid_out(edges) as layout:
+        if source is None:
+            source = layout.degrees.agg(F.min(F.struct(-F.col("degree"), "id"))["id"]).first()[0]
+        is_source = F.col("id") == F.lit(source)
+        start = {"distance": F.when(is_source, 0.0), "hops": F.when(is_source, 0), "improved": is_source}
+        best = layout.degrees.withColumns(start)
+        while not best.filter("improved").isEmpty():
+            best = materialize(_relax(layout, best))
+    return best.select("id", "distance", "hops")
 
 
 def transitive_closure(edges: DataFrame) -> DataFrame:

@@ -1,13 +1,18 @@
-"""Finding the keys that hold too many rows for one task, and spreading their work."""
+"""Keys that hold too many rows for one task: finding them, and spreading their work.
 
-from collections.abc import Callable, Sequence
+A job that treats each key by itself is written once, against ``KeyWork``. ``HotKeys.route`` runs it on
+the ordinary keys after a single shuffle, and on the hot keys with steps that never gather a key.
+"""
+
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from takerate.scratch import materialize_counted
+from takerate.scratch import materialize
 from takerate.session import shuffle_width
 
 HOT_KEY_SETTING = "spark.takerate.hotKeyRows"
@@ -17,6 +22,7 @@ DEFAULT_HOT_KEY_ROWS = 2_000
 # limit then goes unnoticed less than once in a billion, and that would cost time, never a result.
 SAMPLED_ROWS_AT_LIMIT = 20
 
+Named = Mapping[str, Column]
 Plan = Callable[..., DataFrame]
 
 
@@ -25,59 +31,124 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def pieces_for(spark: SparkSession, n_rows: Column) -> Column:
+    """Into how many pieces a key with that many rows is cut: at least one, at most one per task."""
+    return F.least(F.floor(n_rows / hot_key_rows(spark)) + 1, F.lit(shuffle_width(spark))).cast("int")
+
+
+def _hot_values(key: str, frames: Sequence[DataFrame]) -> DataFrame | None:
+    # Judged from a sample of the key column. ``_pieces`` lists how finely each frame's rows must be cut.
+    spark = frames[0].sparkSession
+    fraction = min(1.0, SAMPLED_ROWS_AT_LIMIT / hot_key_rows(spark))
+    sides = (frame.select(key, F.lit(side).alias("_side")) for side, frame in enumerate(frames))
+    pieces = (pieces_for(spark, F.count_if(F.col("_side") == side) / fraction) for side in range(len(frames)))
+    hot = (
+        reduce(DataFrame.union, sides)
+        .sample(fraction, seed=0)
+        .dropna()
+        .groupBy(key)
+        .agg(F.array(*pieces).alias("_pieces"), (F.count("*") / fraction).alias("_size"))
+        .filter(F.col("_size") >= hot_key_rows(spark))
+    )
+    return None if hot.isEmpty() else materialize(hot.drop("_size"))
+
+
+def _tiled(rows: DataFrame, hot: DataFrame, key: str, side: int) -> DataFrame:
+    own_pieces, other_pieces = (F.coalesce(F.col("_pieces")[index], F.lit(1)) for index in (side, 1 - side))
+    return rows.join(hot, key, "left").select(
+        *rows.columns,
+        F.pmod(F.hash(*rows.columns), own_pieces).alias(f"_piece_{side}"),
+        F.explode(F.sequence(F.lit(0), other_pieces - 1)).alias(f"_piece_{1 - side}"),
+    )
+
+
+def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join for when either side, or both, may have many rows of one key.
+
+    Each side of a hot key is cut into pieces by its own size, and each piece of one side meets each
+    piece of the other in a task of its own. A side is copied only as often as the other one is cut.
+    """
+    tile = []
+    if (hot := _hot_values(key, (left, right))) is not None:
+        left, right, tile = _tiled(left, hot, key, 0), _tiled(right, hot, key, 1), ["_piece_0", "_piece_1"]
+    # A fixed width, because adaptive execution would size the tasks by their input, not their output.
+    left, right = (rows.repartition(shuffle_width(rows.sparkSession), key, *tile) for rows in (left, right))
+    return left.join(right.hint("merge"), [key, *tile]).drop(*tile)
+
+
+@dataclass(frozen=True)
+class KeyWork(ABC):
+    """The steps of a job that would otherwise bring all rows of a ``key`` into one task."""
+
+    key: str
+
+    @abstractmethod
+    def with_totals(
+        self, rows: DataFrame, totals: Named | None = None, distinct: Named | None = None, within: Sequence[str] = ()
+    ) -> DataFrame:
+        """Give each row aggregates (``totals``) and counts of ``distinct`` values over its key's rows.
+
+        ``within`` names non-null columns that narrow the group further.
+        """
+
+    @abstractmethod
+    def join(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """The inner join on the key."""
+
+
+class _Gathered(KeyWork):
+    """For rows that are partitioned by the key: windows and merge joins, which need no further shuffle."""
+
+    def with_totals(
+        self, rows: DataFrame, totals: Named | None = None, distinct: Named | None = None, within: Sequence[str] = ()
+    ) -> DataFrame:
+        group = Window.partitionBy(self.key, *within)
+        return rows.withColumns(
+            {name: total.over(group) for name, total in (totals or {}).items()}
+            | {name: F.size(F.collect_set(of).over(group)).cast("bigint") for name, of in (distinct or {}).items()}
+        )
+
+    def join(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        return left.join(right.hint("merge"), self.key)
+
+
+class _Spread(KeyWork):
+    """For hot keys: partial aggregates that are joined back, and tiled joins."""
+
+    def with_totals(
+        self, rows: DataFrame, totals: Named | None = None, distinct: Named | None = None, within: Sequence[str] = ()
+    ) -> DataFrame:
+        rows, group = materialize(rows), [self.key, *within]
+        aggregated = rows.groupBy(*group).agg(
+            *(total.alias(name) for name, total in (totals or {}).items()),
+            *(F.count_distinct(of).alias(name) for name, of in (distinct or {}).items()),
+        )
+        return rows.join(materialize(aggregated), group)
+
+    def join(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        return tiled_join(materialize(left), materialize(right), self.key)
+
+
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of the column ``key``, each with the number of pieces to cut it into."""
+    """The hot ``values`` of the column ``key``; None if there are none."""
 
     key: str
-    pieces: DataFrame
-    count: int
+    values: DataFrame | None
 
     @classmethod
     def find(cls, key: str, *frames: DataFrame) -> "HotKeys":
-        """Estimate from a sample of the key column which values are hot in the frames together."""
-        spark = frames[0].sparkSession
-        limit = hot_key_rows(spark)
-        fraction = min(1.0, SAMPLED_ROWS_AT_LIMIT / limit)
-        keys = reduce(DataFrame.union, (frame.select(key) for frame in frames))
-        sizes = keys.sample(fraction, seed=0).dropna().groupBy(key).agg((F.count("*") / fraction).alias("size"))
-        n_pieces = F.least(F.ceil(F.col("size") / limit), F.lit(shuffle_width(spark))).cast("int")
-        hot = sizes.filter(F.col("size") >= limit).select(key, n_pieces.alias("_pieces"))
-        return cls(key, *materialize_counted(hot))
+        """Estimate which values are hot in the frames together."""
+        return cls(key, _hot_values(key, frames))
 
     def route(self, frames: Sequence[DataFrame], plan: Plan, hot_plan: Plan | None = None) -> DataFrame:
-        """Apply a plan that treats each key by itself, and return its rows for all keys.
+        """Run ``plan(work, *frames)``, which treats each key by itself, and return its rows for all keys.
 
-        ``plan`` gets the rows of ordinary keys already partitioned by the key, so its groupings,
-        windows and joins on the key need no further shuffle. ``hot_plan``, the same plan by default,
-        gets the rows of hot keys as they are and must not gather a key in one task.
+        The rows of ordinary keys come partitioned by the key, so groupings on it need no shuffle either.
+        The rows of hot keys come as they are, and go to ``hot_plan`` if one is given.
         """
-        if not self.count:
-            return plan(*(frame.repartition(self.key) for frame in frames))
-        ordinary = (frame.join(self.pieces, self.key, "left_anti").repartition(self.key) for frame in frames)
-        hot = (frame.join(self.pieces, self.key, "left_semi") for frame in frames)
-        return plan(*ordinary).unionByName((hot_plan or plan)(*hot))
-
-    def join(self, left: DataFrame, right: DataFrame) -> DataFrame:
-        """An inner join on the key for when both sides may have many rows of it.
-
-        Both sides of a hot key are cut into pieces, and each piece of one side meets each piece of the
-        other in a task of its own.
-        """
-        keys = [self.key]
-        if self.count:
-            left = self._tiled(left, own="_left_piece", other="_right_piece")
-            right = self._tiled(right, own="_right_piece", other="_left_piece")
-            keys += ["_left_piece", "_right_piece"]
-        # A fixed width, because adaptive execution would size the tasks by their input, not their output.
-        width = shuffle_width(left.sparkSession)
-        joined = left.repartition(width, *keys).join(right.repartition(width, *keys).hint("merge"), keys)
-        return joined.drop("_left_piece", "_right_piece")
-
-    def _tiled(self, rows: DataFrame, own: str, other: str) -> DataFrame:
-        n_pieces = F.coalesce("_pieces", F.lit(1))
-        return rows.join(self.pieces, self.key, "left").select(
-            *rows.columns,
-            F.pmod(F.hash(*rows.columns), n_pieces).alias(own),
-            F.explode(F.sequence(F.lit(0), n_pieces - 1)).alias(other),
-        )
+        if self.values is None:
+            return plan(_Gathered(self.key), *(frame.repartition(self.key) for frame in frames))
+        ordinary = (frame.join(self.values, self.key, "left_anti").repartition(self.key) for frame in frames)
+        hot = (frame.join(self.values, self.key, "left_semi") for frame in frames)
+        return plan(_Gathered(self.key), *ordinary).unionByName((hot_plan or plan)(_Spread(self.key), *hot))

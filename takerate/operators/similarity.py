@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from takerate.functions.parsing import computed_once
-from takerate.operators.hot_keys import HotKeys
+from takerate.operators.hot_keys import tiled_join
 from takerate.scratch import materialize
 
 # Sets of up to this size are signed with pairs of tokens. Larger sets would have too many pairs.
@@ -23,10 +23,6 @@ TEXT_SEGMENTS = 6
 TEXT_ALIGNMENTS = ((0, -1), (0, 0), (0, 1), (1, 0), (1, 1), (2, 1))
 
 
-def _join_spread(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    return HotKeys.find(key, left, right).join(left, right)
-
-
 def _shared_tokens_by_rarity(sets: DataFrame) -> DataFrame:
     tokens = sets.select("id", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
     frequency = materialize(tokens.groupBy("token").count().filter(F.col("count") > 1))
@@ -64,7 +60,7 @@ def _similar_distinct_sets(sets: DataFrame, similarity: Fraction) -> DataFrame:
     )
     size_a, size_b = F.col("size_a"), F.col("size_b")
     candidates = (
-        _join_spread(smaller.toDF("a", "size_a", "signature"), larger.toDF("b", "size_b", "signature"), "signature")
+        tiled_join(smaller.toDF("a", "size_a", "signature"), larger.toDF("b", "size_b", "signature"), "signature")
         .filter((size_a < size_b) | ((size_a == size_b) & (F.col("a") < F.col("b"))))
         .filter(size_a >= exceeding(similarity, size_b))
         .select("a", "b")
@@ -95,10 +91,10 @@ def similar_sets(sets: DataFrame, max_distance: float) -> DataFrame:
 
     similar = _similar_distinct_sets(distinct, 1 - Fraction(max_distance).limit_denominator(10_000))
     links = materialize(similar.union(distinct.filter(F.col("copies") > 1).select("id", "id", F.lit(0.0))))
-    half = materialize(_join_spread(links, members.toDF("member_a", "a"), "a"))
+    half = materialize(tiled_join(links, members.toDF("member_a", "a"), "a"))
     pair = ("member_a", "member_b")
     return (
-        _join_spread(half, members.toDF("member_b", "b"), "b")
+        tiled_join(half, members.toDF("member_b", "b"), "b")
         .filter((F.col("a") != F.col("b")) | (F.col("member_a") < F.col("member_b")))
         .select(F.least(*pair).alias("id_a"), F.greatest(*pair).alias("id_b"), "distance")
     )
@@ -140,7 +136,7 @@ def similar_texts(texts: DataFrame) -> DataFrame:
     shorter = _text_signatures(texts, ((0, 0),)).withColumnRenamed("text", "shorter")
     longer = _text_signatures(texts, TEXT_ALIGNMENTS).withColumnRenamed("text", "longer")
     return (
-        _join_spread(shorter, longer, "signature")
+        tiled_join(shorter, longer, "signature")
         .filter(F.col("shorter") != F.col("longer"))
         .select(F.least("shorter", "longer").alias("text_a"), F.greatest("shorter", "longer").alias("text_b"))
         .distinct()

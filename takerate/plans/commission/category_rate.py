@@ -52,15 +52,16 @@ def item_map(product: Column, quantity: Column, unit_price: Column) -> Column:
 
 
 def normalize(lines: DataFrame) -> DataFrame:
-    """Fold sold lines into one row per order and partner, which holds that partner's items."""
+    """Fold sold lines into one row per order and partner, which holds that partner's sorted ``items``."""
+    orders = lines.groupBy(*ORDER_KEY, *ORDER_DETAILS, F.col("vr_total_pago").alias("order_partner_value"))
     items = F.sort_array(F.collect_list(F.struct("id_produto", "quantidade", "vr_unitario")))
+    return orders.agg(items.alias("items")).withColumn("order_unique_id", joined_key(*ORDER_KEY))
+
+
+def with_item_maps(orders: DataFrame) -> DataFrame:
+    """Normalized orders as the table stores them. The maps are bulky, so they are made only for the write."""
     maps = F.transform("items", lambda item: item_map(item.id_produto, item.quantidade, item.vr_unitario))
-    return (
-        lines.groupBy(*ORDER_KEY, *ORDER_DETAILS, F.col("vr_total_pago").alias("order_partner_value"))
-        .agg(items.alias("items"))
-        .withColumns({"order_unique_id": joined_key(*ORDER_KEY), "order_partner_items": maps})
-        .select(*NORMALIZED_COLUMNS)
-    )
+    return orders.withColumn("order_partner_items", maps).select(*NORMALIZED_COLUMNS)
 
 
 def stored_items(normalized: DataFrame) -> DataFrame:
@@ -114,20 +115,20 @@ def store_orders(warehouse: Warehouse, tables: Tables, period: Period = ALL_MONT
     lines = sell(_book_of_period(tables, period), tables).filter(period.holds(F.col("partition")))
     orders = materialize(normalize(lines))
     validate("normalized_orders", orders, [Unique("order_unique_id")])
-    orders_table(warehouse).replace_partitions(orders, period.covers)
+    orders_table(warehouse).replace_partitions(with_item_maps(orders), period)
 
 
 def store_commission(warehouse: Warehouse, tables: Tables, period: Period = ALL_MONTHS) -> None:
     """Second stage: charge the items of the period's stored orders."""
     orders = orders_table(warehouse).read().filter(period.holds(F.col("partition")))
     commissions = commission_per_order(with_commission(stored_items(orders), tables))
-    commission_table(warehouse).replace_partitions(commissions, period.covers)
+    commission_table(warehouse).replace_partitions(commissions, period)
 
 
 def store_report(warehouse: Warehouse, period: Period = ALL_MONTHS) -> None:
     """Third stage: sum the period's stored commission per partner and month."""
     commissions = commission_table(warehouse).read().filter(period.holds(F.col("partition")))
-    report_table(warehouse).replace_partitions(monthly_report(commissions), period.covers)
+    report_table(warehouse).replace_partitions(monthly_report(commissions), period)
 
 
 @query

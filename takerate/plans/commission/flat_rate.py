@@ -15,13 +15,12 @@ from takerate.functions.money import MONEY, line_total, signed_bonus
 from takerate.functions.parsing import read_amount, read_day, read_quantity
 from takerate.functions.text import blank_as_null
 from takerate.operators.checks import Unique, validate
-from takerate.operators.hot_keys import HotKeys
+from takerate.operators.hot_keys import HotKeys, KeyWork
 from takerate.plans.commission.category_rate import BONUS, COMMISSION, MONTH, PAYABLE, REPORT_COLUMNS, item_map
-from takerate.plans.orders.attribution import PAID_AMOUNT, price_ties, unseparated_line_id
-from takerate.plans.orders.dimensions import with_category
+from takerate.plans.orders.attribution import unseparated_line_id, with_tie_verdict
+from takerate.plans.orders.dimensions import with_category, with_subcategory
 from takerate.queries import query
 from takerate.scratch import materialize
-from takerate.session import concurrently
 from takerate.sources.tables import Tables, folder_tables
 from takerate.sources.warehouse import Table, Warehouse
 
@@ -63,24 +62,28 @@ def _counted(rows: DataFrame, copies: str, *columns: Column | str) -> DataFrame:
     return rows.groupBy(*columns).agg(F.count("*").alias(copies))
 
 
-def _payments(pedido: DataFrame) -> DataFrame:
+def _order_rows(pedido: DataFrame) -> DataFrame:
     day = read_day(F.col("dt_pedido")).alias("partition")
     amount = read_amount(F.col("vr_total_pago")).alias("vr_total_pago")
-    ids = ("id_pedido", "id_parceiro", "id_cliente", "id_filial")
-    return _counted(pedido.dropna(subset="id_pedido"), "payment_copies", *ids, day, amount)
+    return pedido.dropna(subset="id_pedido").select("id_pedido", "id_parceiro", "id_cliente", "id_filial", day, amount)
 
 
-def _lines(item_pedido: DataFrame) -> DataFrame:
+def _order_lines(item_pedido: DataFrame) -> DataFrame:
     texts = (blank_as_null(F.col(name)).alias(name) for name in ("quantidade", "vr_unitario"))
-    lines = _counted(item_pedido.dropna(subset="id_pedido"), "copies", "id_pedido", "id_produto", *texts)
-    total = line_total(read_quantity(F.col("quantidade")), read_amount(F.col("vr_unitario")))
-    return lines.withColumn("line_total", total)
+    return item_pedido.dropna(subset="id_pedido").select("id_pedido", "id_produto", *texts)
 
 
-def _resolved_orders(payments: DataFrame, lines: DataFrame) -> DataFrame:
-    several_rows = payments.groupBy("id_pedido").agg((F.sum("payment_copies") > 1).alias("resolved"))
-    ties = price_ties(payments.select(*PAID_AMOUNT).distinct(), lines)
-    return several_rows.filter("resolved").join(ties, "id_pedido", "left_anti")
+def _match_within_orders(work: KeyWork, rows: DataFrame, lines: DataFrame) -> DataFrame:
+    payments = work.with_totals(_counted(rows, "payment_copies", *rows.columns), {"n_rows": F.sum("payment_copies")})
+    total = line_total(read_quantity(F.col("quantidade")), read_amount(F.col("vr_unitario"))).alias("line_total")
+    products = (
+        _counted(lines, "copies", *lines.columns)
+        .groupBy("id_pedido", "id_produto", "id_subcategoria")
+        .agg(F.sort_array(F.collect_list(F.struct("quantidade", "vr_unitario", total, "copies"))).alias("lines"))
+    )
+    matched = (F.col("n_rows") > 1) & F.array_contains("lines.line_total", F.col("vr_total_pago"))
+    judged = with_tie_verdict(work, work.join(payments, products), matched, "vr_total_pago")
+    return judged.withColumn("doubled_total", F.when(matched & ~F.col("tied"), F.col("vr_total_pago")))
 
 
 def _with_every_place(payments: DataFrame, tables: Tables) -> DataFrame:
@@ -91,34 +94,37 @@ def _with_every_place(payments: DataFrame, tables: Tables) -> DataFrame:
     )
 
 
-def _item_maps(line: Column) -> Column:
-    counts_twice = F.col("resolved") & (line.line_total == F.col("vr_total_pago"))
-    copies = line.copies * F.col("payment_copies") * F.col("city_copies") * F.col("state_copies")
-    item = item_map(F.col("id_produto"), line.quantidade, line.vr_unitario)
-    return F.array_repeat(item, (copies * F.when(counts_twice, 2).otherwise(1)).cast("int"))
-
-
 def cross_match(tables: Tables) -> DataFrame:
-    """One row per distinct order row and product of its order, with one item map per source match.
+    """One row per distinct order row and product of its order, with that product's ``lines``.
 
-    In an order with several rows and no price tie, a match of equal amounts is listed twice. Repeated
-    source rows are counted before any join and only multiply the maps at the very end.
+    Repeated source rows are counted before any join. Only ``with_item_maps`` multiplies them out.
     """
     pedido, item_pedido = tables["pedido"], tables["item_pedido"]
-    payments, lines = concurrently(pedido.sparkSession, materialize, [_payments(pedido), _lines(item_pedido)])
-    judged = payments.join(materialize(_resolved_orders(payments, lines)), "id_pedido", "left")
-    variants = F.sort_array(F.collect_list(F.struct("quantidade", "vr_unitario", "line_total", "copies")))
-    products = lines.groupBy("id_pedido", "id_produto").agg(variants.alias("lines"))
-    known = with_category(products, tables).join(tables["categoria"], "id_categoria", "left_semi")
-    matches = HotKeys.find("id_pedido", payments, lines).join(_with_every_place(judged, tables), known)
+    sides = (_order_rows(pedido), with_subcategory(_order_lines(item_pedido), tables))
+    matches = HotKeys.find("id_pedido", pedido, item_pedido).route(sides, _match_within_orders)
+    known = with_category(matches, tables).join(tables["categoria"], "id_categoria", "left_semi")
     derived = {
         "order_unique_id": unseparated_line_id(),
         "categoria": F.col("id_categoria"),
         "subcategoria": F.col("id_subcategoria"),
-        "order_partner_items": F.flatten(F.transform("lines", _item_maps)),
         "order_partner_value": F.round("vr_total_pago").cast("double"),
+        "row_copies": F.col("payment_copies") * F.col("city_copies") * F.col("state_copies"),
     }
-    return matches.withColumns(derived).select(*ORDER_COLUMNS)
+    kept = [name for name in ORDER_COLUMNS if name != "order_partner_items"]
+    return _with_every_place(known, tables).withColumns(derived).select(*kept, "lines", "row_copies", "doubled_total")
+
+
+def with_item_maps(matches: DataFrame) -> DataFrame:
+    """The rows of ``cross_match`` with one item map per match of source rows.
+
+    In an order with several rows and no price tie, a match of equal amounts is listed twice.
+    """
+
+    def maps(line: Column) -> Column:
+        copies = line.copies * F.col("row_copies") * F.when(line.line_total == F.col("doubled_total"), 2).otherwise(1)
+        return F.array_repeat(item_map(F.col("id_produto"), line.quantidade, line.vr_unitario), copies.cast("int"))
+
+    return matches.withColumn("order_partner_items", F.flatten(F.transform("lines", maps))).select(*ORDER_COLUMNS)
 
 
 def flat_commission(orders: DataFrame) -> DataFrame:
@@ -152,7 +158,7 @@ def store_orders(warehouse: Warehouse, tables: Tables, strict: bool = True) -> N
     """First stage: replace the order table. If ``strict``, repeated ids stop it before it writes."""
     orders = materialize(cross_match(tables))
     validate("normalized_orders_flat_rate", orders, [Unique("order_unique_id")], fatal=strict)
-    orders_table(warehouse).replace(orders)
+    orders_table(warehouse).replace(with_item_maps(orders))
 
 
 def store_commission(warehouse: Warehouse) -> None:

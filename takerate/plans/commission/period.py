@@ -34,7 +34,7 @@ class Period:
         year, number = map(int, month.split("-"))
         return cls(last=f"{year - 1}-12" if number == 1 else f"{year}-{number - 1:02d}")
 
-    def covers(self, day_or_month: str) -> bool:
+    def __contains__(self, day_or_month: str) -> bool:
         """Whether a day or month, as text, lies in the period."""
         return self.first <= day_or_month[:7] <= self.last
 

@@ -40,9 +40,10 @@ def restate(report: Table, tables: Tables, corrected: DataFrame) -> DataFrame:
 
     in_months = F.col(MONTH).isin(months)
     old = materialize(report.read().filter(in_months))
-    report.replace_partitions(compute_report(affected, tables).filter(in_months), months.__contains__)
-    changes = (
-        side_by_side(old=old, new=report.read().filter(in_months))
+    new = materialize(compute_report(affected, tables).filter(in_months))
+    report.replace_partitions(new, months)
+    return (
+        side_by_side(old=old, new=new)
         .filter(~F.col("old_commission").eqNullSafe(F.col("new_commission")))
         .select(
             "id_parceiro",
@@ -54,7 +55,6 @@ def restate(report: Table, tables: Tables, corrected: DataFrame) -> DataFrame:
             payable_difference("new", "old").alias("payable_change"),
         )
     )
-    return materialize(changes)
 
 
 @query

@@ -29,7 +29,6 @@ def _write_bucketed(table: Table, rows: DataFrame, n_buckets: int) -> None:
     by_bucket = rows.withColumn("bucket", F.pmod(F.hash(BUCKET_COLUMN), n_buckets)).hint("rebalance", "bucket")
     writer = by_bucket.drop("bucket").write.bucketBy(n_buckets, BUCKET_COLUMN).sortBy(BUCKET_COLUMN)
     writer.saveAsTable(table.name, format="parquet", mode="overwrite", path=table.path)
-    log.info("stored %s in %d buckets: %s", table.name, n_buckets, table.read().schema.simpleString())
 
 
 def build_store(warehouse: Warehouse, orders: DataFrame, items: DataFrame, n_buckets: int | None = None) -> None:
@@ -37,6 +36,8 @@ def build_store(warehouse: Warehouse, orders: DataFrame, items: DataFrame, n_buc
     n_buckets = n_buckets or shuffle_width(warehouse.spark)
     contents = dict(zip(store_tables(warehouse), (orders, items)))
     concurrently(warehouse.spark, lambda table: _write_bucketed(table, contents[table], n_buckets), contents)
+    for table in contents:
+        log.info("stored %s in %d buckets: %s", table.name, n_buckets, warehouse.spark.catalog.listColumns(table.name))
 
 
 def branch_activity(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -57,7 +58,7 @@ def branch_report(warehouse: Warehouse) -> DataFrame:
     """
     orders, items = (table.read() for table in store_tables(warehouse))
     report = branch_activity(orders, items)
-    if not HotKeys.find(BUCKET_COLUMN, orders, items).count:
+    if HotKeys.find(BUCKET_COLUMN, orders, items).values is None:
         return report
     with setting(warehouse.spark, "spark.sql.sources.bucketing.enabled", "false"):
         return materialize(report)

@@ -51,7 +51,7 @@ def most_attractive(orders: DataFrame, parceiro: DataFrame, top: int = 5) -> Dat
     edges = customer_moves(orders)
     for end in ("src", "dst"):
         edges = edges.join(named.select(F.col("id").alias(end)), end)
-    scores = graph.converged_pagerank(materialize(edges), named)
+    scores = graph.converged_pagerank(edges, named)
     leaders = named.join(scores, "id").orderBy(F.desc(F.round("score", 9)), "id").limit(top)
     return leaders.withColumnRenamed("id", "id_parceiro")
 

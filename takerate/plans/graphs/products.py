@@ -34,11 +34,8 @@ def weighted_links(baskets: DataFrame) -> DataFrame:
 
 def distances_from(baskets: DataFrame, source: int | None = None) -> DataFrame:
     """Distance and hops from ``source``, by default the best-connected product; strong links are short."""
-    edges = materialize(_neighbours(baskets).select("src", "dst", (1 / F.col("weight")).alias("length")))
-    products = materialize(graph.out_degrees(edges))
-    best_connected = products.orderBy(F.desc("degree"), "id").limit(1)
-    paths = graph.shortest_paths(edges, best_connected if source is None else products.filter(F.col("id") == source))
-    return products.select("id").join(paths, "id", "left").withColumnRenamed("id", "id_produto")
+    edges = _neighbours(baskets).select("src", "dst", (1 / F.col("weight")).alias("length"))
+    return graph.shortest_paths(edges, source).withColumnRenamed("id", "id_produto")
 
 
 def dearer_neighbours(baskets: DataFrame, items: DataFrame) -> DataFrame:
@@ -72,7 +69,7 @@ def copurchase_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def product_pagerank(spark: SparkSession, data_dir: str, iterations: int = 10) -> DataFrame:
     """How central each linked product is."""
-    edges = materialize(_neighbours(read_baskets(spark, data_dir)).drop("weight"))
+    edges = _neighbours(read_baskets(spark, data_dir)).drop("weight")
     return graph.pagerank(edges, iterations).withColumnRenamed("id", "id_produto")
 
 

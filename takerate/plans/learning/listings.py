@@ -80,21 +80,21 @@ def model_prices(tables: Tables) -> Learned:
         F.array_repeat(F.concat_ws(" ", F.lit(f"{name} "), F.col(name)), GROUP_EMPHASIS)
         for name in ("id_categoria", "id_subcategoria")
     )
+    described = _listings(tables).withColumn("terms", F.concat(F.array_distinct("terms"), *groups))
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=N_FEATURES)
     held_out = is_held_out("id_produto")
     products, training = materialize_measured(
-        prices.join(_listings(tables), "id_produto").withColumn("terms", F.concat(F.array_distinct("terms"), *groups)),
+        hashing.transform(described).select("id_produto", "features").join(prices.hint("merge"), "id_produto"),
         size=F.count_if(~held_out),
         mean=F.avg(F.when(~held_out, F.col("log_price"))),
     )
     baseline = training["mean"] or 0.0
     model, predicted = None, products.filter(held_out).withColumn("prediction", F.lit(baseline))
     if training["size"] > 1:
-        hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=N_FEATURES)
         ridge = LinearRegression(
-            labelCol="log_price", regParam=RIDGE_PENALTY / training["size"], standardization=False, tol=1e-4
-        )
-        model = PipelineModel([hashing, ridge.fit(hashing.transform(products.filter(~held_out)))])
-        predicted = model.transform(products.filter(held_out))
+            labelCol="log_price", regParam=RIDGE_PENALTY / training["size"], standardization=False, maxIter=30, tol=1e-4
+        ).fit(products.filter(~held_out))
+        model, predicted = PipelineModel([hashing, ridge]), ridge.transform(products.filter(held_out))
     rows, errors = materialize_measured(
         predicted.select("id_produto", "log_price", F.col("prediction").alias("predicted_log_price")),
         rmse=F.sqrt(F.avg(F.pow(F.col("log_price") - F.col("predicted_log_price"), 2))),

@@ -1,13 +1,13 @@
 """Features of partners' selling behaviour, and segments of partners that sell alike."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeansModel
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from takerate.functions.money import ratio
-from takerate.plans.learning.common import Learned, in_fixed_order, learned
+from takerate.plans.learning.common import Learned, in_fixed_order, k_means, learned
 from takerate.plans.orders.cleaning import orders_clean
 from takerate.queries import query
 from takerate.scratch import materialize, materialize_measured
@@ -56,14 +56,16 @@ def _squared_distance(centres: dict[int, list[float]]) -> Column:
 
 def segment(features: DataFrame, k: int = 2, seed: int = 0) -> Learned:
     """Each partner's k-means segment and squared distance to its mean; reports centres and silhouette."""
-    points = in_fixed_order(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(features), "id_parceiro")
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    points = in_fixed_order(assembler.transform(features), "id_parceiro")
 
     def fit(restart: int) -> KMeansModel:
-        return KMeans(k=k, seed=seed * RESTARTS + restart, maxIter=100, tol=1e-3, predictionCol="segment").fit(points)
+        return k_means(k, seed * RESTARTS + restart).setPredictionCol("segment").fit(points)
 
     model, assigned = None, points.withColumn("segment", F.lit(0))
     if not points.isEmpty():
-        model = min(concurrently(points.sparkSession, fit, range(RESTARTS)), key=lambda m: round(m.summary.trainingCost, 6))
+        attempts = concurrently(points.sparkSession, fit, range(RESTARTS))
+        model = min(attempts, key=lambda attempt: round(attempt.summary.trainingCost, 6))
         assigned = materialize(model.transform(points))
     centres = {number: means for number, *means in sorted(assigned.groupBy("segment").avg(*FEATURES).collect())}
     silhouette = ClusteringEvaluator(predictionCol="segment").evaluate(assigned) if len(centres) > 1 else None

@@ -69,7 +69,8 @@ def category_sequences(bought: DataFrame, min_support: float = 0.02, max_length:
     return (
         miner.findFrequentSequentialPatterns(histories)
         .filter((F.size(pattern) == F.size("sequence")) & (F.col("freq") >= min_count))
-        .select(pattern.alias("pattern"), F.col("freq").alias("n_customers"), (F.col("freq") / n_total).alias("support"))
+        .select(pattern, "freq", F.col("freq") / n_total)
+        .toDF("pattern", "n_customers", "support")
     )
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from takerate.functions.money import money_sum, ratio
+from takerate.operators.hot_keys import KeyWork
 from takerate.operators.series import day_gaps
 from takerate.plans.metrics.customers import RELATIONSHIP, gap_statistics, gold_statistics
 from takerate.plans.orders.attribution import attribute_items
@@ -37,19 +38,16 @@ def gold_share_by_first_product(book: OrderBook, cliente: DataFrame) -> DataFram
     )
 
 
-def _first_days(orders: DataFrame) -> DataFrame:
-    return current_orders(orders).groupBy("id_pedido").agg(F.min("partition").alias("day"))
+def _dated_items(work: KeyWork, orders: DataFrame, items: DataFrame) -> DataFrame:
+    first_days = current_orders(orders).groupBy("id_pedido").agg(F.min("partition").alias("day"))
+    return work.join(distinct_items(items), first_days)
 
 
 def quarterly_revenue(book: OrderBook, tables: Tables) -> DataFrame:
     """Item revenue per category and year, with a column per quarter. An order's earliest day counts."""
-    dated = book.by_order(
-        lambda orders, items: distinct_items(items).join(_first_days(orders).hint("merge"), "id_pedido"),
-        lambda orders, items: distinct_items(items).join(materialize(_first_days(orders)), "id_pedido"),
-    )
     quarters = (money_sum(F.when(F.quarter("day") == n, F.col("line_total"))).alias(f"q{n}") for n in (1, 2, 3, 4))
     return (
-        with_category(dated, tables, "left")
+        with_category(book.by_order(_dated_items), tables, "left")
         .groupBy("id_categoria", F.year("day").alias("year"))
         .agg(*quarters, money_sum("line_total").alias("total"))
     )

@@ -5,22 +5,16 @@ shared, an item goes to each partner that was paid exactly the item's total. Whe
 match the same amount, nobody can tell who sold which, and the whole order is untrackable.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from takerate.functions.money import money_sum
-from takerate.plans.orders.book import OrderBook
-from takerate.plans.orders.cleaning import (
-    current_orders,
-    distinct_items,
-    orders_clean,
-    typed_items,
-    typed_orders,
-    with_line_total,
-)
+from takerate.operators.hot_keys import HotKeys, KeyWork
+from takerate.plans.orders.book import OrderBook, as_entries, current_entries
+from takerate.plans.orders.cleaning import ORDER_COLUMNS, current_orders, distinct_items, typed_items, typed_orders
 from takerate.queries import query
 from takerate.scratch import materialize
-from takerate.sources.tables import Tables, folder_tables
+from takerate.sources.tables import Tables, folder_tables, read_table
 
 ATTRIBUTION_COLUMNS = (
     "id_pedido",
@@ -34,7 +28,6 @@ ATTRIBUTION_COLUMNS = (
     "vr_total_pago",
     "line_total",
 )
-PAID_AMOUNT = ["id_pedido", "vr_total_pago"]
 
 
 def unseparated_line_id() -> Column:
@@ -42,59 +35,74 @@ def unseparated_line_id() -> Column:
     return F.concat(*(F.col(name).cast("string") for name in ("id_pedido", "id_produto", "id_parceiro")))
 
 
-def as_paid_amount(items: DataFrame) -> DataFrame:
-    """Give items the amount a partner must have been paid for them, so they join on ``PAID_AMOUNT``."""
-    return items.withColumn("vr_total_pago", F.col("line_total"))
+def with_tie_verdict(work: KeyWork, rows: DataFrame, matched: Column, amount: str) -> DataFrame:
+    """Add ``n_amounts`` and ``n_products`` of each order's ``matched`` rows; with fewer amounts it is ``tied``."""
+    counted = {"n_amounts": F.when(matched, F.col(amount)), "n_products": F.when(matched, F.col("id_produto"))}
+    return work.with_totals(rows, distinct=counted).withColumn("tied", F.col("n_amounts") < F.col("n_products"))
 
 
-def shared_order_ids(orders: DataFrame) -> DataFrame:
-    """The orders in which typed rows name more than one partner."""
-    shared = (F.min("id_parceiro") < F.max("id_parceiro")).alias("shared")
-    return orders.groupBy("id_pedido").agg(shared).filter("shared").select("id_pedido")
+def with_order_facts(work: KeyWork, entries: DataFrame) -> DataFrame:
+    """Add whether each entry's order is ``shared``, and whether it is ``empty``: without any item."""
+    counted = work.with_totals(entries, {"n_partners": F.count("id_parceiro"), "n_items": F.count("id_produto")})
+    return counted.withColumns({"shared": F.col("n_partners") > 1, "empty": F.col("n_items") == 0})
 
 
-def price_ties(payments: DataFrame, items: DataFrame) -> DataFrame:
-    """The orders in which the items that match a payment show fewer amounts than products."""
-    matched = as_paid_amount(items).join(payments, PAID_AMOUNT, "left_semi")
-    return (
-        matched.groupBy("id_pedido")
-        .agg(F.count_distinct("line_total").alias("n_amounts"), F.count_distinct("id_produto").alias("n_products"))
-        .filter(F.col("n_amounts") < F.col("n_products"))
-    )
+def with_matches(work: KeyWork, entries: DataFrame) -> DataFrame:
+    """Add each entry's ``amount``, whether its order has a payment and an item of it (``matched``), and ties."""
+    priced = entries.withColumn("amount", F.coalesce("vr_total_pago", "line_total"))
+    sides = {"n_paid": F.count("id_parceiro"), "n_charged": F.count("id_produto")}
+    compared = work.with_totals(priced, sides, within=["amount"]).withColumn("matched", F.least(*sides) > 0)
+    return with_tie_verdict(work, compared, F.col("matched"), "amount")
 
 
-def _attribute_ordinary(orders: DataFrame, items: DataFrame) -> DataFrame:
-    order = Window.partitionBy("id_pedido")
-    payments = current_orders(orders).withColumn("shared", F.count("*").over(order) > 1)
-    matches = payments.join(distinct_items(items).hint("merge"), "id_pedido").filter(
-        ~F.col("shared") | (F.col("line_total") == F.col("vr_total_pago"))
-    )
-    n_amounts, n_products = (F.size(F.collect_set(name).over(order)) for name in ("line_total", "id_produto"))
-    judged = matches.withColumn("untrackable", F.col("shared") & (n_amounts < n_products))
-    return judged.filter(~F.col("untrackable")).select(*ATTRIBUTION_COLUMNS)
+def _attribute_ordinary(work: KeyWork, orders: DataFrame, items: DataFrame) -> DataFrame:
+    shared = F.col("n_partners") > 1
+    payments = work.with_totals(current_orders(orders), {"n_partners": F.count("*")})
+    sales = work.join(payments, distinct_items(items)).filter(~shared | (F.col("line_total") == F.col("vr_total_pago")))
+    trackable = with_tie_verdict(work, sales, shared, "line_total").filter(~F.col("tied"))
+    return trackable.select(*sales.drop("n_partners").columns)
 
 
-def _attribute_hot(orders: DataFrame, items: DataFrame) -> DataFrame:
-    # Partners meet items by amount, and untrackable orders are removed before they are paired.
-    payments, items = materialize(current_orders(orders)), materialize(distinct_items(items))
-    shared_ids = materialize(shared_order_ids(payments))
-    sole = payments.join(shared_ids, "id_pedido", "left_anti")
-    shared = payments.join(shared_ids, "id_pedido", "left_semi")
-    trackable = shared.join(materialize(price_ties(shared, items)), "id_pedido", "left_anti")
-    attributed = items.join(sole, "id_pedido").unionByName(as_paid_amount(items).join(trackable, PAID_AMOUNT))
-    return attributed.select(*ATTRIBUTION_COLUMNS)
+def _attribute_hot(work: KeyWork, orders: DataFrame, items: DataFrame) -> DataFrame:
+    # In a shared order, a partner meets only the items of its amount, and ties are removed beforehand.
+    entries = with_matches(work, with_order_facts(work, current_entries(as_entries(orders, items))))
+    meeting_amount = F.when(F.col("shared"), F.col("amount")).otherwise(0)
+    trackable = materialize(entries.filter(~(F.col("shared") & F.col("tied"))).withColumn("amount", meeting_amount))
+    payments = trackable.dropna(subset="id_parceiro").select(*ORDER_COLUMNS, "partition", "amount")
+    lines = trackable.dropna(subset="id_produto").select(*items.columns, "line_total", "amount")
+    return payments.join(lines, ["id_pedido", "amount"]).drop("amount")
 
 
 def attribute_items(book: OrderBook) -> DataFrame:
-    """One row per partner and item that it sold."""
+    """One row per partner and item that it sold, with all columns of the payment and of the item."""
     return book.by_order(_attribute_ordinary, _attribute_hot)
 
 
-def find_untrackable(tables: Tables) -> DataFrame:
+def find_shared(pedido: DataFrame) -> DataFrame:
+    """The orders with several partners: how many, which, and what they were paid together."""
+
+    def shared_orders(work: KeyWork, orders: DataFrame) -> DataFrame:
+        return (
+            work.with_totals(current_orders(orders), {"n_partners": F.count("*")})
+            .filter(F.col("n_partners") > 1)
+            .groupBy("id_pedido", "n_partners")
+            .agg(
+                F.sort_array(F.collect_list("id_parceiro")).alias("partners"),
+                money_sum("vr_total_pago").alias("total_paid"),
+            )
+        )
+
+    return HotKeys.find("id_pedido", pedido).route([typed_orders(pedido)], shared_orders)
+
+
+def find_untrackable(book: OrderBook) -> DataFrame:
     """The shared orders whose matched items show fewer distinct amounts than products."""
-    orders = materialize(current_orders(typed_orders(tables["pedido"])))
-    ties = price_ties(orders.select(*PAID_AMOUNT).distinct(), with_line_total(typed_items(tables["item_pedido"])))
-    return ties.join(shared_order_ids(orders), "id_pedido", "left_semi")
+
+    def tied_orders(work: KeyWork, entries: DataFrame) -> DataFrame:
+        judged = with_matches(work, with_order_facts(work, entries).filter("shared"))
+        return judged.filter("tied").select("id_pedido", "n_amounts", "n_products").distinct()
+
+    return book.by_entries(tied_orders)
 
 
 def probe_order(tables: Tables, order_id: int | None) -> DataFrame:
@@ -102,8 +110,8 @@ def probe_order(tables: Tables, order_id: int | None) -> DataFrame:
     wanted = F.col("id_pedido") == F.lit(order_id)
     payments = current_orders(typed_orders(tables["pedido"].filter(wanted)))
     items = distinct_items(typed_items(tables["item_pedido"].filter(wanted)))
-    shared = payments.join(shared_order_ids(payments), "id_pedido", "left_semi")
-    return shared.join(as_paid_amount(items), PAID_AMOUNT).select(
+    shared = payments.join(payments.groupBy("id_pedido").count().filter(F.col("count") > 1), "id_pedido", "left_semi")
+    return shared.join(items.withColumnRenamed("line_total", "vr_total_pago"), ["id_pedido", "vr_total_pago"]).select(
         "id_parceiro",
         "id_produto",
         "quantidade",
@@ -120,28 +128,19 @@ def probe_order(tables: Tables, order_id: int | None) -> DataFrame:
 @query
 def multi_partner_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that several partners share, with those partners and what they were paid together."""
-    return (
-        orders_clean(spark, data_dir)
-        .groupBy("id_pedido")
-        .agg(
-            F.count("*").alias("n_partners"),
-            F.sort_array(F.collect_list("id_parceiro")).alias("partners"),
-            money_sum("vr_total_pago").alias("total_paid"),
-        )
-        .filter(F.col("n_partners") > 1)
-    )
+    return find_shared(read_table(spark, data_dir, "pedido"))
 
 
 @query
 def untrackable_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shared orders whose items can't be traced to partners because different products cost the same."""
-    return find_untrackable(folder_tables(spark, data_dir))
+    return find_untrackable(OrderBook.of(folder_tables(spark, data_dir)))
 
 
 @query
 def item_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item with the partner that sold it."""
-    return attribute_items(OrderBook.of(folder_tables(spark, data_dir)))
+    return attribute_items(OrderBook.of(folder_tables(spark, data_dir))).select(*ATTRIBUTION_COLUMNS)
 
 
 @query
@@ -149,5 +148,5 @@ def order_match_probe(spark: SparkSession, data_dir: str, order_id: int | None =
     """Which items of one shared order match which partner; by default the first untrackable order."""
     tables = folder_tables(spark, data_dir)
     if order_id is None:
-        order_id = find_untrackable(tables).agg(F.min("id_pedido")).first()[0]
+        order_id = find_untrackable(OrderBook.of(tables)).agg(F.min("id_pedido")).first()[0]
     return probe_order(tables, order_id)

@@ -1,14 +1,30 @@
-"""Orders and their items, ready to be worked on order by order."""
+"""Orders and their items, ready to be worked on order by order.
+
+An order consists of *payments*, the current row of each of its partners, and of distinct *items*. Some
+jobs take both in one table of *entries*, in which each row leaves the other kind's columns null.
+"""
 
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from takerate.operators.hot_keys import HotKeys, Plan
-from takerate.plans.orders.cleaning import current_orders, typed_items, typed_orders
+from takerate.operators.hot_keys import HotKeys, KeyWork, Plan
+from takerate.operators.selection import KeySelection
+from takerate.plans.orders.cleaning import ORDER_COLUMNS, current_orders, typed_items, typed_orders, with_line_total
 from takerate.sources.tables import Tables
 
 
+def as_entries(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Typed order rows and lines in one table, repeats included."""
+    return orders.select(*ORDER_COLUMNS).unionByName(items, allowMissingColumns=True)
+
+
+def current_entries(entries: DataFrame) -> DataFrame:
+    """The payments and the distinct items among entries, with their days and line totals."""
+    item_columns = [name for name in entries.columns if name not in ORDER_COLUMNS]
+    return with_line_total(current_orders(entries, within=item_columns))
+
+
 @dataclass(frozen=True)
 class OrderBook:
     """Typed order rows and lines, repeats included, and the orders that are too large for one task."""
@@ -25,21 +41,34 @@ class OrderBook:
 
     def only(self, order_ids: DataFrame) -> "OrderBook":
         """The book of the given orders, each with all of its rows."""
-        wanted = order_ids.select("id_pedido").distinct()
-        orders, items = (rows.join(wanted, "id_pedido", "left_semi") for rows in (self.orders, self.items))
-        return replace(self, orders=orders, items=items)
+        wanted = KeySelection.of("id_pedido", order_ids)
+        return replace(self, orders=wanted.pick(self.orders), items=wanted.pick(self.items))
 
     def by_order(self, plan: Plan, hot_plan: Plan | None = None) -> DataFrame:
-        """Run ``plan(orders, items)`` with a single shuffle of each side; see ``HotKeys.route``."""
+        """Run ``plan(work, orders, items)`` with a single shuffle of each side; see ``HotKeys.route``."""
         return self.hot_orders.route((self.orders, self.items), plan, hot_plan)
 
+    def by_entries(self, plan: Plan) -> DataFrame:
+        """Run ``plan(work, entries)`` on the current entries, with a single shuffle."""
+        entries = as_entries(self.orders, self.items)
+        return self.hot_orders.route([entries], lambda work, rows: plan(work, current_entries(rows)))
+
 
 def purchases(book: OrderBook) -> DataFrame:
-    """The distinct combinations of customer, product and ``day``, whoever the partner was."""
+    """Customer, product and ``day`` of everything bought, whoever the partner was; once per order."""
 
-    def bought(orders: DataFrame, items: DataFrame) -> DataFrame:
+    def bought(work: KeyWork, orders: DataFrame, items: DataFrame) -> DataFrame:
         visits = current_orders(orders).select("id_pedido", "id_cliente", "partition").distinct()
-        products = items.select("id_pedido", "id_produto").distinct()
-        return visits.join(products.hint("merge"), "id_pedido")
+        return work.join(visits, items.select("id_pedido", "id_produto").distinct())
+
+    return book.by_order(bought).selectExpr("id_cliente", "id_produto", "partition AS day")
+
 
-    return book.by_order(bought).selectExpr("id_cliente", "id_produto", "partition AS day").distinct()
+def linked_by_order(tables: Tables, order_column: str) -> DataFrame:
+    """The distinct triples of order, ``order_column`` and product in the raw rows, however damaged otherwise."""
+    sides = (
+        tables["pedido"].select("id_pedido", order_column).dropna(),
+        tables["item_pedido"].select("id_pedido", "id_produto").dropna(),
+    )
+    hot_orders = HotKeys.find("id_pedido", *sides)
+    return hot_orders.route(sides, lambda work, orders, items: work.join(orders.distinct(), items.distinct()))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from takerate.functions.money import line_total
@@ -60,14 +60,15 @@ def current_orders(orders: DataFrame, within: Sequence[str] = (), first_by: Sequ
 
     ``within`` names further key columns; ``first_by`` names columns that outrank the time.
     """
-    current = F.max(F.struct(*first_by, *VERSION_ORDER)).alias("current")
-    values = (f"current.{name}" for name in (*ORDER_VALUES, *first_by))
-    return with_day(orders.groupBy(*ORDER_KEY, *within).agg(current).select(*ORDER_KEY, *values, *within))
+    # Spark applies a limit on a row number inside every task first, so a flood of versions isn't shuffled.
+    versions = Window.partitionBy(*ORDER_KEY, *within).orderBy(*map(F.desc, (*first_by, *VERSION_ORDER)))
+    current = orders.withColumn("_age", F.row_number().over(versions)).filter(F.col("_age") == 1)
+    return with_day(current.select(*ORDER_KEY, *ORDER_VALUES, *first_by, *within))
 
 
 def distinct_items(items: DataFrame) -> DataFrame:
     """Typed order lines without repeats, with their totals."""
-    return with_line_total(items.select(*ITEM_COLUMNS).distinct())
+    return with_line_total(items.distinct())
 
 
 @query

@@ -4,6 +4,8 @@ Facts are joined to one source table after the other, without hints. Spark sees
 broadcasts it only if it is under the session's threshold, and otherwise shuffles and splits hot keys.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,11 +20,16 @@ from takerate.sources.tables import Tables, folder_tables
 GOLD_FLAG = "1"
 
 
+def with_subcategory(rows: DataFrame, tables: Tables) -> DataFrame:
+    """Add ``id_subcategoria`` of the rows' product, null if there is none."""
+    return rows.join(tables["produto"].select("id_produto", "id_subcategoria"), "id_produto", "left")
+
+
 def with_category(rows: DataFrame, tables: Tables, how: str = "inner") -> DataFrame:
-    """Add ``id_subcategoria`` and ``id_categoria`` of the rows' product. An inner join drops those without."""
-    products = tables["produto"].select("id_produto", "id_subcategoria")
-    subcategories = tables["subcategoria"].select("id_subcategoria", "id_categoria").dropna()
-    return rows.join(products, "id_produto", how).join(subcategories, "id_subcategoria", how)
+    """Add ``id_categoria``, and ``id_subcategoria`` unless the rows have it. An inner join drops those without."""
+    if "id_subcategoria" not in rows.columns:
+        rows = with_subcategory(rows, tables)
+    return rows.join(tables["subcategoria"].select("id_subcategoria", "id_categoria").dropna(), "id_subcategoria", how)
 
 
 def category_rates(categoria: DataFrame) -> DataFrame:
@@ -30,13 +37,13 @@ def category_rates(categoria: DataFrame) -> DataFrame:
     return categoria.select("id_categoria", read_rate(F.col("perc_parceiro")).alias("rate"))
 
 
-def with_commission(items: DataFrame, tables: Tables) -> DataFrame:
-    """Add category, ``rate`` and ``line_commission``. Items without a known category drop."""
-    rated = with_category(items, tables).join(category_rates(tables["categoria"]), "id_categoria")
+def with_commission(items: DataFrame, tables: Tables, how: str = "inner") -> DataFrame:
+    """Add category, ``rate`` and ``line_commission``. An inner join drops items without a known category."""
+    rated = with_category(items, tables, how).join(category_rates(tables["categoria"]), "id_categoria", how)
     return rated.withColumn("line_commission", line_commission(F.col("line_total"), F.col("rate")))
 
 
-def with_place(rows: DataFrame, tables: Tables) -> DataFrame:
+def with_place(rows: DataFrame, tables: Tables, how: str = "inner") -> DataFrame:
     """Add the branch's city and state. A city listed under several known states counts for the first."""
     cities = (
         tables["cidade"]
@@ -44,7 +51,7 @@ def with_place(rows: DataFrame, tables: Tables) -> DataFrame:
         .groupBy("id_cidade")
         .agg(F.min("id_estado").alias("id_estado"))
     )
-    return rows.join(tables["filial"].select("id_filial", "id_cidade"), "id_filial").join(cities, "id_cidade")
+    return rows.join(tables["filial"].select("id_filial", "id_cidade"), "id_filial", how).join(cities, "id_cidade", how)
 
 
 def has_gold_flag() -> Column:
@@ -63,9 +70,11 @@ def with_tier(rows: DataFrame, gold: DataFrame) -> DataFrame:
     return flagged.withColumn("is_gold", F.col("is_gold").isNotNull())
 
 
-def sell(book: OrderBook, tables: Tables) -> DataFrame:
-    """The attributed items of a book that have a known category and place, with their commission."""
-    lines = with_commission(with_place(attribute_items(book), tables), tables)
+def sell(book: OrderBook, tables: Tables, how: str = "inner") -> DataFrame:
+    """The attributed items of a book with category, place and commission. An inner join drops those without."""
+    # The catalog is the one lookup that grows. Joined first, it leaves the lines partitioned by order.
+    catalogued = replace(book, items=with_subcategory(book.items, tables))
+    lines = with_commission(with_place(attribute_items(catalogued), tables, how), tables, how)
     found = ("id_subcategoria", "id_categoria", "id_cidade", "id_estado", "rate", "line_commission")
     return lines.select(*ATTRIBUTION_COLUMNS, *found)
 

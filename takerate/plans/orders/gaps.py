@@ -1,71 +1,59 @@
 """What attribution leaves open: payments without items, and amounts that don't add up."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from takerate.functions.dates import month_label
 from takerate.functions.money import MONEY, money_sum, or_zero, ratio
-from takerate.plans.orders.attribution import PAID_AMOUNT, as_paid_amount, item_attribution
-from takerate.plans.orders.cleaning import ITEM_COLUMNS, ORDER_KEY, orders_clean, read_items
-from takerate.plans.orders.dimensions import sold_lines
+from takerate.operators.hot_keys import KeyWork
+from takerate.plans.orders.attribution import item_attribution, with_matches, with_order_facts
+from takerate.plans.orders.book import OrderBook
+from takerate.plans.orders.cleaning import ITEM_COLUMNS, ORDER_KEY
+from takerate.plans.orders.dimensions import sell
 from takerate.queries import query
-from takerate.scratch import materialize
-from takerate.session import concurrently
+from takerate.sources.tables import Tables, folder_tables
 
 
-def _with_match(rows: DataFrame, others: DataFrame) -> DataFrame:
-    amounts = others.select(*PAID_AMOUNT).distinct().withColumn("matched", F.lit(True))
-    return rows.join(amounts, PAID_AMOUNT, "left").fillna({"matched": False})
+def _why_without_items() -> Column:
+    return F.when(F.col("empty"), "no_items").when(F.col("tied"), "tie").when(~F.col("matched"), "no_match")
 
 
-def _order_facts(orders: DataFrame, items: DataFrame) -> DataFrame:
-    lines = _with_match(as_paid_amount(items), orders).select("id_pedido", "id_produto", "line_total", "matched")
-    n_amounts, n_products = (
-        F.count_distinct(F.when(F.col("matched"), F.col(name))) for name in ("line_total", "id_produto")
-    )
-    return (
-        lines.unionByName(orders.select("id_pedido", "id_parceiro"), allowMissingColumns=True)
-        .groupBy("id_pedido")
-        .agg(
-            (F.count("id_parceiro") > 1).alias("shared"),
-            (F.count("id_produto") == 0).alias("empty"),
-            (n_amounts < n_products).alias("tied"),
-        )
-    )
+def find_unattributed(book: OrderBook) -> DataFrame:
+    """The payments that get no item, with the ``reason``: ``no_items``, ``tie`` or ``no_match``."""
 
+    def unattributed(work: KeyWork, entries: DataFrame) -> DataFrame:
+        doubtful = with_order_facts(work, entries).filter(F.col("shared") | F.col("empty"))
+        payments = with_matches(work, doubtful).withColumn("reason", _why_without_items())
+        return payments.select(*ORDER_KEY, "partition", "vr_total_pago", "reason").dropna()
 
-def find_unattributed(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """The current order rows that get no item, with the reason: ``no_items``, ``tie`` or ``no_match``."""
-    doubtful = materialize(_order_facts(orders, items).filter(F.col("shared") | F.col("empty")))
-    reason = F.when(F.col("empty"), "no_items").when(F.col("tied"), "tie").when(~F.col("matched"), "no_match")
-    return (
-        _with_match(orders.join(doubtful, "id_pedido"), as_paid_amount(items))
-        .select("id_pedido", "id_parceiro", "partition", "vr_total_pago", reason.alias("reason"))
-        .filter(F.col("reason").isNotNull())
-    )
+    return book.by_entries(unattributed)
 
 
-def recover_multi_item_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
+def recover_multi_item_sales(book: OrderBook) -> DataFrame:
     """Give an order's leftover items to its only leftover partner, if they add up to what it was paid."""
-    claims = materialize(
-        find_unattributed(orders, items)
-        .groupBy("id_pedido")
-        .agg(F.count("*").alias("n"), *(F.max(name).alias(name) for name in ("id_parceiro", "vr_total_pago", "reason")))
-        .filter((F.col("n") == 1) & (F.col("reason") == "no_match"))
-        .select("id_pedido", "id_parceiro", F.col("vr_total_pago").alias("claimed"))
-    )
-    leftovers = materialize(as_paid_amount(items).join(claims, "id_pedido").join(orders, PAID_AMOUNT, "left_anti"))
-    settled = (
-        leftovers.groupBy("id_pedido", "claimed")
-        .agg(F.sum("line_total").alias("worth"))
-        .filter(F.col("worth") == F.col("claimed"))
-    )
-    return leftovers.join(settled, "id_pedido", "left_semi").select(*ITEM_COLUMNS, "id_parceiro", "line_total")
 
+    def recovered(work: KeyWork, entries: DataFrame) -> DataFrame:
+        judged = with_matches(work, with_order_facts(work, entries).filter("shared"))
+        totals = {
+            "n_claimants": F.count("id_parceiro"),
+            "claimant": F.max("id_parceiro"),
+            "claimed": F.max("vr_total_pago"),
+            "worth": F.sum("line_total"),
+        }
+        return (
+            work.with_totals(judged.filter(~F.col("tied") & ~F.col("matched")), totals)
+            .filter((F.col("n_claimants") == 1) & (F.col("worth") == F.col("claimed")))
+            .select(*ITEM_COLUMNS, F.col("claimant").alias("id_parceiro"), "line_total")
+            .dropna(subset="id_produto")
+        )
+
+    return book.by_entries(recovered)
 
-def reconcile(orders: DataFrame, items: DataFrame) -> DataFrame:
+
+def reconcile(book: OrderBook) -> DataFrame:
     """The orders whose payments and items don't add up to the same amount."""
     paid, item_value = F.col("paid"), F.col("item_value")
+    sums = (money_sum("vr_total_pago").alias("paid"), money_sum("line_total").alias("item_value"))
     status = (
         F.when(item_value.isNull(), "no_items")
         .when(paid.isNull(), "no_order")
@@ -73,10 +61,7 @@ def reconcile(orders: DataFrame, items: DataFrame) -> DataFrame:
         .otherwise("underpaid")
     )
     return (
-        orders.select("id_pedido", "vr_total_pago")
-        .unionByName(items.select("id_pedido", "line_total"), allowMissingColumns=True)
-        .groupBy("id_pedido")
-        .agg(money_sum("vr_total_pago").alias("paid"), money_sum("line_total").alias("item_value"))
+        book.by_entries(lambda _, entries: entries.groupBy("id_pedido").agg(*sums))
         .filter(~paid.eqNullSafe(item_value))
         .withColumns({"difference": (or_zero(paid) - or_zero(item_value)).cast(MONEY), "status": status})
     )
@@ -89,39 +74,35 @@ def find_double_attribution(attributed: DataFrame) -> DataFrame:
     return items.filter(F.col("n_partners") > 1)
 
 
-def coverage(orders: DataFrame, unattributed: DataFrame, sold: DataFrame) -> DataFrame:
-    """Per month, the order rows by ``outcome``: ``charged``, or the reason why they earn no commission."""
-    charged = sold.select(*ORDER_KEY, F.lit("charged").alias("outcome")).distinct()
-    outcomes = charged.union(unattributed.select(*ORDER_KEY, "reason"))
+def coverage(book: OrderBook, tables: Tables) -> DataFrame:
+    """Per month, the payments by ``outcome``: ``charged``, or the reason why they earn no commission."""
+    is_charged = F.bool_or(F.col("rate").isNotNull() & F.col("id_estado").isNotNull())
+    attributed = sell(book, tables, "left").groupBy(*ORDER_KEY, "partition", "vr_total_pago")
     return (
-        orders.join(outcomes, list(ORDER_KEY), "left")
-        .fillna("unknown_category_or_place", "outcome")
+        attributed.agg(F.when(is_charged, "charged").otherwise("unknown_category_or_place").alias("outcome"))
+        .unionByName(find_unattributed(book).withColumnRenamed("reason", "outcome"))
         .groupBy(month_label(F.col("partition")).alias("month"), "outcome")
         .agg(F.count("*").alias("n_rows"), money_sum("vr_total_pago").alias("paid"))
         .withColumn("row_share", ratio("n_rows", F.sum("n_rows").over(Window.partitionBy("month"))))
     )
 
 
-def _stored_orders_and_items(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return concurrently(spark, materialize, [orders_clean(spark, data_dir), read_items(spark, data_dir)])
-
-
 @query
 def unattributed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paid orders that attribution leaves without items, and so without commission."""
-    return find_unattributed(*_stored_orders_and_items(spark, data_dir))
+    return find_unattributed(OrderBook.of(folder_tables(spark, data_dir)))
 
 
 @query
 def multi_item_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items of partners that sold several in a shared order, which matching single totals misses."""
-    return recover_multi_item_sales(*_stored_orders_and_items(spark, data_dir))
+    return recover_multi_item_sales(OrderBook.of(folder_tables(spark, data_dir)))
 
 
 @query
 def order_value_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every disagreement between what was paid for an order and what its items are worth."""
-    return reconcile(orders_clean(spark, data_dir), read_items(spark, data_dir))
+    return reconcile(OrderBook.of(folder_tables(spark, data_dir)))
 
 
 @query
@@ -133,5 +114,5 @@ def double_attributed_items(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def attribution_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each month's sales reaches the commission report, and why the rest doesn't."""
-    orders, items = _stored_orders_and_items(spark, data_dir)
-    return coverage(orders, find_unattributed(orders, items), sold_lines(spark, data_dir))
+    tables = folder_tables(spark, data_dir)
+    return coverage(OrderBook.of(tables), tables)

@@ -2,17 +2,18 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from takerate.functions.money import or_zero
 from takerate.functions.text import blank_as_null, joined_key
-from takerate.operators.checks import CheckResult, evaluate, log_results
-from takerate.operators.hot_keys import HotKeys
+from takerate.operators.checks import validate
 from takerate.plans.orders.attribution import unseparated_line_id
+from takerate.plans.orders.book import linked_by_order
 from takerate.queries import query
-from takerate.scratch import materialize
+from takerate.session import concurrently, small_table
 from takerate.sources.metadata import SourceFile, read_metadata
 from takerate.sources.tables import Tables, folder_tables
 
@@ -44,10 +45,11 @@ FOREIGN_KEYS = (
 
 def run_declared_checks(tables: Tables, metadata: Mapping[str, SourceFile]) -> DataFrame:
     """Run and log every check in the metadata; one row per check."""
-    reports = (evaluate(name, tables[name], source.checks) for name, source in metadata.items() if source.checks)
-    report = materialize(reduce(DataFrame.union, reports))
-    log_results(CheckResult(*row) for row in report.collect())
-    return report
+    frames = {name: tables[name] for name in metadata}
+    spark = next(iter(frames.values())).sparkSession
+    results = concurrently(spark, lambda name: validate(name, frames[name], metadata[name].checks, fatal=False), frames)
+    schema = "table_name string, column_name string, check_name string, n_rows bigint, bad_rows bigint, passed boolean"
+    return small_table(spark, chain.from_iterable(results), schema)
 
 
 def repeated_keys(table_name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -83,7 +85,8 @@ def count_orphans(tables: Tables, foreign_keys: Sequence[tuple[str, str, str]] =
         F.sum(F.when(F.col("orphan"), F.col("uses"))).alias("n_orphan_rows"),
         F.count_if("orphan").alias("n_orphan_ids"),
     )
-    links = counts.sparkSession.createDataFrame(
+    links = small_table(
+        counts.sparkSession,
         [(link, table, column) for link, (table, column, _) in enumerate(foreign_keys)],
         "link int, table_name string, column_name string",
     )
@@ -92,17 +95,16 @@ def count_orphans(tables: Tables, foreign_keys: Sequence[tuple[str, str, str]] =
     )
 
 
-def colliding_line_ids(pedido: DataFrame, item_pedido: DataFrame) -> DataFrame:
+def colliding_line_ids(tables: Tables) -> DataFrame:
     """The unseparated line ids that several combinations of order, product and partner share."""
-    partners = pedido.select("id_pedido", "id_parceiro").dropna().distinct()
-    products = item_pedido.select("id_pedido", "id_produto").dropna().distinct()
-    triples = HotKeys.find("id_pedido", pedido, item_pedido).join(partners, products)
-    # An id of at most 60 characters can be cut in three in fewer than 1,800 ways, which bounds each list.
-    spelled = F.sort_array(F.collect_list(joined_key("id_pedido", "id_produto", "id_parceiro")))
+    # An id of at most 60 characters can be cut in three in fewer than 1,800 ways, which bounds each group.
     return (
-        triples.groupBy(unseparated_line_id().alias("order_unique_id"))
-        .agg(F.count("*").alias("n_triples"), spelled.alias("triples"))
+        linked_by_order(tables, "id_parceiro")
+        .withColumn("order_unique_id", unseparated_line_id())
+        .withColumn("n_triples", F.count("*").over(Window.partitionBy("order_unique_id")))
         .filter(F.col("n_triples") > 1)
+        .groupBy("order_unique_id", "n_triples")
+        .agg(F.sort_array(F.collect_list(joined_key("id_pedido", "id_produto", "id_parceiro"))).alias("triples"))
     )
 
 
@@ -153,5 +155,4 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def order_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Different order lines that get the same flat-rate id because it has no separator."""
-    tables = folder_tables(spark, data_dir)
-    return colliding_line_ids(tables["pedido"], tables["item_pedido"])
+    return colliding_line_ids(folder_tables(spark, data_dir))

@@ -14,7 +14,7 @@ from takerate.functions.text import blank_as_null
 from takerate.operators.checks import CheckResult, ValidationError, validate
 from takerate.queries import query
 from takerate.scratch import new_folder
-from takerate.session import concurrently
+from takerate.session import concurrently, small_table
 from takerate.sources.delimited import read_delimited, write_delimited
 from takerate.sources.files import list_folder
 from takerate.sources.metadata import SourceFile, read_metadata
@@ -120,7 +120,8 @@ def gate_report(warehouse: Warehouse, outcomes: Sequence[LoadOutcome]) -> DataFr
         stored = table.exists()
         return outcome.table_name, len(outcome.results), sorted(failed), stored, table.read().count() if stored else 0
 
-    return warehouse.spark.createDataFrame(
+    return small_table(
+        warehouse.spark,
         concurrently(warehouse.spark, describe, outcomes),
         "table_name string, n_checks bigint, failed_checks array<string>, loaded boolean, n_rows_stored bigint",
     )

@@ -105,5 +105,5 @@ def price_quantity_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_category_independence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer tier against product category, and the test of whether gold customers buy differently."""
     tables = folder_tables(spark, data_dir)
-    bought = with_category(purchases(OrderBook.of(tables)), tables)
+    bought = with_category(purchases(OrderBook.of(tables)).distinct(), tables)
     return independence_table(with_tier(bought, gold_customers(tables["cliente"])))

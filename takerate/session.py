@@ -1,13 +1,16 @@
 """Session settings that the jobs count on, and small helpers around the session."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+import json
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -17,6 +20,9 @@ MAX_CONCURRENT_JOBS = 10
 DEFAULT_SETTINGS = {
     # Split the hot partitions of a join even if the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A key with a third of the rows must count as hot, which at Spark's factor of 5 takes many partitions.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Many stages multiply their input, so a small shuffle is still worth every core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Stream state outgrows the heap when late rows are waited for without limit.
@@ -78,6 +84,23 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def on_every_core(scanned: DataFrame) -> DataFrame:
+    """Deal rows out before costly work on each, if their files are too few to keep every core busy."""
+    n_cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(n_cores) if scanned.rdd.getNumPartitions() < n_cores else scanned
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows that the application holds, such as check results, as a table.
+
+    Unlike with ``createDataFrame``, they become part of the plan, and no Python worker starts to read them.
+    """
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    listed = F.from_json(F.lit(json.dumps(records)), ArrayType(fields))
+    return spark.range(1, numPartitions=1).select(F.inline(listed)).limit(len(records))
+
+
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

@@ -2,15 +2,15 @@
 
 import json
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Collection, Container
 from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from takerate.scratch import materialize_measured, new_folder
-from takerate.session import apply_defaults, setting
+from takerate.scratch import new_folder
+from takerate.session import apply_defaults, setting, small_table
 
 ZONES = ("raw", "curated")
 OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
@@ -74,17 +74,16 @@ class Table:
         self.create(rows)
         self._arranged(rows).write.insertInto(self.name, overwrite=True)
 
-    def replace_partitions(self, rows: DataFrame, covers: Callable[[str], bool] = lambda value: False) -> None:
+    def replace_partitions(self, rows: DataFrame, covered: Container[str] = ()) -> None:
         """Replace the partitions for which there are ``rows``; the files of the others aren't touched.
 
-        ``covers`` tells which partition values the write answers for. Those of them that get no rows
+        ``covered`` holds the partition values that the write answers for. Those of them that get no rows
         are emptied, so that nothing outdated stays behind.
         """
         self.create(rows)
-        outdated = set(filter(covers, self.partitions()))
+        outdated = {value for value in self.partitions() if value in covered}
         if outdated:
-            rows, seen = materialize_measured(rows, values=F.collect_set(F.col(self.partition_by).cast("string")))
-            outdated -= set(seen["values"])
+            outdated -= {str(value) for (value,) in rows.select(self.partition_by).distinct().collect()}
         with setting(rows.sparkSession, OVERWRITE_MODE, "dynamic"):
             self._arranged(rows).write.insertInto(self.name, overwrite=True)
         for value in sorted(outdated):
@@ -108,7 +107,7 @@ class Table:
             return
         properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {pending.name}").collect())
         if values := set(json.loads(properties.get(UNFINISHED_PROPERTY, "[]"))):
-            self.replace_partitions(pending.read(), values.__contains__)
+            self.replace_partitions(pending.read(), values)
             pending._mark_unfinished([])
 
     def _pending(self) -> "Table":
@@ -128,7 +127,7 @@ class Table:
     def _empty_partition(self, value: str) -> None:
         column = _identifier(self.partition_by)
         partition = f"PARTITION ({column} = {_literal(value)})"
-        no_rows = self.spark.createDataFrame([], self.read().drop(self.partition_by).schema)
+        no_rows = small_table(self.spark, [], self.read().drop(self.partition_by).schema.toDDL())
         with setting(self.spark, OVERWRITE_MODE, "static"):
             self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} SELECT * FROM {{rows}}", rows=no_rows)
         self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
@@ -179,7 +178,7 @@ class Warehouse:
             for column in catalog.listColumns(self._table(zone, table.name, None).name)
         ]
         schema = "zone string, table string, column string, type string, is_partition boolean, is_bucket boolean"
-        return self.spark.createDataFrame(columns, schema)
+        return small_table(self.spark, columns, schema)
 
     def _table(self, zone: str, name: str, partition_by: str | None) -> Table:
         return Table(self.spark, self.database(zone), name, f"{self.location}/{zone}/{name}", partition_by)

@@ -10,6 +10,7 @@ from takerate.functions.dates import month_label
 from takerate.functions.money import money_sum
 from takerate.operators.hot_keys import HotKeys
 from takerate.operators.quarantine import screen
+from takerate.operators.selection import KeySelection
 from takerate.plans.commission.category_rate import (
     COMMISSION,
     MONTH,
@@ -30,6 +31,7 @@ from takerate.plans.orders.cleaning import (
 from takerate.plans.orders.dimensions import sell
 from takerate.queries import query
 from takerate.scratch import materialize, materialize_measured, new_folder
+from takerate.session import small_table
 from takerate.sources.files import list_folder
 from takerate.sources.tables import Tables, folder_tables, read_table
 from takerate.sources.warehouse import Table, Warehouse
@@ -71,7 +73,7 @@ class OrderIngest(StreamJob):
         table, schema = f"{self.folder}/orders", f"{TYPED_ORDER}, batch bigint"
         names = [name for name in list_folder(self.spark, table) if day_folders is None or name in day_folders]
         if not names:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return small_table(self.spark, [], schema)
         return self.spark.read.schema(schema).option("basePath", table).parquet(*(f"{table}/{name}" for name in names))
 
 
@@ -107,38 +109,34 @@ class LiveCommission(StreamJob):
 
     def absorb(self, arrived: DataFrame, batch_id: int) -> None:
         """Take in one batch of typed rows. It builds only on earlier batches, so a replay changes nothing."""
-        ids, id_range = materialize_measured(
-            arrived.select("id_pedido").distinct(), lowerBound=F.min("id_pedido"), upperBound=F.max("id_pedido")
-        )
-
-        def of_touched_orders(rows: DataFrame) -> DataFrame:
-            # The range lets the scan skip files of other orders without reading them.
-            return rows.filter(F.col("id_pedido").between(**id_range)).join(ids, "id_pedido", "left_semi")
-
-        before = materialize(self._orders.read(batch_id, of_touched_orders))
-        after = self._with_commission(
-            materialize(current_orders(arrived.unionByName(before.select(*ORDER_COLUMNS)))),
-            materialize(of_touched_orders(self.tables["item_pedido"])),
-        )
+        touched = KeySelection.of("id_pedido", arrived)
+        before = materialize(self._orders.read(batch_id, touched.pick))
+        after = materialize(self._with_commission(arrived.unionByName(before.select(*ORDER_COLUMNS)), touched))
         self._orders.upsert(after, batch_id)
         self._publish(_earnings(after, 1).union(_earnings(before, -1)), batch_id)
 
     def result(self) -> DataFrame:
         return self.report.read().select(*REPORT_COLUMNS)
 
-    def _with_commission(self, orders: DataFrame, item_pedido: DataFrame) -> DataFrame:
-        book = OrderBook(orders, typed_items(item_pedido), HotKeys.find("id_pedido", orders, item_pedido))
+    def _with_commission(self, orders: DataFrame, touched: KeySelection) -> DataFrame:
+        item_pedido = self.tables["item_pedido"]
+        hot_orders = HotKeys.find("id_pedido", orders, touched.in_range(item_pedido))
+        book = OrderBook(orders, typed_items(touched.pick(item_pedido)), hot_orders)
         commissions = commission_per_order(sell(book, self.tables)).drop("partition")
-        return materialize(orders.join(commissions, list(ORDER_KEY), "left"))
+        return current_orders(orders).join(commissions.hint("merge"), list(ORDER_KEY), "left")
 
     def _publish(self, earnings: DataFrame, batch_id: int) -> None:
         moved = (F.col(COMMISSION) != 0) | (F.col("n_orders") != 0)
-        changes, seen = materialize_measured(_per_partner_month(earnings).filter(moved), months=F.collect_set(MONTH))
+        changes, months = materialize_measured(
+            _per_partner_month(earnings).filter(moved),
+            changed=F.collect_set(MONTH),
+            grown=F.collect_set(F.when(F.col("n_orders") > 0, F.col(MONTH))),
+        )
         earlier = self._totals.read(batch_id, lambda rows: rows.join(changes, PARTNER_MONTH, "left_semi"))
         self._totals.upsert(_per_partner_month(earlier.unionByName(changes)), batch_id)
-        months = list(seen["months"])
-        totals = self._totals.read(only=lambda rows: rows.filter(F.col(MONTH).isin(months)))
-        self.report.replace_partitions(self._report_rows(totals), months.__contains__)
+        totals = self._totals.read(only=lambda rows: rows.filter(F.col(MONTH).isin(months["changed"])))
+        perhaps_emptied = set(months["changed"]) - set(months["grown"])
+        self.report.replace_partitions(self._report_rows(totals), perhaps_emptied)
 
     @staticmethod
     def _report_rows(totals: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import uuid
 import pytest
 
 from takerate.session import new_session
+from takerate.sources.tables import SCHEMAS
 from takerate.sources.warehouse import Warehouse
 from tests.marketplace import BASIC_ORDERS, DIMENSIONS, arrow_table, awkward_tables, write_tables
 
@@ -60,4 +61,4 @@ def warehouse(spark, tmp_path):
 @pytest.fixture
 def source(spark):
     """Builds a source table from rows."""
-    return lambda name, rows: spark.createDataFrame(arrow_table(name, rows))
+    return lambda name, rows: spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])

@@ -127,6 +127,6 @@ def test_a_failed_stage_is_tried_once_more_and_then_stops_the_close(warehouse, m
 
 def test_periods():
     assert Period.before("2024-01").last == "2023-12"
-    assert Period.month("2024-02").covers("2024-02-29") and not Period.before("2024-02").covers("2024-02")
+    assert "2024-02-29" in Period.month("2024-02") and "2024-02" not in Period.before("2024-02")
     with pytest.raises(ValueError, match="yyyy-MM"):
         Period.month("2024-2")

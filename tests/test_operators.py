@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from takerate.operators import graph
 from takerate.operators.communities import louvain
-from takerate.operators.hot_keys import HOT_KEY_SETTING, HotKeys
+from takerate.operators.hot_keys import HOT_KEY_SETTING, HotKeys, tiled_join
 from takerate.operators.running import running, with_previous
 from takerate.operators.series import fill_days, smooth
 from takerate.operators.similarity import similar_sets, similar_texts
@@ -21,6 +21,7 @@ from takerate.plans.catalog.neighbours import embedding_neighbours
 from takerate.plans.graphs.partners import partner_communities
 from takerate.scratch import materialize
 from takerate.session import setting
+from tests.marketplace import DAY, write_tables
 from tests.support import assert_rows, rows_of, run_sql
 
 
@@ -67,15 +68,24 @@ def test_running_values_carry_over_when_a_group_spans_several_tasks(frame, rng):
 
 def test_a_join_on_a_hot_key_is_complete_and_shared_between_tasks(spark, frame):
     rows = [(0 if number < 200 else number // 2, number) for number in range(300)]
-    left, right = frame(rows, "k int, a int"), frame(rows, "k int, b int")
     with setting(spark, HOT_KEY_SETTING, "20"):
-        hot = HotKeys.find("k", left, right)
-    joined = hot.join(left, right).select("a", "b", F.spark_partition_id()).collect()
-    assert hot.count == 1
+        pairs = tiled_join(frame(rows, "k int, a int"), frame(rows, "k int, b int"), "k")
+    joined = pairs.select("a", "b", F.spark_partition_id()).collect()
     assert sorted(row[:2] for row in joined) == [(a, b) for key, a in rows for other, b in rows if key == other]
     assert max(Counter(row[2] for row in joined).values()) < len(joined) / 2
 
 
+def test_totals_are_the_same_for_hot_and_ordinary_keys(spark, frame):
+    rows = [(0 if number < 200 else number // 4, number % 3 or None) for number in range(300)]
+    table = frame(rows, "k int, v int")
+    with setting(spark, HOT_KEY_SETTING, "20"):
+        hot = HotKeys.find("k", table)
+    totals = hot.route([table], lambda work, part: work.with_totals(part, {"sum": F.sum("v")}, {"kinds": F.col("v")}))
+    values = {key: [value for other, value in rows if other == key and value] for key, _ in rows}
+    assert rows_of(hot.values, "k") == [(0,)]
+    assert_rows(totals, [(key, value, sum(values[key]), len(set(values[key]))) for key, value in rows])
+
+
 def test_smoothing_follows_its_recursion_over_many_years(frame, rng):
     sales = {offset: rng.uniform(1, 1e6) for offset in (0, *rng.sample(range(1, 5000), 150), 5000)}
     daily = frame([(1, date(2000, 1, 1) + timedelta(day), sales[day]) for day in sales], "g int, day date, v double")
@@ -168,8 +178,8 @@ def test_closure_follows_a_long_tail_into_a_cycle(frame):
 
 def test_the_shortest_path_need_not_have_the_fewest_hops(frame):
     edges = frame([(0, 3, 1.0), (0, 1, 0.1), (1, 2, 0.1), (2, 3, 0.1), (8, 9, 1.0)], "src int, dst int, length double")
-    found = graph.shortest_paths(edges, frame([(0,)], "id int"))
-    assert_rows(found, [(0, 0.0, 0), (1, 0.1, 1), (2, 0.2, 2), (3, 0.3, 1)])
+    found = graph.shortest_paths(edges, source=0)
+    assert_rows(found, [(0, 0.0, 0), (1, 0.1, 1), (2, 0.2, 2), (3, 0.3, 1), (8, None, None)])
 
 
 def test_communities_are_the_planted_cliques(frame):
@@ -179,14 +189,42 @@ def test_communities_are_the_planted_cliques(frame):
     assert dict(rows_of(graph.name_groups(found.labels), "id", "smallest")) == {v: v // 6 * 6 for v in range(19)}
 
 
-def test_partner_communities_report_their_true_modularity(spark, medium_dir):
-    rows = partner_communities(spark, medium_dir).collect()
-    community = {row.id_parceiro: row.community for row in rows}
+def modularities(spark, data_dir):
+    """The modularity of the partner communities, and the least that five greedy searches in NumPy reach."""
+    rows = partner_communities(spark, data_dir).collect()
+    position = {row.id_parceiro: index for index, row in enumerate(rows)}
     _, links = run_sql(
         "SELECT DISTINCT id_pedido, a.id_parceiro, b.id_parceiro FROM pedido a JOIN pedido b USING (id_pedido) "
         "WHERE a.id_parceiro <> b.id_parceiro",
-        medium_dir,
+        data_dir,
     )
-    inside = np.mean([community[a] == community[b] for _, a, b in links])
-    chance = sum((volume / len(links)) ** 2 for volume in Counter(community[a] for _, a, _ in links).values())
-    assert rows[0].modularity == pytest.approx(inside - chance) and inside - chance > 0.1
+    shares = np.zeros((len(rows), len(rows)))
+    for _, a, b in links:
+        shares[position[a], position[b]] += 1 / len(links)
+    excess = shares - np.outer(shares.sum(axis=0), shares.sum(axis=0))
+
+    def modularity(labels):
+        return excess[np.equal.outer(labels, labels)].sum()
+
+    def greedy(seed):
+        labels, pull = np.arange(len(rows)), excess - np.diag(excess.diagonal())
+        for vertex in np.tile(np.random.default_rng(seed).permutation(len(rows)), 20):
+            labels[vertex] = np.bincount(labels, pull[vertex]).argmax()
+        return modularity(labels)
+
+    found = modularity([row.community for row in rows])
+    assert rows[0].modularity == pytest.approx(found)
+    return found, min(map(greedy, range(5)))
+
+
+def test_partner_communities_find_circles_that_sell_together(spark, rng, tmp_path):
+    circles = [range(first, first + 15) for first in range(0, 60, 15)]
+    orders = [rng.sample(rng.choice(circles) if number % 2 else range(60), 3) for number in range(600)]
+    pedido = [(number, DAY, partner, 1, 1, "1") for number, partners in enumerate(orders) for partner in partners]
+    found, greedy = modularities(spark, write_tables(tmp_path, {"pedido": pedido}))
+    assert found > 0.1 and found >= greedy
+
+
+def test_partner_communities_match_a_greedy_search_where_partners_meet_by_chance(spark, medium_dir):
+    found, greedy = modularities(spark, medium_dir)
+    assert found >= greedy > 0

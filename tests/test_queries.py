@@ -14,6 +14,12 @@ QUERIES = all_queries()
 # These treat hot keys apart. They run once more with every key of five rows hot and nothing broadcast.
 SPLIT_HOT_KEYS = (
     "item_attribution",
+    "multi_partner_orders",
+    "untrackable_orders",
+    "unattributed_orders",
+    "multi_item_attribution",
+    "order_value_reconciliation",
+    "flat_rate_orders",
     "commission_mode_gap",
     "commission_restatement",
     "category_quarter_pivot",

@@ -75,6 +75,13 @@ def test_a_change_log_keeps_the_latest_rows_across_removals_replays_and_snapshot
     assert not any("batch=0" in name or "batch=1" in name for name in log.read().inputFiles())
 
 
+def test_a_key_removed_in_a_snapshot_batch_stays_removed(spark, tmp_path):
+    log = ChangeLog(spark, str(tmp_path), ("id",), "id bigint", snapshot_every=1)
+    log.upsert(spark.range(2), 0)
+    log.upsert(spark.range(5, 6), 1, removed_keys=spark.range(1))
+    assert rows_of(log.read()) == [(1,), (5,)]
+
+
 def test_ingest_stores_each_row_once_and_quarantines_the_rest(spark, scrambled, awkward_dir, tmp_path):
     stored = replay_with_a_lost_commit(OrderIngest(spark, str(tmp_path)), scrambled("pedido"), tmp_path, "csv")
     assert_matches_sql(stored, statement("stream_order_ingest"), awkward_dir)
@@ -160,3 +167,9 @@ def test_clusters_separate_retail_from_wholesale_and_follow_a_drift(spark, sourc
     clusters = replay_with_a_lost_commit(job, [lines("9"), lines("9"), lines("99")], tmp_path)
     drifted_price = 10 ** ((15 * 1 + 20 * 2) / 35) - 1
     assert_rows(clusters.drop("cluster"), [(drifted_price, 1.0, 60, 35.0), (2.0, 500.0, 60, 35.0)])
+
+
+def test_clusters_are_added_once_the_stream_shows_enough_different_lines(spark, source, tmp_path):
+    batches = [source("item_pedido", [(1, 1, quantity, "9")] * 3) for quantity in ("1", "500")]
+    clusters = replay(OrderLineClusters(spark, str(tmp_path), k=2), batches)
+    assert_rows(clusters.select("typical_quantity", "n_lines"), [(1.0, 3), (500.0, 3)])
