@@ -96,7 +96,9 @@ def _load(args: argparse.Namespace) -> int:
 
 def _close(args: argparse.Namespace) -> None:
     """Build the curated commission tables from the raw zone."""
-    close_period(_warehouse(args), args.month, args.first_stage, args.last_stage, args.retry_delay)
+    warehouse = _warehouse(args)
+    corrected = corrections(warehouse.spark.read.parquet(args.deliveries)) if args.deliveries else None
+    close_period(warehouse, args.month, args.first_stage, args.last_stage, args.retry_delay, corrected)
 
 
 def _close_flat_rate(args: argparse.Namespace) -> None:
@@ -137,6 +139,11 @@ def _describe(args: argparse.Namespace) -> None:
     _emit(_warehouse(args).describe(), args)
 
 
+def _sql(args: argparse.Namespace) -> None:
+    """Run a Spark SQL statement on the warehouse's tables."""
+    _emit(_warehouse(args).spark.sql(args.statement), args)
+
+
 def _stream(args: argparse.Namespace) -> None:
     """Start or resume a streaming job on the files that arrive in a folder."""
     warehouse = _warehouse(args)
@@ -148,7 +155,7 @@ def _stream(args: argparse.Namespace) -> None:
 
 
 def _query(args: argparse.Namespace) -> None:
-    """Run a query on a folder of Parquet source tables."""
+    """Run a query on a raw zone, or on a folder of Parquet source tables."""
     spark = new_session(f"takerate {args.name}")
     _emit(all_queries()[args.name](spark, args.data_dir, **dict(args.set)), args)
 
@@ -186,6 +193,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--append", action="store_true", help="add to unpartitioned tables instead of replacing them")
     close = command("close", _close, warehouse, stages)
     close.add_argument("--month", type=period, required=True, help="yyyy-MM, previous or all")
+    close.add_argument("--deliveries", help="Parquet table of raw redelivered lines, which replace their days")
     command("close-flat-rate", _close_flat_rate, warehouse, stages, lenient)
     command("probe", _probe, warehouse, output).add_argument("order", type=int)
     correct = command("correct", _correct, warehouse, deliveries)
@@ -195,6 +203,7 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--url", required=True, help="JDBC URL of the database")
     publish.add_argument("--table", default=DEFAULT_TABLE)
     command("describe", _describe, warehouse, output)
+    command("sql", _sql, warehouse, output).add_argument("statement")
     stream = command("stream", _stream, warehouse, output)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="folder that the files arrive in")
@@ -202,7 +211,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running, with a batch at this interval, such as '30 seconds'")
     query = command("query", _query, output)
     query.add_argument("name", choices=all_queries(), metavar="NAME")
-    query.add_argument("--data-dir", required=True, help="folder that holds NAME.parquet for each table")
+    query.add_argument("--data-dir", required=True, help="WAREHOUSE/raw, or a folder with NAME.parquet per table")
     query.add_argument("--set", type=parameter, action="append", default=[], metavar="PARAMETER=VALUE")
     command("list", _list)
     return parser

@@ -49,3 +49,8 @@ def signed_bonus(commission: Column) -> Column:
 def bonus(commission: Column) -> Column:
     """The bonus for a sum of commission. Refunds can wipe it out but never turn it into a charge."""
     return F.greatest(signed_bonus(commission), F.lit(0))
+
+
+def after_bonus(commission: Column) -> Column:
+    """What is left to pay of a month's commission."""
+    return (commission - bonus(commission)).cast(MONEY)

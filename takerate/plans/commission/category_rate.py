@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from takerate.functions.dates import month_label
-from takerate.functions.money import MONEY, bonus, money_sum
+from takerate.functions.money import MONEY, after_bonus, bonus, money_sum
 from takerate.functions.parsing import read_day
 from takerate.functions.text import joined_key
 from takerate.operators.checks import Unique, validate
@@ -86,8 +86,7 @@ def commission_per_order(lines: DataFrame, *details: str) -> DataFrame:
 
 def with_bonus(monthly: DataFrame) -> DataFrame:
     """Add the bonus and the amount to pay to monthly sums of commission."""
-    earned = bonus(F.col(COMMISSION))
-    return monthly.withColumns({BONUS: earned, PAYABLE: (F.col(COMMISSION) - earned).cast(MONEY)})
+    return monthly.withColumns({BONUS: bonus(F.col(COMMISSION)), PAYABLE: after_bonus(F.col(COMMISSION))})
 
 
 def monthly_report(commissions: DataFrame, *further: Column) -> DataFrame:

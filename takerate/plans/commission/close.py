@@ -13,6 +13,7 @@ from takerate.functions.money import money_sum
 from takerate.plans.commission import category_rate, flat_rate
 from takerate.plans.commission.category_rate import BONUS, MONTH, PAYABLE
 from takerate.plans.commission.period import ALL_MONTHS, LAST_MONTH, Period
+from takerate.plans.corrections.reload import corrected_tables
 from takerate.plans.orders.cleaning import typed_orders
 from takerate.plans.quality.raw_zone import store_raw
 from takerate.queries import query
@@ -48,13 +49,17 @@ def close_period(
     first_stage: str = STAGES[0],
     last_stage: str = STAGES[-1],
     retry_delay_seconds: float = RETRY_DELAY_SECONDS,
+    corrected: DataFrame | None = None,
 ) -> None:
     """Run the stages in order for a period; a stage that fails twice stops the later ones.
 
     A stage replaces exactly its period's partitions, so after a stop the close can simply be started
-    again, from the beginning or from the stage that didn't finish.
+    again, from the beginning or from the stage that didn't finish. ``corrected`` holds the typed rows of
+    all redeliveries so far, which replace their days among the raw zone's orders.
     """
     tables = raw_zone_tables(warehouse)
+    if corrected is not None:
+        tables = corrected_tables(tables, corrected)
     runs = {
         "orders": partial(category_rate.store_orders, warehouse, tables, period),
         "commission": partial(category_rate.store_commission, warehouse, tables, period),

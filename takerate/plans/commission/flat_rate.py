@@ -163,7 +163,7 @@ def store_orders(warehouse: Warehouse, tables: Tables, strict: bool = True) -> N
 
 def store_commission(warehouse: Warehouse) -> None:
     """Second stage: replace the commission table from the stored orders."""
-    commission_table(warehouse).replace(flat_commission(orders_table(warehouse).read()))
+    commission_table(warehouse).replace(flat_commission(orders_table(warehouse).read()), shuffle=False)
 
 
 def store_report(warehouse: Warehouse) -> None:

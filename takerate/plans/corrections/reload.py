@@ -1,12 +1,15 @@
 """Corrections by the day: a delivery replaces in full every day for which it has a row."""
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from takerate.plans.corrections.deliveries import corrections, latest_delivery_per_day
-from takerate.plans.orders.cleaning import current_orders, orders_clean
+from takerate.plans.corrections.deliveries import corrections, latest_delivery_per_day, on_days_of
+from takerate.plans.orders.cleaning import current_orders, orders_clean, typed_orders
 from takerate.queries import query
-from takerate.sources.tables import read_table
+from takerate.scratch import materialize
+from takerate.sources.tables import Tables, read_table
 from takerate.sources.warehouse import Table, Warehouse
 
 
@@ -20,6 +23,18 @@ def delivered_days(corrected: DataFrame) -> DataFrame:
     return latest_delivery_per_day(current_orders(corrected, within=["nr_remessa"]))
 
 
+def with_days_replaced(orders: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Current orders with the ``delivered_days`` in place of their own rows of those days."""
+    return on_days_of(orders, delivered, "left_anti").unionByName(delivered.drop("nr_remessa"))
+
+
+def corrected_tables(tables: Tables, corrected: DataFrame) -> Tables:
+    """The source tables as if the redelivered days had come that way in the first place."""
+    orders = with_days_replaced(current_orders(typed_orders(tables["pedido"])), delivered_days(corrected))
+    as_text = {name: F.col(name).cast("string") for name in ("dt_pedido", "vr_total_pago")}
+    return ChainMap({"pedido": materialize(orders.withColumns(as_text))}, tables)
+
+
 def store_original(table: Table, orders: DataFrame) -> None:
     """Start the table from current orders; they belong to no delivery."""
     table.replace(orders.withColumn("nr_remessa", F.lit(None).cast("int")))

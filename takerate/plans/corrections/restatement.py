@@ -8,7 +8,7 @@ from takerate.operators.hot_keys import HotKeys
 from takerate.plans.commission.analysis import payable_difference, side_by_side
 from takerate.plans.commission.category_rate import MONTH, compute_report, report_table
 from takerate.plans.corrections.deliveries import corrections, on_days_of
-from takerate.plans.corrections.reload import delivered_days
+from takerate.plans.corrections.reload import delivered_days, with_days_replaced
 from takerate.plans.orders.book import OrderBook
 from takerate.plans.orders.cleaning import current_orders, typed_items, typed_orders
 from takerate.queries import query
@@ -34,7 +34,7 @@ def restate(report: Table, tables: Tables, corrected: DataFrame) -> DataFrame:
     delivered = materialize(delivered_days(corrected).drop("nr_remessa"))
     months = _touched_months(orders, delivered)
 
-    reloaded = on_days_of(orders, delivered, "left_anti").unionByName(delivered)
+    reloaded = with_days_replaced(orders, delivered)
     book = OrderBook(reloaded, typed_items(item_pedido), HotKeys.find("id_pedido", orders, delivered, item_pedido))
     affected = book.only(reloaded.filter(month_label(F.col("partition")).isin(months)))
 

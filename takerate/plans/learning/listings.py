@@ -12,10 +12,12 @@ from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from takerate.functions.money import ratio
+from takerate.functions.money import line_commission, money_sum, ratio
 from takerate.functions.text import terms
 from takerate.plans.learning.common import Learned, in_fixed_order, is_held_out, learned
+from takerate.plans.orders.book import OrderBook
 from takerate.plans.orders.cleaning import distinct_items, typed_items
+from takerate.plans.orders.dimensions import category_rates, sell
 from takerate.queries import query
 from takerate.scratch import materialize_measured
 from takerate.sources.tables import Tables, folder_tables
@@ -71,6 +73,23 @@ def classify_categories(tables: Tables, seed: int = 0) -> Learned:
     return learned("product categories", rows, model, smoothing=model and model.stages[1].getSmoothing(), **quality)
 
 
+def forgone_commission(tables: Tables, predictions: DataFrame) -> DataFrame:
+    """Per product that only its missing category keeps out of the report, what the predicted one would earn."""
+    uncharged = sell(OrderBook.of(tables), tables, "left").filter(F.col("id_categoria").isNull())
+    predicted_rates = category_rates(tables["categoria"]).toDF("predicted_categoria", "predicted_rate")
+    return (
+        uncharged.dropna(subset="id_estado")
+        .join(predictions.drop("id_categoria"), "id_produto")
+        .join(predicted_rates, "predicted_categoria", "left")
+        .groupBy("id_produto", "predicted_categoria")
+        .agg(
+            F.count("*").alias("n_lines"),
+            money_sum("line_total").alias("revenue"),
+            money_sum(line_commission(F.col("line_total"), F.col("predicted_rate"))).alias("forgone_commission"),
+        )
+    )
+
+
 def model_prices(tables: Tables) -> Learned:
     """Predicted log prices of held-out products, by ridge regression on terms, subcategory and category."""
     sold = distinct_items(typed_items(tables["item_pedido"])).filter(F.col("vr_unitario") > 0)
@@ -109,6 +128,13 @@ def product_category_classifier(spark: SparkSession, data_dir: str, seed: int =
     return classify_categories(folder_tables(spark, data_dir), seed).rows
 
 
+@query
+def uncategorised_product_commission(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """The commission lost on listed products without a category, to show which listings to repair first."""
+    tables = folder_tables(spark, data_dir)
+    return forgone_commission(tables, classify_categories(tables, seed).rows)
+
+
 @query
 def product_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usual price of products as predicted from their catalog entry, to suggest prices for listings."""

@@ -7,16 +7,22 @@ from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from takerate.functions.money import or_zero
 from takerate.plans.graphs.products import read_baskets
 from takerate.plans.orders.book import OrderBook, purchases
 from takerate.plans.orders.dimensions import with_category
 from takerate.queries import query
-from takerate.scratch import materialize, materialize_counted
+from takerate.scratch import materialize, materialize_counted, materialize_measured
+from takerate.session import shuffle_width
 from takerate.sources.tables import folder_tables
 
 # Whatever its share, a pattern that occurs less often than this is chance.
 MIN_OCCURRENCES = 5
 
+# A prefix is extended by all tasks together until the histories that follow it fit one task's share.
+MIN_TASK_ENTRIES = 100_000
+MAX_TASK_ENTRIES = 32_000_000
+
 
 def _min_count(min_share: float, n_total: int) -> int:
     return max(MIN_OCCURRENCES, math.ceil(Fraction(str(min_share)) * n_total))
@@ -62,10 +68,19 @@ def category_sequences(bought: DataFrame, min_support: float = 0.02, max_length:
     # A customer's history has at most one entry per day and category, however much they buy.
     days = bought.groupBy("id_cliente", "day").agg(F.collect_set("id_categoria").alias("categories"))
     history = F.sort_array(F.collect_list(F.struct("day", "categories")))["categories"]
-    histories, n_total = materialize_counted(days.groupBy("id_cliente").agg(history.alias("sequence")))
-    min_count = _min_count(min_support, n_total)
-    miner = PrefixSpan(minSupport=_as_support(min_count, n_total), maxPatternLength=max_length)
     pattern = F.flatten("sequence")
+    histories, seen = materialize_measured(
+        days.groupBy("id_cliente").agg(history.alias("sequence")),
+        n_customers=F.count("*"),
+        n_entries=or_zero(F.sum(F.size(pattern) + F.size("sequence"))),
+    )
+    n_total, task_share = seen["n_customers"], seen["n_entries"] // shuffle_width(bought.sparkSession)
+    min_count = _min_count(min_support, n_total)
+    miner = PrefixSpan(
+        minSupport=_as_support(min_count, n_total),
+        maxPatternLength=max_length,
+        maxLocalProjDBSize=min(max(task_share, MIN_TASK_ENTRIES), MAX_TASK_ENTRIES),
+    )
     return (
         miner.findFrequentSequentialPatterns(histories)
         .filter((F.size(pattern) == F.size("sequence")) & (F.col("freq") >= min_count))

@@ -7,7 +7,8 @@ WITH bands AS (
         FROM (SELECT DISTINCT strftime("partition", '%Y-%m') AS month FROM orders_clean)
     )
 )
-SELECT *, sum(n_rows) OVER (PARTITION BY month ORDER BY band) / sum(n_rows) OVER (PARTITION BY month) AS cumulative_share
+SELECT *,
+       sum(n_rows) OVER (PARTITION BY month ORDER BY band) / sum(n_rows) OVER (PARTITION BY month) AS cumulative_share
 FROM (
     SELECT bands.*, count(id_pedido) AS n_rows, CAST(coalesce(sum(vr_total_pago), 0) AS DECIMAL(18, 2)) AS revenue
     FROM bands LEFT JOIN orders_clean

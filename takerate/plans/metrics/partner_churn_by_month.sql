@@ -11,6 +11,7 @@ counted AS (
     ) USING (month_start)
     GROUP BY month_start
 )
-SELECT strftime(month_start, '%Y-%m') AS month, n_active, n_new, n_retained, n_active - n_new - n_retained AS n_returned,
+SELECT strftime(month_start, '%Y-%m') AS month, n_active, n_new, n_retained,
+       n_active - n_new - n_retained AS n_returned,
        n_before - n_retained AS n_lost, (n_before - n_retained) / nullif(n_before, 0) AS churn_rate
 FROM (SELECT *, lag(n_active, 1, 0) OVER (ORDER BY month_start) AS n_before FROM counted)

@@ -1,4 +1,4 @@
-"""How partners sell over time: inactivity, churn, ranking and daily trend."""
+"""How partners sell over time: inactivity, churn, ranking, market share and daily trend."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from takerate.functions.money import MONEY, money_sum, ratio
 from takerate.operators.distributions import rank_values
 from takerate.operators.series import fill_days, smooth
 from takerate.plans.orders.cleaning import orders_clean
+from takerate.plans.orders.dimensions import sold_lines
 from takerate.queries import query
 from takerate.scratch import materialize, materialize_measured
 from takerate.sources.tables import read_table
@@ -109,6 +110,31 @@ def rank_by_revenue(orders: DataFrame) -> DataFrame:
     )
 
 
+def market_shares(lines: DataFrame) -> DataFrame:
+    """Per partner, category and quarter, its share of the revenue, and its mean unit price over everyone's.
+
+    Refunds and free items are left out.
+    """
+    market = ["id_categoria", "quarter"]
+    sellers = materialize(
+        lines.filter((F.col("quantidade") > 0) & (F.col("vr_unitario") > 0))
+        .groupBy("id_parceiro", "id_categoria", F.trunc("partition", "quarter").alias("quarter"))
+        .agg(money_sum("line_total").alias("revenue"), F.sum("quantidade").alias("units"))
+    )
+    markets = sellers.groupBy(*market).agg(
+        F.count("*").alias("n_sellers"), F.sum("revenue").alias("all_revenue"), F.sum("units").alias("all_units")
+    )
+    return sellers.join(materialize(markets), market).select(
+        "id_parceiro",
+        "id_categoria",
+        F.format_string("%d-Q%d", F.year("quarter"), F.quarter("quarter")).alias("quarter"),
+        "revenue",
+        "n_sellers",
+        ratio("revenue", "all_revenue").alias("market_share"),
+        (ratio("revenue", "units") / ratio("all_revenue", "all_units")).alias("price_index"),
+    )
+
+
 def daily_trend(orders: DataFrame, alpha: float = 0.2) -> DataFrame:
     """Each partner's gapless daily revenue with a 7-day sum, a 28-day peak and exponential smoothing."""
     sales = orders.groupBy("id_parceiro", F.col("partition").alias("day"))
@@ -145,6 +171,12 @@ def partner_monthly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_by_revenue(orders_clean(spark, data_dir))
 
 
+@query
+def partner_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each partner's sales and prices compare with those of all sellers in its categories."""
+    return market_shares(sold_lines(spark, data_dir))
+
+
 @query
 def partner_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each partner's daily revenue with moving and smoothed values, to spot falling sales."""

@@ -1,11 +1,13 @@
 """Session settings that the jobs count on, and small helpers around the session."""
 
 import json
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +44,8 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_setting_locks: WeakKeyDictionary = WeakKeyDictionary()
+
 
 def new_session(app_name: str, metastore: bool = False, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one. With ``metastore``, tables outlive it in the Hive metastore."""
@@ -62,16 +66,17 @@ def apply_defaults(spark: SparkSession) -> None:
 
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change one session setting for the length of a ``with`` block."""
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+    """Change one session setting for the length of a ``with`` block. A session's threads take turns at this."""
+    with _setting_locks.setdefault(spark, threading.RLock()):
+        before = spark.conf.get(key, None)
+        spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            if before is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before)
 
 
 def is_local(spark: SparkSession) -> bool:

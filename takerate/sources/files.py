@@ -10,6 +10,12 @@ def _locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is such a file or folder."""
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path)
+
+
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder, without hidden ones; none if the folder is missing."""
     file_system, path = _locate(spark, folder)

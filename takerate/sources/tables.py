@@ -4,8 +4,10 @@ from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from takerate.session import apply_defaults
+from takerate.sources.files import exists
 from takerate.sources.warehouse import Warehouse
 
 SCHEMAS = {
@@ -52,9 +54,13 @@ class _OpenedOnDemand(Tables):
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The source table ``data_dir/NAME.parquet``, which may be a file or a folder."""
+    """The source table ``data_dir/NAME.parquet``, a file or a folder; or, in a raw zone, ``data_dir/NAME``."""
     apply_defaults(spark)
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    typed, raw = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}"
+    if exists(spark, typed) or not exists(spark, raw):
+        return spark.read.schema(SCHEMAS[name]).parquet(typed)
+    as_text = ", ".join(f"{column} string" for column in StructType.fromDDL(SCHEMAS[name]).names)
+    return with_numeric_ids(spark.read.schema(as_text).parquet(raw, recursiveFileLookup=True))
 
 
 def folder_tables(spark: SparkSession, data_dir: str) -> Tables:

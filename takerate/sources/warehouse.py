@@ -3,6 +3,7 @@
 import json
 import uuid
 from collections.abc import Collection, Container
+from contextlib import nullcontext
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -68,11 +69,16 @@ class Table:
         self.create(rows)
         self._arranged(rows).write.insertInto(self.name)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table, even if its columns were different before."""
+    def replace(self, rows: DataFrame, shuffle: bool = True) -> None:
+        """Make ``rows`` the whole table, even if its columns were different before.
+
+        Rows that come straight from a table with the same partitions need no ``shuffle``.
+        """
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
         self.create(rows)
-        self._arranged(rows).write.insertInto(self.name, overwrite=True)
+        spares_partitions = rows.sparkSession.conf.get(OVERWRITE_MODE).lower() == "dynamic"
+        with setting(rows.sparkSession, OVERWRITE_MODE, "static") if spares_partitions else nullcontext():
+            self._arranged(rows, shuffle).write.insertInto(self.name, overwrite=True)
 
     def replace_partitions(self, rows: DataFrame, covered: Container[str] = ()) -> None:
         """Replace the partitions for which there are ``rows``; the files of the others aren't touched.
@@ -117,10 +123,10 @@ class Table:
         entry = f"{_literal(UNFINISHED_PROPERTY)} = {_literal(json.dumps(sorted(values)))}"
         self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({entry})")
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
+    def _arranged(self, rows: DataFrame, shuffle: bool = True) -> DataFrame:
         # Inserts match columns by position. Rebalancing gives a small partition one file and
         # spreads a hot one over many tasks.
-        if self.partition_by:
+        if self.partition_by and shuffle:
             rows = rows.hint("rebalance", F.col(self.partition_by))
         return rows.select(*map(_identifier, self.spark.table(self.name).columns))
 

@@ -180,7 +180,8 @@ def _access_log(rng: random.Random) -> list[tuple]:
 
 def _events(rng: random.Random) -> list[tuple]:
     props = ['{"k": 1}', '{"k":-7,"x":[1]}', '{"k":"1"}', '{"k":1.0}', '{"k":1e2}', '{"k":2147483648}', '[{"k":1}]']
-    props += [None, "", "{", '{"k":1} x', "{'k':1}", '{"a":{"k":3}}', '{"K":1}', ' {"k":2147483647} ', '{"k":1},{"k":2}']
+    props += [None, "", "{", '{"k":1} x', "{'k':1}", '{"a":{"k":3}}', '{"K":1}', ' {"k":2147483647} ']
+    props += ['{"k":1},{"k":2}']
     kinds = ("view", "view", "purchase", "purchase", "error", "View", None)
     events = [
         (number // 2, NIGHT + timedelta(minutes=30 * rng.randrange(9)), rng.choice((1, 1, 2, None)), rng.choice(kinds))

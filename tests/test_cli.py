@@ -35,8 +35,10 @@ def test_a_month_from_source_files_to_the_restated_report(spark, warehouse, sour
 
     run("probe", 3)
     run("describe")
+    run("sql", f"SELECT sum(order_commission) FROM {warehouse.prefix}curated.orders_commission")
+    cli.main(["query", "inactive_partners", "--data-dir", f"{warehouse.location}/raw"])
     shown = capsys.readouterr().out
-    assert "3411" in shown and "partners_commissions_by_month" in shown
+    assert all(part in shown for part in ("3411", "partners_commissions_by_month", "2.80", "Nunca Vendeu"))
 
     delivery = source("pedido_remessa", [(1, 1, NIGHT, "file.csv", 1, "3|2021-01-05|11|2|1|20")])
     delivery.write.parquet(str(tmp_path / "delivery"))
@@ -44,6 +46,9 @@ def test_a_month_from_source_files_to_the_restated_report(spark, warehouse, sour
     assert merged_table(warehouse).read().filter("nr_remessa = 1").count() == 1
     run("restate", "--deliveries", tmp_path / "delivery")
     assert commissions() == {11: Decimal("1.20")}
+    run("close", "--month", "2021-01", "--deliveries", tmp_path / "delivery")
+    assert commissions() == {11: Decimal("1.20")}
+    assert rows_of(category_rate.orders_table(warehouse).read(), "order_unique_id") == [("3|11",)]
 
     run("stream", "commission", "--inbox", tmp_path / "files" / "pedido.csv", "--format", "csv")
     assert "0.80" in capsys.readouterr().out.split("partner_commission_with_bonus")[-1]

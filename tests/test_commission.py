@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from takerate.functions.money import bonus, line_commission, signed_bonus
 from takerate.operators.checks import ValidationError
-from takerate.plans.commission import category_rate, flat_rate
+from takerate.plans.commission import category_rate, flat_rate, strategy
 from takerate.plans.commission.close import close_period
 from takerate.plans.commission.period import Period
 from takerate.plans.orders.attribution import item_attribution, order_match_probe
 from takerate.plans.orders.book import OrderBook
+from takerate.plans.orders.dimensions import sell
 from takerate.sources.tables import folder_tables
 from tests.marketplace import BASIC_ORDERS, DAY
 from tests.support import assert_rows, data_files, plan_of, rows_of
@@ -43,7 +44,8 @@ def test_the_two_editions_charge_the_basic_orders_differently(spark, basic_dir):
         category_rate.monthly_commission_documented(spark, basic_dir),
         [(10, "2021-01", Decimal("2.00"), 0, Decimal("2.00")), (11, "2021-01", Decimal("0.80"), 0, Decimal("0.80"))],
     )
-    assert_rows(flat_rate.flat_rate_report(spark, basic_dir), [(10, "2021-1", 6.0, 0, 6.0), (11, "2021-1", 3.6, 0, 3.6)])
+    flat = flat_rate.flat_rate_report(spark, basic_dir)
+    assert_rows(flat, [(10, "2021-1", 6.0, 0, 6.0), (11, "2021-1", 3.6, 0, 3.6)])
 
 
 def test_the_bonus_is_earned_per_month_but_at_the_flat_rate_per_day(tables):
@@ -72,6 +74,22 @@ def test_line_commission_takes_halves_away_from_zero(spark, total, expected):
     assert spark.range(1).select(commission).first()[0] == Decimal(expected)
 
 
+def test_only_the_calendar_month_before_earns_a_lower_scenario_rate(tables):
+    sales = tables(
+        pedido=[(month, f"2021-0{month}-05", 10, 1, 1, "100") for month in (1, 2, 4)],
+        item_pedido=[(month, 1, "1", "100") for month in (1, 2, 4)],
+    )
+    scenario = strategy.performance_rate_scenario(sell(OrderBook.of(sales), sales), tiers={100: 2.5, 0: 7})
+    changes = rows_of(scenario, "month", "payable_change")
+    assert changes == [("2021-01", Decimal("1.00")), ("2021-02", Decimal("-3.50")), ("2021-04", Decimal("1.00"))]
+
+
+def test_concentration_leaves_out_partners_that_owe_nothing(spark):
+    owed = [("2021-01", Decimal(amount)) for amount in (80, 10, 10, 0, -50)]
+    report = spark.createDataFrame(owed, f"{category_rate.MONTH} string, {category_rate.PAYABLE} decimal(18,2)")
+    assert_rows(strategy.concentration(report), [("2021-01", 3, Decimal("100.00"), 0.8, 1, 0.66, 1.4 / 3)])
+
+
 def test_probe_reads_only_its_order_and_shows_ambiguous_matches(spark, basic_dir):
     probe = order_match_probe(spark, basic_dir, order_id=3)
     assert rows_of(probe, "order_unique_id") == [("3110",), ("3111",), ("3410",), ("3411",)]

@@ -40,7 +40,8 @@ def test_quantiles_are_own_values_within_the_rank_error(spark, data_dir):
 
 
 def test_frequent_products_are_all_reported_and_rare_ones_never(spark, data_dir):
-    counts = dict(run_sql("SELECT id_produto, count(*) FROM item_pedido WHERE id_produto NOTNULL GROUP BY 1", data_dir)[1])
+    sql = "SELECT id_produto, count(*) FROM item_pedido WHERE id_produto NOTNULL GROUP BY 1"
+    counts = dict(run_sql(sql, data_dir)[1])
     total, reported = sum(counts.values()), rows_of(estimates.frequent_products(spark, data_dir))
     assert {product for product, n in counts.items() if n > total / 100} <= {row[0] for row in reported}
     for product, estimate, n_total in reported:

@@ -1,7 +1,9 @@
 """Models against held-out rows, planted structure and direct computation."""
 
+import math
 import random
 from collections import Counter
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -12,6 +14,7 @@ from takerate.plans.learning.common import is_held_out
 from takerate.plans.orders.cleaning import orders_clean
 from takerate.sources.tables import folder_tables, read_table
 from takerate.statements import statement
+from tests.marketplace import DAY, DIMENSIONS, write_tables
 from tests.support import assert_rows, rows_of, run_sql
 
 
@@ -52,7 +55,8 @@ def best_split_cost(points, n_starts=200):
 def test_segments_are_stable_and_nearly_the_best_split(spark, request, folder):
     features = partners.partner_features(spark, request.getfixturevalue(folder))
     result = partners.segment(features)
-    table = np.array(rows_of(features.join(result.rows, "id_parceiro"), "segment", "squared_distance", *partners.FEATURES))
+    segmented = features.join(result.rows, "id_parceiro")
+    table = np.array(rows_of(segmented, "segment", "squared_distance", *partners.FEATURES))
     segments, points = table[:, 0].astype(int), table[:, 2:]
     squares = np.stack([((points - points[segments == side].mean(axis=0)) ** 2).sum(axis=1) for side in (0, 1)])
     assert table[:, 1] == pytest.approx(segments.choose(squares))
@@ -103,7 +107,8 @@ def test_return_times_are_fitted_at_the_maximum_of_the_likelihood(spark, request
     design, scale = np.column_stack([gold, spent, np.ones_like(gold)]), result.report["scale"]
     location = design @ [*result.report["coefficients"], result.report["intercept"]]
     residual = (np.log(days) - location) / scale
-    gradient = [*(design.T @ (returned - np.exp(residual))), (returned + (returned - np.exp(residual)) * residual).sum()]
+    surprise = returned - np.exp(residual)
+    gradient = [*(design.T @ surprise), (returned + surprise * residual).sum()]
     assert np.abs(gradient).max() / len(days) < 1e-5
     quantiles = np.exp(location)[:, None] * (-np.log([0.7, 0.4])) ** scale
     assert_rows(result.rows, [(*row[:4], *fitted) for row, fitted in zip(observed, quantiles.tolist())])
@@ -117,7 +122,20 @@ def test_categories_are_predicted_from_text_whatever_its_case_or_true_label(tabl
     assert result.rows.filter("predicted_categoria IS NULL").isEmpty()
     shouted = tables["produto"].withColumn("ds_produto", F.upper("ds_produto"))
     blind = {**tables, "produto": altered_where_held_out(shouted, "id_produto", "id_subcategoria", 1)}
-    assert rows_of(listings.classify_categories(blind).rows.drop("id_categoria")) == rows_of(result.rows.drop("id_categoria"))
+    unmoved = listings.classify_categories(blind).rows
+    assert rows_of(unmoved.drop("id_categoria")) == rows_of(result.rows.drop("id_categoria"))
+
+
+def test_forgone_commission_is_charged_at_the_rate_of_the_predicted_category(spark, tmp_path):
+    catalog = [(1, "mesa madeira", 1), (2, "cabo usb", 2), (3, "mesa redonda", None), (4, "cabo curto", 404)]
+    unknown_branch = 404
+    sales = {
+        "pedido": [(1, DAY, 10, 1, 1, "1"), (2, DAY, 10, 1, unknown_branch, "1")],
+        "item_pedido": [(order, product, "2", "50") for order in (1, 2) for product in (1, 3, 4, 99)],
+    }
+    data_dir = write_tables(tmp_path, DIMENSIONS | sales | {"produto": catalog})
+    expected = [(3, 1, 1, Decimal("100.00"), Decimal("6.00")), (4, 2, 1, Decimal("100.00"), Decimal("4.00"))]
+    assert_rows(listings.uncategorised_product_commission(spark, data_dir), expected)
 
 
 def test_prices_are_predicted_better_than_by_the_mean_and_without_seeing_them(tables):
@@ -130,14 +148,17 @@ def test_prices_are_predicted_better_than_by_the_mean_and_without_seeing_them(ta
     assert [unmoved[product] for product in ids] == pytest.approx(predicted)
 
 
-def test_recommendations_are_new_to_the_customer_and_beat_chance(medium_dir, tables):
+@pytest.mark.parametrize("block_size", [recommendations.PURCHASES_PER_BLOCK, 1_000])
+def test_recommendations_are_new_to_the_customer_and_beat_chance(medium_dir, tables, block_size):
     sql = "SELECT DISTINCT id_cliente, id_produto, id_pedido % 5 <> 0 FROM pedido JOIN item_pedido USING (id_pedido)"
     bought = [row for row in run_sql(sql, medium_dir)[1] if None not in row]
     training = {(customer, product) for customer, product, is_training in bought if is_training}
     buyers, products = map(set, zip(*training))
     held_out = {row[:2] for row in bought if row[0] in buyers and row[1] in products} - training
 
-    result = recommendations.recommend(recommendations.bought_pairs(tables))
+    result = recommendations.recommend(recommendations.bought_pairs(tables), block_size=block_size)
+    n_buyers = Counter(product for _, product in training)
+    assert result.model.itemFactors.count() == sum(math.ceil(n / block_size) for n in n_buyers.values())
     lists = set(rows_of(result.rows, "id_cliente", "id_produto"))
     assert not lists & training and Counter(customer for customer, _ in lists) == dict.fromkeys(buyers, 10)
     recall = len(lists & held_out) / len(held_out)
@@ -160,7 +181,8 @@ def test_topics_keep_the_planted_themes_apart(themed_products):
     rows = representations.topics(themed_products, k=6).rows.collect()
     themed = [row for row in rows if row.id_produto < 900]
     assert all(row.leading_terms[0][0] == "xyz"[row.id_produto % 3] for row in themed)
-    assert all(sum(row.topic_mix) == pytest.approx(1) and row.topic_mix[row.topic] == row.topic_weight for row in themed)
+    assert all(sum(row.topic_mix) == pytest.approx(1) for row in themed)
+    assert all(row.topic_mix[row.topic] == row.topic_weight for row in themed)
     assert [row.topic for row in rows if row.id_produto >= 900] == [None] * 3
 
 
