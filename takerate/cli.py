@@ -148,7 +148,7 @@ def _stream(args: argparse.Namespace) -> None:
     """Start or resume a streaming job on the files that arrive in a folder."""
     warehouse = _warehouse(args)
     source, job_type, static_inputs = STREAMS[args.job]
-    job = job_type(warehouse.spark, f"{args.warehouse}/streams/{args.job}", *static_inputs(warehouse))
+    job = job_type(warehouse.spark, f"{args.warehouse}/streams/{args.job}", *static_inputs(warehouse), **dict(args.set))
     trigger = {"processingTime": args.every} if args.every else {}
     job.start(file_stream(warehouse.spark, args.inbox, SCHEMAS[source], args.format), **trigger).awaitTermination()
     _emit(job.result(), args)
@@ -167,11 +167,12 @@ def _list(args: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    warehouse, output, stages, lenient, deliveries = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    warehouse, output, tuning, stages, lenient, deliveries = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     warehouse.add_argument("--warehouse", required=True, help="absolute path or URI of the warehouse")
     warehouse.add_argument("--prefix", default="", help="put before the database names raw and curated")
     output.add_argument("--output", help="new Parquet folder for the whole result, instead of showing it")
     output.add_argument("--rows", type=int, default=100, help="rows to show")
+    tuning.add_argument("--set", type=parameter, action="append", default=[], metavar="PARAMETER=VALUE")
     stages.add_argument("--first-stage", choices=STAGES, default=STAGES[0])
     stages.add_argument("--last-stage", choices=STAGES, default=STAGES[-1])
     stages.add_argument("--retry-delay", type=float, default=RETRY_DELAY_SECONDS, help="seconds before a retry")
@@ -204,15 +205,14 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--table", default=DEFAULT_TABLE)
     command("describe", _describe, warehouse, output)
     command("sql", _sql, warehouse, output).add_argument("statement")
-    stream = command("stream", _stream, warehouse, output)
+    stream = command("stream", _stream, warehouse, output, tuning)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="folder that the files arrive in")
     stream.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     stream.add_argument("--every", help="keep running, with a batch at this interval, such as '30 seconds'")
-    query = command("query", _query, output)
+    query = command("query", _query, output, tuning)
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--data-dir", required=True, help="WAREHOUSE/raw, or a folder with NAME.parquet per table")
-    query.add_argument("--set", type=parameter, action="append", default=[], metavar="PARAMETER=VALUE")
     command("list", _list)
     return parser
 

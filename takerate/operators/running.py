@@ -40,6 +40,7 @@ def running(
     ranged = materialize(rows.repartitionByRange(width, *by, *order).withColumn("_range", F.spark_partition_id()))
     keys = ["_range", *by]
 
+    # This window sees one row per range and group, so it stays small even without any ``by``.
     earlier_ranges = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         ranged.groupBy(*keys)
@@ -74,3 +75,12 @@ def with_row_number(rows: DataFrame, by: Sequence[str], order: Order, name: str)
 def with_previous(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add a struct of the ``order`` columns of the row before in the group, null for the first row."""
     return running(rows, by, order, maxima={name: F.struct(*order)}, include_current=False)
+
+
+def first_per_group(rows: DataFrame, by: Sequence[str], order: Order, k: int) -> DataFrame:
+    """The first ``k`` rows of each group, with their ``position`` from 1.
+
+    Spark applies the limit inside every task first, so even a hot group sends few rows to its window.
+    """
+    position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return rows.withColumn("position", position).filter(F.col("position") <= k)

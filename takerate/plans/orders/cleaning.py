@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from takerate.functions.money import line_total
 from takerate.functions.parsing import read_amount, read_quantity, read_time
 from takerate.operators.quarantine import Readers, quarantine, read_values, screen
+from takerate.operators.running import first_per_group
 from takerate.queries import query
 from takerate.sources.tables import read_table
 
@@ -60,9 +61,8 @@ def current_orders(orders: DataFrame, within: Sequence[str] = (), first_by: Sequ
 
     ``within`` names further key columns; ``first_by`` names columns that outrank the time.
     """
-    # Spark applies a limit on a row number inside every task first, so a flood of versions isn't shuffled.
-    versions = Window.partitionBy(*ORDER_KEY, *within).orderBy(*map(F.desc, (*first_by, *VERSION_ORDER)))
-    current = orders.withColumn("_age", F.row_number().over(versions)).filter(F.col("_age") == 1)
+    latest_first = [F.desc(name) for name in (*first_by, *VERSION_ORDER)]
+    current = first_per_group(orders, [*ORDER_KEY, *within], latest_first, k=1)
     return with_day(current.select(*ORDER_KEY, *ORDER_VALUES, *first_by, *within))
 
 

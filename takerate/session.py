@@ -92,7 +92,7 @@ def shuffle_width(spark: SparkSession) -> int:
 def on_every_core(scanned: DataFrame) -> DataFrame:
     """Deal rows out before costly work on each, if their files are too few to keep every core busy."""
     n_cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(n_cores) if scanned.rdd.getNumPartitions() < n_cores else scanned
+    return scanned.hint("rebalance") if scanned.rdd.getNumPartitions() < n_cores else scanned
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from takerate.functions.dates import month_label
 from takerate.functions.money import money_sum
+from takerate.functions.parsing import read_day
 from takerate.operators.hot_keys import HotKeys
 from takerate.operators.quarantine import screen
 from takerate.operators.selection import KeySelection
@@ -60,10 +61,10 @@ class OrderIngest(StreamJob):
         """Store one batch. Its files are kept apart by batch number, so a replay replaces them."""
         valid, rejected = screen(pedido, ORDER_READERS)
         rejected.write.mode("overwrite").parquet(f"{self.folder}/quarantine/batch={batch_id}")
-        arrived, seen = materialize_measured(with_day(valid.distinct()), days=F.collect_set("partition"))
-        earlier = self._stored({f"partition={day}" for day in seen["days"]}).filter(F.col("batch") < batch_id)
-        new = arrived.join(earlier, list(ORDER_COLUMNS), "left_anti").withColumn("batch", F.lit(batch_id))
-        writer = new.hint("rebalance", "partition").write.partitionBy("partition", "batch")
+        (days,) = pedido.agg(F.collect_set(read_day(F.col("dt_pedido")))).first()
+        earlier = self._stored({f"partition={day}" for day in days}).filter(F.col("batch") < batch_id)
+        new = valid.distinct().join(earlier, list(ORDER_COLUMNS), "left_anti").withColumn("batch", F.lit(batch_id))
+        writer = with_day(new).hint("rebalance", "partition").write.partitionBy("partition", "batch")
         writer.save(f"{self.folder}/orders", format="parquet", mode="overwrite", partitionOverwriteMode="dynamic")
 
     def result(self) -> DataFrame:

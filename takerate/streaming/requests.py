@@ -4,12 +4,13 @@ from abc import abstractmethod
 from dataclasses import dataclass, field
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from takerate.functions.dates import to_instant, to_utc_time
 from takerate.functions.money import MONEY, ratio
+from takerate.operators.running import first_per_group
 from takerate.plans.orders.dimensions import category_rates, gold_customers, with_tier
 from takerate.plans.traffic.access_log import requests_with_repeats
 from takerate.queries import query
@@ -148,14 +149,13 @@ class TopCategories(WindowedCounts):
     def absorb(self, updated: DataFrame, batch_id: int) -> None:
         """Rank the touched windows again. Scores only rise, so old leaders and updated categories suffice."""
         leaders = self.table.read(batch_id, lambda rows: rows.join(updated, "window_start", "left_semi"))
-        position = F.row_number().over(Window.partitionBy("window_start").orderBy(F.desc("score"), "id_categoria"))
-        ranking = (
+        contenders = (
             updated.unionByName(leaders.drop("position"))
             .groupBy("window_start", "id_categoria")
             .agg(F.max("n_views").alias("n_views"), F.max("score").alias("score"))
-            .withColumn("position", position)
         )
-        self.table.upsert(ranking.filter(F.col("position") <= self.top), batch_id)
+        ranking = first_per_group(contenders, ["window_start"], [F.desc("score"), "id_categoria"], self.top)
+        self.table.upsert(ranking, batch_id)
 
 
 @dataclass(frozen=True)

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from takerate.operators import graph
 from takerate.operators.communities import louvain
 from takerate.operators.hot_keys import HOT_KEY_SETTING, HotKeys, tiled_join
+from takerate.operators.inner_products import top_inner_products
 from takerate.operators.running import running, with_previous
 from takerate.operators.series import fill_days, smooth
 from takerate.operators.similarity import similar_sets, similar_texts
-from takerate.operators.vectors import nearest_neighbours, top_inner_products
+from takerate.operators.vectors import nearest_neighbours
 from takerate.plans.catalog.names import similar_partner_names
 from takerate.plans.catalog.neighbours import embedding_neighbours
 from takerate.plans.graphs.partners import partner_communities
@@ -164,6 +165,22 @@ def test_top_inner_products_are_exact_even_if_nearly_everything_is_excluded(fram
     assert_rows(found, expected)
 
 
+def test_top_inner_products_are_exact_across_the_chunks_of_a_block(frame):
+    rng = np.random.default_rng(2)
+    queries, items = rng.normal(size=(20, 8)), rng.normal(size=(1500, 8))
+    scores = np.where(rng.random((20, 1500)) < 0.3, -np.inf, queries @ items.T)
+    found = top_inner_products(
+        frame(enumerate(queries.tolist()), "query_id bigint, vector array<double>"),
+        frame(enumerate(items.tolist()), "item_id bigint, vector array<double>"),
+        frame(np.argwhere(np.isinf(scores)).tolist(), "query_id bigint, item_id bigint"),
+        k=30,
+        block_size=700,
+    )
+    best = np.argsort(-scores, axis=1)[:, :30]
+    expected = [(query, index + 1, int(item)) for (query, index), item in np.ndenumerate(best)]
+    assert_rows(found.drop("score"), expected)
+
+
 def test_components_join_up_a_long_chain(frame):
     edges = frame([*pairwise(range(300)), (400, 401)], "src bigint, dst bigint")
     found = graph.connected_components(edges, frame(zip([*range(300), 400, 401, 500]), "id bigint"))

@@ -1,6 +1,8 @@
 """Every query against the SQL statement beside it, on generated, awkward and empty tables."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -64,3 +66,8 @@ def comparisons(request, spark, small_dir, awkward_dir, empty_dir):
 @pytest.mark.parametrize(("name", "tables"), CASES)
 def test_query_returns_the_stated_rows(comparisons, name, tables):
     comparisons[name, tables].result()
+
+
+def test_the_documentation_lists_exactly_the_queries():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^- \[`(\w+)`\]", listing, re.MULTILINE)) == set(QUERIES)
