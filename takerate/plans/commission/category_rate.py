@@ -11,9 +11,10 @@ from takerate.functions.money import MONEY, after_bonus, bonus, money_sum
 from takerate.functions.parsing import read_day
 from takerate.functions.text import joined_key
 from takerate.operators.checks import Unique, validate
+from takerate.operators.selection import KeySelection
 from takerate.plans.commission.period import ALL_MONTHS, Period
 from takerate.plans.orders.book import OrderBook
-from takerate.plans.orders.cleaning import ORDER_KEY, with_line_total
+from takerate.plans.orders.cleaning import ORDER_KEY, typed_orders, with_line_total
 from takerate.plans.orders.dimensions import sell, with_commission
 from takerate.queries import query
 from takerate.scratch import materialize
@@ -101,12 +102,14 @@ def compute_report(book: OrderBook, tables: Tables) -> DataFrame:
 
 
 def _book_of_period(tables: Tables, period: Period) -> OrderBook:
-    # Attribution must see all rows of an order, also those dated outside the period.
-    book, pedido = OrderBook.of(tables), tables["pedido"]
-    if period == ALL_MONTHS:
-        return book
+    # Attribution must see all rows of an order, also those dated outside the period. For a backfill from
+    # the beginning, picking its orders first would cost more than it saves.
+    if period.first == ALL_MONTHS.first:
+        return OrderBook.of(tables)
+    pedido = tables["pedido"]
     day = F.col("partition") if "partition" in pedido.columns else read_day(F.col("dt_pedido"))
-    return book.only(pedido.filter(period.holds(day)))
+    wanted = KeySelection.of("id_pedido", pedido.filter(period.holds(day)))
+    return OrderBook.of_selection(wanted, materialize(typed_orders(wanted.pick(pedido))), tables["item_pedido"])
 
 
 def store_orders(warehouse: Warehouse, tables: Tables, period: Period = ALL_MONTHS) -> None:

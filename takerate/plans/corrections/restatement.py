@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from takerate.functions.dates import month_label
-from takerate.operators.hot_keys import HotKeys
+from takerate.operators.selection import KeySelection
 from takerate.plans.commission.analysis import payable_difference, side_by_side
 from takerate.plans.commission.category_rate import MONTH, compute_report, report_table
 from takerate.plans.corrections.deliveries import corrections, on_days_of
 from takerate.plans.corrections.reload import delivered_days, with_days_replaced
 from takerate.plans.orders.book import OrderBook
-from takerate.plans.orders.cleaning import current_orders, typed_items, typed_orders
+from takerate.plans.orders.cleaning import current_orders, typed_orders
 from takerate.queries import query
 from takerate.scratch import materialize
 from takerate.sources.tables import Tables, folder_tables
@@ -20,8 +20,8 @@ from takerate.sources.warehouse import Table, Warehouse
 def _touched_months(orders: DataFrame, delivered: DataFrame) -> list[str]:
     # A changed row can make its order shared or untrackable, so all months of the order count.
     either = on_days_of(orders, delivered).unionByName(delivered)
-    changed = either.groupBy(*either.columns).count().filter(F.col("count") == 1).select("id_pedido")
-    rows = orders.unionByName(delivered).join(changed, "id_pedido", "left_semi")
+    changed = KeySelection.of("id_pedido", either.groupBy(*either.columns).count().filter(F.col("count") == 1))
+    rows = changed.pick(orders.unionByName(delivered))
     return [month for (month,) in rows.select(month_label(F.col("partition"))).distinct().collect()]
 
 
@@ -30,13 +30,13 @@ def restate(report: Table, tables: Tables, corrected: DataFrame) -> DataFrame:
 
     ``corrected`` holds all deliveries so far; each replaces its days among the orders in ``tables``.
     """
-    orders, item_pedido = materialize(current_orders(typed_orders(tables["pedido"]))), tables["item_pedido"]
+    orders = materialize(current_orders(typed_orders(tables["pedido"])))
     delivered = materialize(delivered_days(corrected).drop("nr_remessa"))
     months = _touched_months(orders, delivered)
 
     reloaded = with_days_replaced(orders, delivered)
-    book = OrderBook(reloaded, typed_items(item_pedido), HotKeys.find("id_pedido", orders, delivered, item_pedido))
-    affected = book.only(reloaded.filter(month_label(F.col("partition")).isin(months)))
+    wanted = KeySelection.of("id_pedido", reloaded.filter(month_label(F.col("partition")).isin(months)))
+    affected = OrderBook.of_selection(wanted, wanted.pick(reloaded), tables["item_pedido"])
 
     in_months = F.col(MONTH).isin(months)
     old = materialize(report.read().filter(in_months))

@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from takerate.plans.corrections.deliveries import corrections
-from takerate.plans.orders.cleaning import ORDER_KEY, ORDER_VALUES, VERSION_ORDER, orders_clean, with_day
+from takerate.plans.orders.cleaning import (
+    ORDER_KEY,
+    ORDER_VALUES,
+    VERSION_ORDER,
+    current_orders,
+    orders_clean,
+    with_day,
+)
 from takerate.queries import query
 from takerate.scratch import materialize
 from takerate.sources.tables import read_table
@@ -29,7 +36,7 @@ def store_original(table: Table, orders: DataFrame) -> None:
 def merge_corrections(table: Table, corrected: DataFrame) -> None:
     """Merge delivered rows, rewriting only the days that they arrive in or leave."""
     table.finish_rewrite()
-    corrected, stored = materialize(with_day(corrected)), table.read()
+    corrected, stored = materialize(current_orders(corrected, first_by=["nr_remessa"])), table.read()
     left_days = stored.join(corrected, list(ORDER_KEY), "left_semi").select("partition")
     days = [day for (day,) in left_days.union(corrected.select("partition")).distinct().collect()]
 

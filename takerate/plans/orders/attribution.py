@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from takerate.functions.money import money_sum
-from takerate.operators.hot_keys import HotKeys, KeyWork
+from takerate.operators.hot_keys import HotKeys, KeyWork, tiled_join
 from takerate.plans.orders.book import OrderBook, as_entries, current_entries
 from takerate.plans.orders.cleaning import ORDER_COLUMNS, current_orders, distinct_items, typed_items, typed_orders
 from takerate.queries import query
@@ -66,11 +66,11 @@ def _attribute_ordinary(work: KeyWork, orders: DataFrame, items: DataFrame) -> D
 def _attribute_hot(work: KeyWork, orders: DataFrame, items: DataFrame) -> DataFrame:
     # In a shared order, a partner meets only the items of its amount, and ties are removed beforehand.
     entries = with_matches(work, with_order_facts(work, current_entries(as_entries(orders, items))))
-    meeting_amount = F.when(F.col("shared"), F.col("amount")).otherwise(0)
-    trackable = materialize(entries.filter(~(F.col("shared") & F.col("tied"))).withColumn("amount", meeting_amount))
-    payments = trackable.dropna(subset="id_parceiro").select(*ORDER_COLUMNS, "partition", "amount")
-    lines = trackable.dropna(subset="id_produto").select(*items.columns, "line_total", "amount")
-    return payments.join(lines, ["id_pedido", "amount"]).drop("amount")
+    meeting = F.struct("id_pedido", F.when(F.col("shared"), F.col("amount")).otherwise(0).alias("amount"))
+    trackable = materialize(entries.filter(~(F.col("shared") & F.col("tied"))).withColumn("meeting", meeting))
+    payments = trackable.dropna(subset="id_parceiro").select("meeting", *ORDER_COLUMNS, "partition")
+    lines = trackable.dropna(subset="id_produto").select("meeting", *items.drop("id_pedido").columns, "line_total")
+    return tiled_join(payments, lines, "meeting").drop("meeting")
 
 
 def attribute_items(book: OrderBook) -> DataFrame:

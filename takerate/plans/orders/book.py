@@ -4,7 +4,7 @@ An order consists of *payments*, the current row of each of its partners, and of
 jobs take both in one table of *entries*, in which each row leaves the other kind's columns null.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -39,10 +39,11 @@ class OrderBook:
         pedido, item_pedido = tables["pedido"], tables["item_pedido"]
         return cls(typed_orders(pedido), typed_items(item_pedido), HotKeys.find("id_pedido", pedido, item_pedido))
 
-    def only(self, order_ids: DataFrame) -> "OrderBook":
-        """The book of the given orders, each with all of its rows."""
-        wanted = KeySelection.of("id_pedido", order_ids)
-        return replace(self, orders=wanted.pick(self.orders), items=wanted.pick(self.items))
+    @classmethod
+    def of_selection(cls, wanted: KeySelection, orders: DataFrame, item_pedido: DataFrame) -> "OrderBook":
+        """The book of the ``wanted`` orders, from all their typed rows and the whole table of raw lines."""
+        hot_orders = HotKeys.find("id_pedido", orders, wanted.in_range(item_pedido))
+        return cls(orders, typed_items(wanted.pick(item_pedido)), hot_orders)
 
     def by_order(self, plan: Plan, hot_plan: Plan | None = None) -> DataFrame:
         """Run ``plan(work, orders, items)`` with a single shuffle of each side; see ``HotKeys.route``."""

@@ -57,8 +57,10 @@ def new_session(app_name: str, metastore: bool = False, settings: Mapping[str, s
 
 def apply_defaults(spark: SparkSession) -> None:
     """Fill in the settings the jobs were designed for. A value that the session sets itself is kept."""
-    listing_tasks = str(spark.sparkContext.defaultParallelism)
-    defaults = {**DEFAULT_SETTINGS, "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
+    n_cores = str(spark.sparkContext.defaultParallelism)
+    defaults = {**DEFAULT_SETTINGS, "spark.sql.sources.parallelPartitionDiscovery.parallelism": n_cores}
+    if is_single_process(spark):
+        defaults["spark.sql.shuffle.partitions"] = n_cores
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
@@ -84,6 +86,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether the tasks run inside the application's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that the session shuffles into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

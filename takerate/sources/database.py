@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from takerate.scratch import materialize_counted
-from takerate.session import is_local
+from takerate.session import is_single_process
 
 log = logging.getLogger(__name__)
 
@@ -20,12 +20,12 @@ WRITE_ATTEMPTS = 3
 def default_url(spark: SparkSession) -> str:
     """The database that the session names.
 
-    A session on one machine may name none. It gets an in-memory database inside its own process,
+    A session of a single process may name none. It gets an in-memory database inside that process,
     which is good for trying an export out but which no other service can reach.
     """
     if url := spark.conf.get(URL_SETTING, None):
         return url
-    if not is_local(spark):
+    if not is_single_process(spark):
         raise RuntimeError(f"set {URL_SETTING} to a database that every executor can reach")
     spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
     return EMBEDDED_URL

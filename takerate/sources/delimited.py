@@ -16,6 +16,7 @@ def dialect(delimiter: str = DELIMITER, multiline: bool = True) -> dict[str, str
         "header": "true",
         "sep": delimiter,
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "emptyValue": "",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
@@ -24,9 +25,7 @@ def dialect(delimiter: str = DELIMITER, multiline: bool = True) -> dict[str, str
     }
 
 
-def read_delimited(
-    spark: SparkSession, path: str, delimiter: str = DELIMITER, multiline: bool = True
-) -> DataFrame:
+def read_delimited(spark: SparkSession, path: str, delimiter: str = DELIMITER, multiline: bool = True) -> DataFrame:
     """A file, or a folder of part files, with the header's columns as text."""
     return spark.read.options(**dialect(delimiter, multiline)).csv(path)
 

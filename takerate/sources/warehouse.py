@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from takerate.scratch import new_folder
 from takerate.session import apply_defaults, setting, small_table
+from takerate.sources.files import make_folder
 
 ZONES = ("raw", "curated")
 OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
@@ -57,6 +58,7 @@ class Table:
 
     def create(self, like: DataFrame) -> None:
         """Create the table with the columns of ``like`` unless it exists."""
+        make_folder(self.spark, self.path)
         columns = ", ".join(f"{_identifier(name)} {data_type}" for name, data_type in like.dtypes)
         layout = f"PARTITIONED BY ({_identifier(self.partition_by)})" if self.partition_by else ""
         self.spark.sql(
@@ -84,7 +86,7 @@ class Table:
         """Replace the partitions for which there are ``rows``; the files of the others aren't touched.
 
         ``covered`` holds the partition values that the write answers for. Those of them that get no rows
-        are emptied, so that nothing outdated stays behind.
+        are emptied, so that nothing outdated stays behind; finding them takes one more pass over the rows.
         """
         self.create(rows)
         outdated = {value for value in self.partitions() if value in covered}

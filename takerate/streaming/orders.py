@@ -9,7 +9,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from takerate.functions.dates import month_label
 from takerate.functions.money import money_sum
 from takerate.functions.parsing import read_day
-from takerate.operators.hot_keys import HotKeys
 from takerate.operators.quarantine import screen
 from takerate.operators.selection import KeySelection
 from takerate.plans.commission.category_rate import (
@@ -25,7 +24,6 @@ from takerate.plans.orders.cleaning import (
     ORDER_KEY,
     ORDER_READERS,
     current_orders,
-    typed_items,
     typed_orders,
     with_day,
 )
@@ -120,9 +118,7 @@ class LiveCommission(StreamJob):
         return self.report.read().select(*REPORT_COLUMNS)
 
     def _with_commission(self, orders: DataFrame, touched: KeySelection) -> DataFrame:
-        item_pedido = self.tables["item_pedido"]
-        hot_orders = HotKeys.find("id_pedido", orders, touched.in_range(item_pedido))
-        book = OrderBook(orders, typed_items(touched.pick(item_pedido)), hot_orders)
+        book = OrderBook.of_selection(touched, orders, self.tables["item_pedido"])
         commissions = commission_per_order(sell(book, self.tables)).drop("partition")
         return current_orders(orders).join(commissions.hint("merge"), list(ORDER_KEY), "left")
 

@@ -113,10 +113,13 @@ class ActiveCustomers(WindowedCounts):
     cliente: DataFrame
 
     def aggregate(self, requests: DataFrame) -> DataFrame:
-        signed_in = with_tier(requests.dropna(subset="id_cliente"), gold_customers(self.cliente))
-        return (
-            signed_in.select(F.window("event_time", "15 seconds", "2 seconds"), "id_cliente", "is_gold")
+        presence = (
+            requests.dropna(subset="id_cliente")
+            .select(F.window("event_time", "15 seconds", "2 seconds"), "id_cliente")
             .dropDuplicates(["window", "id_cliente"])
+        )
+        return (
+            with_tier(presence, gold_customers(self.cliente))
             .groupBy("window")
             .agg(F.count("*").alias("n_active"), F.count_if("is_gold").alias("n_gold"))
             .select(_window_start(), "n_active", "n_gold")

@@ -1,8 +1,10 @@
 import os
+import random
 import uuid
 
 import pytest
 
+from takerate.scratch import materialize
 from takerate.session import new_session
 from takerate.sources.tables import SCHEMAS
 from takerate.sources.warehouse import Warehouse
@@ -62,3 +64,14 @@ def warehouse(spark, tmp_path):
 def source(spark):
     """Builds a source table from rows."""
     return lambda name, rows: spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
+
+
+@pytest.fixture
+def frame(spark):
+    """Builds a stored table from rows and a schema."""
+    return lambda rows, schema: materialize(spark.createDataFrame(list(rows), schema))
+
+
+@pytest.fixture
+def rng():
+    return random.Random(1)

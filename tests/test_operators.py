@@ -1,56 +1,17 @@
-"""The general operators against plain Python."""
+"""Running totals, hot keys and daily series against plain Python."""
 
-import random
 from collections import Counter
 from datetime import date, timedelta
-from itertools import accumulate, combinations, pairwise
+from itertools import accumulate
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from takerate.operators import graph
-from takerate.operators.communities import louvain
 from takerate.operators.hot_keys import HOT_KEY_SETTING, HotKeys, tiled_join
-from takerate.operators.inner_products import top_inner_products
 from takerate.operators.running import running, with_previous
 from takerate.operators.series import fill_days, smooth
-from takerate.operators.similarity import similar_sets, similar_texts
-from takerate.operators.vectors import nearest_neighbours
-from takerate.plans.catalog.names import similar_partner_names
-from takerate.plans.catalog.neighbours import embedding_neighbours
-from takerate.plans.graphs.partners import partner_communities
-from takerate.scratch import materialize
 from takerate.session import setting
-from tests.marketplace import DAY, write_tables
-from tests.support import assert_rows, rows_of, run_sql
-
-
-@pytest.fixture
-def rng():
-    return random.Random(1)
-
-
-@pytest.fixture
-def frame(spark):
-    return lambda rows, schema: materialize(spark.createDataFrame(list(rows), schema))
-
-
-def edit_distance(first, second):
-    row = range(len(second) + 1)
-    for index, letter in enumerate(first, 1):
-        above, row = row, [index]
-        for column, other in enumerate(second):
-            row.append(min(above[column] + (letter != other), above[column + 1] + 1, row[-1] + 1))
-    return row[-1]
-
-
-def assert_near_the_nearest(found, points):
-    distances = np.linalg.norm(points[:, None] - points[None], axis=2) + np.diag([np.inf] * len(points))
-    nearest = np.sort(distances, axis=1)
-    assert len({(row[0], row[2]) for row in found}) == len({row[:2] for row in found}) == 2 * len(points)
-    assert all(distance == pytest.approx(distances[own, other]) for own, _, other, distance in found)
-    assert np.mean([distance <= 1.15 * nearest[own, position - 1] for own, position, _, distance in found]) >= 0.9
+from tests.support import assert_rows, rows_of
 
 
 def test_running_values_carry_over_when_a_group_spans_several_tasks(frame, rng):
@@ -93,155 +54,3 @@ def test_smoothing_follows_its_recursion_over_many_years(frame, rng):
     smoothed = smooth(fill_days(daily, ["g"], "v"), ["g"], "v", alpha=0.2).orderBy("day").collect()
     expected = accumulate((sales.get(day, 0) for day in range(5001)), lambda before, value: 0.2 * value + 0.8 * before)
     assert [row.smoothed for row in smoothed] == pytest.approx(list(expected), rel=1e-9, abs=0)
-
-
-@pytest.mark.parametrize("max_distance", [0.25, 0.6])
-def test_similar_sets_misses_no_pair_of_any_size(frame, rng, max_distance):
-    sets = [set(), {1}, {1}, {1, 2}]
-    for size in (2, 3, 5, 12, 30, 33, 70, 150):
-        base = rng.sample(range(200), size)
-        sets += [{*rng.sample(base, rng.randint(size // 3, size)), *rng.sample(range(20), n % 3)} for n in range(16)]
-    sets += [sets[60]] * 20
-    distances = ((a, b, len(x ^ y) / len(x | y)) for (a, x), (b, y) in combinations(enumerate(sets), 2) if x and y)
-    found = similar_sets(frame(enumerate(map(list, sets)), "id bigint, tokens array<int>"), max_distance)
-    assert_rows(found, [pair for pair in distances if pair[2] < max_distance])
-
-
-def test_similar_texts_misses_no_pair_wherever_the_edits_are(frame, rng):
-    def edited(text):
-        for _ in range(rng.randint(0, 3)):
-            place = rng.randint(0, len(text))
-            text = text[:place] + rng.choice(["", *"aéã😀"]) + text[place + rng.randint(0, 1) :]
-        return text
-
-    bases = ["".join(rng.choices("abcé ", k=length)) for length in (1, 2, 4, 5, 6, 7, 11, 13, 30)]
-    texts = sorted({edited(base) for base in bases for _ in range(60)})
-    pairs = [(a, b, edit_distance(a, b)) for a, b in combinations(texts, 2) if abs(len(a) - len(b)) <= 2]
-    assert_rows(similar_texts(frame(zip(texts), "text string")), [pair for pair in pairs if pair[2] <= 2])
-
-
-def test_partner_names_are_tidied_before_they_are_compared(spark, awkward_dir):
-    stalls = [(f"banca {a}", f"banca {b}", 1, 1, 1) for a, b in combinations(range(20, 24), 2)]
-    shops = [("loja azuis", "loja azul", 2, 1, 3), ("loja azul", "roja azul", 1, 3, 1)]
-    assert_rows(similar_partner_names(spark, awkward_dir), stalls + shops)
-
-
-def test_neighbours_of_the_embeddings_are_nearly_the_nearest(spark, small_dir):
-    _, vectors = run_sql("SELECT embedding FROM embeddings ORDER BY vec_id", small_dir)
-    assert_near_the_nearest(rows_of(embedding_neighbours(spark, small_dir)), np.array(vectors)[:, 0])
-
-
-def test_unusable_embeddings_are_nobodys_neighbour(spark, awkward_dir):
-    found = rows_of(embedding_neighbours(spark, awkward_dir))
-    assert {row[0] for row in found} | {row[2] for row in found} == set(range(13))
-    assert (0, 1, 12, 0.0) in found
-
-
-def test_neighbours_are_found_in_small_blocks_among_clusters_and_copies(frame):
-    numbers = np.random.default_rng(1)
-    points = numbers.normal(50, 3, (20, 16))[numbers.integers(20, size=900)] + numbers.normal(size=(900, 16))
-    points[:300] = points[0]
-    vectors = frame(enumerate(points.tolist()), "id bigint, vector array<double>")
-    assert_near_the_nearest(rows_of(nearest_neighbours(vectors, 16, k=2, block_size=32)), points)
-
-
-def test_top_inner_products_are_exact_even_if_nearly_everything_is_excluded(frame):
-    numbers = np.random.default_rng(1)
-    queries, items = numbers.normal(size=(40, 4)), numbers.normal(size=(150, 4)) * numbers.lognormal(size=(150, 1))
-    excluded = numbers.random((40, 150)) < np.linspace(0, 1, 40)[:, None]
-    scores = queries @ items.T
-    expected = [
-        (query, position, int(item), float(scores[query, item]))
-        for query in range(40)
-        for position, item in enumerate([i for i in np.argsort(-scores[query]) if not excluded[query, i]][:5], 1)
-    ]
-    found = top_inner_products(
-        frame(enumerate(queries.tolist()), "query_id bigint, vector array<double>"),
-        frame(enumerate(items.tolist()), "item_id bigint, vector array<double>"),
-        frame(np.argwhere(excluded).tolist(), "query_id bigint, item_id bigint"),
-        k=5,
-        block_size=16,
-    )
-    assert_rows(found, expected)
-
-
-def test_top_inner_products_are_exact_across_the_chunks_of_a_block(frame):
-    rng = np.random.default_rng(2)
-    queries, items = rng.normal(size=(20, 8)), rng.normal(size=(1500, 8))
-    scores = np.where(rng.random((20, 1500)) < 0.3, -np.inf, queries @ items.T)
-    found = top_inner_products(
-        frame(enumerate(queries.tolist()), "query_id bigint, vector array<double>"),
-        frame(enumerate(items.tolist()), "item_id bigint, vector array<double>"),
-        frame(np.argwhere(np.isinf(scores)).tolist(), "query_id bigint, item_id bigint"),
-        k=30,
-        block_size=700,
-    )
-    best = np.argsort(-scores, axis=1)[:, :30]
-    expected = [(query, index + 1, int(item)) for (query, index), item in np.ndenumerate(best)]
-    assert_rows(found.drop("score"), expected)
-
-
-def test_components_join_up_a_long_chain(frame):
-    edges = frame([*pairwise(range(300)), (400, 401)], "src bigint, dst bigint")
-    found = graph.connected_components(edges, frame(zip([*range(300), 400, 401, 500]), "id bigint"))
-    assert_rows(found, [*((vertex, 0, 300) for vertex in range(300)), (400, 400, 2), (401, 400, 2), (500, 500, 1)])
-
-
-def test_closure_follows_a_long_tail_into_a_cycle(frame):
-    found = graph.transitive_closure(frame([*pairwise(range(21)), (20, 19)], "src bigint, dst bigint"))
-    forwards = [(a, b, b - a) for a, b in combinations(range(21), 2)]
-    assert_rows(found, [*forwards, (20, 19, 1), (19, 19, 2), (20, 20, 2)])
-
-
-def test_the_shortest_path_need_not_have_the_fewest_hops(frame):
-    edges = frame([(0, 3, 1.0), (0, 1, 0.1), (1, 2, 0.1), (2, 3, 0.1), (8, 9, 1.0)], "src int, dst int, length double")
-    found = graph.shortest_paths(edges, source=0)
-    assert_rows(found, [(0, 0.0, 0), (1, 0.1, 1), (2, 0.2, 2), (3, 0.3, 1), (8, None, None)])
-
-
-def test_communities_are_the_planted_cliques(frame):
-    cliques = [(a, b, 3) for first in (0, 6, 12) for a, b in combinations(range(first, first + 6), 2)]
-    edges = frame([*cliques, (0, 6, 1), (7, 12, 1), (1, 13, 1)], "src bigint, dst bigint, weight bigint")
-    found = louvain(edges, frame(zip(range(19)), "id bigint"))
-    assert dict(rows_of(graph.name_groups(found.labels), "id", "smallest")) == {v: v // 6 * 6 for v in range(19)}
-
-
-def modularities(spark, data_dir):
-    """The modularity of the partner communities, and the least that five greedy searches in NumPy reach."""
-    rows = partner_communities(spark, data_dir).collect()
-    position = {row.id_parceiro: index for index, row in enumerate(rows)}
-    _, links = run_sql(
-        "SELECT DISTINCT id_pedido, a.id_parceiro, b.id_parceiro FROM pedido a JOIN pedido b USING (id_pedido) "
-        "WHERE a.id_parceiro <> b.id_parceiro",
-        data_dir,
-    )
-    shares = np.zeros((len(rows), len(rows)))
-    for _, a, b in links:
-        shares[position[a], position[b]] += 1 / len(links)
-    excess = shares - np.outer(shares.sum(axis=0), shares.sum(axis=0))
-
-    def modularity(labels):
-        return excess[np.equal.outer(labels, labels)].sum()
-
-    def greedy(seed):
-        labels, pull = np.arange(len(rows)), excess - np.diag(excess.diagonal())
-        for vertex in np.tile(np.random.default_rng(seed).permutation(len(rows)), 20):
-            labels[vertex] = np.bincount(labels, pull[vertex]).argmax()
-        return modularity(labels)
-
-    found = modularity([row.community for row in rows])
-    assert rows[0].modularity == pytest.approx(found)
-    return found, min(map(greedy, range(5)))
-
-
-def test_partner_communities_find_circles_that_sell_together(spark, rng, tmp_path):
-    circles = [range(first, first + 15) for first in range(0, 60, 15)]
-    orders = [rng.sample(rng.choice(circles) if number % 2 else range(60), 3) for number in range(600)]
-    pedido = [(number, DAY, partner, 1, 1, "1") for number, partners in enumerate(orders) for partner in partners]
-    found, greedy = modularities(spark, write_tables(tmp_path, {"pedido": pedido}))
-    assert found > 0.1 and found >= greedy
-
-
-def test_partner_communities_match_a_greedy_search_where_partners_meet_by_chance(spark, medium_dir):
-    found, greedy = modularities(spark, medium_dir)
-    assert found >= greedy > 0

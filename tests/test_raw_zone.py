@@ -1,6 +1,7 @@
 """Checks, metadata, quarantine and loading delimited files."""
 
 import logging
+from itertools import product
 
 import pytest
 
@@ -9,6 +10,7 @@ from takerate.plans.corrections.deliveries import delivery_file_parse
 from takerate.plans.orders.cleaning import order_items_clean, orders_typed
 from takerate.plans.quality.raw_zone import load_file, load_folder
 from takerate.plans.traffic.access_log import access_log_parse
+from takerate.sources.delimited import read_delimited, write_delimited
 from takerate.sources.metadata import SourceFile, read_metadata
 from takerate.sources.tables import read_table
 from tests.support import rows_of
@@ -66,6 +68,14 @@ def test_misspelt_metadata_is_an_error(metadata, text):
         metadata(text)
 
 
+def test_any_text_survives_a_delimited_file(spark, tmp_path):
+    # Made up for the test: every run of three characters that could upset a reader.
+    texts = map("".join, product('"|\\\n\r\t #\0\u2028a😀', repeat=3))
+    rows = spark.createDataFrame([(text, text[::-1]) for text in texts], "first string, last string")
+    write_delimited(rows, str(tmp_path / "texts.csv"))
+    assert rows_of(read_delimited(spark, str(tmp_path / "texts.csv"))) == rows_of(rows)
+
+
 def test_files_are_loaded_as_declared_and_unknown_ones_skipped(warehouse, metadata, files, caplog):
     (files / "notes.csv").write_text("x\n1\n")
     with caplog.at_level(logging.INFO, "takerate"):

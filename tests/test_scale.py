@@ -1,13 +1,17 @@
 """What must hold on a cluster: few shuffles, no unchecked broadcasts, split hot keys, shared storage."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from takerate import scratch
+from takerate.plans.commission.category_rate import commission_per_order
 from takerate.plans.orders.attribution import item_attribution
 from takerate.plans.orders.dimensions import gold_customers, sold_lines, with_tier
 from takerate.session import apply_defaults
 from takerate.sources import database
+from tests.marketplace import DAY, write_tables
 from tests.support import data_files, plan_of
 
 
@@ -41,6 +45,20 @@ def test_a_hot_customer_is_split_when_its_tier_is_looked_up(large):
     assert "skew=true" in plan_of(totals)
 
 
+def test_the_items_of_a_huge_order_are_attributed_by_many_tasks(large, tmp_path):
+    pedido = [(1, DAY, 10, 1, 1, "1")] * 10_000
+    item_pedido = [(1, product, "1", str(product)) for product in range(30_000)]
+    attributed = item_attribution(large, write_tables(tmp_path, {"pedido": pedido, "item_pedido": item_pedido}))
+    per_task = Counter(task for (task,) in attributed.select(F.spark_partition_id()).collect())
+    assert per_task.total() == 30_000 and max(per_task.values()) < 15_000
+
+
+def test_a_catalog_too_large_to_broadcast_does_not_reshuffle_the_attributed_lines(large, medium_dir):
+    large.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    plan = plan_of(commission_per_order(sold_lines(large, medium_dir)))
+    assert plan.count("Exchange hashpartitioning(id_produto") == plan.count("Exchange hashpartitioning(id_pedido") == 2
+
+
 def test_settings_of_the_session_win_over_the_defaults(spark):
     session, key = spark.newSession(), "spark.sql.adaptive.forceOptimizeSkewedJoin"
     session.conf.set(key, "false")
