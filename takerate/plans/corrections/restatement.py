@@ -7,8 +7,8 @@ from takerate.functions.dates import month_label
 from takerate.operators.selection import KeySelection
 from takerate.plans.commission.analysis import payable_difference, side_by_side
 from takerate.plans.commission.category_rate import MONTH, compute_report, report_table
-from takerate.plans.corrections.deliveries import corrections, on_days_of
-from takerate.plans.corrections.reload import delivered_days, with_days_replaced
+from takerate.plans.corrections.deliveries import corrections, latest_delivery_per_day, on_days_of
+from takerate.plans.corrections.reload import with_days_replaced
 from takerate.plans.orders.book import OrderBook
 from takerate.plans.orders.cleaning import current_orders, typed_orders
 from takerate.queries import query
@@ -17,11 +17,15 @@ from takerate.sources.tables import Tables, folder_tables
 from takerate.sources.warehouse import Table, Warehouse
 
 
-def _touched_months(orders: DataFrame, delivered: DataFrame) -> list[str]:
+def _touched_months(orders: DataFrame, versions: DataFrame) -> list[str]:
+    # The report may reflect any earlier delivery, so a row is unchanged only if every version of its day has it.
+    delivered = versions.drop("nr_remessa")
+    sightings = on_days_of(orders, delivered).unionByName(delivered).groupBy(*orders.columns).count()
+    # One row per day, so the calendar bounds this broadcast.
+    days = F.broadcast(versions.groupBy("partition").agg((F.count_distinct("nr_remessa") + 1).alias("n_versions")))
+    changed = sightings.join(days, "partition").filter(F.col("count") < F.col("n_versions"))
     # A changed row can make its order shared or untrackable, so all months of the order count.
-    either = on_days_of(orders, delivered).unionByName(delivered)
-    changed = KeySelection.of("id_pedido", either.groupBy(*either.columns).count().filter(F.col("count") == 1))
-    rows = changed.pick(orders.unionByName(delivered))
+    rows = KeySelection.of("id_pedido", changed).pick(orders.unionByName(delivered))
     return [month for (month,) in rows.select(month_label(F.col("partition"))).distinct().collect()]
 
 
@@ -31,10 +35,10 @@ def restate(report: Table, tables: Tables, corrected: DataFrame) -> DataFrame:
     ``corrected`` holds all deliveries so far; each replaces its days among the orders in ``tables``.
     """
     orders = materialize(current_orders(typed_orders(tables["pedido"])))
-    delivered = materialize(delivered_days(corrected).drop("nr_remessa"))
-    months = _touched_months(orders, delivered)
+    versions = materialize(current_orders(corrected, within=["nr_remessa"]))
+    months = _touched_months(orders, versions)
 
-    reloaded = with_days_replaced(orders, delivered)
+    reloaded = with_days_replaced(orders, latest_delivery_per_day(versions))
     wanted = KeySelection.of("id_pedido", reloaded.filter(month_label(F.col("partition")).isin(months)))
     affected = OrderBook.of_selection(wanted, wanted.pick(reloaded), tables["item_pedido"])
 

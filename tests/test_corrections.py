@@ -11,6 +11,7 @@ from takerate.plans.orders.cleaning import orders_clean
 from takerate.sources.tables import folder_tables, read_table
 from takerate.sources.warehouse import Table
 from takerate.statements import statement
+from tests.marketplace import BASIC_ORDERS, NIGHT
 from tests.support import assert_matches_sql, data_files, rows_of
 
 
@@ -78,3 +79,17 @@ def test_a_restated_report_equals_a_rebuild_from_the_corrected_orders(spark, war
     rebuilt = OrderBook(reload.order_partition_reload(spark, awkward_dir), book.items, book.hot_orders)
     assert rows_of(report.read(), *REPORT_COLUMNS) == rows_of(compute_report(rebuilt, tables))
     assert july_files(report) == untouched
+
+
+def test_a_delivery_that_undoes_an_earlier_one_restores_the_report(spark, warehouse, source, basic_dir):
+    tables, report = folder_tables(spark, basic_dir), report_table(warehouse)
+    report.replace(compute_report(OrderBook.of(tables), tables))
+    original = rows_of(report.read())
+    sent = [(1, BASIC_ORDERS["pedido"][0]), *((2, row) for row in BASIC_ORDERS["pedido"])]
+    lines = [(n, delivery, NIGHT, "file.csv", n, "|".join(map(str, row))) for n, (delivery, row) in enumerate(sent, 1)]
+    delivered = corrections(source("pedido_remessa", lines))
+
+    restate(report, tables, delivered.filter("nr_remessa = 1"))
+    assert rows_of(report.read()) != original
+    restate(report, tables, delivered)
+    assert rows_of(report.read()) == original
