@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from takerate.functions.money import or_zero
 from takerate.operators.hot_keys import pieces_for, tiled_join
-from takerate.scratch import materialize, materialize_measured
+from takerate.scratch import materialize, materialize_measured, measure, release, supersede
 from takerate.session import shuffle_width
 
 DAMPING = 0.85
@@ -80,6 +80,7 @@ def _laid_out(edges: DataFrame) -> Iterator[_Layout]:
         yield _Layout(cached, degrees)
     finally:
         cached.unpersist()
+        release(edges)
 
 
 def _next_scores(layout: _Layout, scores: DataFrame) -> DataFrame:
@@ -100,7 +101,7 @@ def pagerank(edges: DataFrame, iterations: int) -> DataFrame:
     with _laid_out(edges) as layout:
         scores = layout.degrees.withColumn("score", F.lit(1.0))
         for _ in range(iterations):
-            scores = materialize(_next_scores(layout, scores).drop("previous"))
+            scores = supersede(scores, _next_scores(layout, scores).drop("previous"))
     return scores
 
 
@@ -119,7 +120,8 @@ def converged_pagerank(edges: DataFrame, vertices: DataFrame, tolerance: float =
         scores, seen = materialize_measured(start.withColumn("score", F.lit(1.0)), scale=scale, movement=F.max(score))
         while (seen["movement"] or 0) > tolerance:
             scaled = scores.select("id", "degree", (score * seen["scale"]).alias("score"))
-            scores, seen = materialize_measured(_next_scores(layout, scaled), scale=scale, movement=movement)
+            scores = supersede(scores, _next_scores(layout, scaled))
+            seen = measure(scores, scale=scale, movement=movement)
     return scores.select("id", "score")
 
 
@@ -134,7 +136,7 @@ def relabel_ends(edges: DataFrame, labels: DataFrame) -> DataFrame:
 def follow_labels(labels: DataFrame, next_labels: DataFrame) -> DataFrame:
     """Replace each vertex's ``label`` by that label's own label, where it has one."""
     followed = labels.join(next_labels.select("id", "label").toDF("label", "next_label"), "label", "left")
-    return followed.select("id", F.coalesce("next_label", "label").alias("label"))
+    return followed.withColumn("label", F.coalesce("next_label", "label")).select(*labels.columns)
 
 
 def name_groups(labels: DataFrame) -> DataFrame:
@@ -144,8 +146,8 @@ def name_groups(labels: DataFrame) -> DataFrame:
     return labels.join(groups, "label").select("id", "smallest", "size")
 
 
-def connected_components(edges: DataFrame, vertices: DataFrame) -> DataFrame:
-    """For each vertex, the ``smallest`` id and the ``size`` of its component; edges count both ways.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """For each ``id`` with an edge, a ``label`` that is one vertex of its component; edges count both ways.
 
     By randomised contraction (Bögeholz et al. 2020): vertices that pick the same neighbour merge. The
     graph shrinks by a constant factor each time, so a long chain takes a logarithmic number of steps.
@@ -161,14 +163,18 @@ def connected_components(edges: DataFrame, vertices: DataFrame) -> DataFrame:
         offers = both_directions(edges).select("src", F.least(lot("src"), lot("dst")).alias("offer"))
         merges.append(materialize(offers.groupBy("src").agg(F.min_by("offer.id", "offer.lot")).toDF("id", "label")))
         between = relabel_ends(edges, merges[-1]).filter(F.col("src") != F.col("dst"))
-        edges = materialize(
-            between.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
-        )
+        ordered = between.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+        edges = supersede(edges, ordered.distinct())
     # Composed from the last and smallest step backwards, so that each join is no larger than its step.
-    *earlier, labels = [vertices.select("id", F.col("id").alias("label")), *merges]
+    *earlier, labels = merges or [edges.toDF("id", "label")]
     for merge in reversed(earlier):
         labels = follow_labels(merge, labels)
-    return name_groups(labels)
+    return labels
+
+
+def connected_components(edges: DataFrame, vertices: DataFrame) -> DataFrame:
+    """For each vertex, the ``smallest`` id and the ``size`` of its component; edges count both ways."""
+    return name_groups(follow_labels(vertices.select("id", F.col("id").alias("label")), component_labels(edges)))
 
 
 def _relax(layout: _Layout, best: DataFrame) -> DataFrame:
@@ -203,7 +209,7 @@ def shortest_paths(edges: DataFrame, source: int | None = None) -> DataFrame:
         start = {"distance": F.when(is_source, 0.0), "hops": F.when(is_source, 0), "improved": is_source}
         best = layout.degrees.withColumns(start)
         while not best.filter("improved").isEmpty():
-            best = materialize(_relax(layout, best))
+            best = supersede(best, _relax(layout, best))
     return best.select("id", "distance", "hops")
 
 
@@ -219,7 +225,8 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
         extended = longest.join(paths.withColumnRenamed("src", "via"), "via")
         both = paths.union(extended.select("src", "dst", F.col("hops") + known_length))
         shortest = both.groupBy("src", "dst").agg(F.min("hops").alias("hops"))
-        paths, seen = materialize_measured(shortest, longest=F.max("hops"))
+        paths = supersede(paths, shortest)
+        seen = measure(paths, longest=F.max("hops"))
         known_length *= 2
     return paths
 

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _lock = threading.Lock()
 _scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -58,7 +60,7 @@ def short_lived_intermediates(spark: SparkSession) -> Iterator[None]:
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once and return them as a table that lasts until the application ends.
+    """Compute ``rows`` once and return them as a table that lasts until it is released or the application ends.
 
     The table is opened in ``spark``, by default the session of the rows.
     """
@@ -69,7 +71,29 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
         remove_at_exit(spark, folder)
     else:
         scoped.append(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _folder_of[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of materialized tables that nothing will read again. Other frames are left alone."""
+    for table in tables:
+        if folder := _folder_of.pop(table, None):
+            remove_now(table.sparkSession, folder)
+
+
+def supersede(previous: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize a loop's next state and then release its ``previous`` one."""
+    stored = materialize(rows)
+    release(previous)
+    return stored
+
+
+def measure(stored: DataFrame, **metrics: Column) -> dict[str, Any]:
+    """Evaluate aggregates over a whole table."""
+    (measured,) = stored.agg(*(value.alias(name) for name, value in metrics.items())).collect()
+    return measured.asDict()
 
 
 def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -77,8 +101,7 @@ def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame,
     # An Observation would save this scan, but in Spark 4.1 it leaves the session unserializable, and
     # with it every ML model that holds a training summary.
     stored = materialize(rows)
-    (measured,) = stored.agg(*(value.alias(name) for name, value in metrics.items())).collect()
-    return stored, measured.asDict()
+    return stored, measure(stored, **metrics)
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
