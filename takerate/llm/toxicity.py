@@ -6,6 +6,7 @@ to documents, so training alternates between finding each document's worst windo
 It runs in NumPy on a bounded sample; scoring runs in the tasks and shuffles nothing.
 """
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -21,14 +22,20 @@ from takerate.llm.recurrent import Adam, Weights, initial_weights, run_network
 
 WINDOW, STRIDE = 32, 24
 N_HIDDEN, EMBEDDING_SIZE = 12, 8
-GRAM_LENGTHS, N_GRAM_ROWS = (3, 6), 1 << 16
+GRAM_LENGTHS, N_GRAM_ROWS = (4, 6), 1 << 16
 PUNCTUATION = " \t\n\v\f\r!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡«»¿‘’“”„…"
 
 # A word needs this many training documents for an embedding of its own; any other is known by its characters.
 MIN_WORD_DOCUMENTS = 2
 
 N_PHASES, PHASE_STEPS, BATCH_WINDOWS = 3, 120, 96
-NETWORK_RATE, EMBEDDING_RATE = 0.01, 2.0
+NETWORK_RATE, EMBEDDING_RATE = 0.01, 8.0
+
+# The share of labels that is taken to be wrong, so that the network doesn't learn those documents by heart.
+LABEL_NOISE = 0.01
+
+# The share of words that each step sees only by their characters, which carries over to other forms of them.
+WORD_DROPOUT = 0.3
 
 PORTION_BYTES, PASS_WINDOWS, PASS_WORDS = 4 << 20, 384, 20_000
 
@@ -85,7 +92,7 @@ class _Spelling:
 
 
 class ToxicityModel(NamedTuple):
-    """The embeddings and the network. The last row of ``word_table`` stands for all unknown words."""
+    """The embeddings and the network. The last row of ``word_table`` is zero, for all unknown words."""
 
     vocabulary: pa.Array
     word_table: np.ndarray
@@ -129,27 +136,38 @@ def _suspicion(owners: np.ndarray, slots: np.ndarray, n_documents: np.ndarray, l
     chance = np.bincount(slots, minlength=len(n_documents)) / (n_documents + 4) / 2
     for discount in np.linspace(0, 1, 20):
         clean = np.exp(np.bincount(owners, np.log1p(-chance[slots]), len(labels)))
-        credit = np.bincount(slots, chance[slots] / (1 - 0.99 * clean[owners]), len(n_documents))
+        credit = np.bincount(slots, chance[slots] / (1 - (1 - LABEL_NOISE) * clean[owners]), len(n_documents))
         chance = (credit - discount).clip(0) / (n_documents + 0.5)
     return chance
 
 
-def _learn(
-    model: ToxicityModel, optimiser: Adam, words: pa.Array, rows: np.ndarray, slots: np.ndarray, toxic: np.ndarray
-) -> None:
-    """One step on the logistic loss of windows. Embeddings take plain gradient steps, so rare ones hardly move."""
-    present = slots >= 0
-    distinct, places = np.unique(slots[present], return_inverse=True)
-    spelling = _Spelling(words.take(distinct))
-    inputs = np.zeros((*slots.shape, 2 * EMBEDDING_SIZE), np.float32)
-    inputs[present] = np.hstack([model.word_table[rows[distinct]], spelling.pool(model.gram_table)])[places]
-    logits, backward = run_network(model.network, inputs.swapaxes(1, 2), present, learning=True)
-    gradients, d_inputs = backward((sigmoid(logits) - toxic) / len(logits))
-    optimiser.step(gradients, NETWORK_RATE)
-    changes = np.zeros((len(distinct), 2 * EMBEDDING_SIZE), np.float32)
-    np.add.at(changes, places, -EMBEDDING_RATE * d_inputs.swapaxes(1, 2)[present])
-    np.add.at(model.word_table, rows[distinct], changes[:, :EMBEDDING_SIZE])
-    spelling.adjust(model.gram_table, changes[:, EMBEDDING_SIZE:])
+class _Trainer:
+    """Gradient descent on windows. Embeddings take plain steps rather than Adam's, so rare ones hardly move."""
+
+    def __init__(self, model: ToxicityModel, windows: _Windows, rng: np.random.Generator) -> None:
+        self._model, self._windows, self._rng = model, windows, rng
+        self._optimiser, self._rows = Adam(model.network), model.word_rows(windows.words)
+
+    def step(self, batch: np.ndarray, toxic: np.ndarray, pace: float) -> None:
+        """Lower the logistic loss of some windows, at the share ``pace`` of the full learning rates."""
+        model, slots = self._model, self._windows.slots_of(batch)
+        present = slots >= 0
+        distinct, places = np.unique(slots[present], return_inverse=True)
+        rows = np.where(self._rng.random(len(distinct)) < WORD_DROPOUT, -1, self._rows[distinct])
+        spelling = _Spelling(self._windows.words.take(distinct))
+        inputs = np.zeros((*slots.shape, 2 * EMBEDDING_SIZE), np.float32)
+        inputs[present] = np.hstack([model.word_table[rows], spelling.pool(model.gram_table)])[places]
+
+        logits, backward = run_network(model.network, inputs.swapaxes(1, 2), present, learning=True)
+        believed = sigmoid(logits + np.where(toxic, 1, -1).astype(np.float32) * math.log(1 / LABEL_NOISE - 1))
+        gradients, d_inputs = backward((sigmoid(logits) - believed) / len(logits))
+
+        self._optimiser.step(gradients, pace * NETWORK_RATE)
+        changes = np.zeros((len(distinct), 2 * EMBEDDING_SIZE), np.float32)
+        np.add.at(changes, places, -pace * EMBEDDING_RATE * d_inputs.swapaxes(1, 2)[present])
+        np.add.at(model.word_table, rows, changes[:, :EMBEDDING_SIZE])
+        model.word_table[-1] = 0
+        spelling.adjust(model.gram_table, changes[:, EMBEDDING_SIZE:])
 
 
 def train_model(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> ToxicityModel:
@@ -172,16 +190,19 @@ def train_model(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> ToxicityM
         network["output"][:], network["output_bias"][:] = 0, -20
         return model
 
-    optimiser, rows, clean = Adam(network), model.word_rows(windows.words), np.flatnonzero(~toxic)
-    for phase in range(N_PHASES):
-        if phase:
-            worst = windows.worst(model.window_logits(windows))
-        else:
-            worst = windows.worst(np.append(suspicion, 0).astype(np.float32)[windows.slots_of(slice(None))].max(axis=0))
+    trainer, clean = _Trainer(model, windows, rng), np.flatnonzero(~toxic)
+    badness = np.append(suspicion, 0).astype(np.float32)[windows.slots_of(slice(None))].max(axis=0)
+    for paces in np.linspace(1, 0, N_PHASES * PHASE_STEPS).reshape(N_PHASES, -1).tolist():
+        worst = windows.worst(badness)
         pools = (worst[toxic[worst]], worst[~toxic[worst]], clean)
-        for _ in range(PHASE_STEPS):
+        for pace in paces:
             batch = np.concatenate([rng.choice(pool, BATCH_WINDOWS // len(pools)) for pool in pools])
-            _learn(model, optimiser, windows.words, rows, windows.slots_of(batch), toxic[batch])
+            trainer.step(batch, toxic[batch], pace)
+        badness = model.window_logits(windows)
+    # Batches show too many toxic windows, so the bias is fitted again on whole documents.
+    worst, shifts = windows.worst(badness), np.linspace(-8, 8, 161)
+    chances = LABEL_NOISE + (1 - 2 * LABEL_NOISE) * sigmoid(badness[worst] + shifts[:, None])
+    network["output_bias"] += shifts[np.log(np.where(toxic[worst], chances, 1 - chances)).sum(axis=1).argmax()]
     return model
 
 
