@@ -2,9 +2,19 @@
 
 import re
 from collections import Counter
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
+# A comment, a declaration, or a tag with its slash, name and attributes. Each may be cut off by the page's end.
+MARKUP = re.compile(
+    r"""<!(?=--).*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([A-Za-z][^\s/>]*)((?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*)>?""", re.DOTALL
+)
+ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# A decimal character reference that is too long to be converted to a number.
+ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
+# The ends of the elements in which there is no markup.
+RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE) for tag in ("script", "style", "textarea", "title")}
+
 # Elements that begin and end a line.
 BLOCK_TAGS = frozenset(
     "address article aside blockquote body br caption center dd details dialog div dl dt fieldset figcaption figure "
@@ -60,12 +70,12 @@ class _Element(NamedTuple):
     is_link: bool
 
 
-def _own_zone(tag: str, attributes: dict[str, str | None], outer: int) -> int:
+def _own_zone(tag: str, attributes: dict[str, str], outer: int) -> int:
     role = attributes.get("role")
-    hidden = "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
+    hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
     if tag in UNSEEN_TAGS or tag in FURNITURE_TAGS or role in FURNITURE_ROLES or hidden:
         return FURNITURE
-    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower().split()
+    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".lower().split()
     words = {word for name in names for word in re.findall("[a-z]+", name)}
     if words & FURNITURE_WORDS:
         return FURNITURE
@@ -77,22 +87,22 @@ def _own_zone(tag: str, attributes: dict[str, str | None], outer: int) -> int:
     return LAYOUT if tag == "form" or is_page_header or words & LAYOUT_WORDS else UNMARKED
 
 
-class _LineReader(HTMLParser):
+class _LineReader:
     def __init__(self) -> None:
-        super().__init__()
         self.title, self.lines = "", []
         self._open = [_Element("", "", UNMARKED, False, False)]
         self._n_open: Counter[str] = Counter()
         self._parts: list[tuple[str, _Element]] = []
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def open(self, tag: str, attribute_text: str) -> None:
         if tag in BLOCK_TAGS:
             self.end_line()
             while tag in ENDED_BY.get(self._open[-1].block, ()):
-                self.handle_endtag(self._open[-1].block)
+                self.close(self._open[-1].block)
         if tag in VOID_TAGS or tag in ("html", "head", "body"):
             return
-        outer, attributes = self._open[-1], dict(attrs)
+        outer = self._open[-1]
+        attributes = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attribute_text)}
         if outer.block == "pre":
             attributes.pop("class", None)
         if tag in PROSE_TAGS and tag != "p":
@@ -103,19 +113,23 @@ class _LineReader(HTMLParser):
         self._open.append(_Element(tag, block, zone, outer.is_prose or tag in PROSE_TAGS, outer.is_link or tag == "a"))
         self._n_open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def close(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
             self.end_line()
         n_before = self._n_open[tag]
         while n_before and self._n_open[tag] == n_before:
             self._n_open[self._open.pop().tag] -= 1
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, data: str) -> None:
+        if "&" in data:
+            data = unescape(ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", data))
         if self._open[-1].tag == "title":
             self.title = self.title or data
         self._parts.append((data, self._open[-1]))
 
     def end_line(self) -> None:
+        if not self._parts:
+            return
         parts = [(data, element) for data, element in self._parts if element.zone < LAYOUT]
         self._parts.clear()
         if text := " ".join("".join(data for data, _ in parts).split()):
@@ -130,8 +144,19 @@ def read_lines(html: str) -> tuple[str, list[Line]]:
     Character references are decoded, and white space within a block becomes single spaces. Classes inside
     ``pre`` and the ids of headings name code and chapters, so they declare nothing.
     """
-    reader = _LineReader()
-    reader.feed(html)
-    reader.close()
+    reader, position = _LineReader(), 0
+    while markup := MARKUP.search(html, position):
+        if markup.start() > position:
+            reader.add_text(html[position : markup.start()])
+        slash, tag, attribute_text = markup.groups("")
+        tag, position = tag.lower(), markup.end()
+        if tag and not slash:
+            reader.open(tag, attribute_text)
+        if slash or attribute_text == "/" or attribute_text.endswith((" /", '"/', "'/")):
+            reader.close(tag)
+        elif tag in RAW_TEXT_ENDS:
+            position = RAW_TEXT_ENDS[tag].search(html, position).start()
+            reader.add_text(html[markup.end() : position])
+    reader.add_text(html[position:])
     reader.end_line()
     return reader.title, reader.lines
