@@ -3,7 +3,7 @@
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from takerate.llm.arrays import portions
@@ -61,8 +61,11 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 def one_row_for_each(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     """For each value in the only column of ``wanted``, one of the rows of ``docs`` with that ``key``."""
-    name = spare_name(docs, "key")
-    return docs.withColumn(name, key).join(wanted.toDF(name), name, "left_semi").dropDuplicates([name]).drop(name)
+    name, place = spare_name(docs, "key"), spare_name(docs, "place")
+    matching = docs.withColumn(name, key).join(wanted.toDF(name), name, "left_semi")
+    # Spark applies the limit within each task first, so even a row with millions of repeats is no burden.
+    numbered = matching.withColumn(place, F.row_number().over(Window.partitionBy(name).orderBy(name)))
+    return numbered.filter(F.col(place) == 1).drop(name, place)
 
 
 def over_texts(function: Callable[[pa.Array], pa.Array], returns: str, text: Column, portion_bytes: int) -> Column:
