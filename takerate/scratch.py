@@ -16,7 +16,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from takerate.session import is_local
+from takerate.session import is_local, shuffle_width
 from takerate.sources.files import remove_at_exit, remove_now
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -67,11 +67,25 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     spark = spark or rows.sparkSession
     folder = new_folder(spark, "intermediate")
     rows.write.parquet(folder)
+    return _tracked(spark.read.schema(rows.schema).parquet(folder), folder)
+
+
+def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """Materialize ``rows`` in a bucket per shuffle partition, so that joins on ``key`` never shuffle them."""
+    spark = rows.sparkSession
+    folder, name = new_folder(spark, "bucketed"), f"bucketed_{uuid.uuid4().hex}"
+    rows.write.bucketBy(shuffle_width(spark), key).saveAsTable(name, format="parquet", path=folder)
+    stored = spark.table(name)
+    # Only the catalog can declare buckets. An opened table remembers them, and its files outlive the entry.
+    spark.sql(f"DROP TABLE {name}")
+    return _tracked(stored, folder)
+
+
+def _tracked(stored: DataFrame, folder: str) -> DataFrame:
     if (scoped := _scoped_folders.get()) is None:
-        remove_at_exit(spark, folder)
+        remove_at_exit(stored.sparkSession, folder)
     else:
         scoped.append(folder)
-    stored = spark.read.schema(rows.schema).parquet(folder)
     _folder_of[stored] = folder
     return stored
 
