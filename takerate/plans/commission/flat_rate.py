@@ -8,6 +8,8 @@ It differs from the category-rate edition on purpose:
 * the report is labelled by month but summed, and rewarded, per day.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,6 @@ from takerate.plans.commission.category_rate import BONUS, COMMISSION, MONTH, PA
 from takerate.plans.orders.attribution import unseparated_line_id, with_tie_verdict
 from takerate.plans.orders.dimensions import with_category, with_subcategory
 from takerate.queries import query
-from takerate.scratch import materialize
 from takerate.sources.tables import Tables, folder_tables
 from takerate.sources.warehouse import Table, Warehouse
 
@@ -156,9 +157,13 @@ def daily_report(commissions: DataFrame) -> DataFrame:
 
 def store_orders(warehouse: Warehouse, tables: Tables, strict: bool = True) -> None:
     """First stage: replace the order table. If ``strict``, repeated ids stop it before it writes."""
-    orders = materialize(cross_match(tables))
-    validate("normalized_orders_flat_rate", orders, [Unique("order_unique_id")], fatal=strict)
-    orders_table(warehouse).replace(with_item_maps(orders))
+    table, orders = orders_table(warehouse), with_item_maps(cross_match(tables))
+    check = partial(validate, "normalized_orders_flat_rate", checks=[Unique("order_unique_id")], fatal=strict)
+    if strict:
+        table.replace(orders, check=check)
+    else:
+        table.replace(orders)
+        check(table.read())
 
 
 def store_commission(warehouse: Warehouse) -> None:

@@ -1,7 +1,7 @@
 """Loading a folder of delimited source files into the raw zone, as the metadata describes them."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -12,8 +12,9 @@ from takerate.functions.money import or_zero
 from takerate.functions.parsing import read_day
 from takerate.functions.text import blank_as_null
 from takerate.operators.checks import CheckResult, ValidationError, validate
+from takerate.operators.quarantine import quarantine
 from takerate.queries import query
-from takerate.scratch import new_folder
+from takerate.scratch import materialize, new_folder, short_lived_intermediates
 from takerate.session import concurrently, small_table
 from takerate.sources.delimited import read_delimited, write_delimited
 from takerate.sources.files import list_folder
@@ -34,34 +35,64 @@ class LoadOutcome(NamedTuple):
     refused: bool = False
 
 
-def store_raw(warehouse: Warehouse, source: SourceFile, rows: DataFrame, append: bool = False) -> None:
-    """Store rows as text in ``raw.NAME``, replacing it. Only unpartitioned tables can be appended to."""
+def store_raw(
+    warehouse: Warehouse,
+    source: SourceFile,
+    rows: DataFrame,
+    append: bool = False,
+    by_day: bool = False,
+    check: Callable[[DataFrame], object] | None = None,
+) -> None:
+    """Store rows as text in ``raw.NAME``, replacing it. They are computed once, and ``check`` may refuse them.
+
+    Only unpartitioned tables can be appended to. With ``by_day``, a table that is stored by day loses just the
+    days for which there are rows, and rows without a readable day are set aside in ``quarantine/NAME``.
+    """
     text = rows.withColumns({name: blank_as_null(rows[name].cast("string")) for name in rows.columns})
+    table = warehouse.raw(source.name, partition_by="partition" if source.partition_column else None)
     if source.partition_column:
         value = F.col(source.partition_column)
-        partitioned = text.withColumn("partition", read_day(value) if source.partition_by_day else value)
-        warehouse.raw(source.name, partition_by="partition").replace(partitioned)
-    elif append:
-        warehouse.raw(source.name).append(text)
-    else:
-        warehouse.raw(source.name).replace(text)
+        text = text.withColumn("partition", read_day(value) if source.partition_by_day else value)
+    appends, replaces_days = append and not source.partition_column, by_day and source.partition_by_day
+    if not appends and not replaces_days:
+        table.replace(text, check=check)
+        return
+    text = materialize(text)
+    if check is not None:
+        check(text)
+    if appends:
+        table.append(text)
+        return
+    if not (undated := text.filter(F.isnull("partition"))).isEmpty():
+        quarantine(undated.drop("partition"), f"{warehouse.location}/quarantine/{source.name}")
+    table.replace_partitions(text.dropna(subset="partition"))
 
 
 def load_file(
-    warehouse: Warehouse, path: str, source: SourceFile, strict: bool = True, append: bool = False
+    warehouse: Warehouse, path: str, source: SourceFile, strict: bool = True, append: bool = False, by_day: bool = False
 ) -> list[CheckResult]:
-    """Read, check and store one source file.
+    """Parse one source file once, check it and store it as ``store_raw`` does.
 
     If ``strict``, a failed check raises ``ValidationError`` and the stored table stays as it was.
     """
-    rows = read_delimited(warehouse.spark, path, source.delimiter, source.multiline)
-    results = validate(source.name, rows, source.checks, fatal=strict)
-    store_raw(warehouse, source, rows, append)
+    results: list[CheckResult] = []
+
+    def check(parsed: DataFrame) -> None:
+        results.extend(validate(source.name, parsed, source.checks, fatal=strict))
+
+    with short_lived_intermediates(warehouse.spark):
+        rows = read_delimited(warehouse.spark, path, source.delimiter, source.multiline)
+        store_raw(warehouse, source, rows, append, by_day, check)
     return results
 
 
 def load_folder(
-    warehouse: Warehouse, folder: str, metadata: Metadata, strict: bool = True, append: bool = False
+    warehouse: Warehouse,
+    folder: str,
+    metadata: Metadata,
+    strict: bool = True,
+    append: bool = False,
+    by_day: bool = False,
 ) -> list[LoadOutcome]:
     """Load every ``NAME.csv`` that the metadata knows. One file's refusal doesn't stop the others."""
     sources = {f"{name}.csv": source for name, source in metadata.items()}
@@ -75,7 +106,8 @@ def load_folder(
     def attempt(file_name: str) -> LoadOutcome:
         source = sources[file_name]
         try:
-            return LoadOutcome(source.name, load_file(warehouse, f"{folder}/{file_name}", source, strict, append))
+            results = load_file(warehouse, f"{folder}/{file_name}", source, strict, append, by_day)
+            return LoadOutcome(source.name, results)
         except ValidationError as refusal:
             log.error("refusing %s: %s", file_name, refusal)
             return LoadOutcome(source.name, refusal.results, refused=True)

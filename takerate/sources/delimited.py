@@ -1,17 +1,18 @@
 """Delimited text files with a header, quoted the standard way."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from takerate.functions.money import or_zero
+from takerate.operators.running import running
+from takerate.scratch import materialize
 
 DELIMITER = "|"
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def dialect(delimiter: str = DELIMITER, multiline: bool = True) -> dict[str, str]:
-    """CSV options under which any text survives a write and a read, except that empty becomes null.
-
-    A file whose fields may hold line breaks can't be split between tasks. Large sources should
-    therefore either come as many files or turn ``multiline`` off.
-    """
+    """CSV options under which any text survives a write and a read, except that empty becomes null."""
     return {
         "header": "true",
         "sep": delimiter,
@@ -25,9 +26,63 @@ def dialect(delimiter: str = DELIMITER, multiline: bool = True) -> dict[str, str
     }
 
 
+def _ends_in_quotes(line: Column, delimiter: str) -> Column:
+    """Whether a line that begins a record ends inside a quoted field. A quote opens one only at a field's start."""
+    separator, opened = rf"\Q{delimiter}\E", '"(?:[^"]++|"")*+'
+    return line.contains('"') & line.rlike(rf'(?s)\A(?:(?:{opened}"|(?!"))(?:(?!{separator}).)*+{separator})*+{opened}\z')
+
+
+def _line_ending(spark: SparkSession, path: str) -> str:
+    (first_line,) = spark.read.text(path, lineSep="\n").select("value").first() or ("",)
+    return "\r" if "\r" in first_line[:-1] else "\r\n" if first_line.endswith("\r") else "\n"
+
+
+def _records(spark: SparkSession, path: str, delimiter: str, ending: str) -> DataFrame:
+    """The ``text`` of each record below the header, put together from lines that many tasks have read.
+
+    A line either keeps the state of being inside quotes, flips it, or settles it whatever it was. The state
+    before a line thus follows from the last settling line and the flips since then.
+    """
+    places = (F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
+    scanned = spark.read.text(path, lineSep=ending).select("value", *places)
+    lines = materialize(scanned.toDF("value", "file", "split", "line"))
+    by, order = ["file"], ["split", "line"]
+
+    from_outside, from_inside = (_ends_in_quotes(F.concat(F.lit(quote), "value"), delimiter) for quote in ("", '"'))
+    effects = lines.select(*by, *order, from_outside.alias("opens"), from_inside.alias("stays"))
+    opens, stays = F.col("opens"), F.col("stays")
+    flipped = running(effects, by, order, sums={"n_flips": (opens & ~stays).cast("int")}, include_current=False)
+    settling = F.when(opens == stays, F.struct(*order, (F.col("n_flips") + opens.cast("int")).alias("parity")))
+    settled = running(flipped, by, order, maxima={"settled": settling}, include_current=False)
+    begins_record = 1 - (F.col("n_flips") + or_zero("settled.parity")) % 2
+    numbers = running(settled, by, order, sums={"record": begins_record}).select("line", "record")
+
+    text = F.array_join(F.array_sort(F.collect_list(F.struct(*order, "value")))["value"], ending)
+    records = lines.join(numbers, "line").groupBy("file", "record").agg(F.regexp_replace(text, r"\r\z", "").alias("text"))
+    records = materialize(records.filter(F.col("text") != ""))
+    headers = records.groupBy("file").agg(F.min("record").alias("record"))
+    return records.join(headers, ["file", "record"], "left_anti").select("text")
+
+
 def read_delimited(spark: SparkSession, path: str, delimiter: str = DELIMITER, multiline: bool = True) -> DataFrame:
-    """A file, or a folder of part files, with the header's columns as text."""
-    return spark.read.options(**dialect(delimiter, multiline)).csv(path)
+    """A file, or a folder of part files, with the header's columns as text. Many tasks share a large file.
+
+    Spark's reader splits a file only if told that no field holds a line break. Where there is something to
+    split, a scan of the lines finds that out, and if need be they are joined into records first. Turning
+    ``multiline`` off promises that there are no such fields and saves that scan.
+    """
+    by_line = spark.read.options(**dialect(delimiter, multiline=False))
+    if not multiline:
+        return by_line.csv(path)
+    unsplit = spark.read.options(**dialect(delimiter)).csv(path)
+    lines, ending = spark.read.text(path), _line_ending(spark, path)
+    # The unsplit reader would turn any other line ending inside a field into a line feed.
+    if ending == "\n" and lines.rdd.getNumPartitions() <= unsplit.rdd.getNumPartitions():
+        return unsplit
+    if lines.filter(_ends_in_quotes(F.col("value"), delimiter)).isEmpty():
+        return by_line.schema(unsplit.schema).csv(path)
+    fields = F.from_csv("text", unsplit.schema.toDDL(), dialect(delimiter, multiline=False) | {"header": "false"})
+    return _records(spark, path, delimiter, ending[-1]).select(fields.alias("fields")).select("fields.*")
 
 
 def write_delimited(rows: DataFrame, folder: str, delimiter: str = DELIMITER) -> None:

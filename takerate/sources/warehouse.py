@@ -1,8 +1,10 @@
 """The warehouse: a raw and a curated zone of Parquet tables in the session's catalog."""
 
+import atexit
+import dataclasses
 import json
 import uuid
-from collections.abc import Collection, Container
+from collections.abc import Callable, Collection, Container
 from contextlib import nullcontext
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 
 from takerate.scratch import new_folder
 from takerate.session import apply_defaults, setting, small_table
-from takerate.sources.files import make_folder
+from takerate.sources.files import make_folder, remove_at_exit, remove_now
 
 ZONES = ("raw", "curated")
 OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
@@ -71,16 +73,35 @@ class Table:
         self.create(rows)
         self._arranged(rows).write.insertInto(self.name)
 
-    def replace(self, rows: DataFrame, shuffle: bool = True) -> None:
+    def replace(self, rows: DataFrame, shuffle: bool = True, check: Callable[[DataFrame], object] | None = None) -> None:
         """Make ``rows`` the whole table, even if its columns were different before.
 
-        Rows that come straight from a table with the same partitions need no ``shuffle``.
+        The rows are first stored beside the table, where ``check`` may refuse them by raising; a failure up to
+        then leaves the table as it was. The catalog shows that copy while the table's own folder is rewritten,
+        so whenever the job stops, the table is complete. Rows that come straight from a table with the same
+        partitions need no ``shuffle``.
         """
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        self.create(rows)
-        spares_partitions = rows.sparkSession.conf.get(OVERWRITE_MODE).lower() == "dynamic"
-        with setting(rows.sparkSession, OVERWRITE_MODE, "static") if spares_partitions else nullcontext():
-            self._arranged(rows, shuffle).write.insertInto(self.name, overwrite=True)
+        exists = self.exists()
+        if not exists and check is None:
+            self._overwrite(rows, shuffle)
+            return
+        copy = dataclasses.replace(self, path=f"{self.path}_staged_{uuid.uuid4().hex[:12]}", partition_by=None)
+        try:
+            rows.write.parquet(copy.path)
+            staged = self.spark.read.schema(rows.schema).parquet(copy.path)
+            if check is not None:
+                check(staged)
+        except Exception:
+            remove_now(self.spark, copy.path)
+            raise
+        if exists:
+            self._drop()
+            copy.create(staged)
+        successor = dataclasses.replace(self, short_name=f"{self.short_name}_next")
+        successor._overwrite(staged, shuffle)
+        self._drop()
+        self.spark.sql(f"ALTER TABLE {successor.name} RENAME TO {self.name}")
+        remove_now(self.spark, copy.path)
 
     def replace_partitions(self, rows: DataFrame, covered: Container[str] = ()) -> None:
         """Replace the partitions for which there are ``rows``; the files of the others aren't touched.
@@ -104,7 +125,7 @@ class Table:
         the table first. After a stop, ``finish_rewrite`` completes the job from that copy.
         """
         pending = self._pending()
-        pending.replace(rows)
+        pending._overwrite(rows)
         pending._mark_unfinished(values)
         self.finish_rewrite()
 
@@ -118,6 +139,16 @@ class Table:
             self.replace_partitions(pending.read(), values)
             pending._mark_unfinished([])
 
+    def _drop(self) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+
+    def _overwrite(self, rows: DataFrame, shuffle: bool = True) -> None:
+        self._drop()
+        self.create(rows)
+        spares_partitions = rows.sparkSession.conf.get(OVERWRITE_MODE).lower() == "dynamic"
+        with setting(rows.sparkSession, OVERWRITE_MODE, "static") if spares_partitions else nullcontext():
+            self._arranged(rows, shuffle).write.insertInto(self.name, overwrite=True)
+
     def _pending(self) -> "Table":
         return Table(self.spark, self.database, f"{self.short_name}_pending", f"{self.path}_pending")
 
@@ -160,8 +191,21 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in the shared folder, for runs that must not touch the real one."""
-        return cls.open(spark, new_folder(spark, "warehouse"), prefix=f"run_{uuid.uuid4().hex[:12]}_")
+        """An empty warehouse in the shared folder, for runs that must not touch the real one.
+
+        Its files go when the application ends, and so do its databases if the session is still open then.
+        """
+        warehouse = cls.open(spark, new_folder(spark, "warehouse"), prefix=f"run_{uuid.uuid4().hex[:12]}_")
+        remove_at_exit(spark, warehouse.location)
+
+        def drop_databases() -> None:
+            for zone in ZONES if spark.sparkContext._jsc else ():
+                spark.sql(f"DROP DATABASE IF EXISTS {_identifier(warehouse.database(zone))} CASCADE")
+
+        # Any other catalog ends with the application anyway.
+        if spark.conf.get("spark.sql.catalogImplementation") == "hive":
+            atexit.register(drop_databases)
+        return warehouse
 
     def database(self, zone: str) -> str:
         """The catalog's name for a zone."""

@@ -1,5 +1,6 @@
 """Checks, metadata, quarantine and loading delimited files."""
 
+import csv
 import logging
 from itertools import product
 
@@ -10,10 +11,11 @@ from takerate.plans.corrections.deliveries import delivery_file_parse
 from takerate.plans.orders.cleaning import order_items_clean, orders_typed
 from takerate.plans.quality.raw_zone import load_file, load_folder
 from takerate.plans.traffic.access_log import access_log_parse
+from takerate.session import setting
 from takerate.sources.delimited import read_delimited, write_delimited
 from takerate.sources.metadata import SourceFile, read_metadata
 from takerate.sources.tables import read_table
-from tests.support import rows_of
+from tests.support import assert_rows, data_files, rows_of
 
 METADATA = """
 shops:
@@ -68,12 +70,42 @@ def test_misspelt_metadata_is_an_error(metadata, text):
         metadata(text)
 
 
-def test_any_text_survives_a_delimited_file(spark, tmp_path):
+@pytest.mark.parametrize(("n_files", "split_bytes"), [(8, "128m"), (1, "1k"), (2, "1k")])
+def test_any_text_survives_a_delimited_file(spark, tmp_path, n_files, split_bytes):
     # Made up for the test: every run of three characters that could upset a reader.
     texts = map("".join, product('"|\\\n\r\t #\0\u2028a😀', repeat=3))
     rows = spark.createDataFrame([(text, text[::-1]) for text in texts], "first string, last string")
-    write_delimited(rows, str(tmp_path / "texts.csv"))
-    assert rows_of(read_delimited(spark, str(tmp_path / "texts.csv"))) == rows_of(rows)
+    write_delimited(rows.repartition(n_files), str(tmp_path / "texts.csv"))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", split_bytes):
+        assert rows_of(read_delimited(spark, str(tmp_path / "texts.csv"))) == rows_of(rows)
+
+
+@pytest.mark.parametrize(
+    ("ending", "quoted"), [("\n", '"a|b"'), ("\n", '"\n1|x\n"'), ("\r\n", '"a\r\n\r\n""b"""'), ("\r", '"a\rb"')]
+)
+def test_many_tasks_load_one_large_file_with_its_text_unchanged(spark, warehouse, tmp_path, ending, quoted):
+    path, fields = tmp_path / "notes.csv", ['3" cable', quoted, "", " padded "]
+    path.write_bytes(ending.join(["id|note", *(f"{number}|{fields[number % 4]}" for number in range(2000)), ""]).encode())
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "4k"), setting(spark, "spark.sql.adaptive.enabled", "false"):
+        load_file(warehouse, str(path), SourceFile("notes"))
+    table = warehouse.raw("notes")
+    assert len(data_files(table.path)) > 1 and table.read().count() == 2000
+    with path.open(newline="") as file:
+        assert_rows(table.read().fillna(""), list(csv.reader(file, delimiter="|"))[1:])
+
+
+def test_a_load_by_day_replaces_only_the_days_that_the_file_holds(spark, warehouse, metadata, files):
+    def load(*lines):
+        (files / "sales.csv").write_text("\n".join(["day|amount", *lines]))
+        load_folder(warehouse, str(files), metadata(), by_day=True)
+        return rows_of(warehouse.raw("sales").read(), "amount")
+
+    load_folder(warehouse, str(files), metadata())
+    untouched = data_files(warehouse.raw("sales").path)
+    assert load("2021-02-01|a", "2021-02-01|a", "2021-02-02|b", "someday|c") == [(" 7 ",), ("a",), ("a",), ("b",), ("x",)]
+    assert load("2021-02-01|d") == load("2021-02-01|d") == [(" 7 ",), ("b",), ("d",), ("x",)]
+    assert untouched < data_files(warehouse.raw("sales").path)
+    assert rows_of(spark.read.parquet(f"{warehouse.location}/quarantine/sales")) == [("someday", "c")]
 
 
 def test_files_are_loaded_as_declared_and_unknown_ones_skipped(warehouse, metadata, files, caplog):

@@ -1,9 +1,13 @@
 """Replacing catalog tables and their partitions."""
 
 import threading
+from pathlib import Path
+
+import pytest
+from pyspark.sql import functions as F
 
 from takerate.session import concurrently, setting
-from takerate.sources.warehouse import OVERWRITE_MODE
+from takerate.sources.warehouse import OVERWRITE_MODE, Table
 from tests.support import data_files, rows_of
 
 
@@ -19,6 +23,27 @@ def test_a_table_is_replaced_whole_even_in_a_session_that_overwrites_dynamically
     assert rows_of(table.read(), "n") == [(3,)] and len(data_files(table.path)) == 1
 
 
+@pytest.mark.parametrize("partition_by", ["day", None])
+def test_a_table_is_complete_wherever_its_replacement_fails(spark, warehouse, monkeypatch, partition_by):
+    table, overwrite = warehouse.curated("days", partition_by), Table._overwrite
+    table.replace(days(spark, 1, 2))
+    with pytest.raises(Exception, match="unreadable"):
+        table.replace(days(spark, 3).withColumn("n", F.raise_error(F.lit("unreadable")).cast("int")))
+    assert rows_of(table.read(), "n") == [(1,), (2,)]
+    assert [folder.name for folder in Path(table.path).parent.iterdir()] == ["days"]
+
+    def lose_rows_and_stop(own, rows, shuffle):
+        overwrite(own, rows.limit(1))
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Table, "_overwrite", lose_rows_and_stop)
+        table.replace(days(spark, 4, 5))
+    assert rows_of(table.read(), "n") == [(4,), (5,)]
+    table.replace(table.read().withColumn("twice", 2 * F.col("n")))
+    assert rows_of(table.read(), "twice") == rows_of(spark.read.parquet(table.path), "twice") == [(10,), (8,)]
+
+
 def test_covered_partitions_without_rows_go_and_the_others_stay(spark, warehouse):
     table = warehouse.curated("days", partition_by="day")
     table.replace(days(spark, 1, 2, 3))
