@@ -1,7 +1,9 @@
 """A table in a relational database, reached through JDBC."""
 
+import dataclasses
 import logging
 import os
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -44,18 +46,23 @@ class DatabaseTable:
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's content, creating it if missing and otherwise keeping its definition.
 
-        A task whose executor is lost right after its commit runs again and inserts its rows twice. The
-        row count shows that, and the write is then repeated.
+        The rows go into a staging table first, and from there into the table in one transaction, so a reader
+        sees the earlier content or the new one, and a failure leaves the earlier one.
         """
         rows, n_rows = materialize_counted(rows)
-        options = {"truncate": "true", "numPartitions": str(self.connections), "batchsize": "10000", **self.options}
-        for _ in range(WRITE_ATTEMPTS):
-            rows.write.jdbc(self.url, self.name, mode="overwrite", properties=options)
-            n_stored = self.count()
-            if n_stored == n_rows:
-                return
-            log.warning("%s holds %d rows instead of %d", self.name, n_stored, n_rows)
-        raise RuntimeError(f"could not write {self.name} exactly once in {WRITE_ATTEMPTS} attempts")
+        staging = dataclasses.replace(self, name=f"{self.name}_{uuid.uuid4().hex[:8]}")
+        for table in (self, staging):
+            table._write(rows.limit(0), "ignore")
+        try:
+            staging._fill(rows, n_rows)
+            dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+            own, staged = (table._reader().load(dbtable=table.name).columns for table in (self, staging))
+            spelling = {name.lower(): name for name in own}
+            targets = ", ".join(dialect.quoteIdentifier(spelling.get(name.lower(), name)) for name in staged)
+            selection = f"SELECT {', '.join(map(dialect.quoteIdentifier, staged))} FROM {staging.name}"
+            self._transact(f"DELETE FROM {self.name}", f"INSERT INTO {self.name} ({targets}) {selection}")
+        finally:
+            self._transact(f"DROP TABLE {staging.name}")
 
     def read(self, split_by: str, lowest: int, highest: int) -> DataFrame:
         """All rows, fetched over several connections in ranges of the numeric column ``split_by``.
@@ -69,5 +76,33 @@ class DatabaseTable:
         """The number of rows, as the database counts them."""
         return self._reader().load(query=f"SELECT COUNT(*) AS n FROM {self.name}").first()[0]
 
+    def _fill(self, rows: DataFrame, n_rows: int) -> None:
+        # A task whose executor is lost right after its commit runs again and inserts its rows twice.
+        for _ in range(WRITE_ATTEMPTS):
+            self._write(rows, "overwrite")
+            n_stored = self.count()
+            if n_stored == n_rows:
+                return
+            log.warning("%s holds %d rows instead of %d", self.name, n_stored, n_rows)
+        raise RuntimeError(f"could not write {self.name} exactly once in {WRITE_ATTEMPTS} attempts")
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        options = {"truncate": "true", "numPartitions": str(self.connections), "batchsize": "10000", **self.options}
+        rows.write.jdbc(self.url, self.name, mode=mode, properties=options)
+
+    def _transact(self, *statements: str) -> None:
+        properties = self.spark._jvm.java.util.Properties()
+        for key, value in self.options.items():
+            properties.setProperty(key, value)
+        connection = self.spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            connection.setAutoCommit(False)
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+            connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()
+
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(url=self.url, fetchsize=10_000).options(**self.options)

@@ -65,6 +65,14 @@ def test_rows_that_a_repeated_task_doubled_in_the_database_are_written_again(spa
     assert not repeats and rows_of(table.read("id", lowest=10, highest=20)) == rows_of(rows)
 
 
+def test_a_failed_export_leaves_the_earlier_rows_in_the_database(spark):
+    table = DatabaseTable(spark, default_url(spark), "kept_on_failure", {"createTableColumnTypes": "code VARCHAR(2)"})
+    table.replace(spark.sql("SELECT 1 AS id, 'ab' AS code"))
+    with pytest.raises(Exception, match="truncation"):
+        table.replace(spark.sql("SELECT 2 AS id, 'too long' AS code"))
+    assert rows_of(table.read("id", lowest=0, highest=9)) == [(1, "ab")]
+
+
 def test_an_archive_is_matched_by_column_name_and_stray_files_are_ignored(spark, tmp_path):
     spark.sql("SELECT 1 AS id, 'a' AS early").write.parquet(str(tmp_path / "month=2021-01"))
     spark.sql("SELECT 2 AS id, 'b' AS late").write.parquet(str(tmp_path / "month=2021-02"))
