@@ -1,6 +1,7 @@
 """The months that a run answers for."""
 
 import re
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -44,4 +45,15 @@ class Period:
         return day.between(first, F.last_day(last))
 
 
+@dataclass(frozen=True)
+class Months:
+    """Some months as ``yyyy-MM``, which needn't follow each other."""
+
+    labels: Collection[str]
+
+    def __contains__(self, day_or_month: str) -> bool:
+        """Whether a day or month, as text, lies in one of the months."""
+        return day_or_month[:7] in self.labels
+
+
 ALL_MONTHS = Period()

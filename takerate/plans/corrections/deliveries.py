@@ -17,16 +17,25 @@ def _field(position: int) -> Column:
     return F.regexp_replace(F.trim(F.get("fields", position)), r'(?s)\A"(.*)"\z', "$1")
 
 
+def _cut(pedido_remessa: DataFrame) -> DataFrame:
+    cut = pedido_remessa.withColumn("fields", F.split("ds_linha", r"\|", len(ORDER_COLUMNS) + 1))
+    return cut.withColumns({name: _field(position) for position, name in enumerate(ORDER_COLUMNS)})
+
+
+def delivered_text(pedido_remessa: DataFrame) -> DataFrame:
+    """The fields' text, readable or not, of each line that has an order's number of fields and is no header."""
+    is_order = (F.size("fields") == len(ORDER_COLUMNS)) & (F.col("ds_linha") != HEADER)
+    return _cut(pedido_remessa).filter(is_order).select(*ORDER_COLUMNS, "nr_remessa")
+
+
 def parse_lines(pedido_remessa: DataFrame) -> DataFrame:
     """Add each line's ``status``, its typed values if it is ``ok``, and a ``reason`` if it is ``rejected``.
 
     Lines are cut one by one rather than by a CSV reader, so a stray quote can't swallow the next line.
     """
     line = F.col("ds_linha")
-    cut = pedido_remessa.withColumn("fields", F.split(line, r"\|", len(ORDER_COLUMNS) + 1))
-    texts = cut.withColumns({name: _field(position) for position, name in enumerate(ORDER_COLUMNS)})
     values = {name: (read or read_id)(F.col(name)) for name, read in ORDER_READERS.items()}
-    typed = texts.select(*pedido_remessa.columns, computed_once(n_fields=F.size("fields"), **values))
+    typed = _cut(pedido_remessa).select(*pedido_remessa.columns, computed_once(n_fields=F.size("fields"), **values))
 
     unreadable = null_names({name: F.col(name) for name in ORDER_COLUMNS})
     fault = (

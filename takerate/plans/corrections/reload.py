@@ -5,11 +5,15 @@ from collections import ChainMap
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from takerate.plans.corrections.deliveries import corrections, latest_delivery_per_day, on_days_of
+from takerate.plans.corrections.deliveries import corrections, delivered_text, latest_delivery_per_day, on_days_of
 from takerate.plans.orders.cleaning import current_orders, orders_clean, typed_orders
+from takerate.plans.quality.raw_zone import export_source_files, load_file, load_folder
 from takerate.queries import query
-from takerate.scratch import materialize
-from takerate.sources.tables import Tables, read_table
+from takerate.scratch import materialize, new_folder
+from takerate.sources.delimited import dialect
+from takerate.sources.files import list_folder
+from takerate.sources.metadata import read_metadata
+from takerate.sources.tables import Tables, folder_tables, read_table
 from takerate.sources.warehouse import Table, Warehouse
 
 
@@ -41,8 +45,12 @@ def store_original(table: Table, orders: DataFrame) -> None:
 
 
 def reload_days(table: Table, corrected: DataFrame) -> None:
-    """Replace the delivered days in one write. It doesn't read the table, so it can always be repeated."""
-    table.replace_partitions(delivered_days(corrected))
+    """Replace the delivered days in one write, except those that already hold a later delivery."""
+    delivered = delivered_days(corrected)
+    stored = on_days_of(table.read(), delivered).groupBy("partition").agg(F.max("nr_remessa").alias("stored"))
+    # One row per day, so the calendar bounds this broadcast.
+    compared = delivered.join(F.broadcast(materialize(stored)), "partition", "left")
+    table.replace_partitions(compared.filter(F.isnull("stored") | (F.col("nr_remessa") >= F.col("stored"))))
 
 
 @query
@@ -53,3 +61,17 @@ def order_partition_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     reload_days(table, corrections(read_table(spark, data_dir, "pedido_remessa")))
     stored = table.read()
     return stored.select("partition", *stored.drop("partition").columns)
+
+
+@query
+def raw_day_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw order table after each delivery was loaded as a further file that replaces only the days it holds."""
+    warehouse, tables = Warehouse.scratch(spark), folder_tables(spark, data_dir)
+    source, originals, deliveries = read_metadata()["pedido"], new_folder(spark, "files"), new_folder(spark, "files")
+    export_source_files(tables, {source.name: source}, originals)
+    load_folder(warehouse, originals, {source.name: source}, strict=False)
+    writer = delivered_text(tables["pedido_remessa"]).hint("rebalance", "nr_remessa").write.partitionBy("nr_remessa")
+    writer.options(**dialect(source.delimiter)).csv(deliveries)
+    for name in sorted(list_folder(spark, deliveries), key=lambda name: int(name.partition("=")[2])):
+        load_file(warehouse, f"{deliveries}/{name}", source, strict=False, by_day=True)
+    return warehouse.raw(source.name).read()

@@ -1,20 +1,23 @@
-"""Carrying corrected days through to the stored monthly report."""
+"""Carrying corrected days through the curated tables to the monthly report."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from takerate.functions.dates import month_label
 from takerate.operators.selection import KeySelection
+from takerate.plans.commission import category_rate
 from takerate.plans.commission.analysis import payable_difference, side_by_side
 from takerate.plans.commission.category_rate import MONTH, compute_report, report_table
+from takerate.plans.commission.period import Months
 from takerate.plans.corrections.deliveries import corrections, latest_delivery_per_day, on_days_of
 from takerate.plans.corrections.reload import with_days_replaced
 from takerate.plans.orders.book import OrderBook
 from takerate.plans.orders.cleaning import current_orders, typed_orders
+from takerate.plans.orders.dimensions import sell
 from takerate.queries import query
 from takerate.scratch import materialize
 from takerate.sources.tables import Tables, folder_tables
-from takerate.sources.warehouse import Table, Warehouse
+from takerate.sources.warehouse import Warehouse
 
 
 def _touched_months(orders: DataFrame, versions: DataFrame) -> list[str]:
@@ -29,9 +32,10 @@ def _touched_months(orders: DataFrame, versions: DataFrame) -> list[str]:
     return [month for (month,) in rows.select(month_label(F.col("partition"))).distinct().collect()]
 
 
-def restate(report: Table, tables: Tables, corrected: DataFrame) -> DataFrame:
-    """Rebuild the report's months that the deliveries touch, and return the rows that changed.
+def restate(warehouse: Warehouse, tables: Tables, corrected: DataFrame) -> DataFrame:
+    """Rebuild the months that the deliveries touch, and return the report's rows that changed.
 
+    The order and commission tables, where the warehouse has them, are rebuilt first, so all three agree.
     ``corrected`` holds all deliveries so far; each replaces its days among the orders in ``tables``.
     """
     orders = materialize(current_orders(typed_orders(tables["pedido"])))
@@ -42,9 +46,19 @@ def restate(report: Table, tables: Tables, corrected: DataFrame) -> DataFrame:
     wanted = KeySelection.of("id_pedido", reloaded.filter(month_label(F.col("partition")).isin(months)))
     affected = OrderBook.of_selection(wanted, wanted.pick(reloaded), tables["item_pedido"])
 
-    in_months = F.col(MONTH).isin(months)
-    old = materialize(report.read().filter(in_months))
-    new = materialize(compute_report(affected, tables).filter(in_months))
+    lines = materialize(sell(affected, tables).filter(month_label(F.col("partition")).isin(months)))
+    commissions = category_rate.commission_per_order(lines)
+    earlier_stages = (
+        (category_rate.orders_table(warehouse), category_rate.with_item_maps(category_rate.normalize(lines))),
+        (category_rate.commission_table(warehouse), commissions),
+    )
+    for table, rows in earlier_stages:
+        if table.exists():
+            table.replace_partitions(rows, Months(months))
+
+    report = report_table(warehouse)
+    old = materialize(report.read().filter(F.col(MONTH).isin(months)))
+    new = materialize(category_rate.monthly_report(commissions))
     report.replace_partitions(new, months)
     return (
         side_by_side(old=old, new=new)
@@ -64,6 +78,6 @@ def restate(report: Table, tables: Tables, corrected: DataFrame) -> DataFrame:
 @query
 def commission_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partners and months whose commission changes when the corrected days reach the stored report."""
-    tables, report = folder_tables(spark, data_dir), report_table(Warehouse.scratch(spark))
-    report.replace(compute_report(OrderBook.of(tables), tables))
-    return restate(report, tables, corrections(tables["pedido_remessa"]))
+    tables, warehouse = folder_tables(spark, data_dir), Warehouse.scratch(spark)
+    report_table(warehouse).replace(compute_report(OrderBook.of(tables), tables))
+    return restate(warehouse, tables, corrections(tables["pedido_remessa"]))

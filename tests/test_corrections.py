@@ -3,11 +3,14 @@
 import pytest
 
 from takerate.plans.commission.category_rate import REPORT_COLUMNS, compute_report, report_table
+from takerate.plans.commission.close import INPUT_TABLES, close_period, control_totals
 from takerate.plans.corrections import reload, upsert
 from takerate.plans.corrections.deliveries import corrections
 from takerate.plans.corrections.restatement import restate
 from takerate.plans.orders.book import OrderBook
 from takerate.plans.orders.cleaning import orders_clean
+from takerate.plans.quality.raw_zone import store_raw
+from takerate.sources.metadata import SourceFile
 from takerate.sources.tables import folder_tables, read_table
 from takerate.sources.warehouse import Table
 from takerate.statements import statement
@@ -33,11 +36,12 @@ def july_files(table):
     return files
 
 
-def test_reloading_delivery_by_delivery_and_again_touches_no_other_day(spark, warehouse, awkward_dir, corrected):
+@pytest.mark.parametrize("deliveries", [(1, 2, 3, 3), (3, 2, 1, 1)])
+def test_reloading_in_any_order_and_again_touches_no_other_day(spark, warehouse, awkward_dir, corrected, deliveries):
     table = reload.reloaded_table(warehouse)
     reload.store_original(table, orders_clean(spark, awkward_dir))
     untouched = july_files(table)
-    for delivery in (1, 2, 3, 3):
+    for delivery in deliveries:
         reload.reload_days(table, corrected.filter(f"nr_remessa = {delivery}"))
     stored = table.read().selectExpr("partition", "* EXCEPT (partition)")
     assert_matches_sql(stored, statement("order_partition_reload"), awkward_dir)
@@ -73,7 +77,7 @@ def test_a_restated_report_equals_a_rebuild_from_the_corrected_orders(spark, war
     report.replace(compute_report(book, tables))
     untouched = july_files(report)
 
-    changes = restate(report, tables, corrected)
+    changes = restate(warehouse, tables, corrected)
 
     assert not changes.filter("new_commission IS NULL").isEmpty()
     rebuilt = OrderBook(reload.order_partition_reload(spark, awkward_dir), book.items, book.hot_orders)
@@ -89,7 +93,24 @@ def test_a_delivery_that_undoes_an_earlier_one_restores_the_report(spark, wareho
     lines = [(n, delivery, NIGHT, "file.csv", n, "|".join(map(str, row))) for n, (delivery, row) in enumerate(sent, 1)]
     delivered = corrections(source("pedido_remessa", lines))
 
-    restate(report, tables, delivered.filter("nr_remessa = 1"))
+    restate(warehouse, tables, delivered.filter("nr_remessa = 1"))
     assert rows_of(report.read()) != original
-    restate(report, tables, delivered)
+    restate(warehouse, tables, delivered)
     assert rows_of(report.read()) == original
+
+
+def test_after_a_restatement_all_three_tables_equal_a_close_with_the_deliveries(spark, warehouse, awkward_dir, corrected):
+    tables = folder_tables(spark, awkward_dir)
+    for name in INPUT_TABLES:
+        store_raw(warehouse, SourceFile(name), tables[name])
+    close_period(warehouse)
+    before = rows_of(control_totals(warehouse))
+
+    restate(warehouse, tables, corrected)
+
+    restated = rows_of(control_totals(warehouse))
+    assert restated != before and control_totals(warehouse).filter("NOT order_commission - bonus <=> payable").isEmpty()
+    close_period(warehouse, first_stage="report")
+    assert rows_of(control_totals(warehouse)) == restated
+    close_period(warehouse, corrected=corrected)
+    assert rows_of(control_totals(warehouse)) == restated
