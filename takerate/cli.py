@@ -53,6 +53,7 @@ STREAMS = {
     "minute-traffic": ("acesso_log", requests.MinuteTraffic, lambda warehouse: ()),
     "sessions": ("acesso_log", sessions.CustomerSessions, lambda warehouse: ()),
     "view-purchase": ("events", conversions.ViewPurchaseJoin, lambda warehouse: ()),
+    "view-conversion": ("events", conversions.ViewConversion, lambda warehouse: ()),
     "word-count": ("documents", words.WordCount, lambda warehouse: ()),
 }
 
@@ -90,7 +91,7 @@ def _delivered(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
 def _load(args: argparse.Namespace) -> int:
     """Load a folder of delimited source files into the raw zone."""
     metadata = read_metadata(args.metadata)
-    outcomes = load_folder(_warehouse(args), args.source_dir, metadata, not args.lenient, args.append)
+    outcomes = load_folder(_warehouse(args), args.source_dir, metadata, not args.lenient, args.append, args.by_day)
     return int(any(outcome.refused for outcome in outcomes))
 
 
@@ -124,9 +125,9 @@ def _correct(args: argparse.Namespace) -> None:
 
 
 def _restate(args: argparse.Namespace) -> None:
-    """Carry redelivered days through to the stored report, and list what changed."""
+    """Carry redelivered days through the curated tables to the report, and list what changed."""
     warehouse = _warehouse(args)
-    _emit(restate(report_table(warehouse), raw_zone_tables(warehouse), _delivered(warehouse, args)), args)
+    _emit(restate(warehouse, raw_zone_tables(warehouse), _delivered(warehouse, args)), args)
 
 
 def _publish(args: argparse.Namespace) -> None:
@@ -192,6 +193,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--source-dir", required=True, help="folder that holds NAME.csv for each table")
     load.add_argument("--metadata", default=DEFAULT_METADATA, help="YAML file that describes the source files")
     load.add_argument("--append", action="store_true", help="add to unpartitioned tables instead of replacing them")
+    load.add_argument("--by-day", action="store_true", help="in tables stored by day, replace only the delivered days")
     close = command("close", _close, warehouse, stages)
     close.add_argument("--month", type=period, required=True, help="yyyy-MM, previous or all")
     close.add_argument("--deliveries", help="Parquet table of raw redelivered lines, which replace their days")

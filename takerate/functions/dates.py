@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A watermark starts at 1970 and drops all earlier rows, so streams keep time two thousand years ahead.
+EVENT_TIME_LEAD_SECONDS = 730_485 * 86_400
+
 
 def month_label(day: Column) -> Column:
     """The month of a day or zoneless time as ``yyyy-MM``."""
@@ -19,12 +22,17 @@ def month_number_label(number: Column) -> Column:
     return F.format_string("%04d-%02d", F.floor(number / 12), number % 12 + 1)
 
 
+def last_complete_month(latest_day: Column) -> Column:
+    """The ``month_number`` of the last month that has ended by the end of that day."""
+    return month_number(F.date_add(latest_day, 1)) - 1
+
+
 def _epoch() -> Column:
     return F.lit("1970-01-01").cast("timestamp_ntz")
 
 
 def to_instant(utc_time: Column) -> Column:
-    """The instant of a zoneless UTC time. Watermarks accept only instants."""
+    """The instant of a zoneless UTC time."""
     return F.timestamp_seconds((utc_time - _epoch()).cast("decimal(18,6)"))
 
 
@@ -36,3 +44,13 @@ def to_utc_time(instant: Column) -> Column:
 def plus_seconds(time: Column, seconds: Column | int) -> Column:
     """A time moved by a number of seconds."""
     return time + F.lit(seconds) * F.expr("INTERVAL 1 SECOND")
+
+
+def to_event_time(utc_time: Column) -> Column:
+    """A zoneless UTC time as an instant that a watermark accepts. It is ahead by whole days, so windows align."""
+    return to_instant(plus_seconds(utc_time, EVENT_TIME_LEAD_SECONDS))
+
+
+def from_event_time(event_time: Column) -> Column:
+    """The zoneless UTC time that ``to_event_time`` was given."""
+    return plus_seconds(to_utc_time(event_time), -EVENT_TIME_LEAD_SECONDS)

@@ -51,9 +51,12 @@ def read_rate(text: Column) -> Column:
 
 def read_json_int(text: Column, member: str) -> Column:
     """The top-level ``member`` of a JSON object, if it is written as an integer that fits 32 bits."""
-    # The JSON reader stops after the first value. Inside brackets it also notices trailing text.
-    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<`{member}`:int>>", STRICT_JSON)
-    is_one_object = text.rlike(r"\}\s*\z") & (F.size(values) == 1)
+    # The JSON reader stops after the first value. In an array, it reaches a last element that the text can't
+    # imitate only if nothing trails the text's own value.
+    sentinel = F.to_json(F.struct(F.hash(text).alias(member)))
+    array = F.concat(F.lit("["), text, F.lit(","), sentinel, F.lit("]"))
+    values = F.from_json(array, f"array<struct<`{member}`:int>>", STRICT_JSON)
+    is_one_object = (F.size(values) == 2) & (F.get(values, 1)[member] == F.hash(text))
     return F.when(is_one_object, F.get(values, 0)[member])
 
 

@@ -1,36 +1,62 @@
 """Picking the rows of some keys out of tables that are far larger."""
 
+import operator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from takerate.scratch import materialize_measured
+from takerate.sources.files import exists, make_folder
+
+MAX_BANDS = 32
 
 
 @dataclass(frozen=True)
 class KeySelection:
-    """Some ``values`` of the numeric column ``key``, and their range.
+    """Some ``values`` of the numeric column ``key``, and a few ``bands`` of consecutive keys that hold them all.
 
-    The range lets a scan skip the files of other keys unread. The values are stored, so Spark broadcasts
-    them if they are few and otherwise can split a hot key.
+    The bands let a scan skip the files of other keys unread, even if a stray key lies far from the rest. The
+    values are stored, so Spark broadcasts them if they are few and otherwise can split a hot key.
     """
 
     key: str
     values: DataFrame
-    lowest: int | None
-    highest: int | None
+    bands: list[tuple[int, int]]
 
     @classmethod
     def of(cls, key: str, rows: DataFrame) -> "KeySelection":
         """The keys that occur in ``rows``."""
-        values, bounds = materialize_measured(rows.select(key).distinct(), lowest=F.min(key), highest=F.max(key))
-        return cls(key, values, **bounds)
+        values, seen = materialize_measured(rows.select(key).dropna().distinct(), middle=F.percentile_approx(key, 0.5))
+        # Cells widen with their distance from the middle, so about a thousand cover all 64-bit keys.
+        distance = F.col(key).cast("double") - float(seen["middle"] or 0)
+        cell = F.signum(distance) * F.ceil(8 * F.log2(F.abs(distance) + 1))
+        cells = sorted(row[1:] for row in values.groupBy(cell).agg(F.min(key), F.max(key)).collect())
+        by_gap = sorted(range(1, len(cells)), key=lambda index: cells[index - 1][1] - cells[index][0])
+        cuts = [0, *sorted(by_gap[: MAX_BANDS - 1]), len(cells)] if cells else []
+        return cls(key, values, [(cells[first][0], cells[end - 1][1]) for first, end in zip(cuts, cuts[1:])])
 
     def in_range(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key lies in the range, selected or not."""
-        return rows.filter(F.col(self.key).between(self.lowest, self.highest))
+        """The rows whose key lies in one of the bands, selected or not."""
+        return rows.filter(reduce(operator.or_, (F.col(self.key).between(*band) for band in self.bands), F.lit(False)))
 
     def pick(self, rows: DataFrame) -> DataFrame:
         """All rows of the selected keys."""
         return self.in_range(rows).join(self.values, self.key, "left_semi")
+
+
+def in_key_order(table: DataFrame, key: str, folder: str) -> DataFrame:
+    """A copy of a stored table in ``folder``, sorted so that a band of keys lies in few files and pages.
+
+    The copy is made again only when the table's files have changed. A table without files is returned as it is.
+    """
+    spark = table.sparkSession
+    if not (paths := table.inputFiles()):
+        return table
+    files = spark.read.format("binaryFile").load(paths)
+    version = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    if not exists(spark, f"{folder}/_version_{version}"):
+        table.orderBy(key).write.mode("overwrite").parquet(folder)
+        make_folder(spark, f"{folder}/_version_{version}")
+    return spark.read.schema(table.schema).parquet(folder)

@@ -25,6 +25,12 @@ def list_folder(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def find_below(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The full paths below a folder that match a glob pattern."""
+    file_system, path = _locate(spark, f"{folder}/{pattern}")
+    return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless it exists."""
     file_system, path = _locate(spark, folder)

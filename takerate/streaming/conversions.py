@@ -1,41 +1,57 @@
 """Views matched with the purchases that follow them."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from takerate.functions.dates import to_instant
+from takerate.functions.dates import plus_seconds, to_event_time, to_instant
+from takerate.operators.running import running
 from takerate.queries import query
-from takerate.scratch import new_folder
+from takerate.scratch import materialize_measured, new_folder
+from takerate.sources.files import make_folder
 from takerate.sources.tables import read_table
+from takerate.streaming.changelog import ChangeLog
 from takerate.streaming.job import StreamJob, cut_in_order, replay
 
+log = logging.getLogger(__name__)
+
 PAIR_SCHEMA = "user_id bigint, view_id bigint, view_ts timestamp_ntz, purchase_id bigint, purchase_ts timestamp_ntz"
+SETTLED_SCHEMA = (
+    "user_id bigint, view_id bigint, view_ts timestamp_ntz, converted boolean, purchase_id bigint, "
+    "purchase_ts timestamp_ntz"
+)
+EVENT = ("user_id", "event_id", "ts", "event_type")
 
 
 @dataclass(frozen=True)
 class ViewPurchaseJoin(StreamJob):
     """Appends every pair of a view and a purchase by the same user at most ``within_seconds`` after it.
 
-    Events may be out of order by up to ``lateness``; those that can no longer match are forgotten.
+    Events may be out of order by up to ``lateness``; those that can no longer match are forgotten. A user's
+    views are dealt to ``spread`` tasks, each of which gets all that user's purchases.
     """
 
     within_seconds: int = 3600
     lateness: str = "1 minute"
+    spread: int = 8
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        # The time slot is part of the join key, which spreads a hot user over many tasks and lets an event
-        # meet only events near it. A view is offered to its own slot and the next.
+        # The time slot is part of the join key, which lets an event meet only events near it. A view is
+        # offered to its own slot and the next.
         view_slot = self._slot("view_time")
         views = self._side(stream, "view").withColumn("view_slot", F.explode(F.array(view_slot, view_slot + 1)))
         purchases = self._side(stream, "purchase").withColumn("purchase_slot", self._slot("purchase_time"))
+        views = views.withColumn("view_piece", F.pmod(F.hash("view_id", "view_ts"), F.lit(self.spread)))
+        purchases = purchases.withColumn("purchase_piece", F.explode(F.lit(list(range(self.spread)))))
         deadline = F.col("view_time") + F.expr(f"INTERVAL {self.within_seconds:d} SECONDS")
         pairs = views.join(
             purchases,
             (F.col("view_user") == F.col("purchase_user"))
             & (F.col("view_slot") == F.col("purchase_slot"))
+            & (F.col("view_piece") == F.col("purchase_piece"))
             & F.col("purchase_time").between(F.col("view_time"), deadline),
         ).select(F.col("view_user").alias("user_id"), "view_id", "view_ts", "purchase_id", "purchase_ts")
         return pairs.writeStream.outputMode("append").format("parquet").option("path", f"{self.folder}/pairs")
@@ -50,16 +66,95 @@ class ViewPurchaseJoin(StreamJob):
         return (
             events.filter(F.col("event_type") == kind)
             .dropna(subset=["user_id", "ts"])
-            .select("user_id", "event_id", "ts", to_instant(F.col("ts")))
+            .select("user_id", "event_id", "ts", to_event_time(F.col("ts")))
             .toDF(f"{kind}_user", f"{kind}_id", f"{kind}_ts", f"{kind}_time")
             .withWatermark(f"{kind}_time", self.lateness)
             .dropDuplicates()
         )
 
 
+def _microseconds() -> Column:
+    return F.unix_micros(to_instant(F.col("ts")))
+
+
+def first_purchases(events: DataFrame, within_seconds: int) -> DataFrame:
+    """Each view with the user's earliest purchase at most ``within_seconds`` after it; ties go to the least id.
+
+    A user's events are scanned once, from the latest backwards, so no view meets more than one purchase.
+    """
+    is_view = F.col("event_type") == "view"
+    earliness = F.struct((-_microseconds()).alias("time"), F.bitwise_not("event_id").alias("id"), "event_id", "ts")
+    scanned = running(events, ["user_id"], [F.desc("ts"), is_view, "event_id"], maxima={"next": F.when(~is_view, earliness)})
+    purchase = F.when(F.col("next.ts") <= plus_seconds(F.col("ts"), within_seconds), F.col("next"))
+    return scanned.filter(is_view).select(
+        "user_id",
+        F.col("event_id").alias("view_id"),
+        F.col("ts").alias("view_ts"),
+        purchase.isNotNull().alias("converted"),
+        purchase["event_id"].alias("purchase_id"),
+        purchase["ts"].alias("purchase_ts"),
+    )
+
+
+@dataclass(frozen=True)
+class ViewConversion(StreamJob):
+    """Appends each view once, as converted or abandoned, when the stream is more than ``within_seconds`` past it.
+
+    Events may be out of order by ``lateness_seconds``, which delays settling as long. Only the events since the
+    last settled moment are remembered, and any that arrive for an earlier one are ignored.
+    """
+
+    within_seconds: int = 3600
+    lateness_seconds: int = 0
+
+    @property
+    def open_events(self) -> ChangeLog:
+        """The views that aren't settled yet, and the purchases that could still convert one."""
+        schema = "user_id bigint, event_id bigint, ts timestamp_ntz, event_type string"
+        return ChangeLog(self.spark, f"{self.folder}/open", EVENT, schema, snapshot_every=10)
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        make_folder(self.spark, f"{self.folder}/views")
+        events = stream.filter(F.col("event_type").isin("view", "purchase")).dropna(subset=["user_id", "ts"])
+        return self.batchwise(events.select(*EVENT), self.absorb)
+
+    def absorb(self, arrived: DataFrame, batch_id: int) -> None:
+        """Settle what one batch allows. It builds only on earlier batches, so a replay changes nothing."""
+        waiting, before = materialize_measured(self.open_events.read(batch_id), latest=F.max(_microseconds()))
+        arrived = arrived.filter(~self._is_past(before["latest"])).distinct()
+        events, now = materialize_measured(waiting.union(arrived).distinct(), latest=F.max(_microseconds()))
+        is_past = self._is_past(now["latest"])
+        settled = first_purchases(events.filter(is_past | (F.col("event_type") != "view")), self.within_seconds)
+        settled.write.mode("overwrite").parquet(f"{self.folder}/views/batch={batch_id}")
+        self.open_events.upsert(arrived.filter(~is_past), batch_id, removed_keys=waiting.filter(is_past))
+
+    def result(self) -> DataFrame:
+        return self.spark.read.schema(SETTLED_SCHEMA).parquet(f"{self.folder}/views").drop("batch")
+
+    def conversion_rate(self) -> float | None:
+        """The share of the settled views that converted; None while there are none."""
+        return self.result().agg(F.avg(F.col("converted").cast("double"))).first()[0]
+
+    def _is_past(self, latest: int | None) -> Column:
+        wait = 10**6 * (self.within_seconds + self.lateness_seconds)
+        return F.lit(False) if latest is None else _microseconds() < latest - wait
+
+
+def _event_batches(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    events = read_table(spark, data_dir, "events").select("event_id", "user_id", "ts", "event_type")
+    return cut_in_order(events, F.unix_millis(to_instant(F.col("ts"))))
+
+
 @query
 def stream_view_purchase_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each view with every purchase that the same user made within the hour after it."""
-    events = read_table(spark, data_dir, "events").select("event_id", "user_id", "ts", "event_type")
-    batches = cut_in_order(events, F.unix_millis(to_instant(F.col("ts"))))
-    return replay(ViewPurchaseJoin(spark, new_folder(spark, "view-purchase")), batches)
+    return replay(ViewPurchaseJoin(spark, new_folder(spark, "view-purchase")), _event_batches(spark, data_dir))
+
+
+@query
+def stream_view_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each view whose hour has passed, with the first purchase that it led to, if any."""
+    job = ViewConversion(spark, new_folder(spark, "view-conversion"))
+    settled = replay(job, _event_batches(spark, data_dir))
+    log.info("share of the settled views that converted: %s", job.conversion_rate())
+    return settled

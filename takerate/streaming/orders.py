@@ -1,6 +1,7 @@
 """Order files as they arrive: stored exactly once, and carried through to the commission report."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from takerate.functions.dates import month_label
 from takerate.functions.money import money_sum
 from takerate.functions.parsing import read_day
 from takerate.operators.quarantine import screen
-from takerate.operators.selection import KeySelection
+from takerate.operators.selection import KeySelection, in_key_order
 from takerate.plans.commission.category_rate import (
     COMMISSION,
     MONTH,
@@ -87,11 +88,16 @@ class LiveCommission(StreamJob):
 
     A late row can replace an earlier one or make its order shared or untrackable. Each batch therefore
     attributes the orders it touches anew, takes back what they had earned, and adds what they earn now.
+    Items and earlier orders are stored in the order of their ids, and a batch reads only the bands it touches.
     """
 
     tables: Tables
     report: Table
 
+    @cached_property
+    def _items(self) -> DataFrame:
+        return in_key_order(self.tables["item_pedido"], "id_pedido", f"{self.folder}/items")
+
     @property
     def _orders(self) -> ChangeLog:
         schema = f"{TYPED_ORDER}, order_commission decimal(18,2)"
@@ -118,7 +124,7 @@ class LiveCommission(StreamJob):
         return self.report.read().select(*REPORT_COLUMNS)
 
     def _with_commission(self, orders: DataFrame, touched: KeySelection) -> DataFrame:
-        book = OrderBook.of_selection(touched, orders, self.tables["item_pedido"])
+        book = OrderBook.of_selection(touched, orders, self._items)
         commissions = commission_per_order(sell(book, self.tables)).drop("partition")
         return current_orders(orders).join(commissions.hint("merge"), list(ORDER_KEY), "left")
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from takerate.functions.dates import to_instant, to_utc_time
+from takerate.functions.dates import from_event_time, to_event_time, to_instant
 from takerate.functions.money import MONEY, ratio
 from takerate.operators.running import first_per_group
 from takerate.plans.orders.dimensions import category_rates, gold_customers, with_tier
@@ -25,7 +25,7 @@ ALERT_ABOVE_PERCENT = 5
 
 def timed_requests(acesso_log: DataFrame, lateness: str | None) -> DataFrame:
     """The well-formed records with their ``event_time``, watermarked if a ``lateness`` is given."""
-    requests = requests_with_repeats(acesso_log).withColumn("event_time", to_instant(F.col("ts")))
+    requests = requests_with_repeats(acesso_log).withColumn("event_time", to_event_time(F.col("ts")))
     return requests.withWatermark("event_time", lateness) if lateness else requests
 
 
@@ -35,7 +35,7 @@ def each_once(requests: DataFrame, *columns: str) -> DataFrame:
 
 
 def _window_start() -> Column:
-    return to_utc_time(F.col("window.start")).alias("window_start")
+    return from_event_time(F.col("window.start")).alias("window_start")
 
 
 @dataclass(frozen=True)

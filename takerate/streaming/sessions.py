@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from takerate.functions.dates import to_utc_time
+from takerate.functions.dates import EVENT_TIME_LEAD_SECONDS, to_utc_time
 from takerate.queries import query
 from takerate.scratch import materialize_measured, new_folder
 from takerate.streaming.changelog import ChangeLog
@@ -33,7 +33,8 @@ class CustomerSessions(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         requests = each_once(timed_requests(stream, self.lateness).dropna(subset="id_cliente"), "id_cliente")
-        return self.batchwise(requests.select("id_cliente", F.unix_seconds("event_time").alias("second")), self.absorb)
+        second = F.unix_seconds("event_time") - EVENT_TIME_LEAD_SECONDS
+        return self.batchwise(requests.select("id_cliente", second.alias("second")), self.absorb)
 
     def absorb(self, requests: DataFrame, batch_id: int) -> None:
         """Merge one batch of requests into the sessions that earlier batches stored."""

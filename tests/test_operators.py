@@ -7,10 +7,15 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from takerate.functions.parsing import read_json_int
+from takerate.operators.graph import pagerank
 from takerate.operators.hot_keys import HOT_KEY_SETTING, HotKeys, tiled_join
 from takerate.operators.running import running, with_previous
+from takerate.operators.selection import MAX_BANDS, KeySelection, in_key_order
 from takerate.operators.series import fill_days, smooth
+from takerate.scratch import shared_folder
 from takerate.session import setting
+from takerate.sources.files import list_folder
 from tests.support import assert_rows, rows_of
 
 
@@ -54,3 +59,41 @@ def test_smoothing_follows_its_recursion_over_many_years(frame, rng):
     smoothed = smooth(fill_days(daily, ["g"], "v"), ["g"], "v", alpha=0.2).orderBy("day").collect()
     expected = accumulate((sales.get(day, 0) for day in range(5001)), lambda before, value: 0.2 * value + 0.8 * before)
     assert [row.smoothed for row in smoothed] == pytest.approx(list(expected), rel=1e-9, abs=0)
+
+
+def test_stray_keys_widen_a_selection_by_their_own_bands_only(spark, frame, tmp_path):
+    spark.range(400_000).select((F.col("id") * 7919 % 400_000).alias("key")).write.parquet(f"{tmp_path}/scattered")
+    ordered = in_key_order(spark.read.parquet(f"{tmp_path}/scattered"), "key", f"{tmp_path}/ordered")
+    selection = KeySelection.of("key", frame(zip([3, None, 2**63 - 1, *range(399_000, 399_500)]), "key bigint"))
+    assert len(selection.bands) <= MAX_BANDS and sum(last - first + 1 for first, last in selection.bands) == 502
+
+    within = selection.in_range(ordered)
+    assert len(within.collect()) == 501
+    scan = within._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 400_000 / 5
+
+
+def test_a_sorted_copy_is_made_again_only_when_its_table_changes(spark, tmp_path):
+    def copy():
+        return in_key_order(spark.read.parquet(f"{tmp_path}/table"), "id", f"{tmp_path}/copy")
+
+    spark.range(3).write.parquet(f"{tmp_path}/table")
+    assert set(copy().inputFiles()) == set(copy().inputFiles())
+    spark.range(2).write.mode("append").parquet(f"{tmp_path}/table")
+    assert copy().count() == 5
+
+
+def test_a_loop_keeps_no_more_tables_after_more_iterations(spark, frame):
+    edges, n_kept = frame([(1, 2), (2, 1)], "src bigint, dst bigint"), []
+    for iterations in (1, 6):
+        before = set(list_folder(spark, shared_folder(spark)))
+        assert pagerank(edges, iterations).count() == 2
+        n_kept.append(len(set(list_folder(spark, shared_folder(spark))) - before))
+    assert n_kept[0] == n_kept[1]
+
+
+def test_json_has_a_member_only_if_it_is_one_whole_object(frame):
+    # Deliberately malformed for the test, but for the first two.
+    texts = ['{"k":5}', ' {"x":[1],"k":5}\n', '{"k":5}] {"x":1}', '{"k":5},{"k":6}]', '{"k":5} x', '[{"k":5}]', "", None]
+    found = frame(enumerate(texts), "n int, text string").select("n", read_json_int(F.col("text"), "k"))
+    assert_rows(found, [(number, 5 if number < 2 else None) for number in range(len(texts))])

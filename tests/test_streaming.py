@@ -4,14 +4,17 @@ import random
 from collections import Counter
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from takerate.functions.dates import to_instant
 from takerate.sources.tables import SCHEMAS, folder_tables
 from takerate.statements import statement
 from takerate.streaming.changelog import ChangeLog
 from takerate.streaming.clusters import OrderLineClusters
-from takerate.streaming.conversions import ViewPurchaseJoin
-from takerate.streaming.job import file_stream, replay
+from takerate.streaming.conversions import ViewConversion, ViewPurchaseJoin
+from takerate.streaming.job import cut_in_order, file_stream, replay
 from takerate.streaming.orders import LiveCommission, OrderIngest, live_report_table
 from takerate.streaming.requests import MinuteTraffic, PageCounts, TopCategories, stream_late_requests
 from takerate.streaming.sessions import CustomerSessions
@@ -75,6 +78,18 @@ def test_a_change_log_keeps_the_latest_rows_across_removals_replays_and_snapshot
     assert not any("batch=0" in name or "batch=1" in name for name in log.read().inputFiles())
 
 
+def test_a_change_log_reuses_the_folders_that_a_snapshot_has_superseded(spark, tmp_path):
+    log = ChangeLog(spark, str(tmp_path), ("id",), "id bigint", snapshot_every=3)
+    expected = set()
+    for batch in range(12):
+        given, removed = ((), ()) if batch in (4, 6, 7) else ((100 - batch, batch), (batch - 2,))
+        log.upsert(spark.range(101).filter(F.col("id").isin(*given)), batch, spark.range(12).filter(F.col("id").isin(*removed)))
+        expected = expected - set(removed) | set(given)
+        assert {row.id for row in log.read().collect()} == expected
+    assert len(list(tmp_path.glob("*/batch=*"))) <= 5
+    assert all(ids == sorted(ids) for ids in (pq.read_table(file)["id"].to_pylist() for file in tmp_path.rglob("*.parquet")))
+
+
 def test_a_key_removed_in_a_snapshot_batch_stays_removed(spark, tmp_path):
     log = ChangeLog(spark, str(tmp_path), ("id",), "id bigint", snapshot_every=1)
     log.upsert(spark.range(2), 0)
@@ -155,10 +170,53 @@ def test_views_wait_an_hour_for_purchases_and_are_then_forgotten(spark, source,
     replay(job, [events((1, 0, "view"), (2, 3600, "purchase"), (3, 3600, "view"))])
     repeated_and_tied = [(2, 3600, "purchase"), (4, 3600, "purchase"), (5, 3601, "purchase")]
     last_batch = events(*repeated_and_tied, (6, 90_000, "purchase"), (7, 90_001, "view"))
-    assert rows_in_state(job, last_batch, "events") == 2 + 3
+    assert rows_in_state(job, last_batch, "events") == 2 + 2 + job.spread
     assert rows_of(job.result(), "view_id", "purchase_id") == [(1, 2), (1, 4), (3, 2), (3, 4), (3, 5)]
 
 
+@pytest.mark.parametrize("year", [1900, 1969])
+def test_watermarked_streams_count_and_forget_before_1970_too(spark, source, tmp_path, year):
+    def at(seconds):
+        return after(seconds).replace(year=year)
+
+    traffic, join = MinuteTraffic(spark, str(tmp_path / "traffic")), ViewPurchaseJoin(spark, str(tmp_path / "join"))
+    requests = source("acesso_log", [(second, NOON, 1, "001", log_line(at(second))) for second in (0, 30, 5000)])
+    assert rows_in_state(traffic, requests, "acesso_log") == 1 + 1
+    assert_rows(traffic.result(), [(at(0), 2, 20)])
+    kinds = {0: "view", 10: "purchase", 90_000: "purchase", 90_001: "view"}
+    events = source("events", [(second, at(second), 1, kind, 0.0, None) for second, kind in kinds.items()])
+    assert rows_in_state(join, events, "events") == 2 + 2 + join.spread
+    assert_rows(join.result(), [(1, 0, at(0), 10, at(10))])
+
+
+def test_a_hot_users_hour_is_joined_by_several_tasks(spark, source, tmp_path):
+    events = [(number, after(number), 1, "view" if number < 200 else "purchase", 0.0, None) for number in range(203)]
+    pairs = replay(ViewPurchaseJoin(spark, str(tmp_path)), [source("events", events)])
+    per_task = [count for _, count in pairs.groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_task) == 600 and max(per_task) < 400
+
+
+def test_a_view_is_settled_once_when_more_than_its_hour_has_passed(spark, source, tmp_path):
+    def events(*rows):
+        return source("events", [(number, after(second), user, kind, 0.0, None) for number, second, user, kind in rows])
+
+    job = ViewConversion(spark, str(tmp_path))
+    first = events((1, 0, 1, "view"), (1, 0, 1, "view"), (2, 0, 2, "view"), (9, 3600, 1, "purchase"))
+    assert replay(job, [first]).isEmpty() and job.conversion_rate() is None
+    tied_and_too_late = events((8, 3600, 1, "purchase"), (3, 3600, 1, "view"), (7, 3601, 2, "purchase"))
+    long_after = events((1, 0, 1, "view"), (4, 90_000, 3, "view"), (5, 99_000, 3, "click"))
+    settled = replay(job, [tied_and_too_late, long_after])
+    converted = [(1, view, after(second), True, 8, after(3600)) for view, second in ((1, 0), (3, 3600))]
+    assert_rows(settled, [*converted, (2, 2, after(0), False, None, None)])
+    assert job.conversion_rate() == 2 / 3 and rows_of(job.open_events.read(), "event_id") == [(4,)]
+
+
+def test_settled_views_survive_a_replay(spark, awkward_dir, tmp_path):
+    batches = cut_in_order(folder_tables(spark, awkward_dir)["events"], F.unix_millis(to_instant(F.col("ts"))), 4)
+    settled = replay_with_a_lost_commit(ViewConversion(spark, str(tmp_path)), batches, tmp_path)
+    assert_matches_sql(settled, statement("stream_view_conversion"), awkward_dir)
+
+
 def test_clusters_separate_retail_from_wholesale_and_follow_a_drift(spark, source, tmp_path):
     def lines(retail_price):
         return source("item_pedido", [(1, 1, "1", retail_price), (1, 2, "500", "2"), (1, 3, "x", "1")] * 20)
