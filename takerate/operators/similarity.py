@@ -5,7 +5,8 @@ dissimilar values rarely do. Only values with a common signature are compared.
 """
 
 from fractions import Fraction
-from itertools import combinations
+from functools import reduce
+from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +20,11 @@ LARGEST_PAIR_SIGNED_SET = 32
 
 TEXT_SEGMENTS = 6
 
-# With two edits: how much longer one text is, and how far the part between the edits has moved.
-TEXT_ALIGNMENTS = ((0, -1), (0, 0), (0, 1), (1, 0), (1, 1), (2, 1))
+# With two edits, by how much longer one text is: how far the part between the edits can have moved.
+TEXT_SHIFTS = [[-1, 0, 1], [0, 1], [1]]
+
+# A signature is crowded if it would form more than this many pairs for each text that has it.
+PAIRS_PER_TEXT = 16
 
 
 def _shared_tokens_by_rarity(sets: DataFrame) -> DataFrame:
@@ -100,46 +104,63 @@ def similar_sets(sets: DataFrame, max_distance: float) -> DataFrame:
     )
 
 
-def _text_signatures(texts: DataFrame, alignments: tuple[tuple[int, int], ...]) -> DataFrame:
-    def each_of(pairs: tuple[tuple[int, int], ...]) -> Column:
-        return F.explode(F.lit([list(pair) for pair in pairs]))
-
-    first, second = F.col("left_out")[0], F.col("left_out")[1]
-    growth, shift = F.col("alignment")[0], F.col("alignment")[1]
-    shorter_length = F.col("length") - growth
+def _signed_again(entries: DataFrame) -> DataFrame:
+    """Extend each ``signature`` by four of six segments of the ``rest``; the two left out become the new rest."""
+    alignments = F.when(F.col("is_shorter"), F.lit([0])).otherwise(F.get(F.lit(TEXT_SHIFTS), "growth"))
+    first, second, shift = F.col("left_out")[0], F.col("left_out")[1], F.col("shift")
+    growth = F.when(F.col("is_shorter"), 0).otherwise(F.col("growth"))
+    shorter_length = F.length("rest") - growth
 
-    def segments(start: Column, end: Column, moved: Column) -> Column:
-        start, end = (F.floor(segment * shorter_length / TEXT_SEGMENTS).cast("int") for segment in (start, end))
-        return F.col("text").substr(start + moved + 1, end - start)
+    def border(segment: Column, moved: Column | int) -> Column:
+        return F.floor(segment * shorter_length / TEXT_SEGMENTS).cast("int") + moved
 
-    kept = (
-        segments(F.lit(0), first, F.lit(0)),
-        segments(first + 1, second, shift),
-        segments(second + 1, F.lit(TEXT_SEGMENTS), growth),
-    )
+    borders = (F.lit(0), border(first, 0), border(first + 1, shift), border(second, shift), border(second + 1, growth))
+    parts = [F.col("rest").substr(start + 1, end - start) for start, end in pairwise((*borders, F.length("rest")))]
+    signature = F.xxhash64("signature", shorter_length, first, second, *parts[::2])
     return (
-        texts.select("text", F.length("text").alias("length"))
-        .withColumn("alignment", each_of(alignments))
-        .filter(shorter_length >= 0)
-        .withColumn("left_out", each_of(tuple(combinations(range(TEXT_SEGMENTS), 2))))
-        .select("text", F.xxhash64(shorter_length, first, second, *kept).alias("signature"))
+        entries.filter(shorter_length >= 0)
+        .withColumn("shift", F.explode(alignments))
+        .withColumn("left_out", F.explode(F.lit([list(pair) for pair in combinations(range(TEXT_SEGMENTS), 2)])))
+        .select("text", "is_shorter", "growth", signature.alias("signature"), F.concat(*parts[1::2]).alias("rest"))
     )
 
 
-def similar_texts(texts: DataFrame) -> DataFrame:
-    """All pairs ``text_a < text_b`` among distinct values of ``text`` at an edit ``distance`` of 1 or 2.
+def text_candidates(texts: DataFrame) -> DataFrame:
+    """Pairs of a ``shorter`` and a ``longer`` text, with repeats, among which are all within two edits.
 
     The shorter text is cut into six segments. Two edits touch at most two of them, so the other four
     recur in the longer text, hardly moved (after Li et al. 2011). Any text has 105 signatures, however
-    long it is, and each keeps two thirds of it, so a common word alone doesn't make texts meet.
+    long it is. Texts with a long part in common crowd some of these. They can differ only in the two
+    segments left out there, so those are signed in the same way, until no signature is crowded.
     """
-    shorter = _text_signatures(texts, ((0, 0),)).withColumnRenamed("text", "shorter")
-    longer = _text_signatures(texts, TEXT_ALIGNMENTS).withColumnRenamed("text", "longer")
+    roles = [(True, 0), *((False, growth) for growth in range(len(TEXT_SHIFTS)))]
+    listed = F.array(*(F.struct(F.lit(role).alias("is_shorter"), F.lit(growth).alias("growth")) for role, growth in roles))
+    entries = texts.select("text", F.inline(listed), F.lit(0).alias("signature"), F.col("text").alias("rest"))
+    n_shorter, n_longer = F.count_if("is_shorter"), F.count_if(~F.col("is_shorter"))
+    # Rests of two characters are hardly more than two edits apart anyway.
+    can_shrink = F.bool_or(F.col("is_shorter") & (F.length("rest") > 2))
+    is_crowded = can_shrink & (n_shorter / F.count("*") * n_longer > PAIRS_PER_TEXT)
+    calm = []
+    while True:
+        signed = _signed_again(entries)
+        crowded = materialize(signed.groupBy("signature").agg(is_crowded.alias("crowded")).filter("crowded"))
+        calm.append(signed.join(crowded, "signature", "left_anti"))
+        if crowded.isEmpty():
+            break
+        entries = materialize(signed.join(crowded, "signature", "left_semi").distinct())
+    signed = reduce(DataFrame.union, calm)
+    shorter = signed.filter("is_shorter").select(F.col("text").alias("shorter"), "signature")
+    longer = signed.filter(~F.col("is_shorter")).select(F.col("text").alias("longer"), "signature")
+    return tiled_join(shorter, longer, "signature").filter(F.col("shorter") != F.col("longer")).drop("signature")
+
+
+def similar_texts(texts: DataFrame) -> DataFrame:
+    """All pairs ``text_a < text_b`` among distinct values of ``text`` at an edit ``distance`` of 1 or 2."""
+    pair = ("shorter", "longer")
     return (
-        tiled_join(shorter, longer, "signature")
-        .filter(F.col("shorter") != F.col("longer"))
-        .select(F.least("shorter", "longer").alias("text_a"), F.greatest("shorter", "longer").alias("text_b"))
-        .distinct()
-        .select("*", computed_once(distance=F.levenshtein("text_a", "text_b", threshold=2)))
+        text_candidates(texts)
+        .select("*", computed_once(distance=F.levenshtein(*pair, threshold=2)))
         .filter(F.col("distance") > 0)
+        .select(F.least(*pair).alias("text_a"), F.greatest(*pair).alias("text_b"), "distance")
+        .distinct()
     )

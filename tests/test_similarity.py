@@ -2,9 +2,11 @@
 
 from itertools import combinations
 
+import duckdb
 import pytest
 
-from takerate.operators.similarity import similar_sets, similar_texts
+from takerate.operators import similarity
+from takerate.operators.similarity import similar_sets, similar_texts, text_candidates
 from takerate.plans.catalog.names import similar_partner_names
 from tests.support import assert_rows
 
@@ -30,7 +32,10 @@ def test_similar_sets_misses_no_pair_of_any_size(frame, rng, max_distance):
     assert_rows(found, [pair for pair in distances if pair[2] < max_distance])
 
 
-def test_similar_texts_misses_no_pair_wherever_the_edits_are(frame, rng):
+@pytest.mark.parametrize("pairs_per_text", [similarity.PAIRS_PER_TEXT, 1])
+def test_similar_texts_misses_no_pair_wherever_the_edits_are(frame, rng, monkeypatch, pairs_per_text):
+    monkeypatch.setattr(similarity, "PAIRS_PER_TEXT", pairs_per_text)
+
     def edited(text):
         for _ in range(rng.randint(0, 3)):
             place = rng.randint(0, len(text))
@@ -43,6 +48,19 @@ def test_similar_texts_misses_no_pair_wherever_the_edits_are(frame, rng):
     assert_rows(similar_texts(frame(zip(texts), "text string")), [pair for pair in pairs if pair[2] <= 2])
 
 
+def test_names_with_a_long_common_ending_do_not_all_meet(frame, rng):
+    names = sorted({"".join(rng.choices("abcdefghijklmnop", k=8)) + " comercio e servicos ltda" for _ in range(4000)})
+    half, whole = (frame(zip(part), "text string") for part in (names[::2], names))
+    assert text_candidates(half).count() < 20 * 2000 and text_candidates(whole).count() < 20 * 4000
+    all_pairs = """
+        SELECT a, b, levenshtein(a[:8], b[:8])::INT AS distance FROM unnest($1) AS one(a), unnest($1) AS other(b)
+        WHERE a < b AND distance <= 2
+    """
+    expected = duckdb.execute(all_pairs, [names]).fetchall()
+    assert expected
+    assert_rows(similar_texts(whole), expected)
+
+
 def test_partner_names_are_tidied_before_they_are_compared(spark, awkward_dir):
     stalls = [(f"banca {a}", f"banca {b}", 1, 1, 1) for a, b in combinations(range(20, 24), 2)]
     shops = [("loja azuis", "loja azul", 2, 1, 3), ("loja azul", "roja azul", 1, 3, 1)]
