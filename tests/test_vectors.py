@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from takerate.operators import inner_products, vectors
 from takerate.operators.inner_products import top_inner_products
 from takerate.operators.vectors import nearest_neighbours
 from takerate.plans.catalog.neighbours import embedding_neighbours
@@ -18,8 +19,8 @@ def assert_near_the_nearest(found, points):
 
 
 def test_neighbours_of_the_embeddings_are_nearly_the_nearest(spark, small_dir):
-    _, vectors = run_sql("SELECT embedding FROM embeddings ORDER BY vec_id", small_dir)
-    assert_near_the_nearest(rows_of(embedding_neighbours(spark, small_dir)), np.array(vectors)[:, 0])
+    _, rows = run_sql("SELECT embedding FROM embeddings ORDER BY vec_id", small_dir)
+    assert_near_the_nearest(rows_of(embedding_neighbours(spark, small_dir)), np.array(rows)[:, 0])
 
 
 def test_unusable_embeddings_are_nobodys_neighbour(spark, awkward_dir):
@@ -32,8 +33,48 @@ def test_neighbours_are_found_in_small_blocks_among_clusters_and_copies(frame):
     numbers = np.random.default_rng(1)
     points = numbers.normal(50, 3, (20, 16))[numbers.integers(20, size=900)] + numbers.normal(size=(900, 16))
     points[:300] = points[0]
-    vectors = frame(enumerate(points.tolist()), "id bigint, vector array<double>")
-    assert_near_the_nearest(rows_of(nearest_neighbours(vectors, 16, k=2, block_size=32)), points)
+    stored = frame(enumerate(points.tolist()), "id bigint, vector array<double>")
+    assert_near_the_nearest(rows_of(nearest_neighbours(stored, 16, k=2, block_size=32)), points)
+
+
+@pytest.mark.parametrize("true_dimensions", [8, 64])
+def test_many_vectors_find_their_neighbours_with_few_copies(frame, monkeypatch, true_dimensions):
+    numbers, search, n_copies = np.random.default_rng(1), vectors._search_groups, []
+
+    def counted(members, *others):
+        n_copies.append(members.count() / 20_000)
+        return search(members, *others)
+
+    monkeypatch.setattr(vectors, "_search_groups", counted)
+    basis = np.linalg.qr(numbers.normal(size=(64, true_dimensions))).Q
+    points = numbers.normal(size=(20_000, true_dimensions)) @ basis.T
+    found = nearest_neighbours(frame(enumerate(points.tolist()), "id bigint, vector array<double>"), 64, k=2).collect()
+    squares = (points**2).sum(axis=1)
+    nearest = np.sort(squares[:500, None] + squares - 2 * points[:500] @ points.T, axis=1)[:, 1:3] ** 0.5
+    assert len(found) == 40_000 and sum(n_copies) <= 15
+    assert np.mean([row.distance <= 1.15 * nearest[row.id, row.position - 1] for row in found if row.id < 500]) >= 0.9
+
+
+def test_equally_long_items_are_pruned_by_their_direction(frame, monkeypatch):
+    numbers, search, n_probes = np.random.default_rng(1), inner_products._best_in_blocks, []
+
+    def counted(queries, *others):
+        n_probes.append(queries.selectExpr("avg(size(blocks))").first()[0])
+        return search(queries, *others)
+
+    monkeypatch.setattr(inner_products, "_best_in_blocks", counted)
+    points = numbers.normal(size=(40, 16))[numbers.integers(40, size=4100)] + numbers.normal(0, 0.2, (4100, 16))
+    queries, items = np.split(points / np.linalg.norm(points, axis=1, keepdims=True), [100])
+    found = top_inner_products(
+        frame(enumerate(queries.tolist()), "query_id bigint, vector array<double>"),
+        frame(enumerate(items.tolist()), "item_id bigint, vector array<double>"),
+        frame([], "query_id bigint, item_id bigint"),
+        k=5,
+        block_size=64,
+    )
+    best = np.argsort(-queries @ items.T, axis=1)[:, :5]
+    assert_rows(found.drop("score"), [(query, index + 1, int(item)) for (query, index), item in np.ndenumerate(best)])
+    assert 64 * sum(n_probes) < len(items) / 10
 
 
 def test_top_inner_products_are_exact_even_if_nearly_everything_is_excluded(frame):
