@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from takerate.functions.dates import month_label, month_number
+from takerate.functions.dates import last_complete_month, month_label, month_number
 from takerate.functions.money import FINE_MONEY, MONEY, bonus, money_sum, or_zero, ratio
 from takerate.operators.running import running
 from takerate.plans.commission import flat_rate
@@ -86,9 +86,11 @@ def share_of_revenue(lines: DataFrame) -> DataFrame:
 def churn_by_share(shares: DataFrame, orders: DataFrame) -> DataFrame:
     """Partner months by the whole percent of revenue paid, and how often the next month had no sale.
 
-    The latest month has no next one yet, and a month without positive revenue has no meaningful share.
+    A month counts only once the orders reach the end of the next, and only with a positive revenue.
     """
-    selling, seen = materialize_measured(monthly_revenue(orders).drop("revenue"), latest=F.max("month_number"))
+    daily = orders.groupBy("id_parceiro", "partition").agg(money_sum("vr_total_pago").alias("vr_total_pago"))
+    daily, seen = materialize_measured(daily, latest=last_complete_month(F.max("partition")))
+    selling = monthly_revenue(daily).drop("revenue")
     percent = F.floor(F.col("payable") * 100 / F.col("revenue")).cast("bigint")
     n_lost = F.count_if(F.col("stayed").isNull())
     return (

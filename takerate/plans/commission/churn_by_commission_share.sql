@@ -7,5 +7,5 @@ SELECT CAST(floor(CAST(payable * 100 AS HUGEINT) * 100 / CAST(f.revenue * 100 AS
        count(*) AS n_partner_months, count(*) - count(p.revenue) AS n_lost,
        1 - count(p.revenue) / count(*) AS churn_rate
 FROM followed f LEFT JOIN partner_months p USING (id_parceiro, month_start)
-WHERE month_start <= (SELECT max(month_start) FROM partner_months)
+WHERE last_day(month_start) <= (SELECT max("partition") FROM orders_clean)
 GROUP BY ALL

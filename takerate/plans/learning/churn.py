@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from takerate.functions.dates import month_number, month_number_label
+from takerate.functions.dates import last_complete_month, month_number, month_number_label
 from takerate.functions.money import or_zero
 from takerate.plans.learning.common import Learned, fit_and_score, learned
 from takerate.plans.orders.cleaning import orders_clean
@@ -19,17 +19,20 @@ def _partner_months(orders: DataFrame) -> DataFrame:
         F.count("*").alias("n_sales"),
         F.sum("vr_total_pago").alias("revenue"),
         F.min(F.datediff(F.last_day(day), day)).alias("quiet_days"),
+        F.max(day).alias("last_day"),
     )
 
 
 def predict_churn(orders: DataFrame, seed: int = 0) -> Learned:
     """The chance that a month's seller sells nothing in the next, by a random forest on its history.
 
-    The forest learns from all but the last two months. The month before the latest is held out to measure
-    it. For the latest month ``churned`` is still unknown; those rows are the forecast.
+    Only months that the orders reach the end of count. The forest learns from all but the last two of them.
+    The month before the latest is held out to measure it. For the latest month ``churned`` is still unknown;
+    those rows are the forecast.
     """
-    months, seen = materialize_measured(_partner_months(orders), latest=F.max("month_number"))
+    months, seen = materialize_measured(_partner_months(orders), latest=last_complete_month(F.max("last_day")))
     month, latest = F.col("month_number"), F.lit(seen["latest"])
+    months = months.filter(month <= latest)
     # A partner has one row per month, so even the largest fits a window.
     history = Window.partitionBy("id_parceiro").orderBy(month)
     tenure = month - F.min(month).over(history) + 1
