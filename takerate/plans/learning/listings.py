@@ -5,10 +5,8 @@ Terms are hashed into a fixed number of features, so a model's size doesn't grow
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.regression import LinearRegression
-from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,13 +18,14 @@ from takerate.plans.orders.cleaning import distinct_items, typed_items
 from takerate.plans.orders.dimensions import category_rates, sell
 from takerate.queries import query
 from takerate.scratch import materialize_measured
+from takerate.session import concurrently
 from takerate.sources.tables import Tables, folder_tables
 
 N_FEATURES = 2**16
 SMOOTHING_CHOICES = (0.01, 0.1, 1.0)
 
-# With fewer training products, a validation split says nothing and might even be empty.
-MIN_PRODUCTS_TO_TUNE = 50
+# One training product in this many is used to choose among the settings.
+VALIDATION_EVERY = 4
 
 # A category or subcategory counts as this many terms, so the ridge penalty shrinks it less than a word.
 GROUP_EMPHASIS = 5
@@ -38,24 +37,27 @@ def _listings(tables: Tables) -> DataFrame:
     return listings.select("id_produto", "id_subcategoria", "id_categoria", terms(F.col("ds_produto")).alias("terms"))
 
 
-def _fit_category_model(training: DataFrame, n_training: int, seed: int) -> PipelineModel:
+def _fit_category_model(training: DataFrame, smoothing: float) -> PipelineModel:
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=N_FEATURES, binary=True)
     labels = StringIndexer(inputCol="id_categoria", outputCol="label").fit(training)
-    examples = labels.transform(hashing.transform(training)).select("id_produto", "features", "label")
-    bayes = NaiveBayes(smoothing=SMOOTHING_CHOICES[0])
-    if n_training < MIN_PRODUCTS_TO_TUNE:
-        best = bayes.fit(examples)
-    else:
-        tuning = TrainValidationSplit(
-            estimator=bayes,
-            estimatorParamMaps=ParamGridBuilder().addGrid(bayes.smoothing, SMOOTHING_CHOICES).build(),
-            evaluator=MulticlassClassificationEvaluator(metricName="accuracy"),
-            parallelism=len(SMOOTHING_CHOICES),
-            seed=seed,
-        )
-        best = tuning.fit(examples).bestModel
+    bayes = NaiveBayes(smoothing=smoothing).fit(labels.transform(hashing.transform(training)))
     names = IndexToString(inputCol="prediction", outputCol="predicted_categoria", labels=labels.labelsArray[0])
-    return PipelineModel([hashing, best, names])
+    return PipelineModel([hashing, bayes, names])
+
+
+def _best_smoothing(training: DataFrame, seed: int) -> float:
+    """The setting that gets most of a hashed fold right. If either fold is empty, all products serve as both."""
+    validates = F.pmod(F.xxhash64(F.lit(seed), "id_produto"), F.lit(VALIDATION_EVERY)) == 0
+    fitting, validation = training.filter(~validates), training.filter(validates)
+    if fitting.isEmpty() or validation.isEmpty():
+        fitting = validation = training
+
+    def n_right(smoothing: float) -> int:
+        predicted = _fit_category_model(fitting, smoothing).transform(validation)
+        return predicted.filter(F.col("predicted_categoria").cast("bigint") == F.col("id_categoria")).count()
+
+    scores = concurrently(training.sparkSession, n_right, SMOOTHING_CHOICES)
+    return SMOOTHING_CHOICES[scores.index(max(scores))]
 
 
 def classify_categories(tables: Tables, seed: int = 0) -> Learned:
@@ -63,8 +65,7 @@ def classify_categories(tables: Tables, seed: int = 0) -> Learned:
     listings = _listings(tables)
     is_training = F.col("id_categoria").isNotNull() & ~is_held_out("id_produto")
     training, others = in_fixed_order(listings.filter(is_training), "id_produto"), listings.filter(~is_training)
-    n_training = training.count()
-    model = _fit_category_model(training, n_training, seed) if n_training else None
+    model = None if training.isEmpty() else _fit_category_model(training, _best_smoothing(training, seed))
     predicted = model.transform(others) if model else others.withColumn("predicted_categoria", F.lit(None))
     rows, quality = materialize_measured(
         predicted.select("id_produto", "id_categoria", F.col("predicted_categoria").cast("bigint")),

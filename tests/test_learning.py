@@ -1,6 +1,5 @@
 """Models against held-out rows, planted structure and direct computation."""
 
-import math
 import random
 from collections import Counter
 from decimal import Decimal
@@ -9,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from takerate.operators.factorization import Feedback, implicit_factors
 from takerate.plans.learning import churn, customers, listings, partners, recommendations, representations
 from takerate.plans.learning.common import is_held_out
 from takerate.plans.orders.cleaning import orders_clean
@@ -86,6 +86,13 @@ def test_churn_is_foreseen_in_the_held_out_month(spark, medium_dir):
     assert [outcome_is_known for _, outcome_is_known in months] == [True, False]
 
 
+def test_an_unfinished_month_labels_nobody_as_lost(spark, small_dir):
+    orders = orders_clean(spark, small_dir)
+    cut, complete = (churn.predict_churn(orders.filter(f"partition <= '2024-{day}'")).rows for day in ("06-03", "05-31"))
+    assert rows_of(cut.groupBy("month").agg(F.count("churned") > 0)) == [("2024-04", True), ("2024-05", False)]
+    assert_rows(cut, rows_of(complete))
+
+
 @pytest.mark.parametrize("folder", ["awkward_dir", "medium_dir"])
 def test_return_times_are_fitted_at_the_maximum_of_the_likelihood(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
@@ -126,6 +133,15 @@ def test_categories_are_predicted_from_text_whatever_its_case_or_true_label(tabl
     assert rows_of(unmoved.drop("id_categoria")) == rows_of(result.rows.drop("id_categoria"))
 
 
+@pytest.mark.parametrize("n_products", [1, 12])
+def test_even_a_tiny_catalog_has_every_setting_tried(source, monkeypatch, n_products):
+    fit, tried = listings._fit_category_model, []
+    monkeypatch.setattr(listings, "_fit_category_model", lambda rows, choice: tried.append(choice) or fit(rows, choice))
+    produto = source("produto", [(10 * number, f"item {number % 2}", 1 + number % 2) for number in range(n_products)])
+    listings.classify_categories({"produto": produto, "subcategoria": source("subcategoria", DIMENSIONS["subcategoria"])})
+    assert sorted(tried[:-1]) == sorted(listings.SMOOTHING_CHOICES)
+
+
 def test_forgone_commission_is_charged_at_the_rate_of_the_predicted_category(spark, tmp_path):
     catalog = [(1, "mesa madeira", 1), (2, "cabo usb", 2), (3, "mesa redonda", None), (4, "cabo curto", 404)]
     unknown_branch = 404
@@ -148,17 +164,29 @@ def test_prices_are_predicted_better_than_by_the_mean_and_without_seeing_them(ta
     assert [unmoved[product] for product in ids] == pytest.approx(predicted)
 
 
-@pytest.mark.parametrize("block_size", [recommendations.PURCHASES_PER_BLOCK, 1_000])
-def test_recommendations_are_new_to_the_customer_and_beat_chance(medium_dir, tables, block_size):
+def test_factors_solve_their_least_squares_whether_or_not_hot_ids_are_cut_up(frame):
+    bought = np.random.default_rng(1).random((60, 12)) < 0.3
+    bought[:, 0] = bought[0] = True
+    pairs, settings = frame(np.argwhere(bought).tolist(), "customer bigint, product bigint"), Feedback(4, n_passes=2)
+    whole, cut = (
+        [np.array([vector for _, vector in sorted(side.collect())]) for side in implicit_factors(pairs, settings, 0, size)]
+        for size in (1000, 5)
+    )
+    assert np.vstack(cut) == pytest.approx(np.vstack(whole))
+    buyers, products = whole
+    errors = (1 + settings.confidence * bought) * (buyers @ products.T - bought)
+    assert np.abs(errors.T @ buyers + settings.penalty * bought.sum(axis=0)[:, None] * products).max() < 1e-8
+
+
+def test_recommendations_are_new_to_the_customer_and_beat_chance(medium_dir, tables):
     sql = "SELECT DISTINCT id_cliente, id_produto, id_pedido % 5 <> 0 FROM pedido JOIN item_pedido USING (id_pedido)"
     bought = [row for row in run_sql(sql, medium_dir)[1] if None not in row]
     training = {(customer, product) for customer, product, is_training in bought if is_training}
     buyers, products = map(set, zip(*training))
     held_out = {row[:2] for row in bought if row[0] in buyers and row[1] in products} - training
 
-    result = recommendations.recommend(recommendations.bought_pairs(tables), block_size=block_size)
-    n_buyers = Counter(product for _, product in training)
-    assert result.model.itemFactors.count() == sum(math.ceil(n / block_size) for n in n_buyers.values())
+    result = recommendations.recommend(recommendations.bought_pairs(tables))
+    assert [side.count() for side in result.model] == [len(buyers), len(products)]
     lists = set(rows_of(result.rows, "id_cliente", "id_produto"))
     assert not lists & training and Counter(customer for customer, _ in lists) == dict.fromkeys(buyers, 10)
     recall = len(lists & held_out) / len(held_out)
@@ -178,7 +206,7 @@ def test_principal_components_equal_those_from_numpy(spark, request, folder):
 
 
 def test_topics_keep_the_planted_themes_apart(themed_products):
-    rows = representations.topics(themed_products, k=6).rows.collect()
+    rows = representations.topics(themed_products, k=6, min_products=3).rows.collect()
     themed = [row for row in rows if row.id_produto < 900]
     assert all(row.leading_terms[0][0] == "xyz"[row.id_produto % 3] for row in themed)
     assert all(sum(row.topic_mix) == pytest.approx(1) for row in themed)
@@ -188,4 +216,13 @@ def test_topics_keep_the_planted_themes_apart(themed_products):
 
 def test_related_terms_come_from_the_same_theme(themed_products):
     rows = representations.related_terms(themed_products).rows.collect()
-    assert len(rows) == 36 * 5 and all(row.term[0] == row.related_term[0] and row.similarity > 0.5 for row in rows)
+    themed = [row for row in rows if row.term != "unheard"]
+    assert len(rows) == 37 * 5 and all(row.term[0] == row.related_term[0] and row.similarity > 0.5 for row in themed)
+
+
+def test_a_large_vocabulary_loses_no_product_and_no_term(source):
+    texts = [" ".join(f"t{number // 3 * 4 + place}" for place in range(4)) for number in range(30_000)]
+    produto = source("produto", [(number, text, 1) for number, text in enumerate(texts)])
+    fitted = representations.topics(produto)
+    assert fitted.model.terms.count() == 40_000 and fitted.rows.dropna().count() == 30_000
+    assert representations.related_terms(produto, k=1).rows.dropna().select("term").distinct().count() == 40_000
