@@ -50,7 +50,8 @@ def _hot_values(key: str, frames: Sequence[DataFrame]) -> DataFrame | None:
         .agg(F.array(*pieces).alias("_pieces"), (F.count("*") / fraction).alias("_size"))
         .filter(F.col("_size") >= hot_key_rows(spark))
     )
-    return None if hot.isEmpty() else materialize(hot.drop("_size"))
+    hot = materialize(hot.drop("_size"))
+    return None if hot.isEmpty() else hot
 
 
 def _tiled(rows: DataFrame, hot: DataFrame, key: str, side: int) -> DataFrame:
