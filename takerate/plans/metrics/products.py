@@ -1,5 +1,7 @@
 """Which products and categories sell, are bought again, and bring gold customers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,28 +18,43 @@ from takerate.scratch import materialize
 from takerate.sources.tables import Tables, folder_tables
 
 
-def product_repurchase_gaps(bought: DataFrame) -> DataFrame:
-    """Per product, its buyers and the days they let pass before buying it again."""
-    gaps = day_gaps(bought, ["id_produto", "id_cliente"], "day")
-    return gaps.groupBy("id_produto").agg(F.count_if(F.col("nth") == 0).alias("n_customers"), *gap_statistics())
+def product_repurchase_gaps(bought: DataFrame, by: Sequence[str] = ("id_produto",)) -> DataFrame:
+    """Per product, or finer ``by`` further columns, its buyers and the days they let pass before buying it again."""
+    gaps = day_gaps(bought, [*by, "id_cliente"], "day")
+    return gaps.groupBy(*by).agg(F.count_if(F.col("nth") == 0).alias("n_customers"), *gap_statistics())
 
 
-def gold_share_by_first_product(book: OrderBook, cliente: DataFrame) -> DataFrame:
-    """Per product, the first purchases from a partner that held it, and what came of the gold ones."""
+def _gold_share(book: OrderBook, attributed: DataFrame, cliente: DataFrame, by: Sequence[str]) -> DataFrame:
     relationships = current_orders(book.orders).groupBy(*RELATIONSHIP)
     acquisitions = relationships.agg(
         F.min(F.struct("dt_pedido", "id_pedido"))["id_pedido"].alias("id_pedido"),
         (F.max("partition") > F.min("partition")).alias("returned"),
     )
-    products = attribute_items(book).select(*ORDER_KEY, "id_produto").distinct()
     return (
         with_tier(acquisitions, gold_customers(cliente))
-        .join(products, list(ORDER_KEY))
-        .groupBy("id_produto")
+        .join(attributed.select(*ORDER_KEY, "id_produto").distinct(), list(ORDER_KEY))
+        .groupBy(*by)
         .agg(*gold_statistics(), F.count_if(F.col("is_gold") & F.col("returned")).alias("n_gold_returned"))
     )
 
 
+def gold_share_by_first_product(book: OrderBook, cliente: DataFrame) -> DataFrame:
+    """Per product, the first purchases from a partner that held it, and what came of the gold ones."""
+    return _gold_share(book, attribute_items(book), cliente, ["id_produto"])
+
+
+def catalog_report(book: OrderBook, cliente: DataFrame) -> DataFrame:
+    """Per partner and product that it sold, the gaps between purchases from it and the customers it won with it.
+
+    Purchases from other partners don't count. A product that won nobody has counts of 0 and no ``gold_share``.
+    """
+    listing = ["id_parceiro", "id_produto"]
+    day = F.col("partition").alias("day")
+    sold = materialize(attribute_items(book).select(*ORDER_KEY, "id_produto", "id_cliente", day))
+    report = product_repurchase_gaps(sold, listing).join(_gold_share(book, sold, cliente, listing), listing, "left")
+    return report.fillna(0, ["n_acquired", "n_gold", "n_gold_returned"])
+
+
 def _dated_items(work: KeyWork, orders: DataFrame, items: DataFrame) -> DataFrame:
     first_days = current_orders(orders).groupBy("id_pedido").agg(F.min("partition").alias("day"))
     return work.join(distinct_items(items), first_days)
@@ -91,3 +108,10 @@ def category_quarter_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_products_by_category(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """The best-selling products of each category, with their share of its revenue."""
     return best_sellers(read_items(spark, data_dir), folder_tables(spark, data_dir), top)
+
+
+@query
+def partner_catalog_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each partner, which of its products are bought from it again, how soon, and which win gold customers."""
+    tables = folder_tables(spark, data_dir)
+    return catalog_report(OrderBook.of(tables), tables["cliente"])
