@@ -9,6 +9,7 @@ import pytest
 from takerate.operators.hot_keys import HOT_KEY_SETTING
 from takerate.queries import all_queries
 from takerate.statements import has_statement, statement
+from tests.conftest import generated_tables
 from tests.support import assert_matches_sql
 
 QUERIES = all_queries()
@@ -26,6 +27,7 @@ SPLIT_HOT_KEYS = (
     "commission_restatement",
     "category_quarter_pivot",
     "product_repurchase_time",
+    "partner_catalog_report",
     "order_key_collisions",
     "bucketed_order_store",
     "copurchase_edges",
@@ -43,17 +45,17 @@ CASES = [
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, small_dir, awkward_dir, empty_dir):
+def comparisons(request, spark, awkward_dir, empty_dir):
     """Runs the selected cases side by side, since one small query leaves most cores idle."""
-    folders = {"generated": small_dir, "awkward": awkward_dir, "crowded": awkward_dir, "empty": empty_dir}
+    folders = {"awkward": awkward_dir, "crowded": awkward_dir, "empty": empty_dir}
 
     def compare(name, tables):
-        session = spark.newSession()
+        session, data_dir = spark.newSession(), folders.get(tables) or generated_tables("sf0.001")
         for key, value in CROWDED.items() if tables == "crowded" else ():
             session.conf.set(key, value)
-        result = QUERIES[name](session, folders[tables])
+        result = QUERIES[name](session, data_dir)
         if has_statement(name):
-            assert_matches_sql(result, statement(name), folders[tables])
+            assert_matches_sql(result, statement(name), data_dir)
         else:
             assert bool(result.collect()) == (tables != "empty")
 
