@@ -1,6 +1,7 @@
 """NumPy and Arrow helpers with which a task handles a batch of texts without a Python object per word."""
 
-from collections.abc import Callable, Iterator, Sequence
+from array import array
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -13,6 +14,9 @@ import xxhash
 GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
 MIX_STEPS = ((30, np.uint64(0xBF58476D1CE4E5B9)), (27, np.uint64(0x94D049BB133111EB)))
 
+# Cutting needs ten times the text's size in working memory, so this much text is cut at a time.
+CUT_BYTES = 2 << 20
+
 
 class Chunks(NamedTuple):
     """Texts cut into chunks. Text ``i`` is the ``vocabulary`` entries ``slots[bounds[i]:bounds[i + 1]]``."""
@@ -26,6 +30,12 @@ class Chunks(NamedTuple):
         data, offsets = raw_bytes(spellings.take(self.slots))
         return binary_array(data, offsets[self.bounds])
 
+    def portions(self, n_chunks: int = 1 << 18) -> Iterator[tuple[slice, "Chunks"]]:
+        """Consecutive runs of whole texts with about ``n_chunks`` chunks, and which texts each one holds."""
+        for start, end in pairwise([*run_starts(self.bounds[:-1] // n_chunks), len(self.bounds) - 1]):
+            bounds = self.bounds[start : end + 1]
+            yield slice(start, end), Chunks(self.vocabulary, self.slots[bounds[0] : bounds[-1]], bounds - bounds[0])
+
 
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where runs of these lengths begin if they lie end to end, and where the last one ends."""
@@ -39,7 +49,9 @@ def run_starts(ordered: np.ndarray) -> np.ndarray:
 
 def raw_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings or binary values end to end, and their offsets. Null counts as empty."""
-    values = values.cast(pa.large_binary()).fill_null(b"")
+    values = values.cast(pa.large_binary())
+    if values.null_count:
+        values = values.fill_null(b"")
     if isinstance(values, pa.ChunkedArray):
         values = values.combine_chunks()
     if not len(values):
@@ -55,6 +67,15 @@ def binary_array(items: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def number_lists(lists: Iterable[list[int]], number_type: np.dtype) -> pa.Array:
+    """The bytes of each list of numbers below 2**32. No two lists are held as Python objects at once."""
+    numbers, offsets = array("I"), array("q", [0])
+    for own in lists:
+        numbers.fromlist(own)
+        offsets.append(len(numbers))
+    return binary_array(np.array(numbers).astype(number_type), np.array(offsets))
+
+
 def python_values(values: pa.Array) -> list:
     """Strings or binary values as a list; several times faster than ``to_pylist``."""
     return values.to_numpy(zero_copy_only=False).tolist()
@@ -66,8 +87,7 @@ def portions(texts: pa.Array, n_bytes: int) -> Iterator[pa.Array]:
     return (texts[start:end] for start, end in pairwise([*starts, len(texts)]))
 
 
-def cut_texts(texts: pa.Array, cuts_before: Callable[[np.ndarray], np.ndarray]) -> Chunks:
-    """Cut texts before the UTF-8 bytes that ``cuts_before`` marks."""
+def _cut_portion(texts: pa.Array, cuts_before: Callable[[np.ndarray], np.ndarray]) -> Chunks:
     data, offsets = raw_bytes(texts)
     cuts = np.append(cuts_before(data), True)
     cuts[offsets] = True
@@ -77,6 +97,21 @@ def cut_texts(texts: pa.Array, cuts_before: Callable[[np.ndarray], np.ndarray])
     return Chunks(vocabulary, encoded.indices.to_numpy(), np.searchsorted(edges, offsets))
 
 
+def merge_chunks(parts: Sequence[Chunks]) -> Chunks:
+    """The texts of all parts in a row, over one vocabulary."""
+    if len(parts) == 1:
+        return parts[0]
+    merged = pa.chunked_array([part.vocabulary for part in parts]).dictionary_encode().combine_chunks()
+    new_slots = np.split(merged.indices.to_numpy(), offsets_of([len(part.vocabulary) for part in parts])[1:-1])
+    slots = np.concatenate([own[part.slots] for own, part in zip(new_slots, parts)])
+    return Chunks(merged.dictionary, slots, offsets_of(np.concatenate([np.diff(part.bounds) for part in parts])))
+
+
+def cut_texts(texts: pa.Array, cuts_before: Callable[[np.ndarray], np.ndarray]) -> Chunks:
+    """Cut texts before the UTF-8 bytes that ``cuts_before`` marks."""
+    return merge_chunks([_cut_portion(portion, cuts_before) for portion in [*portions(texts, CUT_BYTES)] or [texts]])
+
+
 def _word_starts(data: np.ndarray) -> np.ndarray:
     blank = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
     return np.roll(blank, 1) & ~blank

@@ -4,7 +4,8 @@ A row per word would make each shuffle many times the size of the corpus. A bloc
 text as its distinct chunks and a number per occurrence, so a frequent word leaves a block only once.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +13,9 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from takerate.llm.arrays import Chunks, binary_array, offsets_of, raw_bytes, run_starts
-from takerate.llm.frames import store, whole_text
+from takerate.llm.arrays import Chunks, binary_array, merge_chunks, offsets_of, raw_bytes, run_starts
+from takerate.llm.frames import whole_text
+from takerate.scratch import materialize_bucketed
 from takerate.session import shuffle_width
 
 BLOCK_SCHEMA = (
@@ -104,43 +106,48 @@ def store_blocks(docs: DataFrame, cut: Callable[[pa.Array], Chunks], block_bytes
     """Cut the texts and store them in numbered blocks of about ``block_bytes`` of text.
 
     Which documents share a block depends on how they arrive. Storing the blocks settles that for all later
-    steps and their retries.
+    steps and their retries. They are bucketed, so answers travel to the blocks and the blocks never move.
     """
 
-    def build(gathered: list[pa.RecordBatch]) -> pa.RecordBatch:
-        rows = pa.concat_batches(gathered)
-        gathered.clear()
-        return _block(rows["doc_id"], cut(rows["text"]))
-
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gathered: list[pa.RecordBatch] = []
-        for batch in batches:
-            if gathered and sum(part.nbytes for part in gathered) + batch.nbytes // 2 > block_bytes:
-                yield build(gathered)
-            gathered.append(batch)
-        if gathered:
-            yield build(gathered)
+        doc_ids, parts, n_bytes = [], [], 0
+        for batch in chain(batches, [None]):
+            if parts and (batch is None or n_bytes + batch.nbytes // 2 > block_bytes):
+                yield _block(pa.array(doc_ids, pa.int64()), merge_chunks(parts))
+                doc_ids, parts, n_bytes = [], [], 0
+                pa.default_memory_pool().release_unused()
+            if batch is not None:
+                doc_ids += batch["doc_id"].to_pylist()
+                parts.append(cut(batch["text"]))
+                n_bytes += batch.nbytes
 
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text().alias("text"))
-    return store(texts.mapInArrow(gather, BLOCK_SCHEMA).withColumn("block", F.monotonically_increasing_id()))
+    blocks = texts.mapInArrow(gather, BLOCK_SCHEMA).withColumn("block", F.monotonically_increasing_id())
+    return materialize_bucketed(blocks, "block")
 
 
-def map_blocks(blocks: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+def map_blocks(blocks: DataFrame, function: Callable[[pa.Table], Iterable[pa.Table]], schema: str) -> DataFrame:
     """Apply a function to each block, given as a table of one row."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                yield from function(pa.table(batch.slice(row, 1))).to_batches()
+                for result in function(pa.table(batch.slice(row, 1))):
+                    yield from result.to_batches()
+                pa.default_memory_pool().release_unused()
 
     return blocks.mapInArrow(apply, schema)
 
 
-def answer_blocks(
-    blocks: DataFrame, answers: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str
-) -> DataFrame:
-    """Apply a function to each block and the rows of ``answers`` that name it as their ``recipient``."""
-    return blocks.groupBy("block").cogroup(answers.groupBy("recipient")).applyInArrow(function, schema)
+def with_answers(blocks: DataFrame, answers: DataFrame) -> DataFrame:
+    """Give each block the list of its ``answers``, which together are no larger than what it asked."""
+    listed = answers.groupBy("block").agg(F.collect_list("answer").alias("answers"))
+    return blocks.join(listed, "block", "left").withColumn("answers", F.coalesce("answers", F.array()))
+
+
+def block_answers(block: pa.Table) -> pa.Array:
+    """The answers that a block was given."""
+    return block["answers"][0].values
 
 
 def total(rows: DataFrame, column: str) -> int:

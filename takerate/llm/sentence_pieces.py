@@ -7,20 +7,19 @@ slots that asked for them and are laid out by position. The commonest word trave
 """
 
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from takerate.llm.arrays import Chunks, binary_array, cut_texts, hash_strings, offsets_of, python_values, raw_bytes
+from takerate.llm.arrays import Chunks, cut_texts, hash_strings, number_lists, offsets_of, python_values, raw_bytes
 from takerate.llm.blocks import (
-    answer_blocks,
+    block_answers,
     block_chunks,
     block_doc_ids,
     block_vocabulary,
@@ -31,11 +30,12 @@ from takerate.llm.blocks import (
     store_blocks,
     total,
     unpack_strings,
+    with_answers,
 )
 from takerate.llm.frames import whole_text
 
 MARKER = "▁"
-BLOCK_BYTES = 20 << 20
+BLOCK_BYTES = 16 << 20
 BUCKET_WORDS = 1 << 19
 
 
@@ -60,17 +60,16 @@ def _marked_words(texts: pa.Array) -> Chunks:
 def _segment(model: SentencePieceProcessor, words: pa.Array, id_type: np.dtype) -> pa.Array:
     """The ids of each word as bytes. The model puts back the first marker, unless nothing else is left."""
     lone_marker = [model.piece_to_id(MARKER)]
-    ids = [model.encode(word[1:]) or lone_marker for word in python_values(words)]
-    return binary_array(np.fromiter(chain.from_iterable(ids), id_type), offsets_of([*map(len, ids)]))
+    return number_lists((model.encode(word[1:]) or lone_marker for word in python_values(words)), id_type)
 
 
 def _requests(blocks: DataFrame, n_buckets: int) -> DataFrame:
-    def ask(block: pa.Table) -> pa.Table:
+    def ask(block: pa.Table) -> Iterator[pa.Table]:
         words = block_vocabulary(block)
         order, buckets, offsets = deal(hash_strings(words) % n_buckets)
         parcels = [pack_strings(words.take(order[start:end]), order[start:end]) for start, end in pairwise(offsets)]
         senders = pa.repeat(block["block"][0], len(buckets))
-        return pa.table({"bucket": buckets, "block": senders, "words": pa.array(parcels, pa.binary())})
+        yield pa.table({"bucket": buckets, "block": senders, "words": pa.array(parcels, pa.binary())})
 
     return map_blocks(blocks.select("block", "vocabulary"), ask, "bucket bigint, block bigint, words binary")
 
@@ -82,22 +81,23 @@ def _answers(requests: DataFrame, model: Broadcast, id_type: np.dtype) -> DataFr
         ids = _segment(model.value, table.dictionary, id_type).take(table.indices)
         spans = pairwise(offsets_of([*map(len, slots)]))
         parcels = [pack_strings(ids[start:end], asked) for (start, end), asked in zip(spans, slots)]
-        return pa.table({"recipient": bucket["block"], "ids": parcels})
+        return pa.table({"block": bucket["block"], "answer": parcels})
 
-    return requests.groupBy("bucket").applyInArrow(answer, "recipient bigint, ids binary")
+    return requests.groupBy("bucket").applyInArrow(answer, "block bigint, answer binary")
 
 
 def _laid_out(blocks: DataFrame, answers: DataFrame, id_type: np.dtype) -> DataFrame:
-    def lay_out(block: pa.Table, parcels: pa.Table) -> pa.Table:
+    def lay_out(block: pa.Table) -> Iterator[pa.Table]:
         spellings = pa.array([], pa.large_binary())
-        if len(parcels):
-            ids, slots = zip(*map(unpack_strings, parcels["ids"].to_pylist()))
+        if parcels := block_answers(block).to_pylist():
+            ids, slots = zip(*map(unpack_strings, parcels))
             spellings = pa.concat_arrays(ids).take(np.argsort(np.concatenate(slots)))
-        data, offsets = raw_bytes(block_chunks(block, spellings).spell(spellings))
-        lists = pa.ListArray.from_arrays(offsets // id_type.itemsize, pc.cast(data.view(id_type), pa.int32()))
-        return pa.table({"doc_id": block_doc_ids(block), "ids": lists})
+        for rows, chunks in block_chunks(block, spellings).portions():
+            data, offsets = raw_bytes(chunks.spell(spellings))
+            lists = pa.ListArray.from_arrays(offsets // id_type.itemsize, data.view(id_type).astype(np.int32))
+            yield pa.table({"doc_id": block_doc_ids(block)[rows], "ids": lists})
 
-    return answer_blocks(blocks.drop("vocabulary"), answers, lay_out, "doc_id bigint, ids array<int>")
+    return map_blocks(with_answers(blocks.drop("vocabulary"), answers), lay_out, "doc_id bigint, ids array<int>")
 
 
 def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:

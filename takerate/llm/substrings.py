@@ -29,7 +29,7 @@ from takerate.llm.arrays import (
     window_hashes,
 )
 from takerate.llm.blocks import (
-    answer_blocks,
+    block_answers,
     block_chunks,
     block_doc_ids,
     block_vocabulary,
@@ -38,6 +38,7 @@ from takerate.llm.blocks import (
     map_blocks,
     store_blocks,
     total,
+    with_answers,
 )
 from takerate.llm.frames import store
 from takerate.scratch import release
@@ -50,7 +51,7 @@ PRUNING_OFFER = np.dtype([("key", "<u4")])
 DECIDING_OFFER = np.dtype([("key", "<u8"), ("doc_id", "<i8")])
 
 OFFER_SCHEMA = "bucket bigint, block bigint, offers binary"
-ANSWER_SCHEMA = "recipient bigint, repeats binary, n_repeats bigint"
+ANSWER_SCHEMA = "block bigint, answer binary, n_repeats bigint"
 RESULT_SCHEMA = "doc_id bigint, text string, n_words bigint, n_removed bigint"
 
 
@@ -74,9 +75,9 @@ class _Words:
         """The positions at which a window of ``length`` words fits into its document."""
         return np.flatnonzero(np.arange(len(self.hashes)) + length <= self._per_word(self.chunks.bounds[1:]))
 
-    def find(self, level: _Level, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    def find(self, level: _Level, answers: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The positions of the windows that a level's answers name, and the answer for each."""
-        repeats = raw_bytes(answers["repeats"])[0].view(level.offer)
+        repeats = raw_bytes(answers)[0].view(level.offer)
         starts = self.window_starts(level.length)
         keys = window_hashes(self.hashes, level.length)[starts].astype(level.offer["key"])
         found = pc.index_in(keys, pa.array(repeats["key"])).fill_null(-1).to_numpy()
@@ -115,20 +116,20 @@ def _offer(block: pa.Table, words: _Words, starts: np.ndarray, level: _Level, n_
 
 
 def _first_offers(blocks: DataFrame, level: _Level, n_buckets: int) -> DataFrame:
-    def offer_all(block: pa.Table) -> pa.Table:
+    def offer_all(block: pa.Table) -> Iterator[pa.Table]:
         words = _Words(block)
-        return _offer(block, words, words.window_starts(level.length), level, n_buckets)
+        yield _offer(block, words, words.window_starts(level.length), level, n_buckets)
 
     return map_blocks(blocks, offer_all, OFFER_SCHEMA)
 
 
 def _doubled_offers(blocks: DataFrame, answers: DataFrame, shorter: _Level, level: _Level, n_buckets: int) -> DataFrame:
-    def offer_extensions(block: pa.Table, repeats: pa.Table) -> pa.Table:
+    def offer_extensions(block: pa.Table) -> Iterator[pa.Table]:
         words = _Words(block)
-        starts = words.extend(words.find(shorter, repeats)[0], shorter.length, level.length)
-        return _offer(block, words, starts, level, n_buckets)
+        starts = words.extend(words.find(shorter, block_answers(block))[0], shorter.length, level.length)
+        yield _offer(block, words, starts, level, n_buckets)
 
-    return answer_blocks(blocks, answers, offer_extensions, OFFER_SCHEMA)
+    return map_blocks(with_answers(blocks, answers), offer_extensions, OFFER_SCHEMA)
 
 
 def _repeats(offers: DataFrame, level: _Level) -> DataFrame:
@@ -147,24 +148,24 @@ def _repeats(offers: DataFrame, level: _Level) -> DataFrame:
             repeated = counts[windows] > 1
         bounds = offsets_of(repeated)[offsets // level.offer.itemsize]
         parcels = binary_array(entries[repeated], bounds).cast(pa.binary())
-        answers = pa.table({"recipient": bucket["block"], "repeats": parcels, "n_repeats": np.diff(bounds)})
+        answers = pa.table({"block": bucket["block"], "answer": parcels, "n_repeats": np.diff(bounds)})
         return answers.filter(np.diff(bounds) > 0)
 
     return offers.groupBy("bucket").applyInArrow(answer, ANSWER_SCHEMA)
 
 
 def _without_repeats(blocks: DataFrame, answers: DataFrame, level: _Level) -> DataFrame:
-    def cut(block: pa.Table, repeats: pa.Table) -> pa.Table:
+    def cut(block: pa.Table) -> Iterator[pa.Table]:
         words = _Words(block)
         vocabulary, slots, bounds = words.chunks
-        starts, found = words.find(level, repeats)
+        starts, found = words.find(level, block_answers(block))
         starts = starts[found["doc_id"] < words.doc_ids[starts]]
         opened = np.zeros(len(slots) + 1, np.int32)
         opened[starts] += 1
         opened[starts + level.length] -= 1
         stays = np.cumsum(opened[:-1]) == 0
         kept = Chunks(vocabulary, slots[stays], offsets_of(stays)[bounds])
-        return pa.table(
+        yield pa.table(
             {
                 "doc_id": block_doc_ids(block),
                 "text": kept.spell(vocabulary).cast(pa.string()),
@@ -173,7 +174,7 @@ def _without_repeats(blocks: DataFrame, answers: DataFrame, level: _Level) -> Da
             }
         )
 
-    return answer_blocks(blocks, answers, cut, RESULT_SCHEMA)
+    return map_blocks(with_answers(blocks, answers), cut, RESULT_SCHEMA)
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 13, first_length: int = 4) -> DataFrame:
