@@ -13,7 +13,7 @@ ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 # A decimal character reference that is too long to be converted to a number.
 ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 # The ends of the elements in which there is no markup.
-RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE) for tag in ("script", "style", "textarea", "title")}
+RAW_TEXT_ENDS = {tag: re.compile(rf"(?i)</{tag}[\s/>]|\Z") for tag in ("script", "style", "textarea", "title")}
 
 # Elements that begin and end a line.
 BLOCK_TAGS = frozenset(
@@ -32,14 +32,15 @@ UNSEEN_TAGS = frozenset(
 FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 FURNITURE_WORDS = frozenset("comment comments disqus recommended related replies".split())
-# Words that usually mark furniture, but also name wrappers of whole pages, as in "with-sidebar".
+# Words that mark furniture, but as part of a name may also be on a wrapper of the page, as in "sidebar-left".
 LAYOUT_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs consent cookie cookies footer masthead menu "
     "modal nav navbar navigation newsletter notice pagination popup promo share sidebar social sponsor sponsored "
     "subscribe widget".split()
 )
-# Classes and ids that mark the article.
-ARTICLE_NAME = re.compile(r"(article|entry|main|post|story)[-_]?(body|content|text)|article")
+# Classes and ids that mark the article, and those that only describe it.
+ARTICLE_NAME = re.compile("(article|entry|post|story)[-_]?(body|content|text)|article")
+DESCRIBING_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
 # For an element whose end tag may be left out, the start tags that end it.
 ENDED_BY = {
     "p": BLOCK_TAGS - {"br"},
@@ -52,10 +53,12 @@ ENDED_BY = {
 }
 
 # Where a line stands. The later a zone comes here, the more it overrides the zone around it.
-UNMARKED, MAIN, ARTICLE, LAYOUT, FURNITURE = range(5)
+UNMARKED, MAIN, ARTICLE, LAYOUT, FURNITURE, UNSEEN = range(6)
 
 
 class Line(NamedTuple):
+    """A block's text and zone, whether it is running text, and whether most of it is links."""
+
     text: str
     zone: int
     is_prose: bool
@@ -73,11 +76,11 @@ class _Element(NamedTuple):
 def _own_zone(tag: str, attributes: dict[str, str], outer: int) -> int:
     role = attributes.get("role")
     hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
-    if tag in UNSEEN_TAGS or tag in FURNITURE_TAGS or role in FURNITURE_ROLES or hidden:
-        return FURNITURE
+    if tag in UNSEEN_TAGS or hidden:
+        return UNSEEN
     names = f"{attributes.get('class', '')} {attributes.get('id', '')}".lower().split()
-    words = {word for name in names for word in re.findall("[a-z]+", name)}
-    if words & FURNITURE_WORDS:
+    words = {word for name in names if not name.startswith(DESCRIBING_PREFIXES) for word in re.findall("[a-z]+", name)}
+    if tag in FURNITURE_TAGS or role in FURNITURE_ROLES or words & FURNITURE_WORDS or LAYOUT_WORDS.intersection(names):
         return FURNITURE
     if tag == "article" or role == "article" or any(map(ARTICLE_NAME.fullmatch, names)):
         return ARTICLE
@@ -130,7 +133,9 @@ class _LineReader:
     def end_line(self) -> None:
         if not self._parts:
             return
-        parts = [(data, element) for data, element in self._parts if element.zone < LAYOUT]
+        # Furniture within a line, such as a link for sharing it, isn't part of that line.
+        has_content = any(element.zone < LAYOUT and data.strip() for data, element in self._parts)
+        parts = [(data, element) for data, element in self._parts if element.zone < (LAYOUT if has_content else UNSEEN)]
         self._parts.clear()
         if text := " ".join("".join(data for data, _ in parts).split()):
             element = next(element for data, element in parts if data.strip())
@@ -139,7 +144,7 @@ class _LineReader:
 
 
 def read_lines(html: str) -> tuple[str, list[Line]]:
-    """A page's title, and the text of each block that its markup doesn't declare to be furniture.
+    """A page's title, and the visible text of each block.
 
     Character references are decoded, and white space within a block becomes single spaces. Classes inside
     ``pre`` and the ids of headings name code and chapters, so they declare nothing.

@@ -5,7 +5,8 @@ with the pages before and after it by the longest common subsequence of their li
 The order is cut into equal ranges whatever the host, so a huge site spreads over many tasks.
 
 Differencing can't see adverts that change from page to page, and it can't tell a template from a paragraph
-that two articles share. Where the markup settles either question, the markup is believed.
+that two articles share. Its outcome is therefore checked against the markup, which has the last word where it
+declares a block to be furniture or running text of the article.
 """
 
 from collections.abc import Sequence
@@ -22,14 +23,7 @@ from takerate.llm.arrays import python_values
 from takerate.llm.frames import whole_text
 from takerate.llm.html_lines import ARTICLE, read_lines
 
-PAGE_TYPE = pa.struct(
-    [
-        ("host", pa.string()),
-        ("title", pa.string()),
-        ("lines", pa.string()),
-        ("standings", pa.binary()),
-    ]
-)
+PAGE_TYPE = pa.struct({"host": pa.string(), "title": pa.string(), "lines": pa.string(), "standings": pa.binary()})
 RESULT_TYPE = pa.struct([("text", pa.string()), ("n_template_lines", pa.int64())])
 
 # What the markup alone says of a line: not part of the article, part of it unless shared, or surely part of it.
@@ -75,11 +69,11 @@ def shared_lines(lines: Sequence[str], other_lines: Sequence[str]) -> list[int]:
 
 def _parse(host: str, html: str) -> tuple[str, str, str, bytes]:
     title, lines = read_lines(html)
-    best_zone = max((line.zone for line in lines), default=None)
+    best_zone = max((line.zone for line in lines if line.zone <= ARTICLE), default=None)
     standings = bytearray()
     for line in lines:
         if line.zone == ARTICLE and line.is_prose:
-            standings.append(VOUCHED)
+            standings.append(DOUBTFUL if line.is_links else VOUCHED)
         else:
             standings.append(DOUBTFUL if line.zone == best_zone and not line.is_links else OUTSIDE)
     return host, title, "\n".join(line.text for line in lines), bytes(standings)
@@ -97,7 +91,7 @@ def _template_lines(page: _Page, neighbour: _Page | None) -> list[int]:
 
 def _main_text(page: _Page, *neighbours: _Page | None) -> tuple[str, int]:
     shared = {position for neighbour in neighbours for position in _template_lines(page, neighbour)}
-    template = {position for position in shared if page.standings[position] == DOUBTFUL}
+    template = {position for position in shared if page.standings[position] != VOUCHED}
     inside = (position for position, standing in enumerate(page.standings) if standing != OUTSIDE)
     return "\n".join(page.lines[position] for position in inside if position not in template), len(template)
 

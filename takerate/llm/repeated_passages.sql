@@ -4,7 +4,9 @@ WITH split AS MATERIALIZED (
 ), placed AS MATERIALIZED (
     SELECT n, doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
 ), passages AS (
-    SELECT *, string_agg(word, ' ') OVER (PARTITION BY n ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS passage
+    SELECT *,
+           string_agg(word, ' ') OVER (PARTITION BY n ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
+               AS passage
     FROM placed
 ), judged AS (
     SELECT n, place, word,
