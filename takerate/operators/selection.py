@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from takerate.scratch import materialize_measured
-from takerate.sources.files import exists, make_folder
+from takerate.sources.files import exists
 
 MAX_BANDS = 32
 
@@ -49,14 +49,15 @@ class KeySelection:
 def in_key_order(table: DataFrame, key: str, folder: str) -> DataFrame:
     """A copy of a stored table in ``folder``, sorted so that a band of keys lies in few files and pages.
 
-    The copy is made again only when the table's files have changed. A table without files is returned as it is.
+    A new copy is made only when the table's files have changed; earlier ones are left for the owner to remove.
+    A table without files is returned as it is.
     """
     spark = table.sparkSession
     if not (paths := table.inputFiles()):
         return table
     files = spark.read.format("binaryFile").load(paths)
     version = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
-    if not exists(spark, f"{folder}/_version_{version}"):
-        table.orderBy(key).write.mode("overwrite").parquet(folder)
-        make_folder(spark, f"{folder}/_version_{version}")
-    return spark.read.schema(table.schema).parquet(folder)
+    copy = f"{folder}/version_{version}"
+    if not exists(spark, f"{copy}/_SUCCESS"):
+        table.orderBy(key).write.mode("overwrite").parquet(copy)
+    return spark.read.schema(table.schema).parquet(copy)
