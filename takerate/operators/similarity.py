@@ -134,7 +134,7 @@ def text_candidates(texts: DataFrame) -> DataFrame:
     segments left out there, so those are signed in the same way, until no signature is crowded.
     """
     roles = [(True, 0), *((False, growth) for growth in range(len(TEXT_SHIFTS)))]
-    listed = F.array(*(F.struct(F.lit(role).alias("is_shorter"), F.lit(growth).alias("growth")) for role, growth in roles))
+    listed = F.array(*(F.struct(F.lit(role).alias("is_shorter"), F.lit(more).alias("growth")) for role, more in roles))
     entries = texts.select("text", F.inline(listed), F.lit(0).alias("signature"), F.col("text").alias("rest"))
     n_shorter, n_longer = F.count_if("is_shorter"), F.count_if(~F.col("is_shorter"))
     # Rests of two characters are hardly more than two edits apart anyway.

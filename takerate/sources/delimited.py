@@ -29,7 +29,8 @@ def dialect(delimiter: str = DELIMITER, multiline: bool = True) -> dict[str, str
 def _ends_in_quotes(line: Column, delimiter: str) -> Column:
     """Whether a line that begins a record ends inside a quoted field. A quote opens one only at a field's start."""
     separator, opened = rf"\Q{delimiter}\E", '"(?:[^"]++|"")*+'
-    return line.contains('"') & line.rlike(rf'(?s)\A(?:(?:{opened}"|(?!"))(?:(?!{separator}).)*+{separator})*+{opened}\z')
+    whole_field = f'(?:{opened}"|(?!"))(?:(?!{separator}).)*+{separator}'
+    return line.contains('"') & line.rlike(rf"(?s)\A(?:{whole_field})*+{opened}\z")
 
 
 def _line_ending(spark: SparkSession, path: str) -> str:
@@ -58,7 +59,7 @@ def _records(spark: SparkSession, path: str, delimiter: str, ending: str) -> Dat
     numbers = running(settled, by, order, sums={"record": begins_record}).select("line", "record")
 
     text = F.array_join(F.array_sort(F.collect_list(F.struct(*order, "value")))["value"], ending)
-    records = lines.join(numbers, "line").groupBy("file", "record").agg(F.regexp_replace(text, r"\r\z", "").alias("text"))
+    records = lines.join(numbers, "line").groupBy("file", "record").agg(F.rtrim(text, F.lit("\r")).alias("text"))
     records = materialize(records.filter(F.col("text") != ""))
     headers = records.groupBy("file").agg(F.min("record").alias("record"))
     return records.join(headers, ["file", "record"], "left_anti").select("text")

@@ -73,7 +73,9 @@ class Table:
         self.create(rows)
         self._arranged(rows).write.insertInto(self.name)
 
-    def replace(self, rows: DataFrame, shuffle: bool = True, check: Callable[[DataFrame], object] | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, shuffle: bool = True, check: Callable[[DataFrame], object] | None = None
+    ) -> None:
         """Make ``rows`` the whole table, even if its columns were different before.
 
         The rows are first stored beside the table, where ``check`` may refuse them by raising; a failure up to

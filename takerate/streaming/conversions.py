@@ -84,7 +84,8 @@ def first_purchases(events: DataFrame, within_seconds: int) -> DataFrame:
     """
     is_view = F.col("event_type") == "view"
     earliness = F.struct((-_microseconds()).alias("time"), F.bitwise_not("event_id").alias("id"), "event_id", "ts")
-    scanned = running(events, ["user_id"], [F.desc("ts"), is_view, "event_id"], maxima={"next": F.when(~is_view, earliness)})
+    backwards = [F.desc("ts"), is_view, "event_id"]
+    scanned = running(events, ["user_id"], backwards, maxima={"next": F.when(~is_view, earliness)})
     purchase = F.when(F.col("next.ts") <= plus_seconds(F.col("ts"), within_seconds), F.col("next"))
     return scanned.filter(is_view).select(
         "user_id",

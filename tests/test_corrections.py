@@ -99,7 +99,7 @@ def test_a_delivery_that_undoes_an_earlier_one_restores_the_report(spark, wareho
     assert rows_of(report.read()) == original
 
 
-def test_after_a_restatement_all_three_tables_equal_a_close_with_the_deliveries(spark, warehouse, awkward_dir, corrected):
+def test_a_restatement_leaves_all_tables_as_a_close_with_the_deliveries_would(spark, warehouse, awkward_dir, corrected):
     tables = folder_tables(spark, awkward_dir)
     for name in INPUT_TABLES:
         store_raw(warehouse, SourceFile(name), tables[name])

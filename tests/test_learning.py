@@ -88,7 +88,8 @@ def test_churn_is_foreseen_in_the_held_out_month(spark, medium_dir):
 
 def test_an_unfinished_month_labels_nobody_as_lost(spark, small_dir):
     orders = orders_clean(spark, small_dir)
-    cut, complete = (churn.predict_churn(orders.filter(f"partition <= '2024-{day}'")).rows for day in ("06-03", "05-31"))
+    last_days = ("2024-06-03", "2024-05-31")
+    cut, complete = (churn.predict_churn(orders.filter(f"partition <= '{day}'")).rows for day in last_days)
     assert rows_of(cut.groupBy("month").agg(F.count("churned") > 0)) == [("2024-04", True), ("2024-05", False)]
     assert_rows(cut, rows_of(complete))
 
@@ -138,7 +139,8 @@ def test_even_a_tiny_catalog_has_every_setting_tried(source, monkeypatch, n_prod
     fit, tried = listings._fit_category_model, []
     monkeypatch.setattr(listings, "_fit_category_model", lambda rows, choice: tried.append(choice) or fit(rows, choice))
     produto = source("produto", [(10 * number, f"item {number % 2}", 1 + number % 2) for number in range(n_products)])
-    listings.classify_categories({"produto": produto, "subcategoria": source("subcategoria", DIMENSIONS["subcategoria"])})
+    subcategoria = source("subcategoria", DIMENSIONS["subcategoria"])
+    listings.classify_categories({"produto": produto, "subcategoria": subcategoria})
     assert sorted(tried[:-1]) == sorted(listings.SMOOTHING_CHOICES)
 
 
@@ -169,8 +171,8 @@ def test_factors_solve_their_least_squares_whether_or_not_hot_ids_are_cut_up(fra
     bought[:, 0] = bought[0] = True
     pairs, settings = frame(np.argwhere(bought).tolist(), "customer bigint, product bigint"), Feedback(4, n_passes=2)
     whole, cut = (
-        [np.array([vector for _, vector in sorted(side.collect())]) for side in implicit_factors(pairs, settings, 0, size)]
-        for size in (1000, 5)
+        [np.array([row.vector for row in sorted(side.collect())]) for side in implicit_factors(pairs, settings, 0, n)]
+        for n in (1000, 5)
     )
     assert np.vstack(cut) == pytest.approx(np.vstack(whole))
     buyers, products = whole

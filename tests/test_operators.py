@@ -94,6 +94,7 @@ def test_a_loop_keeps_no_more_tables_after_more_iterations(spark, frame):
 
 def test_json_has_a_member_only_if_it_is_one_whole_object(frame):
     # Deliberately malformed for the test, but for the first two.
-    texts = ['{"k":5}', ' {"x":[1],"k":5}\n', '{"k":5}] {"x":1}', '{"k":5},{"k":6}]', '{"k":5} x', '[{"k":5}]', "", None]
+    texts = ['{"k":5}', ' {"x":[1],"k":5}\n', '{"k":5}] {"x":1}', '{"k":5},{"k":6}]', '{"k":5} x', '[{"k":5}]']
+    texts += ["", None]
     found = frame(enumerate(texts), "n int, text string").select("n", read_json_int(F.col("text"), "k"))
     assert_rows(found, [(number, 5 if number < 2 else None) for number in range(len(texts))])

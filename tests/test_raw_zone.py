@@ -85,8 +85,10 @@ def test_any_text_survives_a_delimited_file(spark, tmp_path, n_files, split_byte
 )
 def test_many_tasks_load_one_large_file_with_its_text_unchanged(spark, warehouse, tmp_path, ending, quoted):
     path, fields = tmp_path / "notes.csv", ['3" cable', quoted, "", " padded "]
-    path.write_bytes(ending.join(["id|note", *(f"{number}|{fields[number % 4]}" for number in range(2000)), ""]).encode())
-    with setting(spark, "spark.sql.files.maxPartitionBytes", "4k"), setting(spark, "spark.sql.adaptive.enabled", "false"):
+    lines = ["id|note", *(f"{number}|{fields[number % 4]}" for number in range(2000)), ""]
+    path.write_bytes(ending.join(lines).encode())
+    small_splits = setting(spark, "spark.sql.files.maxPartitionBytes", "4k")
+    with small_splits, setting(spark, "spark.sql.adaptive.enabled", "false"):
         load_file(warehouse, str(path), SourceFile("notes"))
     table = warehouse.raw("notes")
     assert len(data_files(table.path)) > 1 and table.read().count() == 2000
@@ -102,7 +104,8 @@ def test_a_load_by_day_replaces_only_the_days_that_the_file_holds(spark, warehou
 
     load_folder(warehouse, str(files), metadata())
     untouched = data_files(warehouse.raw("sales").path)
-    assert load("2021-02-01|a", "2021-02-01|a", "2021-02-02|b", "someday|c") == [(" 7 ",), ("a",), ("a",), ("b",), ("x",)]
+    first = load("2021-02-01|a", "2021-02-01|a", "2021-02-02|b", "someday|c")
+    assert first == [(" 7 ",), ("a",), ("a",), ("b",), ("x",)]
     assert load("2021-02-01|d") == load("2021-02-01|d") == [(" 7 ",), ("b",), ("d",), ("x",)]
     assert untouched < data_files(warehouse.raw("sales").path)
     assert rows_of(spark.read.parquet(f"{warehouse.location}/quarantine/sales")) == [("someday", "c")]

@@ -83,11 +83,13 @@ def test_a_change_log_reuses_the_folders_that_a_snapshot_has_superseded(spark, t
     expected = set()
     for batch in range(12):
         given, removed = ((), ()) if batch in (4, 6, 7) else ((100 - batch, batch), (batch - 2,))
-        log.upsert(spark.range(101).filter(F.col("id").isin(*given)), batch, spark.range(12).filter(F.col("id").isin(*removed)))
+        rows, keys = (spark.range(101).filter(F.col("id").isin(*ids)) for ids in (given, removed))
+        log.upsert(rows, batch, keys)
         expected = expected - set(removed) | set(given)
         assert {row.id for row in log.read().collect()} == expected
     assert len(list(tmp_path.glob("*/batch=*"))) <= 5
-    assert all(ids == sorted(ids) for ids in (pq.read_table(file)["id"].to_pylist() for file in tmp_path.rglob("*.parquet")))
+    stored = (pq.read_table(file)["id"].to_pylist() for file in tmp_path.rglob("*.parquet"))
+    assert all(ids == sorted(ids) for ids in stored)
 
 
 def test_a_key_removed_in_a_snapshot_batch_stays_removed(spark, tmp_path):

@@ -16,7 +16,7 @@ from tests.support import assert_rows
 @pytest.fixture
 def run(spark, tmp_path):
     """Runs a query by name on the usual dimensions and the given tables."""
-    return lambda name, tables, **options: all_queries()[name](spark, write_tables(tmp_path, DIMENSIONS | tables), **options)
+    return lambda name, tables: all_queries()[name](spark, write_tables(tmp_path, DIMENSIONS | tables))
 
 
 def amounts(text):
@@ -38,7 +38,10 @@ def baskets(*contents):
 
 def test_the_commission_share_is_lowered_by_the_bonus_and_undefined_without_revenue(run):
     tables = sales((DAY, 10, 1, 1, 150_000), (DAY, 10, 2, 1, 50_000), (DAY, 11, 1, 1, 50), (DAY, 11, 2, -1, 50))
-    expected = [(10, "2021-01", *amounts("200000 11000 10900"), 0.055, 0.0545), (11, "2021-01", *amounts("0 1 1"), None, None)]
+    expected = [
+        (10, "2021-01", *amounts("200000 11000 10900"), 0.055, 0.0545),
+        (11, "2021-01", *amounts("0 1 1"), None, None),
+    ]
     assert_rows(run("commission_share", tables), expected)
 
 
@@ -164,7 +167,8 @@ def test_a_purchase_gets_its_latest_view_and_the_errors_of_its_hour(run):
         return datetime(2021, 1, 5, hour)
 
     own = [(1, 5, "view"), (3, 8, "view"), (2, 8, "view"), (4, 10, "error"), (5, 11, "error"), (6, 12, "purchase")]
-    events = [(number, at(hour), 1, kind, 0.0, None) for number, hour, kind in [*own, (7, 12, "error"), (8, 13, "view")]]
+    own += [(7, 12, "error"), (8, 13, "view")]
+    events = [(number, at(hour), 1, kind, 0.0, None) for number, hour, kind in own]
     tables = {"events": [*events, (9, at(12), 2, "purchase", 0.0, None)]}
     assert_rows(run("purchase_last_view", tables), [(6, 1, at(12), 2, at(8), 2), (9, 2, at(12), None, None, 0)])
 
