@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from takerate.llm.arrays import offsets_of, python_values
 from takerate.llm.frames import one_row_for_each, over_texts, row_key, store, whole_text
 from takerate.llm.probminhash import band_keys, probability_jaccard, signatures, weighted_shingles
-from takerate.operators.graph import component_labels, follow_labels
+from takerate.operators.graph import component_labels, follow_labels, relabel_ends
 from takerate.operators.running import first_per_group
 from takerate.scratch import release
 
@@ -27,6 +27,9 @@ PORTION_BYTES = 1 << 18
 PORTION_DOCUMENTS = 256
 FIRST_PIVOTS = 8
 
+# Up to this many keys of 24 bytes are broadcast to fetch their texts. Beyond that, all texts are shuffled once.
+MAX_BROADCAST_KEYS = 1_000_000
+
 # A similarity of exactly the threshold must not be lost to rounding.
 ROUNDING = 1e-9
 
@@ -60,14 +63,25 @@ def _sketch(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _followers(nodes: DataFrame) -> DataFrame:
-    """Every ``bucket`` and ``id`` in it other than its ``leader``."""
+    """Each ``id`` with the ``buckets`` that it is in without leading them, and their distinct ``leaders``."""
     members = nodes.select("id", F.explode("bands").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("size"))
-    return store(members.join(buckets.filter("size > 1").drop("size"), "bucket").filter("id != leader"))
+    led = members.join(store(buckets.filter("size > 1").drop("size")).hint("merge"), "bucket").filter("id != leader")
+    lists = F.collect_list("bucket").alias("buckets"), F.collect_set("leader").alias("leaders")
+    return store(led.groupBy("id").agg(*lists))
+
+
+def _texts(docs: DataFrame, nodes: DataFrame, followers: DataFrame) -> DataFrame:
+    """The ``text`` of each ``id`` that shares a bucket."""
+    sharing = followers.select(F.explode(F.array_append("leaders", F.col("id"))).alias("id")).distinct()
+    wanted = store(nodes.join(sharing, "id").select("id", "row.key"))
+    keys = F.broadcast(wanted) if wanted.count() <= MAX_BROADCAST_KEYS else wanted
+    keyed_texts = docs.select(row_key().alias("key"), whole_text().alias("text"))
+    return store(keyed_texts.join(keys, "key").select("id", "text").dropDuplicates(["id"]))
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The pairs of nodes ``id`` and ``leader`` whose exact similarity reaches the threshold."""
+def _verified(followers: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """A link from each ``id`` to those of its ``leaders`` with which its exact similarity reaches the threshold."""
 
     @F.arrow_udf("double")
     def similarity(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -76,14 +90,16 @@ def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFra
         return pa.array([probability_jaccard(shingles[one], shingles[other]) for one, other in zip(left, right)])
 
     # The leader's text is joined last: adaptive execution splits a crowded leader's pairs, and they stay split.
-    both = pairs.join(texts, "id").join(texts.toDF("leader", "leader_text"), "leader")
-    return both.filter(similarity("text", "leader_text") >= likeness.threshold - ROUNDING).select(*pairs.columns)
+    pairs = followers.join(texts, "id").select(F.col("id").alias("src"), "text", F.explode("leaders").alias("dst"))
+    both = pairs.join(texts.toDF("dst", "leader_text"), "dst")
+    return both.filter(similarity("text", "leader_text") >= likeness.threshold - ROUNDING).select("src", "dst")
 
 
-def _mixed(members: DataFrame, group: str) -> DataFrame:
-    """The members of those groups that hold more than one ``label``."""
-    groups = members.groupBy(group).agg((F.min("label") != F.max("label")).alias("is_mixed"))
-    return members.join(groups.filter("is_mixed").select(group), group)
+def _unsettled(followers: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ``id`` and ``label`` of the followers in those buckets whose followers have several labels."""
+    members = followers.join(labels, "id").select("id", "label", F.explode("buckets").alias("bucket"))
+    buckets = members.groupBy("bucket").agg((F.min("label") != F.max("label")).alias("is_mixed"))
+    return store(members.join(store(buckets.filter("is_mixed")), "bucket").select("id", "label").distinct())
 
 
 def _rare_shingles(texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -119,9 +135,12 @@ def _max_excess(likeness: Likeness) -> float:
 
 def _contenders(entries: DataFrame, likeness: Likeness) -> DataFrame:
     """The entries that may have a partner of another class under their shingle."""
-    least = entries.groupBy("shingle").agg(F.min("excess").alias("least"))
-    near = entries.join(least, "shingle").filter(F.col("excess") + F.col("least") <= _max_excess(likeness))
-    return store(_mixed(near.drop("least"), "shingle"))
+    classes = entries.groupBy("shingle", "label").agg(F.min("excess").alias("excess"))
+    ranked = first_per_group(classes, ["shingle"], ["excess", "label"], 2)
+    best = ranked.groupBy("shingle").agg(F.array_sort(F.collect_list(F.struct("excess", "label"))).alias("best"))
+    rival = F.col("best")[(F.col("best")[0]["label"] == F.col("label")).cast("int")]
+    contested = entries.join(store(best.filter(F.size("best") == 2)), "shingle")
+    return store(contested.filter(F.col("excess") + rival["excess"] <= _max_excess(likeness)).drop("best"))
 
 
 def _link_classes(labels: DataFrame, texts: DataFrame, unsettled: DataFrame, likeness: Likeness) -> DataFrame:
@@ -136,12 +155,13 @@ def _link_classes(labels: DataFrame, texts: DataFrame, unsettled: DataFrame, lik
         sized = entries.join(entries.groupBy("shingle", "label").count(), ["shingle", "label"])
         first = first_per_group(sized, ["shingle"], ["count", "excess", "id"], n_pivots)
         pivots = store(first.select("shingle", "id", "label", "excess"))
-        pairs = (
-            entries.join(pivots.toDF("shingle", "leader", "dst", "leader_excess"), "shingle")
-            .filter((F.col("label") != F.col("dst")) & (F.expr("excess + leader_excess") <= _max_excess(likeness)))
-            .select("id", "leader", F.col("label").alias("src"), "dst")
+        followers = (
+            entries.join(pivots.toDF("shingle", "leader", "leader_label", "leader_excess"), "shingle")
+            .filter(F.expr("label != leader_label") & (F.expr("excess + leader_excess") <= _max_excess(likeness)))
+            .groupBy("id", F.pmod(F.hash("leader"), F.lit(n_pivots // FIRST_PIVOTS)))
+            .agg(F.collect_set("leader").alias("leaders"))
         )
-        merged = store(component_labels(_verified(pairs.distinct(), texts, likeness)))
+        merged = store(component_labels(relabel_ends(_verified(followers, texts, likeness), labels).distinct()))
         labels = store(follow_labels(labels, merged))
         entries = _contenders(follow_labels(entries.join(pivots, ["shingle", "id"], "left_anti"), merged), likeness)
         n_pivots *= 4
@@ -156,19 +176,13 @@ def _classes(docs: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFrame]
     )
     nodes = store(distinct.withColumn("id", F.col("row.number")))
     followers = _followers(nodes)
-    pairs = store(followers.select("id", "leader").distinct())
-
-    paired = nodes.join(pairs.select(F.explode(F.array("id", "leader")).alias("id")).distinct(), "id")
-    keyed_texts = docs.select(row_key().alias("key"), whole_text().alias("text"))
-    wanted = store(paired.select("id", "row.key"))
-    texts = store(keyed_texts.join(wanted, "key").select("id", "text").dropDuplicates(["id"]))
-
-    links = _verified(pairs, texts, likeness).select(F.col("id").alias("src"), F.col("leader").alias("dst"))
-    labels = store(follow_labels(wanted.select("id", F.col("id").alias("label")), component_labels(links)))
-    unsettled = store(_mixed(followers.join(labels, "id"), "bucket").select("id", "label").distinct())
+    texts = _texts(docs, nodes, followers)
+    linked = component_labels(_verified(followers, texts, likeness))
+    labels = store(follow_labels(texts.select("id", F.col("id").alias("label")), linked))
+    unsettled = _unsettled(followers, labels)
     if not unsettled.isEmpty():
         labels = _link_classes(labels, texts, unsettled, likeness)
-    release(followers, pairs, wanted, texts, unsettled)
+    release(followers, texts, unsettled)
     labelled = nodes.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
     return rows.select("row", "digest"), labelled.select("digest", "row", "n_rows", "label")
 
