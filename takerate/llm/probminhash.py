@@ -9,16 +9,21 @@ from takerate.llm.arrays import GOLDEN_GAMMA, hash_bytes, mix, window_hashes
 
 
 class Shingles(NamedTuple):
-    """A text's distinct shingles as ascending hashes, and how often each occurs."""
+    """A text's distinct shingles as ascending hashes, and their weights."""
 
     hashes: np.ndarray
     weights: np.ndarray
 
 
 def weighted_shingles(text: str, n_words: int) -> Shingles:
-    """The runs of ``n_words`` words in a text. A shorter text, even an empty one, is a single shingle."""
+    """The runs of ``n_words`` words in a text. A shorter text, even an empty one, is a single shingle.
+
+    As in BM25, a weight rises from 1 towards 2 with the count, so a line repeated all over a text can't
+    outweigh the rest of it.
+    """
     words = hash_bytes(text.encode().split())
-    return Shingles(*np.unique(window_hashes(words, min(n_words, len(words))), return_counts=True))
+    hashes, counts = np.unique(window_hashes(words, min(n_words, len(words))), return_counts=True)
+    return Shingles(hashes, 2 * counts / (counts + 1))
 
 
 def probability_jaccard(one: Shingles, other: Shingles) -> float:
