@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from takerate.operators.graph import both_directions, follow_labels, relabel_ends
-from takerate.scratch import materialize, materialize_measured
+from takerate.scratch import materialize, materialize_measured, measure, release, supersede
 
 # The share of vertices that may move at once. If all did, neighbours would swap places for ever.
 MOVING_PERCENT = 70
@@ -33,7 +33,7 @@ def _sweep(links: DataFrame, state: DataFrame, total_weight: float, lot: int) ->
     gain = F.col("pull") - share * (F.col("volume") - F.when(is_own, F.col("strength")).otherwise(0))
     best = F.max(F.struct(gain, is_own, "option"))["option"]
     may_move = F.pmod(F.xxhash64(F.lit(lot), "id"), 100) < MOVING_PERCENT
-    return (
+    moves = (
         options.join(volumes, "option")
         .join(state, "id")
         .groupBy("id", "strength", "label")
@@ -43,6 +43,7 @@ def _sweep(links: DataFrame, state: DataFrame, total_weight: float, lot: int) ->
             (F.sum(F.when(is_own, F.col("inside") - share * F.col("volume"))) / total_weight).alias("modularity"),
         )
     )
+    return supersede(volumes, moves)
 
 
 def _gains(before: float, after: float, min_gain: float) -> bool:
@@ -51,20 +52,22 @@ def _gains(before: float, after: float, min_gain: float) -> bool:
 
 def _move_vertices(links: DataFrame, total_weight: float, min_gain: float, seed: int) -> Communities:
     strengths = links.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("strength"))
-    state = materialize(strengths.withColumn("label", F.col("id")))
-    best, stalls = Communities(state, -1.0), 0
+    stored = best = materialize(strengths.withColumn("next_label", F.col("id")))
+    modularity, stalls = -1.0, 0
     for sweep in count():
-        swept, seen = materialize_measured(
-            _sweep(links, state, total_weight, seed + sweep),
-            modularity=F.sum("modularity"),
-            n_restless=F.count_if("restless"),
-        )
-        stalls = 0 if _gains(best.modularity, seen["modularity"], min_gain) else stalls + 1
-        if seen["modularity"] > best.modularity:
-            best = Communities(state.select("id", "label"), seen["modularity"])
+        state = stored.select("id", "strength", F.col("next_label").alias("label"))
+        swept = _sweep(links, state, total_weight, seed + sweep)
+        seen = measure(swept, modularity=F.sum("modularity"), n_restless=F.count_if("restless"))
+        stalls = 0 if _gains(modularity, seen["modularity"], min_gain) else stalls + 1
+        outdone = stored
+        if seen["modularity"] > modularity:
+            outdone, best, modularity = best, stored, seen["modularity"]
+        if outdone is not best:
+            release(outdone)
         if not seen["n_restless"] or stalls == 2:
-            return best
-        state = swept.select("id", "strength", F.col("next_label").alias("label"))
+            release(swept)
+            return Communities(best.select("id", F.col("next_label").alias("label")), modularity)
+        stored = swept
 
 
 def louvain(edges: DataFrame, vertices: DataFrame, min_gain: float = 0.02, seed: int = 0) -> Communities:
@@ -87,4 +90,4 @@ def louvain(edges: DataFrame, vertices: DataFrame, min_gain: float = 0.02, seed:
         if not gained:
             return found
         merged = relabel_ends(links, level.labels).groupBy("src", "dst")
-        links = materialize(merged.agg(F.sum("weight").alias("weight")))
+        links = supersede(links, merged.agg(F.sum("weight").alias("weight")))
