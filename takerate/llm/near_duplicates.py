@@ -6,30 +6,37 @@ No bucket's pairs are ever listed, yet no link within a bucket is lost:
 2. Each node is verified against the leader of each of its buckets. That is linear work, and it ties even a
    huge group of near copies into one class.
 3. Where a bucket's other members still belong to several classes, an exact prefix filter looks for links
-   between those classes. Documents that merely share boilerplate drop out there without being compared.
+   between those classes. Documents that merely share boilerplate drop out there without meeting, and the
+   members of a large class never meet each other.
 """
 
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from takerate.llm.arrays import offsets_of, python_values
 from takerate.llm.frames import one_row_for_each, over_texts, row_key, store, whole_text
-from takerate.llm.probminhash import band_keys, probability_jaccard, signatures, weighted_shingles
+from takerate.llm.probminhash import band_keys, parity_bits, probability_jaccard, signatures, weighted_shingles
 from takerate.operators.graph import component_labels, follow_labels, relabel_ends
-from takerate.operators.running import first_per_group
+from takerate.operators.hot_keys import tiled_join
 from takerate.scratch import release
 
 PORTION_BYTES = 1 << 18
 PORTION_DOCUMENTS = 256
-FIRST_PIVOTS = 8
+PARITY_WORDS = 32
 
 # Up to this many keys of 24 bytes are broadcast to fetch their texts. Beyond that, all texts are shuffled once.
 MAX_BROADCAST_KEYS = 1_000_000
 
+PROFILE_SCHEMA = (
+    "shares array<struct<shingle: bigint, share: double>>, "
+    "outline struct<size: bigint, weight: double, parity: array<bigint>>"
+)
+
 # A similarity of exactly the threshold must not be lost to rounding.
 ROUNDING = 1e-9
 
@@ -102,70 +109,71 @@ def _unsettled(followers: DataFrame, labels: DataFrame) -> DataFrame:
     return store(members.join(store(buckets.filter("is_mixed")), "bucket").select("id", "label").distinct())
 
 
-def _rare_shingles(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """For labelled texts, each ``shingle`` that can be the rarest one shared with a near duplicate in another class.
-
-    If a text has the share ``reach`` of its weight in this shingle and commoner ones, its ``excess`` is
-    1 / reach - 1. The similarity of two such texts is at most 1 / (1 + the sum of their excesses).
-    """
+def _profiles(texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """For labelled texts, each shingle's share of the weight, and an ``outline`` that bounds how two texts differ."""
 
-    def shares(batch: pa.Array) -> pa.Array:
+    def describe(batch: pa.Array) -> pa.Array:
         documents = [weighted_shingles(text, likeness.shingle_words) for text in python_values(batch)]
-        hashes = pa.concat_arrays([pa.array(hashes.view("int64")) for hashes, _ in documents])
-        weights = pa.concat_arrays([pa.array(weights / weights.sum()) for _, weights in documents])
-        entries = pa.StructArray.from_arrays([hashes, weights], ["shingle", "share"])
-        return pa.ListArray.from_arrays(offsets_of([len(document.hashes) for document in documents]), entries)
+        sizes, totals = [len(own.hashes) for own in documents], [own.weights.sum() for own in documents]
+        hashes, weights = map(np.concatenate, zip(*documents))
+        shares = pa.record_batch({"shingle": hashes.view(np.int64), "share": weights / np.repeat(totals, sizes)})
+        parities = [parity_bits(own, PARITY_WORDS) for own in documents]
+        outlines = pa.record_batch({"size": sizes, "weight": totals, "parity": parities}).to_struct_array()
+        listed = pa.ListArray.from_arrays(offsets_of(sizes), shares.to_struct_array())
+        return pa.StructArray.from_arrays([listed, outlines], ["shares", "outline"])
 
-    listed = over_texts(shares, "array<struct<shingle: bigint, share: double>>", F.col("text"), PORTION_BYTES)
-    entries = store(texts.withColumn("listed", listed).select("id", "label", F.inline("listed")))
-    counts = entries.groupBy("shingle").agg(
-        F.count("*").alias("n_texts"), (F.min("label") != F.max("label")).alias("is_mixed")
-    )
-    commoner = Window.partitionBy("id").orderBy(F.desc("n_texts"), "shingle").rowsBetween(Window.unboundedPreceding, 0)
-    excess = (1 / F.sum("share").over(commoner) - 1).alias("excess")
-    ranked = entries.join(counts.filter("is_mixed"), "shingle").select("shingle", "id", "label", excess)
-    rare = store(ranked.filter(F.col("excess") <= _max_excess(likeness)))
-    release(entries)
-    return rare
+    profile = over_texts(describe, PROFILE_SCHEMA, F.col("text"), PORTION_BYTES).alias("profile")
+    return store(texts.select("id", "label", profile).select("id", "label", "profile.*"))
 
 
 def _max_excess(likeness: Likeness) -> float:
     return 1 / (likeness.threshold - 2 * ROUNDING) - 1
 
 
-def _contenders(entries: DataFrame, likeness: Likeness) -> DataFrame:
-    """The entries that may have a partner of another class under their shingle."""
-    classes = entries.groupBy("shingle", "label").agg(F.min("excess").alias("excess"))
-    ranked = first_per_group(classes, ["shingle"], ["excess", "label"], 2)
-    best = ranked.groupBy("shingle").agg(F.array_sort(F.collect_list(F.struct("excess", "label"))).alias("best"))
-    rival = F.col("best")[(F.col("best")[0]["label"] == F.col("label")).cast("int")]
-    contested = entries.join(store(best.filter(F.size("best") == 2)), "shingle")
-    return store(contested.filter(F.col("excess") + rival["excess"] <= _max_excess(likeness)).drop("best"))
+def _rare_shingles(profiles: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each ``shingle`` of a text that can be the rarest one shared with a near duplicate in another class.
 
+    A text's ``excess`` is the weight that the other text lacks over the weight that it has too, and the two
+    texts' similarity is at most 1 / (1 + the sum of their excesses). If this shingle is the rarest shared
+    one, the other text lacks all rarer ones.
+    """
+    entries = profiles.select("id", "label", F.inline("shares"))
+    counts = entries.groupBy("shingle").agg(
+        F.count("*").alias("n_texts"), (F.min("label") != F.max("label")).alias("is_mixed")
+    )
+    commoner = Window.partitionBy("id").orderBy(F.desc("n_texts"), "shingle").rowsBetween(Window.unboundedPreceding, 0)
+    excess = (1 / F.sum("share").over(commoner) - 1).alias("excess")
+    ranked = entries.join(store(counts.filter("is_mixed")), "shingle").select("shingle", "id", "label", excess)
+    return store(ranked.filter(F.col("excess") <= _max_excess(likeness)))
 
-def _link_classes(labels: DataFrame, texts: DataFrame, unsettled: DataFrame, likeness: Likeness) -> DataFrame:
-    """Merge all classes between whose ``unsettled`` nodes there is a link.
 
-    Under each shingle a few pivots, from the smallest classes, are verified against the entries of the other
-    classes and then leave. Merged classes need no more comparing, and the pivots grow fourfold each time.
-    """
-    entries = _contenders(_rare_shingles(texts.join(unsettled, "id"), likeness), likeness)
-    n_pivots = FIRST_PIVOTS
-    while not entries.isEmpty():
-        sized = entries.join(entries.groupBy("shingle", "label").count(), ["shingle", "label"])
-        first = first_per_group(sized, ["shingle"], ["count", "excess", "id"], n_pivots)
-        pivots = store(first.select("shingle", "id", "label", "excess"))
-        followers = (
-            entries.join(pivots.toDF("shingle", "leader", "leader_label", "leader_excess"), "shingle")
-            .filter(F.expr("label != leader_label") & (F.expr("excess + leader_excess") <= _max_excess(likeness)))
-            .groupBy("id", F.pmod(F.hash("leader"), F.lit(n_pivots // FIRST_PIVOTS)))
-            .agg(F.collect_set("leader").alias("leaders"))
-        )
-        merged = store(component_labels(relabel_ends(_verified(followers, texts, likeness), labels).distinct()))
-        labels = store(follow_labels(labels, merged))
-        entries = _contenders(follow_labels(entries.join(pivots, ["shingle", "id"], "left_anti"), merged), likeness)
-        n_pivots *= 4
-    return labels
+def _least_excess(one: Column, other: Column) -> Column:
+    """A lower bound on the sum of two texts' excesses, from their outlines. No shingle weighs less than 1."""
+    n_differing = sum(F.bit_count(one.parity[word].bitwiseXOR(other.parity[word])) for word in range(PARITY_WORDS))
+    surplus = one["size"] - other["size"]
+    unshared = ((one, (n_differing + surplus) / 2), (other, (n_differing - surplus) / 2))
+    return sum(count / F.greatest(own.weight - count, F.lit(ROUNDING)) for own, count in unshared)
+
+
+def _pairs_across_classes(profiles: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each ``id`` with, one at a time, the ``leaders`` in other classes that no exact bound rules out."""
+    limit, entries = _max_excess(likeness), _rare_shingles(profiles, likeness)
+    classes = entries.groupBy("shingle", "label").agg(F.count("*").alias("size"), F.min("excess").alias("least"))
+    shingles = classes.groupBy("shingle").agg(
+        F.max_by("label", "size").alias("largest"), F.min("least").alias("least"), F.count("*").alias("n_classes")
+    )
+    near = entries.join(store(shingles.filter("n_classes > 1")), "shingle").filter(F.expr("excess + least") <= limit)
+    entry, is_outsider = F.struct("id", "label", "excess", "outline"), F.expr("label != largest AS is_outsider")
+    outlined = near.join(profiles.select("id", "outline"), "id")
+    contenders = store(outlined.select("shingle", entry.alias("one"), is_outsider))
+    outsiders = contenders.filter("is_outsider").select("shingle", F.col("one").alias("other"))
+    return (
+        tiled_join(contenders, outsiders, "shingle")
+        .filter(F.expr("one.label != other.label") & (F.expr("one.excess + other.excess") <= limit))
+        .filter(_least_excess(F.col("one.outline"), F.col("other.outline")) <= limit)
+        .select(F.greatest("one.id", "other.id").alias("id"), F.array(F.least("one.id", "other.id")).alias("leaders"))
+        .distinct()
+    )
 
 
 def _classes(docs: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFrame]:
@@ -181,7 +189,9 @@ def _classes(docs: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFrame]
     labels = store(follow_labels(texts.select("id", F.col("id").alias("label")), linked))
     unsettled = _unsettled(followers, labels)
     if not unsettled.isEmpty():
-        labels = _link_classes(labels, texts, unsettled, likeness)
+        pairs = store(_pairs_across_classes(_profiles(texts.join(unsettled, "id"), likeness), likeness))
+        merged = component_labels(relabel_ends(_verified(pairs, texts, likeness), labels))
+        labels = store(follow_labels(labels, merged))
     release(followers, texts, unsettled)
     labelled = nodes.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
     return rows.select("row", "digest"), labelled.select("digest", "row", "n_rows", "label")

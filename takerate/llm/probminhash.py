@@ -40,6 +40,12 @@ def probability_jaccard(one: Shingles, other: Shingles) -> float:
     return float(np.sum(1 / (x_onwards / x + y_before / y)))
 
 
+def parity_bits(shingles: Shingles, n_words: int) -> np.ndarray:
+    """64-bit words in which each shingle flips one bit. Two texts differ in at least as many shingles as bits."""
+    counts = np.bincount((shingles.hashes % (64 * n_words)).astype(np.intp), minlength=64 * n_words)
+    return np.packbits(counts % 2).view(np.int64)
+
+
 def signatures(documents: Sequence[Shingles], n_registers: int) -> np.ndarray:
     """For each document and register, the hash of the shingle that arrives there first.
 
