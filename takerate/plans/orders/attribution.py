@@ -112,7 +112,7 @@ def probe_order(tables: Tables, order_id: int | None) -> DataFrame:
     items = distinct_items(typed_items(tables["item_pedido"].filter(wanted)))
     shared = payments.join(payments.groupBy("id_pedido").count().filter(F.col("count") > 1), "id_pedido", "left_semi")
     priced = items.drop("id_pedido").withColumnRenamed("line_total", "vr_total_pago")
-    return tiled_join(materialize(shared), materialize(priced), "vr_total_pago").select(
+    return tiled_join(shared, priced, "vr_total_pago").select(
         "id_parceiro",
         "id_produto",
         "quantidade",
