@@ -27,14 +27,14 @@ from takerate.scratch import release
 
 PORTION_BYTES = 1 << 18
 PORTION_DOCUMENTS = 256
-PARITY_WORDS = 32
+PARITY_WORDS = [f"parity_{number}" for number in range(32)]
 
 # Up to this many keys of 24 bytes are broadcast to fetch their texts. Beyond that, all texts are shuffled once.
 MAX_BROADCAST_KEYS = 1_000_000
 
 PROFILE_SCHEMA = (
     "shares array<struct<shingle: bigint, share: double>>, "
-    "outline struct<size: bigint, weight: double, parity: array<bigint>>"
+    f"outline struct<weight: double, {', '.join(f'{word}: bigint' for word in PARITY_WORDS)}>"
 )
 
 # A similarity of exactly the threshold must not be lost to rounding.
@@ -117,8 +117,8 @@ def _profiles(texts: DataFrame, likeness: Likeness) -> DataFrame:
         sizes, totals = [len(own.hashes) for own in documents], [own.weights.sum() for own in documents]
         hashes, weights = map(np.concatenate, zip(*documents))
         shares = pa.record_batch({"shingle": hashes.view(np.int64), "share": weights / np.repeat(totals, sizes)})
-        parities = [parity_bits(own, PARITY_WORDS) for own in documents]
-        outlines = pa.record_batch({"size": sizes, "weight": totals, "parity": parities}).to_struct_array()
+        parities = np.column_stack([parity_bits(own, len(PARITY_WORDS)) for own in documents])
+        outlines = pa.StructArray.from_arrays([totals, *parities], ["weight", *PARITY_WORDS])
         listed = pa.ListArray.from_arrays(offsets_of(sizes), shares.to_struct_array())
         return pa.StructArray.from_arrays([listed, outlines], ["shares", "outline"])
 
@@ -147,12 +147,13 @@ def _rare_shingles(profiles: DataFrame, likeness: Likeness) -> DataFrame:
     return store(ranked.filter(F.col("excess") <= _max_excess(likeness)))
 
 
-def _least_excess(one: Column, other: Column) -> Column:
-    """A lower bound on the sum of two texts' excesses, from their outlines. No shingle weighs less than 1."""
-    n_differing = sum(F.bit_count(one.parity[word].bitwiseXOR(other.parity[word])) for word in range(PARITY_WORDS))
-    surplus = one["size"] - other["size"]
-    unshared = ((one, (n_differing + surplus) / 2), (other, (n_differing - surplus) / 2))
-    return sum(count / F.greatest(own.weight - count, F.lit(ROUNDING)) for own, count in unshared)
+def _may_be_near(one: Column, other: Column, limit: float) -> Column:
+    """Whether two outlines allow the texts' excesses to add up to ``limit`` at most.
+
+    No shingle weighs less than 1, so with d unshared shingles and weights up to w, that sum is d / (w - d / 2) or more.
+    """
+    n_differing = sum(F.bit_count(one[word].bitwiseXOR(other[word])) for word in PARITY_WORDS)
+    return n_differing <= F.greatest(one.weight, other.weight) * limit / (1 + limit / 2)
 
 
 def _pairs_across_classes(profiles: DataFrame, likeness: Likeness) -> DataFrame:
@@ -170,7 +171,7 @@ def _pairs_across_classes(profiles: DataFrame, likeness: Likeness) -> DataFrame:
     return (
         tiled_join(contenders, outsiders, "shingle")
         .filter(F.expr("one.label != other.label") & (F.expr("one.excess + other.excess") <= limit))
-        .filter(_least_excess(F.col("one.outline"), F.col("other.outline")) <= limit)
+        .filter(_may_be_near(F.col("one.outline"), F.col("other.outline"), limit))
         .select(F.greatest("one.id", "other.id").alias("id"), F.array(F.least("one.id", "other.id")).alias("leaders"))
         .distinct()
     )
