@@ -28,14 +28,17 @@ PUNCTUATION = " \t\n\v\f\r!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡«»¿‘’“”
 # A word needs this many training documents for an embedding of its own; any other is known by its characters.
 MIN_WORD_DOCUMENTS = 2
 
-N_PHASES, PHASE_STEPS, BATCH_WINDOWS = 3, 120, 96
+N_PHASES, PHASE_STEPS, BATCH_WINDOWS = 5, 120, 96
 NETWORK_RATE, EMBEDDING_RATE = 0.01, 8.0
 
 # The share of labels that is taken to be wrong, so that the network doesn't learn those documents by heart.
 LABEL_NOISE = 0.01
 
 # The share of words that each step sees only by their characters, which carries over to other forms of them.
-WORD_DROPOUT = 0.3
+WORD_DROPOUT = 0.2
+
+# The share of clean windows whose inputs are blanked, so that text unlike any example isn't taken for toxic.
+BLANKED_WINDOWS = 0.1
 
 PORTION_BYTES, PASS_WINDOWS, PASS_WORDS = 4 << 20, 384, 20_000
 
@@ -157,10 +160,13 @@ class _Trainer:
         spelling = _Spelling(self._windows.words.take(distinct))
         inputs = np.zeros((*slots.shape, 2 * EMBEDDING_SIZE), np.float32)
         inputs[present] = np.hstack([model.word_table[rows], spelling.pool(model.gram_table)])[places]
+        blanked = ~toxic & (self._rng.random(len(batch)) < BLANKED_WINDOWS)
+        inputs[:, blanked] = 0
 
         logits, backward = run_network(model.network, inputs.swapaxes(1, 2), present, learning=True)
         believed = sigmoid(logits + np.where(toxic, 1, -1).astype(np.float32) * math.log(1 / LABEL_NOISE - 1))
         gradients, d_inputs = backward((sigmoid(logits) - believed) / len(logits))
+        d_inputs[..., blanked] = 0
 
         self._optimiser.step(gradients, pace * NETWORK_RATE)
         changes = np.zeros((len(distinct), 2 * EMBEDDING_SIZE), np.float32)
@@ -199,10 +205,11 @@ def train_model(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> ToxicityM
             batch = np.concatenate([rng.choice(pool, BATCH_WINDOWS // len(pools)) for pool in pools])
             trainer.step(batch, toxic[batch], pace)
         badness = model.window_logits(windows)
-    # Batches show too many toxic windows, so the bias is fitted again on whole documents.
+    # Batches show too many toxic windows, so the bias is fitted again on whole documents, under a normal prior.
     worst, shifts = windows.worst(badness), np.linspace(-8, 8, 161)
     chances = LABEL_NOISE + (1 - 2 * LABEL_NOISE) * sigmoid(badness[worst] + shifts[:, None])
-    network["output_bias"] += shifts[np.log(np.where(toxic[worst], chances, 1 - chances)).sum(axis=1).argmax()]
+    likelihoods = np.log(np.where(toxic[worst], chances, 1 - chances)).sum(axis=1)
+    network["output_bias"] += shifts[np.argmax(likelihoods - shifts**2 / 2)]
     return model
 
 
