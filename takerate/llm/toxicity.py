@@ -19,17 +19,21 @@ from takerate.llm.arrays import cut_words, offsets_of, raw_bytes, sigmoid, windo
 from takerate.llm.frames import over_texts, store, whole_text
 from takerate.llm.labels import draw_labels, texts_of, usable_labels
 from takerate.llm.recurrent import Adam, Weights, initial_weights, run_network
+from takerate.llm.suspicion import Usage, word_suspicion
 
 WINDOW, STRIDE = 32, 24
 N_HIDDEN, EMBEDDING_SIZE = 12, 8
 GRAM_LENGTHS, N_GRAM_ROWS = (4, 6), 1 << 16
 PUNCTUATION = " \t\n\v\f\r!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡«»¿‘’“”„…"
 
-# A word needs this many training documents for an embedding of its own; any other is known by its characters.
-MIN_WORD_DOCUMENTS = 2
+# A word needs this many training documents, or this much suspicion, for an embedding of its own. Any other is
+# known by its characters.
+MIN_WORD_DOCUMENTS, MIN_SUSPICION = 2, 0.25
 
 N_PHASES, PHASE_STEPS, BATCH_WINDOWS = 5, 120, 96
-NETWORK_RATE, EMBEDDING_RATE = 0.01, 8.0
+
+# Word embeddings start from an informed estimate and need smaller steps than n-grams, which start from nothing.
+NETWORK_RATE, WORD_RATE, GRAM_RATE = 0.01, 0.5, 4.0
 
 # The share of labels that is taken to be wrong, so that the network doesn't learn those documents by heart.
 LABEL_NOISE = 0.01
@@ -67,6 +71,13 @@ class _Windows:
         """The window with the highest value of each text that has words."""
         return np.lexsort((values, self.owners))[self.bounds[1:][self.n_words > 0] - 1]
 
+    def usage(self, labels: np.ndarray) -> Usage:
+        """Which texts have which words, given whether each text is toxic."""
+        n_words = len(self.words)
+        occurrences = np.repeat(np.arange(len(labels)), self.n_words) * n_words + self.slots
+        owners, slots = np.divmod(pc.unique(occurrences).to_numpy(), max(n_words, 1))
+        return Usage(self.words, np.bincount(slots, minlength=n_words), owners[labels[owners]], slots[labels[owners]])
+
 
 class _Spelling:
     """The character n-grams of words, with a space at both ends, as rows of an embedding table."""
@@ -129,21 +140,6 @@ class ToxicityModel(NamedTuple):
         return scores
 
 
-def _suspicion(owners: np.ndarray, slots: np.ndarray, n_documents: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """For each word, the chance that it makes a document toxic, given the distinct words of each document.
-
-    This noisy-or model, fitted by EM, only gives training its start: a few insults among hundreds of words
-    are too faint a signal for a random network. A word that explains a single document gets no credit.
-    """
-    owners, slots = owners[labels[owners]], slots[labels[owners]]
-    chance = np.bincount(slots, minlength=len(n_documents)) / (n_documents + 4) / 2
-    for discount in np.linspace(0, 1, 20):
-        clean = np.exp(np.bincount(owners, np.log1p(-chance[slots]), len(labels)))
-        credit = np.bincount(slots, chance[slots] / (1 - (1 - LABEL_NOISE) * clean[owners]), len(n_documents))
-        chance = (credit - discount).clip(0) / (n_documents + 0.5)
-    return chance
-
-
 class _Trainer:
     """Gradient descent on windows. Embeddings take plain steps rather than Adam's, so rare ones hardly move."""
 
@@ -170,23 +166,20 @@ class _Trainer:
 
         self._optimiser.step(gradients, pace * NETWORK_RATE)
         changes = np.zeros((len(distinct), 2 * EMBEDDING_SIZE), np.float32)
-        np.add.at(changes, places, -pace * EMBEDDING_RATE * d_inputs.swapaxes(1, 2)[present])
-        np.add.at(model.word_table, rows, changes[:, :EMBEDDING_SIZE])
+        np.add.at(changes, places, -pace * d_inputs.swapaxes(1, 2)[present])
+        np.add.at(model.word_table, rows, WORD_RATE * changes[:, :EMBEDDING_SIZE])
         model.word_table[-1] = 0
-        spelling.adjust(model.gram_table, changes[:, EMBEDDING_SIZE:])
+        spelling.adjust(model.gram_table, GRAM_RATE * changes[:, EMBEDDING_SIZE:])
 
 
 def train_model(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> ToxicityModel:
     """Train on texts and whether each is toxic. Unless texts with words have both labels, all scores are near 0."""
     rng = np.random.default_rng(seed)
     windows = _Windows(texts)
-    n_words = len(windows.words)
-    occurrences = np.repeat(np.arange(len(texts)), windows.n_words) * n_words + windows.slots
-    owners, slots = np.divmod(np.unique(occurrences, return_counts=True)[0], max(n_words, 1))
-    n_documents = np.bincount(slots, minlength=n_words)
-    suspicion = _suspicion(owners, slots, n_documents, labels)
+    usage = windows.usage(labels)
+    suspicion = word_suspicion(usage, LABEL_NOISE)
 
-    known = np.flatnonzero(n_documents >= MIN_WORD_DOCUMENTS)
+    known = np.flatnonzero((usage.n_documents >= MIN_WORD_DOCUMENTS) | (suspicion >= MIN_SUSPICION))
     word_table, gram_table = (np.zeros((size, EMBEDDING_SIZE), np.float32) for size in (len(known) + 1, N_GRAM_ROWS))
     word_table[:-1] = suspicion[known, None]
     network = initial_weights(2 * EMBEDDING_SIZE, N_HIDDEN, rng)
