@@ -2,8 +2,8 @@
 
 A token's format is its sequence of character classes, so no credential is collected or ends up in a model.
 One probabilistic automaton is inferred for each kind of credential, and one for ordinary long tokens. Every
-long token of every text is then scored, and reported if a credential's automaton makes its format far more
-likely than the ordinary one does. That finds a key which nothing like ``password=`` announces.
+match and every long token of every text is then scored. A token is reported if a credential's automaton makes
+its format far more likely than the ordinary one does, which finds a key that no ``password=`` announces.
 """
 
 import math
@@ -128,41 +128,54 @@ def learn_formats(examples: DataFrame, max_per_kind: int = 2000, max_length: int
     return Formats(ordinary=automata.pop(ORDINARY), credentials=automata)
 
 
-def _scanner(formats: Formats, min_log_odds: float) -> Callable[[str], list[tuple[str, int, int]]]:
+def _scorer(formats: Formats) -> Callable[[str], list[tuple[str, int, int, float]]]:
     log_odds = cache(formats.log_odds)
 
-    def scan(text: str) -> list[tuple[str, int, int]]:
-        spans = []
-        for kind, start, end, value in _tokens(text):
-            if kind != ORDINARY:
-                spans.append((kind, start, end))
-            elif log_odds(value.translate(_TO_CLASS).decode()) >= min_log_odds:
-                spans.append((INFERRED, start, end))
-        return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
+    def score(text: str) -> list[tuple[str, int, int, float]]:
+        scored = [
+            (INFERRED if kind == ORDINARY else kind, start, end, log_odds(value.translate(_TO_CLASS).decode()))
+            for kind, start, end, value in _tokens(text)
+        ]
+        return sorted(scored, key=lambda candidate: (candidate[1], KINDS.index(candidate[0])))
 
-    return scan
+    return score
+
+
+def score_candidates(docs: DataFrame, formats: Formats) -> DataFrame:
+    """Add or replace each row's ``candidates``: ``kind``, ``start``, ``end`` and ``log_odds``, by start and kind.
+
+    A candidate is a pattern's whole match, or any other long token, which has the kind ``format``. Its odds are
+    those of its value's format, so they also tell an issued key from ``password = changeme``; they are minus
+    infinity if no credentials were learnt. Positions count code points, ends are exclusive, and candidates of
+    different kinds may overlap. They depend on the text alone, so ids and repeated rows change nothing; a null
+    or empty text has none.
+    """
+    fields = [("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("log_odds", pa.float64())]
+    return docs.withColumn("candidates", _for_each_text(lambda: _scorer(formats), pa.list_(pa.struct(fields))))
 
 
 def find_secrets(docs: DataFrame, formats: Formats, min_log_odds: float = 5.0) -> DataFrame:
-    """Add or replace each row's ``secrets``: spans of ``kind``, ``start`` and ``end``, by start and then kind.
+    """Add or replace each row's ``candidates``, as ``score_candidates`` does, and its ``secrets``.
 
-    A span is a pattern's whole match, or a token of kind ``format`` that reaches ``min_log_odds``. Positions
-    count code points, ends are exclusive, and spans of different kinds may overlap. They depend on the text
-    alone, so ids and repeated rows change nothing; a null or empty text has none.
+    Those are the ``kind``, ``start`` and ``end`` of every pattern's match, whatever its odds, and of the other
+    candidates that reach ``min_log_odds``.
     """
-    spans = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
-    return docs.withColumn("secrets", _for_each_text(lambda: _scanner(formats, min_log_odds), spans))
+    secrets = F.filter("candidates", lambda one: (one.kind != INFERRED) | (one.log_odds >= min_log_odds))
+    spans = F.transform(secrets, lambda one: one.dropFields("log_odds"))
+    return score_candidates(docs, formats).withColumn("secrets", spans)
 
 
 def redact_secrets(docs: DataFrame, formats: Formats, min_log_odds: float = 5.0) -> DataFrame:
     """Replace what ``find_secrets`` finds by a mark, one for spans that overlap. A null text stays null."""
 
     def redactor() -> Callable[[str], str]:
-        scan = _scanner(formats, min_log_odds)
+        score = _scorer(formats)
 
         def redact(text: str) -> str:
             kept, position = [], 0
-            for _, start, end in scan(text):
+            for kind, start, end, log_odds in score(text):
+                if kind == INFERRED and log_odds < min_log_odds:
+                    continue
                 if start >= position:
                     kept.append(text[position:start])
                 position = max(position, end)

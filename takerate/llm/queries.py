@@ -75,7 +75,10 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that patterns find."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that patterns find.
+
+    ``max_log_odds``, null without candidates, ranks documents by how much their worst one looks like a credential.
+    """
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
@@ -89,6 +92,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         *map(count, PATTERN_KINDS),
         sha256(listed(F.filter("secrets", lambda span: span.kind != INFERRED))).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
+        F.size("candidates").cast("bigint").alias("n_candidates"),
+        F.array_max("candidates.log_odds").alias("max_log_odds"),
     )
 
 

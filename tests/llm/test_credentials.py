@@ -12,7 +12,7 @@ import string
 import pytest
 
 from takerate.llm.automata import infer_automaton
-from takerate.llm.credentials import find_secrets, label_tokens, learn_formats, redact_secrets
+from takerate.llm.credentials import find_secrets, label_tokens, learn_formats, redact_secrets, score_candidates
 from takerate.llm.queries import secret_spans
 from tests.llm.corpus import odd_rows, prose
 from tests.support import assert_rows, rows_of, run_sql
@@ -46,7 +46,10 @@ def test_the_report_has_the_patterns_matches_and_leaves_prose_alone(spark, mediu
         counts = (listed.count(kind) for kind, *_ in PATTERNS)
         expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
     assert any(row[-1] for row in expected)
-    assert_rows(secret_spans(spark, medium_dir), expected)
+    report = secret_spans(spark, medium_dir)
+    assert_rows(report.drop("n_candidates", "max_log_odds"), expected)
+    unscored = "n_candidates < n_assign + n_access + n_hex OR (max_log_odds IS NULL) != (n_candidates = 0)"
+    assert report.filter(unscored).isEmpty()
 
 
 def test_jumbled_fragments_match_as_the_patterns_do(documents, rng, no_formats):
@@ -71,6 +74,19 @@ def test_a_key_is_found_without_a_keyword_once_its_format_is_known(documents, rn
     assert_rows(found.select("doc_id", "secrets"), [(number, [("format", 0, 32)]) for number in range(100)])
 
 
+def test_matches_are_scored_too_and_a_placeholder_stays_a_secret_at_low_odds(documents, rng):
+    def assignment():
+        return "token = zz_" + "".join(rng.choices(string.ascii_uppercase + string.digits, k=20))
+
+    formats = learn_formats(label_tokens(documents((number, assignment()) for number in range(100))))
+    docs = documents([(1, assignment()), (2, "token = changeme"), (3, "internationalization")])
+    scored = dict(score_candidates(docs, formats).selectExpr("doc_id", "explode(candidates)").collect())
+    assert [scored[doc_id].kind for doc_id in (1, 2, 3)] == ["assign", "assign", "format"]
+    assert scored[1].log_odds > 10 and max(scored[2].log_odds, scored[3].log_odds) < 0
+    expected = [(1, [("assign", 0, 31)]), (2, [("assign", 0, 16)]), (3, [])]
+    assert_rows(find_secrets(docs, formats).select("doc_id", "secrets"), expected)
+
+
 def test_merged_states_generalise_to_longer_strings_and_form_a_distribution(rng):
     automaton = infer_automaton(("ab" * (1 + int(rng.expovariate(1))) for _ in range(2000)), "ab")
     assert len(automaton.moves) <= 5
