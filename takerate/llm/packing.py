@@ -2,7 +2,8 @@
 
 Only the pieces' lengths take part. They are ranked by length and dealt out like cards into shards of a
 bounded size, so every shard gets the corpus's own mix of lengths, however sources and copies are spread.
-Each shard is packed by bin completion, and the token ids are joined to their places afterwards.
+Each shard is packed by bin completion. That leaves it one sequence with room, so those rests are packed
+together in turn, each as a single piece. The token ids are joined to their places afterwards.
 """
 
 from collections import defaultdict
@@ -20,6 +21,7 @@ from takerate.operators.running import with_row_number
 
 PORTION_BYTES = 12 << 20
 PIECES = "array<struct<piece: int, start: bigint, length: bigint, ids: binary>>"
+PLACES = "row bigint, sequence_id bigint, offset bigint, rest bigint"
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -51,20 +53,27 @@ def _places(lengths: DataFrame, capacity: int, shard_pieces: int, fillings_per_p
 
     def pack(shard: pa.Table) -> pa.Table:
         sizes, rows_of = shard["length"].to_pylist(), defaultdict(list)
-        for _, size, row in sorted(zip(shard["rank"].to_pylist(), sizes, shard["row"].to_pylist())):
+        for size, row in sorted(zip(sizes, shard["row"].to_pylist())):
             rows_of[size].append(row)
-        places = []
-        for contents in pack_sizes(sizes, capacity, fillings_per_piece * max(len(sizes), shard_pieces)):
-            rows = [rows_of[size].pop() for size in contents]
-            places.extend((row, rows[0], offset) for row, offset in zip(rows, offsets_of(contents)))
-        return pa.table(list(np.array(places).T), ["row", "sequence_id", "offset"])
+        sequences = pack_sizes(sizes, capacity, fillings_per_piece * max(len(sizes), shard_pieces))
+        places, emptiest = [], min(sequences, key=sum)
+        for contents in sequences:
+            rows, rest = [rows_of[size].pop() for size in contents], sum(contents) if contents is emptiest else 0
+            places.extend((row, rows[0], offset, rest) for row, offset in zip(rows, offsets_of(contents)))
+        return pa.table(list(np.array(places).T), ["row", "sequence_id", "offset", "rest"])
 
     n_shards = max(-(-lengths.count() // shard_pieces), 1)
+    if n_shards == 1:
+        return lengths.withColumn("shard", F.lit(0)).groupBy("shard").applyInArrow(pack, PLACES).drop("rest")
     ranked = with_row_number(lengths, [], ["length", "row"], "rank")
     # Dealing back and forth keeps the first shard from getting the shortest piece of every turn.
     seat = F.col("rank") % (2 * n_shards)
     dealt = ranked.withColumn("shard", F.least(seat, 2 * n_shards - 1 - seat))
-    return dealt.groupBy("shard").applyInArrow(pack, "row bigint, sequence_id bigint, offset bigint")
+    places = store(dealt.groupBy("shard").applyInArrow(pack, PLACES))
+    rests = places.filter("rest > 0 AND offset = 0").select("row", F.col("rest").alias("length"))
+    moves = _places(rests, capacity, shard_pieces, fillings_per_piece).toDF("sequence_id", "host", "shift")
+    moved = places.filter("rest > 0").join(moves, "sequence_id").select("row", "host", F.expr("offset + shift"))
+    return places.filter("rest = 0").drop("rest").union(moved)
 
 
 def pack_pieces(
@@ -75,6 +84,8 @@ def pack_pieces(
     The pieces of a sequence lie gapless from 0. Every row is placed, repeated ones separately. A shard's search
     examines ``fillings_per_piece`` times ``shard_pieces`` fillings at most, and then keeps its best solution.
     """
+    if shard_pieces < 2:
+        raise ValueError("a shard has at least two pieces")
     row = spare_name(pieces, "row")
     stored = store(pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id()))
     if not stored.filter(~F.col("length").between(1, capacity).eqNullSafe(True)).isEmpty():

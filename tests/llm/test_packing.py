@@ -111,3 +111,9 @@ def test_odd_rows_come_back_from_the_assembled_sequences(odd_documents, no_docum
 def test_a_piece_that_cannot_be_placed_is_refused(frame, length):
     with pytest.raises(ValueError, match="length from 1"):
         pack_pieces(frame([(length,)], "length bigint"))
+
+
+def test_the_rests_of_all_shards_share_sequences(frame):
+    packed = pack_pieces(frame([(10,)] * 40, "length bigint"), capacity=400, shard_pieces=4).collect()
+    assert len({row.sequence_id for row in packed}) == 1
+    assert sorted(row.offset for row in packed) == list(range(0, 400, 10))
