@@ -51,12 +51,12 @@ def _blame(usage: Usage, label_noise: float) -> np.ndarray:
     return chance
 
 
-def _prior(belief: np.ndarray, accused: np.ndarray, stems: list[np.ndarray]) -> np.ndarray:
-    """The share of insults among the other ``accused`` words with a word's stem, for the stem where it is highest."""
+def _prior(belief: np.ndarray, stems: list[np.ndarray]) -> np.ndarray:
+    """The share of insults among the other words with a word's stem, for the stem where it is highest."""
     prior = np.full(len(belief), INSULT_PRIOR)
     for stem in stems:
-        n_insults, n_accused = (np.bincount(stem, values)[stem] - values for values in (belief, accused))
-        prior = np.maximum(prior, (n_insults - 0.5) / (n_accused + 2))
+        n_other_insults = np.bincount(stem, belief)[stem] - belief
+        prior = np.maximum(prior, (n_other_insults - 0.5) / (np.bincount(stem)[stem] + 1))
     return prior
 
 
@@ -75,7 +75,7 @@ def word_suspicion(usage: Usage, label_noise: float) -> np.ndarray:
     belief = blame = _blame(usage, label_noise)
     for _ in range(N_BELIEF_PASSES):
         n_against = usage.per_word(WORDS_PER_DOCUMENT / usage.over_document(belief).clip(WORDS_PER_DOCUMENT))
-        prior = _prior(belief, accused, stems)
+        prior = _prior(belief, stems)
         log_odds = n_against * np.log((1 - HARMLESS_USE) / toxic_share) + in_favour + np.log(prior / (1 - prior))
         belief = (belief + np.maximum(blame, accused * sigmoid(log_odds))) / 2
     return np.maximum(blame, belief * blame.max())

@@ -26,14 +26,11 @@ N_HIDDEN, EMBEDDING_SIZE = 12, 8
 GRAM_LENGTHS, N_GRAM_ROWS = (4, 6), 1 << 16
 PUNCTUATION = " \t\n\v\f\r!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡«»¿‘’“”„…"
 
-# A word needs this many training documents, or this much suspicion, for an embedding of its own. Any other is
-# known by its characters.
-MIN_WORD_DOCUMENTS, MIN_SUSPICION = 2, 0.25
+# A word needs this many training documents for an embedding of its own; any other is known by its characters.
+MIN_WORD_DOCUMENTS = 2
 
 N_PHASES, PHASE_STEPS, BATCH_WINDOWS = 5, 120, 96
-
-# Word embeddings start from an informed estimate and need smaller steps than n-grams, which start from nothing.
-NETWORK_RATE, WORD_RATE, GRAM_RATE = 0.01, 0.5, 4.0
+NETWORK_RATE, EMBEDDING_RATE = 0.01, 8.0
 
 # The share of labels that is taken to be wrong, so that the network doesn't learn those documents by heart.
 LABEL_NOISE = 0.01
@@ -166,10 +163,10 @@ class _Trainer:
 
         self._optimiser.step(gradients, pace * NETWORK_RATE)
         changes = np.zeros((len(distinct), 2 * EMBEDDING_SIZE), np.float32)
-        np.add.at(changes, places, -pace * d_inputs.swapaxes(1, 2)[present])
-        np.add.at(model.word_table, rows, WORD_RATE * changes[:, :EMBEDDING_SIZE])
+        np.add.at(changes, places, -pace * EMBEDDING_RATE * d_inputs.swapaxes(1, 2)[present])
+        np.add.at(model.word_table, rows, changes[:, :EMBEDDING_SIZE])
         model.word_table[-1] = 0
-        spelling.adjust(model.gram_table, GRAM_RATE * changes[:, EMBEDDING_SIZE:])
+        spelling.adjust(model.gram_table, changes[:, EMBEDDING_SIZE:])
 
 
 def train_model(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> ToxicityModel:
@@ -179,7 +176,7 @@ def train_model(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> ToxicityM
     usage = windows.usage(labels)
     suspicion = word_suspicion(usage, LABEL_NOISE)
 
-    known = np.flatnonzero((usage.n_documents >= MIN_WORD_DOCUMENTS) | (suspicion >= MIN_SUSPICION))
+    known = np.flatnonzero(usage.n_documents >= MIN_WORD_DOCUMENTS)
     word_table, gram_table = (np.zeros((size, EMBEDDING_SIZE), np.float32) for size in (len(known) + 1, N_GRAM_ROWS))
     word_table[:-1] = suspicion[known, None]
     network = initial_weights(2 * EMBEDDING_SIZE, N_HIDDEN, rng)
