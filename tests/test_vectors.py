@@ -113,6 +113,17 @@ def test_top_inner_products_are_exact_across_the_chunks_of_a_block(frame):
     assert_rows(found.drop("score"), expected)
 
 
+def test_a_task_searches_its_block_for_several_batches_of_queries(frame, monkeypatch):
+    monkeypatch.setattr(inner_products, "BATCH_SIZE", 3)
+    found = top_inner_products(
+        frame(((query, [1.0]) for query in range(10)), "query_id bigint, vector array<double>"),
+        frame([(0, [3.0]), (1, [2.0]), (2, [1.0])], "item_id bigint, vector array<double>"),
+        frame(((query, 0) for query in range(1, 10, 2)), "query_id bigint, item_id bigint"),
+        k=1,
+    )
+    assert rows_of(found, "query_id", "item_id") == [(query, query % 2) for query in range(10)]
+
+
 def test_of_equal_items_those_with_the_smallest_ids_are_taken(frame):
     found = top_inner_products(
         frame([(0, [1.0, 0.0])], "query_id bigint, vector array<double>"),
