@@ -66,3 +66,16 @@ def test_a_few_long_items_do_not_put_every_cluster_in_reach(frame, monkeypatch):
     best = np.argsort(-queries @ items.T, axis=1)[:, :5]
     assert_rows(found.drop("score"), [(query, index + 1, int(item)) for (query, index), item in np.ndenumerate(best)])
     assert sum(n_probes) < 3
+
+
+def test_spectral_vectors_multiply_the_whole_matrix_and_leave_no_shuffle_files(
+    spark, frame, monkeypatch, leftover_shuffle_bytes
+):
+    monkeypatch.setattr(factorization, "PIECE_ENTRIES", 10)
+    matrix = np.eye(40)
+    matrix[0] = matrix[:, 0] = np.linspace(1, 2, 40)
+    cells = [(a, b, float(matrix[a, b])) for a, b in np.argwhere(matrix).tolist()]
+    found = factorization.spectral_vectors(frame(cells, "id bigint, other bigint, weight double"), 4, n_passes=1)
+    assert leftover_shuffle_bytes() == 0
+    start = np.array([row[0] for row in spark.range(40).select(factorization.random_vector("id", 4, 0)).collect()])
+    assert np.array([row.vector for row in sorted(found.collect())]) == pytest.approx(matrix @ start)
