@@ -32,6 +32,28 @@ def test_similar_sets_misses_no_pair_of_any_size(frame, rng, max_distance):
     assert_rows(found, [pair for pair in distances if pair[2] < max_distance])
 
 
+def test_large_sets_of_common_tokens_are_not_paired_by_their_signatures(frame, rng, monkeypatch):
+    join, n_pairs = similarity.tiled_join, {}
+
+    def counted(left, right, key):
+        joined = join(left, right, key)
+        n_pairs[key] = joined.count()
+        return joined
+
+    monkeypatch.setattr(similarity, "tiled_join", counted)
+    monkeypatch.setattr(similarity, "GROUP_TOKENS", 10_000)
+    sets = [set(rng.sample(range(300), rng.randint(100, 170))) for _ in range(200)]
+    # Tokens of their own keep these from being crowded, yet each is near a smaller set that is.
+    sets += [own | {*range(1000 * n, 1000 * n + len(own) * 3 // 2 - 1)} for n, own in enumerate(sets[:5], 1)]
+    for n in range(5):
+        sets[n] |= {-n - 1, -n - 11}
+        sets[200 + n] |= {-n - 1, -n - 11}
+    distances = ((a, b, len(x ^ y) / len(x | y)) for (a, x), (b, y) in combinations(enumerate(sets), 2))
+    found = similar_sets(frame(enumerate(map(list, sets)), "id bigint, tokens array<int>"), 0.6)
+    assert_rows(found, [pair for pair in distances if pair[2] < 0.6])
+    assert 0 < n_pairs["signature"] < 1000
+
+
 @pytest.mark.parametrize("pairs_per_text", [similarity.PAIRS_PER_TEXT, 1])
 def test_similar_texts_misses_no_pair_wherever_the_edits_are(frame, rng, monkeypatch, pairs_per_text):
     monkeypatch.setattr(similarity, "PAIRS_PER_TEXT", pairs_per_text)
