@@ -1,11 +1,12 @@
 """Latent Dirichlet allocation by variational EM (Blei et al. 2003), with the model in a table.
 
-In each pass every text is sent the weights of its own terms and shares those terms out among the topics.
-The shares are summed per term, within each task first. Only the topics' totals reach the application, so
-neither the vocabulary nor the number of texts is limited. The function that runs in tasks doesn't need this
-package.
+The texts are laid out in blocks once. In each pass a block is sent the weights of its distinct terms, and each of
+its texts shares its terms out among the topics. The shares are summed per term, within the block first. Only the
+topics' totals reach the application, so neither the vocabulary nor the number of texts is limited. The functions
+that run in tasks don't need this package.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -13,13 +14,39 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from takerate.operators.blocks import Blocks, Chunks, in_blocks
 from takerate.operators.factorization import random_vector, vector_sum
-from takerate.scratch import materialize, supersede
+from takerate.scratch import materialize, materialize_bucketed, release, short_lived_shuffles
+from takerate.session import shuffle_width
 
 # Under a sparser prior, a term sticks to whichever topic its first few texts fell into.
 TERM_PRIOR = 0.5
 TEXT_ITERATIONS = 30
 
+# A term's weights are few, so a block can hold this many occurrences of terms.
+BLOCK_OCCURRENCES = 8_000_000
+
+
+def text_blocks(occurrences: DataFrame) -> Blocks:
+    """The texts of a stored table of ``id`` and ``term``, laid out for fitting."""
+    return in_blocks(occurrences.select("id", F.col("term").alias("other")), block_entries=BLOCK_OCCURRENCES)
+
+
+def _allocation(totals: np.ndarray) -> Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
+    """From the weights of some texts' terms and the texts' lengths to their counts and their terms' shares by topic."""
+    k = len(totals)
+
+    def allocate(weights: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        likelihoods, starts, counts = weights / totals, lengths.cumsum() - lengths, np.ones((len(lengths), k))
+        for _ in range(TEXT_ITERATIONS):
+            # The exponential of the digamma function, to within three percent.
+            shares = likelihoods * np.repeat((counts + 0.5) * np.exp(-1 / counts), lengths, axis=0)
+            shares /= shares.sum(axis=1, keepdims=True)
+            counts = 1 / k + np.add.reduceat(shares, starts)
+        return counts, shares
+
+    return allocate
+
 
 class TopicModel(NamedTuple):
     """Each ``term`` with its ``weights`` in ``k`` topics, and the topics' totals, priors included."""
@@ -33,38 +60,48 @@ class TopicModel(NamedTuple):
         return cls(terms, np.array(terms.agg(vector_sum("weights", k)).first()[0], float))
 
     def infer(self, occurrences: DataFrame) -> DataFrame:
-        """For each ``id`` with a known ``term``, its topic ``mix``, its ``terms`` and their ``shares`` by topic."""
-        totals, k = self.totals, len(self.totals)
-
-        @F.arrow_udf("mix array<double>, shares array<array<double>>")
-        def allocate(texts: pa.Array) -> pa.Array:
-            likelihoods = texts.flatten().flatten().to_numpy().reshape(-1, k) / totals
-            lengths = texts.value_lengths().to_numpy()
-            bounds = np.concatenate([[0], lengths.cumsum()])
-            counts = np.ones((len(texts), k))
-            for _ in range(TEXT_ITERATIONS):
-                # The exponential of the digamma function, to within three percent.
-                shares = likelihoods * np.repeat((counts + 0.5) * np.exp(-1 / counts), lengths, axis=0)
-                shares /= shares.sum(axis=1, keepdims=True)
-                counts = 1 / k + np.add.reduceat(shares, bounds[:-1])
-            mix, shares = (
-                pa.ListArray.from_arrays(np.arange(len(rows) + 1) * k, rows.ravel())
-                for rows in (counts / counts.sum(axis=1, keepdims=True), shares)
-            )
-            return pa.StructArray.from_arrays([mix, pa.ListArray.from_arrays(bounds, shares)], ["mix", "shares"])
-
-        known = F.collect_list(F.struct("term", "weights")).alias("known")
-        texts = occurrences.join(self.terms, "term").groupBy("id").agg(known)
-        allocated = texts.select("id", F.col("known.term").alias("terms"), allocate("known.weights").alias("topics"))
-        return allocated.select("id", "terms", "topics.*")
-
-
-def fit_topics(occurrences: DataFrame, k: int, seed: int = 0, n_passes: int = 15) -> TopicModel:
-    """Fit ``k`` topics to a stored table of ``id`` and ``term``. Every row takes part in every pass."""
-    start = F.transform(random_vector("term", k, seed), lambda noise: 1 + 0.2 * noise)
-    model = TopicModel.of(materialize(occurrences.select("term").distinct().withColumn("weights", start)), k)
+        """The topic ``mix`` of each ``id`` with a known ``term``."""
+        return self.mixes(text_blocks(materialize(occurrences.join(self.terms, "term", "left_semi"))))
+
+    def mixes(self, texts: Blocks) -> DataFrame:
+        """The topic ``mix`` of each ``id`` among texts whose terms are all known."""
+        allocate, k = _allocation(self.totals), len(self.totals)
+
+        def mix(chunks: Chunks, _: pa.Array, weights: np.ndarray) -> pa.Table:
+            mixed = []
+            for rows, lengths, places in chunks:
+                counts = allocate(weights[places], lengths)[0]
+                counts /= counts.sum(axis=1, keepdims=True)
+                listed = pa.ListArray.from_arrays(np.arange(len(counts) + 1) * k, counts.ravel())
+                mixed.append(pa.table({"id": rows["id"], "mix": listed}))
+            return pa.concat_tables(mixed)
+
+        return texts.apply(self.terms, mix, f"id {dict(texts.rows.dtypes)['id']}, mix array<double>")
+
+    def shares(self, texts: Blocks) -> DataFrame:
+        """For each block and each ``term`` in it, the summed ``shares`` that its texts give to the topics."""
+        allocate, k = _allocation(self.totals), len(self.totals)
+
+        def share_out(chunks: Chunks, terms: pa.Array, weights: np.ndarray) -> pa.Table:
+            sums = np.zeros(weights.shape)
+            for _, lengths, places in chunks:
+                np.add.at(sums, places, allocate(weights[places], lengths)[1])
+            listed = pa.ListArray.from_arrays(np.arange(len(sums) + 1) * k, sums.ravel())
+            return pa.table({"term": terms, "shares": listed})
+
+        return texts.apply(self.terms, share_out, f"term {dict(self.terms.dtypes)['term']}, shares array<double>")
+
+
+def fit_topics(texts: Blocks, k: int, seed: int = 0, n_passes: int = 15) -> TopicModel:
+    """Fit ``k`` topics to ``text_blocks``. Every term of every text takes part in every pass."""
+    spark = texts.rows.sparkSession
+    start = F.transform(random_vector("other", k, seed), lambda noise: 1 + 0.2 * noise)
     weights = F.transform(vector_sum("shares", k), lambda count: count + TERM_PRIOR).alias("weights")
-    for _ in range(n_passes):
-        shares = model.infer(occurrences).select(F.inline(F.arrays_zip("terms", "shares"))).toDF("term", "shares")
-        model = TopicModel.of(supersede(model.terms, shares.groupBy("term").agg(weights)), k)
-    return model
+    with short_lived_shuffles(spark):
+        terms = materialize_bucketed(texts.routes.select("other", start).toDF("term", "weights"), "term")
+        for _ in range(n_passes):
+            model = TopicModel.of(terms, k)
+            shares = model.shares(texts).repartition(shuffle_width(spark), "term")
+            terms = materialize_bucketed(shares.groupBy("term").agg(weights), "term")
+            release(model.terms)
+        return TopicModel.of(terms, k)
