@@ -6,12 +6,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from takerate.operators.sizing import dealt, tasks_for_rows
+from takerate.scratch import materialize, measure
+
 # Within a block, weights span this many powers of ten, which leaves doubles ample room.
 BLOCK_DECADES = 200
 
 
 def fill_days(daily: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Add the missing ``day`` rows between each series' first and last, with zero as their ``value``."""
+    """Add the missing ``day`` rows between each series' first and last, with zero as their ``value``.
+
+    The series come partitioned by ``by``, in as many tasks as their filled length needs.
+    """
+    daily = materialize(daily)
+    lengths = daily.groupBy(*by).agg((F.datediff(F.max("day"), F.min("day")) + 1).alias("n_days"))
+    n_tasks = tasks_for_rows(daily.sparkSession, measure(lengths, n_days=F.sum("n_days"))["n_days"] or 0)
+    daily = dealt(daily, n_tasks, *by) if by else daily
     days_to_next = F.datediff(F.lead("day").over(Window.partitionBy(*by).orderBy("day")), "day")
     spans = daily.withColumn("span", F.coalesce(days_to_next, F.lit(1)))
     return spans.withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("span") - 1))).select(
