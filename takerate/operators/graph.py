@@ -65,7 +65,8 @@ class _Layout(NamedTuple):
         """Each vertex's row, which must hold its ``degree``, once for every ``id`` that it has an edge to."""
         pieces = F.sequence(F.lit(0), pieces_for(vertices.sparkSession, F.col("degree")) - 1)
         senders = vertices.withColumn("piece", F.explode(pieces)).withColumnRenamed("id", "src")
-        return self.edges.join(senders, ["src", "piece"]).withColumnRenamed("dst", "id")
+        # A broadcast would take all vertices through the application in every iteration.
+        return self.edges.join(senders.hint("merge"), ["src", "piece"]).withColumnRenamed("dst", "id")
 
 
 @contextmanager

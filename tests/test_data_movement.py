@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from takerate.operators import factorization, inner_products
+from takerate.operators import factorization, graph, inner_products
 from takerate.operators.blocks import in_blocks
 from tests.support import assert_rows, plan_of
 
@@ -79,3 +79,10 @@ def test_spectral_vectors_multiply_the_whole_matrix_and_leave_no_shuffle_files(
     assert leftover_shuffle_bytes() == 0
     start = np.array([row[0] for row in spark.range(40).select(factorization.random_vector("id", 4, 0)).collect()])
     assert np.array([row.vector for row in sorted(found.collect())]) == pytest.approx(matrix @ start)
+
+
+def test_vertices_reach_their_edges_without_a_broadcast(frame):
+    with graph._laid_out(frame([(1, 2), (1, 3), (2, 3)], "src bigint, dst bigint")) as layout:
+        sent = layout.send(layout.degrees).select("src", "id")
+        assert_rows(sent, [(1, 2), (1, 3), (2, 3)])
+        assert "SortMergeJoin" in plan_of(sent).split("InMemoryRelation")[0]
