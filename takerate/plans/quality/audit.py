@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from takerate.functions.money import or_zero
 from takerate.functions.text import blank_as_null, joined_key
 from takerate.operators.checks import validate
+from takerate.operators.sizing import dealt, tasks_for_files
 from takerate.plans.orders.attribution import unseparated_line_id
 from takerate.plans.orders.book import linked_by_order
 from takerate.queries import query
@@ -98,9 +99,9 @@ def count_orphans(tables: Tables, foreign_keys: Sequence[tuple[str, str, str]] =
 def colliding_line_ids(tables: Tables) -> DataFrame:
     """The unseparated line ids that several combinations of order, product and partner share."""
     # An id of at most 60 characters can be cut in three in fewer than 1,800 ways, which bounds each group.
+    triples = linked_by_order(tables, "id_parceiro").withColumn("order_unique_id", unseparated_line_id())
     return (
-        linked_by_order(tables, "id_parceiro")
-        .withColumn("order_unique_id", unseparated_line_id())
+        dealt(triples, tasks_for_files(tables["pedido"], tables["item_pedido"]), "order_unique_id")
         .withColumn("n_triples", F.count("*").over(Window.partitionBy("order_unique_id")))
         .filter(F.col("n_triples") > 1)
         .groupBy("order_unique_id", "n_triples")

@@ -1,9 +1,14 @@
 """More data must mean more tasks, not larger ones."""
 
+import uuid
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from takerate.operators.series import fill_days
+from takerate.plans.quality.audit import order_key_collisions
+from tests.support import assert_rows, rows_of
 
 
 @pytest.fixture
@@ -14,7 +19,39 @@ def narrow(spark):
     return session
 
 
+def widest_stage(spark, action):
+    """The most tasks in any stage of the action."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", tag)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = (stage for job in tracker.getJobIdsForGroup(tag) for stage in tracker.getJobInfo(job).stageIds)
+    return max(info.numTasks for info in map(tracker.getStageInfo, stages) if info)
+
+
+@pytest.fixture
+def assert_widens(spark, narrow, awkward_dir):
+    """Checks that a query gives the same rows in more tasks if each may take only a small part of the orders."""
+    n_tasks = 2 * spark.sparkContext.defaultParallelism + 8
+    n_bytes = Path(awkward_dir, "pedido.parquet").stat().st_size
+    narrow.conf.set("spark.takerate.taskFileBytes", str(n_bytes // n_tasks))
+
+    def check(query):
+        expected = rows_of(query(spark, awkward_dir))
+        assert widest_stage(spark, lambda: assert_rows(query(narrow, awkward_dir), expected)) >= n_tasks
+
+    return check
+
+
 def test_sparse_series_are_dealt_out_by_their_filled_length(narrow):
     ends = narrow.range(400).selectExpr("id div 2 AS g", "date_add('2024-01-01', int(id % 2 * 99)) AS day", "1 AS v")
     per_task = fill_days(ends, ["g"], "v").groupBy(F.spark_partition_id()).count().collect()
     assert sum(n for _, n in per_task) == 20_000 and max(n for _, n in per_task) <= 1500
+
+
+def test_line_ids_are_compared_in_tasks_of_bounded_size(assert_widens):
+    assert_widens(order_key_collisions)
