@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from takerate.operators.series import fill_days
 from takerate.plans.quality.audit import order_key_collisions
+from takerate.streaming.clusters import OrderLineClusters
 from tests.support import assert_rows, rows_of
 
 
@@ -55,3 +56,10 @@ def test_sparse_series_are_dealt_out_by_their_filled_length(narrow):
 
 def test_line_ids_are_compared_in_tasks_of_bounded_size(assert_widens):
     assert_widens(order_key_collisions)
+
+
+def test_first_centres_are_fitted_in_tasks_of_bounded_size(narrow, tmp_path):
+    points = narrow.range(10_000, numPartitions=1).selectExpr("double(id % 2) AS price", "1D AS quantity")
+    job, centres = OrderLineClusters(narrow, str(tmp_path), k=2), {}
+    assert widest_stage(narrow, lambda: centres.update(job._new_centres(points, [0, 1]))) >= 20
+    assert sorted(centres.values()) == [pytest.approx([0, 1]), pytest.approx([1, 1])]
