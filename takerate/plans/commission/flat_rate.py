@@ -46,7 +46,7 @@ ORDER_COLUMNS = (
 
 def orders_table(warehouse: Warehouse) -> Table:
     """One row per order, partner and product, by day."""
-    return warehouse.curated("normalized_orders_flat_rate", partition_by="partition")
+    return warehouse.curated("normalized_orders_flat_rate", partition_by="partition", compression="zstd")
 
 
 def commission_table(warehouse: Warehouse) -> Table:
@@ -115,17 +115,25 @@ def cross_match(tables: Tables) -> DataFrame:
     return _with_every_place(known, tables).withColumns(derived).select(*kept, "lines", "row_copies", "doubled_total")
 
 
-def with_item_maps(matches: DataFrame) -> DataFrame:
+def with_item_maps(matches: DataFrame, by_day: bool = False) -> DataFrame:
     """The rows of ``cross_match`` with one item map per match of source rows.
 
-    In an order with several rows and no price tie, a match of equal amounts is listed twice.
+    In an order with several rows and no price tie, a match of equal amounts is listed twice. With ``by_day`` the
+    rows are dealt out for a table of days first, while they are still without their maps and their long id.
     """
 
-    def maps(line: Column) -> Column:
+    def counted(line: Column) -> Column:
         copies = line.copies * F.col("row_copies") * F.when(line.line_total == F.col("doubled_total"), 2).otherwise(1)
-        return F.array_repeat(item_map(F.col("id_produto"), line.quantidade, line.vr_unitario), copies.cast("int"))
+        return line.dropFields("line_total").withField("copies", copies.cast("int"))
+
+    def maps(line: Column) -> Column:
+        return F.array_repeat(item_map(F.col("id_produto"), line.quantidade, line.vr_unitario), line.copies)
 
-    return matches.withColumn("order_partner_items", F.flatten(F.transform("lines", maps))).select(*ORDER_COLUMNS)
+    rows = matches.withColumn("lines", F.transform("lines", counted)).drop("row_copies", "doubled_total")
+    if by_day:
+        rows = rows.drop("order_unique_id").hint("rebalance", F.col("partition"))
+        rows = rows.withColumn("order_unique_id", unseparated_line_id())
+    return rows.withColumn("order_partner_items", F.flatten(F.transform("lines", maps))).select(*ORDER_COLUMNS)
 
 
 def flat_commission(orders: DataFrame) -> DataFrame:
@@ -157,12 +165,15 @@ def daily_report(commissions: DataFrame) -> DataFrame:
 
 def store_orders(warehouse: Warehouse, tables: Tables, strict: bool = True) -> None:
     """First stage: replace the order table. If ``strict``, repeated ids stop it before it writes."""
-    table, orders = orders_table(warehouse), with_item_maps(cross_match(tables))
+    table = orders_table(warehouse)
+    # Rows that are staged on their way into the table are dealt out by day after that.
+    staged = strict or table.exists()
+    orders = with_item_maps(cross_match(tables), by_day=not staged)
     check = partial(validate, "normalized_orders_flat_rate", checks=[Unique("order_unique_id")], fatal=strict)
     if strict:
         table.replace(orders, check=check)
     else:
-        table.replace(orders)
+        table.replace(orders, shuffle=staged)
         check(table.read())
 
 

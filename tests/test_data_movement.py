@@ -9,7 +9,9 @@ import pytest
 
 from takerate.operators import factorization, graph, inner_products
 from takerate.operators.blocks import in_blocks
-from tests.support import assert_rows, plan_of
+from takerate.plans.commission import flat_rate
+from takerate.sources.tables import folder_tables
+from tests.support import assert_rows, data_files, plan_of, rows_of
 
 
 @pytest.fixture
@@ -86,3 +88,13 @@ def test_vertices_reach_their_edges_without_a_broadcast(frame):
         sent = layout.send(layout.degrees).select("src", "id")
         assert_rows(sent, [(1, 2), (1, 3), (2, 3)])
         assert "SortMergeJoin" in plan_of(sent).split("InMemoryRelation")[0]
+
+
+def test_flat_rate_orders_get_their_maps_after_the_shuffle_and_are_stored_compactly(spark, basic_dir, warehouse):
+    tables, table = folder_tables(spark, basic_dir), flat_rate.orders_table(warehouse)
+    matches = flat_rate.cross_match(tables)
+    _, shuffled = plan_of(flat_rate.with_item_maps(matches, by_day=True)).split("Exchange hashpartitioning(partition")
+    assert "order_partner_items" not in shuffled and "order_unique_id" not in shuffled
+    flat_rate.store_orders(warehouse, tables, strict=False)
+    assert_rows(table.read().select(*flat_rate.ORDER_COLUMNS), rows_of(flat_rate.with_item_maps(matches)))
+    assert {name.split(".")[-2] for name in data_files(table.path)} == {"zstd"}
