@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from takerate.functions.money import or_zero
 from takerate.functions.text import blank_as_null, joined_key
 from takerate.operators.checks import validate
-from takerate.operators.sizing import dealt, tasks_for_files
+from takerate.operators.sizing import dealt, tasks_for_files, tasks_sized_for
 from takerate.plans.orders.attribution import unseparated_line_id
 from takerate.plans.orders.book import linked_by_order
 from takerate.queries import query
+from takerate.scratch import materialize
 from takerate.session import concurrently, small_table
 from takerate.sources.metadata import SourceFile, read_metadata
 from takerate.sources.tables import Tables, folder_tables
@@ -144,7 +145,10 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that break an intended key; more than one variant means the rows conflict."""
     tables = folder_tables(spark, data_dir)
-    return reduce(DataFrame.union, (repeated_keys(name, tables[name], key) for name, key in INTENDED_KEYS.items()))
+    frames = {name: tables[name] for name in INTENDED_KEYS}
+    repeated = (repeated_keys(name, frames[name], key) for name, key in INTENDED_KEYS.items())
+    with tasks_sized_for(*frames.values()):
+        return materialize(reduce(DataFrame.union, repeated))
 
 
 @query

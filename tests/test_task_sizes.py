@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from takerate.operators.series import fill_days
-from takerate.plans.quality.audit import order_key_collisions
+from takerate.plans.quality.audit import duplicate_keys, order_key_collisions
 from takerate.streaming.clusters import OrderLineClusters
 from tests.support import assert_rows, rows_of
 
@@ -63,3 +63,7 @@ def test_first_centres_are_fitted_in_tasks_of_bounded_size(narrow, tmp_path):
     job, centres = OrderLineClusters(narrow, str(tmp_path), k=2), {}
     assert widest_stage(narrow, lambda: centres.update(job._new_centres(points, [0, 1]))) >= 20
     assert sorted(centres.values()) == [pytest.approx([0, 1]), pytest.approx([1, 1])]
+
+
+def test_keys_are_counted_in_tasks_of_bounded_size(assert_widens):
+    assert_widens(duplicate_keys)
