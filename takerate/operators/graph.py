@@ -232,6 +232,14 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     return paths
 
 
+def _open_triangles(higher: DataFrame) -> DataFrame:
+    """For each ``low`` and ``middle`` in its ascending list, the ``highs`` after it: only they can close a triangle."""
+    placed = higher.select("*", F.posexplode("above_low").alias("index", "middle"))
+    n_later = F.size("above_low") - F.col("index") - 1
+    highs = F.slice("above_low", F.col("index") + 2, n_later).alias("highs")
+    return placed.filter(n_later > 0).select("low", "middle", highs)
+
+
 def triangle_counts(edges: DataFrame) -> DataFrame:
     """The ``degree`` and ``n_triangles`` of every vertex with an edge; each edge is given once.
 
@@ -244,12 +252,13 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
         edges.join(degrees.toDF("src", "src_degree"), "src")
         .join(degrees.toDF("dst", "dst_degree"), "dst")
         .groupBy(F.least(*ends)["id"].alias("low"))
-        .agg(F.collect_list(F.greatest(*ends)["id"]).alias("above_low"))
+        .agg(F.sort_array(F.collect_list(F.greatest(*ends)))["id"].alias("above_low"))
     )
+    # A hash join, because sorting would spill the many copies of each list.
     closed = (
-        higher.withColumn("middle", F.explode("above_low"))
-        .join(higher.toDF("middle", "above_middle"), "middle")
-        .select("low", "middle", F.explode(F.array_intersect("above_low", "above_middle")).alias("high"))
+        _open_triangles(higher)
+        .join(higher.toDF("middle", "above_middle").hint("shuffle_hash"), "middle")
+        .select("low", "middle", F.explode(F.array_intersect("highs", "above_middle")).alias("high"))
     )
     corners = closed.select(F.explode(F.array("low", "middle", "high")).alias("id"))
     counts = corners.groupBy("id").agg(F.count("*").alias("n_triangles"))

@@ -98,3 +98,8 @@ def test_flat_rate_orders_get_their_maps_after_the_shuffle_and_are_stored_compac
     flat_rate.store_orders(warehouse, tables, strict=False)
     assert_rows(table.read().select(*flat_rate.ORDER_COLUMNS), rows_of(flat_rate.with_item_maps(matches)))
     assert {name.split(".")[-2] for name in data_files(table.path)} == {"zstd"}
+
+
+def test_an_edge_carries_only_the_neighbours_that_can_close_its_triangles(frame):
+    higher = frame([(1, [7, 3, 5]), (2, [5])], "low bigint, above_low array<bigint>")
+    assert_rows(graph._open_triangles(higher), [(1, 7, [3, 5]), (1, 3, [5])])
