@@ -51,7 +51,7 @@ def orders_table(warehouse: Warehouse) -> Table:
 
 def commission_table(warehouse: Warehouse) -> Table:
     """The commission of each order row, by day."""
-    return warehouse.curated("orders_commission_flat_rate", partition_by="partition")
+    return warehouse.curated("orders_commission_flat_rate", partition_by="partition", compression="zstd")
 
 
 def report_table(warehouse: Warehouse) -> Table:

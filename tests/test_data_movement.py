@@ -103,3 +103,9 @@ def test_flat_rate_orders_get_their_maps_after_the_shuffle_and_are_stored_compac
 def test_an_edge_carries_only_the_neighbours_that_can_close_its_triangles(frame):
     higher = frame([(1, [7, 3, 5]), (2, [5])], "low bigint, above_low array<bigint>")
     assert_rows(graph._open_triangles(higher), [(1, 7, [3, 5]), (1, 3, [5])])
+
+
+def test_flat_rate_commission_is_stored_compactly(spark, basic_dir, warehouse):
+    flat_rate.store_orders(warehouse, folder_tables(spark, basic_dir), strict=False)
+    flat_rate.store_commission(warehouse)
+    assert {name.split(".")[-2] for name in data_files(flat_rate.commission_table(warehouse).path)} == {"zstd"}
