@@ -15,7 +15,7 @@ from takerate.operators.checks import CheckResult, ValidationError, validate
 from takerate.operators.quarantine import quarantine
 from takerate.queries import query
 from takerate.scratch import materialize, new_folder, short_lived_intermediates
-from takerate.session import concurrently, small_table
+from takerate.session import concurrently, on_every_core, small_table
 from takerate.sources.delimited import read_delimited, write_delimited
 from takerate.sources.files import list_folder
 from takerate.sources.metadata import SourceFile, read_metadata
@@ -120,7 +120,7 @@ def export_source_files(tables: Tables, metadata: Metadata, folder: str) -> None
     frames = {name: tables[name] for name in metadata}
 
     def export(name: str) -> None:
-        write_delimited(frames[name].hint("rebalance"), f"{folder}/{name}.csv", metadata[name].delimiter)
+        write_delimited(on_every_core(frames[name]), f"{folder}/{name}.csv", metadata[name].delimiter)
 
     concurrently(next(iter(frames.values())).sparkSession, export, frames)
 

@@ -10,6 +10,8 @@ import pytest
 from takerate.operators import factorization, graph, inner_products
 from takerate.operators.blocks import in_blocks
 from takerate.plans.commission import flat_rate
+from takerate.plans.quality.raw_zone import export_source_files
+from takerate.sources.metadata import read_metadata
 from takerate.sources.tables import folder_tables
 from tests.support import assert_rows, data_files, plan_of, rows_of
 
@@ -109,3 +111,10 @@ def test_flat_rate_commission_is_stored_compactly(spark, basic_dir, warehouse):
     flat_rate.store_orders(warehouse, folder_tables(spark, basic_dir), strict=False)
     flat_rate.store_commission(warehouse)
     assert {name.split(".")[-2] for name in data_files(flat_rate.commission_table(warehouse).path)} == {"zstd"}
+
+
+def test_a_table_that_fills_every_core_is_exported_without_a_shuffle(spark, tmp_path, leftover_shuffle_bytes):
+    rows = spark.range(1000, numPartitions=spark.sparkContext.defaultParallelism)
+    export_source_files({"pedido": rows}, {"pedido": read_metadata()["pedido"]}, str(tmp_path))
+    assert leftover_shuffle_bytes() == 0
+    assert spark.read.csv(str(tmp_path / "pedido.csv"), header=True).count() == 1000
