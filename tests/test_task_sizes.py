@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from takerate.operators.series import fill_days
+from takerate.plans.orders.gaps import double_attributed_items
 from takerate.plans.quality.audit import duplicate_keys, order_key_collisions
 from takerate.streaming.clusters import OrderLineClusters
 from tests.support import assert_rows, rows_of
@@ -67,3 +68,7 @@ def test_first_centres_are_fitted_in_tasks_of_bounded_size(narrow, tmp_path):
 
 def test_keys_are_counted_in_tasks_of_bounded_size(assert_widens):
     assert_widens(duplicate_keys)
+
+
+def test_orders_are_attributed_in_tasks_of_bounded_size(assert_widens):
+    assert_widens(double_attributed_items)
