@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from takerate.functions.money import or_zero, ratio
 from takerate.operators.distributions import mean_rank, rank_values
+from takerate.operators.sizing import tasks_sized_for
 from takerate.plans.orders.book import OrderBook, purchases
 from takerate.plans.orders.cleaning import read_items
 from takerate.plans.orders.dimensions import gold_customers, with_category, with_tier
@@ -106,4 +107,6 @@ def gold_category_independence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer tier against product category, and the test of whether gold customers buy differently."""
     tables = folder_tables(spark, data_dir)
     bought = with_category(purchases(OrderBook.of(tables)).distinct(), tables)
-    return independence_table(with_tier(bought, gold_customers(tables["cliente"])))
+    tiered = with_tier(bought, gold_customers(tables["cliente"]))
+    with tasks_sized_for(tables["pedido"], tables["item_pedido"]):
+        return independence_table(tiered)

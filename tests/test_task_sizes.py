@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from takerate.operators.series import fill_days
 from takerate.plans.orders.gaps import double_attributed_items
 from takerate.plans.quality.audit import duplicate_keys, order_key_collisions
+from takerate.plans.statistics.dependence import gold_category_independence
 from takerate.streaming.clusters import OrderLineClusters
 from tests.support import assert_rows, rows_of
 
@@ -72,3 +73,7 @@ def test_keys_are_counted_in_tasks_of_bounded_size(assert_widens):
 
 def test_orders_are_attributed_in_tasks_of_bounded_size(assert_widens):
     assert_widens(double_attributed_items)
+
+
+def test_purchases_are_counted_in_tasks_of_bounded_size(assert_widens):
+    assert_widens(gold_category_independence)
