@@ -12,6 +12,9 @@ from takerate.sources.files import exists
 
 MAX_BANDS = 32
 
+# Every band is tested on every row, so a gap must be worth it: at least this share of the range that the keys cover.
+MIN_GAP_SHARE = 0.01
+
 
 @dataclass(frozen=True)
 class KeySelection:
@@ -33,7 +36,9 @@ class KeySelection:
         distance = F.col(key).cast("double") - float(seen["middle"] or 0)
         cell = F.signum(distance) * F.ceil(8 * F.log2(F.abs(distance) + 1))
         cells = sorted(row[1:] for row in values.groupBy(cell).agg(F.min(key), F.max(key)).collect())
-        by_gap = sorted(range(1, len(cells)), key=lambda index: cells[index - 1][1] - cells[index][0])
+        gaps = {index: cells[index][0] - cells[index - 1][1] for index in range(1, len(cells))}
+        min_gap = max(1, MIN_GAP_SHARE * sum(last - first for first, last in cells))
+        by_gap = sorted((index for index in gaps if gaps[index] > min_gap), key=gaps.get, reverse=True)
         cuts = [0, *sorted(by_gap[: MAX_BANDS - 1]), len(cells)] if cells else []
         return cls(key, values, [(cells[first][0], cells[end - 1][1]) for first, end in zip(cuts, cuts[1:])])
 

@@ -5,11 +5,11 @@ import time
 from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from takerate.functions.dates import month_label
-from takerate.functions.money import money_sum
+from takerate.functions.money import money_sum, or_zero
 from takerate.plans.commission import category_rate, flat_rate
 from takerate.plans.commission.category_rate import BONUS, MONTH, PAYABLE
 from takerate.plans.commission.period import ALL_MONTHS, LAST_MONTH, Period
@@ -20,7 +20,7 @@ from takerate.queries import query
 from takerate.session import concurrently
 from takerate.sources.metadata import read_metadata
 from takerate.sources.tables import folder_tables, raw_zone_tables
-from takerate.sources.warehouse import Warehouse
+from takerate.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -84,19 +84,35 @@ def close_flat_rate(
     _run_stages(runs, first_stage, last_stage, retry_delay_seconds)
 
 
+def latest_month(warehouse: Warehouse) -> str | None:
+    """The month of the raw zone's latest valid order. Earlier days are read only if the last one holds none."""
+    pedido = raw_zone_tables(warehouse)["pedido"]
+    last_day = max((day for day in warehouse.raw("pedido").partitions() if day[0].isdigit()), default=None)
+    for rows in (pedido.filter(F.col("partition") == F.lit(last_day).cast("date")), pedido):
+        if month := typed_orders(rows).agg(month_label(F.max("dt_pedido"))).first()[0]:
+            return month
+    return None
+
+
+def _daily_totals(table: Table, **totals: Column) -> DataFrame:
+    days = table.read().groupBy("partition").agg(*(total.alias(name) for name, total in totals.items()))
+    return days.select(month_label(F.col("partition")).alias("month"), *totals)
+
+
 def control_totals(warehouse: Warehouse) -> DataFrame:
     """Per month, the row counts and sums of the three curated tables, to sign the close off with."""
-    month = month_label(F.col("partition")).alias("month")
-    orders = category_rate.orders_table(warehouse).read().select(month, "order_partner_value")
-    commissions = category_rate.commission_table(warehouse).read().select(month, "order_commission")
+    orders = _daily_totals(
+        category_rate.orders_table(warehouse), n_rows=F.count("order_partner_value"), paid=F.sum("order_partner_value")
+    )
+    commissions = _daily_totals(category_rate.commission_table(warehouse), order_commission=F.sum("order_commission"))
     report = category_rate.report_table(warehouse).read().select(F.col(MONTH).alias("month"), BONUS, PAYABLE)
     return (
         orders.unionByName(commissions, allowMissingColumns=True)
         .unionByName(report, allowMissingColumns=True)
         .groupBy("month")
         .agg(
-            F.count("order_partner_value").alias("n_order_rows"),
-            money_sum("order_partner_value").alias("order_value"),
+            or_zero(F.sum("n_rows")).alias("n_order_rows"),
+            money_sum("paid").alias("order_value"),
             money_sum("order_commission").alias("order_commission"),
             F.count(PAYABLE).alias("n_partners"),
             F.sum(BONUS).alias("bonus"),
@@ -110,7 +126,7 @@ def monthly_close_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill all earlier months, then close the latest with a stop and restart; the control totals."""
     warehouse, tables, metadata = Warehouse.scratch(spark), folder_tables(spark, data_dir), read_metadata()
     concurrently(spark, lambda name: store_raw(warehouse, metadata[name], tables[name]), INPUT_TABLES)
-    latest = typed_orders(tables["pedido"]).agg(month_label(F.max("dt_pedido"))).first()[0] or LAST_MONTH
+    latest = latest_month(warehouse) or LAST_MONTH
     close_period(warehouse, Period.before(latest))
     close_period(warehouse, Period.month(latest), last_stage="orders")
     close_period(warehouse, Period.month(latest), first_stage="commission")

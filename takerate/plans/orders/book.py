@@ -13,6 +13,9 @@ from takerate.operators.selection import KeySelection
 from takerate.plans.orders.cleaning import ORDER_COLUMNS, current_orders, typed_items, typed_orders, with_line_total
 from takerate.sources.tables import Tables
 
+# Up to so many lines per wanted order in a selection's bands, picking out the wanted ones isn't worth its shuffle.
+MAX_UNPICKED_LINES_PER_ORDER = 4
+
 
 def as_entries(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Typed order rows and lines in one table, repeats included."""
@@ -41,9 +44,14 @@ class OrderBook:
 
     @classmethod
     def of_selection(cls, wanted: KeySelection, orders: DataFrame, item_pedido: DataFrame) -> "OrderBook":
-        """The book of the ``wanted`` orders, from all their typed rows and the whole table of raw lines."""
-        hot_orders = HotKeys.find("id_pedido", orders, wanted.in_range(item_pedido))
-        return cls(orders, typed_items(wanted.pick(item_pedido)), hot_orders)
+        """The book of the ``wanted`` orders, from all their typed rows and the whole table of raw lines.
+
+        Lines of other orders, which meet no payment, are sorted out only if they can be many.
+        """
+        nearby = wanted.in_range(item_pedido)
+        are_few = nearby.count() <= MAX_UNPICKED_LINES_PER_ORDER * wanted.values.count()
+        lines = nearby if are_few else wanted.pick(item_pedido)
+        return cls(orders, typed_items(lines), HotKeys.find("id_pedido", orders, nearby))
 
     def by_order(self, plan: Plan, hot_plan: Plan | None = None) -> DataFrame:
         """Run ``plan(work, orders, items)`` with a single shuffle of each side; see ``HotKeys.route``."""
