@@ -12,23 +12,10 @@ from takerate.functions.money import money_sum
 from takerate.functions.parsing import read_day
 from takerate.operators.quarantine import screen
 from takerate.operators.selection import KeySelection, in_key_order
-from takerate.plans.commission.category_rate import (
-    COMMISSION,
-    MONTH,
-    REPORT_COLUMNS,
-    commission_per_order,
-    with_bonus,
-)
+from takerate.plans.commission.category_rate import COMMISSION, MONTH, REPORT_COLUMNS, with_bonus
 from takerate.plans.orders.book import OrderBook
-from takerate.plans.orders.cleaning import (
-    ORDER_COLUMNS,
-    ORDER_KEY,
-    ORDER_READERS,
-    current_orders,
-    typed_orders,
-    with_day,
-)
-from takerate.plans.orders.dimensions import sell
+from takerate.plans.orders.cleaning import ORDER_COLUMNS, ORDER_KEY, ORDER_READERS, typed_orders, with_day
+from takerate.plans.orders.dimensions import charged_payments
 from takerate.queries import query
 from takerate.scratch import materialize, materialize_measured, new_folder
 from takerate.session import small_table
@@ -116,18 +103,13 @@ class LiveCommission(StreamJob):
         """Take in one batch of typed rows. It builds only on earlier batches, so a replay changes nothing."""
         touched = KeySelection.of("id_pedido", arrived)
         before = materialize(self._orders.read(batch_id, touched.pick))
-        after = materialize(self._with_commission(arrived.unionByName(before.select(*ORDER_COLUMNS)), touched))
-        self._orders.upsert(after, batch_id)
-        self._publish(_earnings(after, 1).union(_earnings(before, -1)), batch_id)
+        book = OrderBook.of_selection(touched, arrived.unionByName(before.select(*ORDER_COLUMNS)), self._items)
+        self._orders.upsert(charged_payments(book, self.tables), batch_id)
+        self._publish(_earnings(self._orders.given(batch_id), 1).union(_earnings(before, -1)), batch_id)
 
     def result(self) -> DataFrame:
         return self.report.read().select(*REPORT_COLUMNS)
 
-    def _with_commission(self, orders: DataFrame, touched: KeySelection) -> DataFrame:
-        book = OrderBook.of_selection(touched, orders, self._items)
-        commissions = commission_per_order(sell(book, self.tables)).drop("partition")
-        return current_orders(orders).join(commissions.hint("merge"), list(ORDER_KEY), "left")
-
     def _publish(self, earnings: DataFrame, batch_id: int) -> None:
         moved = (F.col(COMMISSION) != 0) | (F.col("n_orders") != 0)
         changes, months = materialize_measured(
