@@ -48,12 +48,19 @@ class RowCheck(Check):
         """Whether the value breaks the rule."""
 
 
+class Tally(NamedTuple):
+    """How many rows break a rule, out of how many."""
+
+    n_bad: int
+    n_rows: int
+
+
 class TableCheck(Check):
     """A rule that compares rows with each other."""
 
     @abstractmethod
-    def count_bad(self, rows: DataFrame) -> int:
-        """The number of rows that break the rule."""
+    def count_bad(self, rows: DataFrame) -> int | Tally:
+        """The number of rows that break the rule. Returning a ``Tally`` saves the scan that counts all rows."""
 
 
 class NotNull(RowCheck, kind="null"):
@@ -67,10 +74,11 @@ class NotNull(RowCheck, kind="null"):
 class Unique(TableCheck, kind="unique"):
     """No combination of values occurs twice. Null and empty text count as one value."""
 
-    def count_bad(self, rows: DataFrame) -> int:
+    def count_bad(self, rows: DataFrame) -> Tally:
         keys = [blank_as_null(F.col(name).cast("string")) for name in self.columns]
-        repeated = rows.groupBy(*keys).agg(F.count("*").alias("n_rows")).filter(F.col("n_rows") > 1)
-        return repeated.agg(or_zero(F.sum("n_rows"))).first()[0]
+        groups = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"))
+        repeated = F.when(F.col("n_rows") > 1, F.col("n_rows"))
+        return Tally(*groups.agg(or_zero(F.sum(repeated)), or_zero(F.sum("n_rows"))).first())
 
 
 class CheckResult(NamedTuple):
@@ -104,11 +112,16 @@ def check_of_kind(kind: str, *columns: str) -> Check:
 
 
 def _evaluate(table_name: str, rows: DataFrame, checks: Sequence[Check]) -> list[CheckResult]:
+    n_rows, n_bad = None, {}
+    for check in checks:
+        if isinstance(check, TableCheck):
+            found = check.count_bad(rows)
+            n_bad[check], n_rows = found if isinstance(found, Tally) else (found, n_rows)
     row_checks = [check for check in checks if isinstance(check, RowCheck)]
-    breaches = (reduce(operator.or_, (check.is_bad(F.col(name)) for name in check.columns)) for check in row_checks)
-    n_rows, *counts = rows.agg(F.count("*"), *map(F.count_if, breaches)).first()
-    n_bad = dict(zip(row_checks, counts))
-    n_bad |= {check: check.count_bad(rows) for check in checks if isinstance(check, TableCheck)}
+    if row_checks or n_rows is None:
+        breaches = (reduce(operator.or_, (check.is_bad(F.col(name)) for name in check.columns)) for check in row_checks)
+        n_rows, *counts = rows.agg(F.count("*"), *map(F.count_if, breaches)).first()
+        n_bad |= dict(zip(row_checks, counts))
     return [
         CheckResult(table_name, ",".join(check.columns), check.kind, n_rows, n_bad[check], n_bad[check] == 0)
         for check in checks

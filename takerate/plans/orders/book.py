@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from takerate.operators.hot_keys import HotKeys, KeyWork, Plan
 from takerate.operators.selection import KeySelection
 from takerate.plans.orders.cleaning import ORDER_COLUMNS, current_orders, typed_items, typed_orders, with_line_total
+from takerate.scratch import materialize
 from takerate.sources.tables import Tables
 
 # Up to so many lines per wanted order in a selection's bands, picking out the wanted ones isn't worth its shuffle.
@@ -43,14 +44,20 @@ class OrderBook:
         return cls(typed_orders(pedido), typed_items(item_pedido), HotKeys.find("id_pedido", pedido, item_pedido))
 
     @classmethod
-    def of_selection(cls, wanted: KeySelection, orders: DataFrame, item_pedido: DataFrame) -> "OrderBook":
+    def of_selection(
+        cls, wanted: KeySelection, orders: DataFrame, item_pedido: DataFrame, scan_once: bool = False
+    ) -> "OrderBook":
         """The book of the ``wanted`` orders, from all their typed rows and the whole table of raw lines.
 
-        Lines of other orders, which meet no payment, are sorted out only if they can be many.
+        Lines of other orders, which meet no payment, are sorted out only if they can be many. With ``scan_once``
+        the wanted lines are picked and stored instead, which suits a table whose files the bands can't skip.
         """
-        nearby = wanted.in_range(item_pedido)
-        are_few = nearby.count() <= MAX_UNPICKED_LINES_PER_ORDER * wanted.values.count()
-        lines = nearby if are_few else wanted.pick(item_pedido)
+        if scan_once:
+            lines = nearby = materialize(wanted.pick(item_pedido))
+        else:
+            nearby = wanted.in_range(item_pedido)
+            are_few = nearby.count() <= MAX_UNPICKED_LINES_PER_ORDER * wanted.values.count()
+            lines = nearby if are_few else wanted.pick(item_pedido)
         return cls(orders, typed_items(lines), HotKeys.find("id_pedido", orders, nearby))
 
     def by_order(self, plan: Plan, hot_plan: Plan | None = None) -> DataFrame:

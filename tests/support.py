@@ -1,12 +1,13 @@
 """Comparing Spark results with SQL, and building small inputs."""
 
 import math
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 from typing import Any
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
@@ -64,6 +65,21 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list[Any]:
+    """What the session has counted for each stage that the action ran. It may have forgotten skipped ones."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", tag)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(tag) for stage in tracker.getJobInfo(job).stageIds}
+    ran = (info.stageId for info in map(tracker.getStageInfo, sorted(stages)) if info and info.numCompletedTasks)
+    return [context._jsc.sc().statusStore().lastStageAttempt(stage) for stage in ran]
+
+
 def data_files(folder: str) -> set[str]:
     """The Parquet files below a local folder, relative to it."""
     root = Path(folder.removeprefix("file:"))

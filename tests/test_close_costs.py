@@ -3,12 +3,21 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from takerate.operators.checks import TableCheck, Unique, validate
+from takerate.operators.hot_keys import HOT_KEY_SETTING
 from takerate.operators.selection import KeySelection
-from takerate.plans.commission import close
+from takerate.plans.commission import category_rate, close
+from takerate.plans.commission.period import Period
 from takerate.plans.quality.raw_zone import store_raw
+from takerate.session import setting
 from takerate.sources.metadata import read_metadata
-from takerate.sources.tables import folder_tables
-from tests.support import plan_of
+from takerate.sources.tables import folder_tables, raw_zone_tables
+from tests.marketplace import DAY
+from tests.support import plan_of, rows_of, stages_of
+
+
+def rows_read(spark, action):
+    return sum(stage.inputRecords() for stage in stages_of(spark, action))
 
 
 def test_small_gaps_between_keys_do_not_cut_a_band(frame):
@@ -46,3 +55,44 @@ def test_only_valid_orders_decide_the_latest_month(warehouse, source, orders, ex
     pedido = source("pedido", [(number, day, 10, 1, 1, paid) for number, (day, paid) in enumerate(orders)])
     store_raw(warehouse, read_metadata()["pedido"], pedido)
     assert close.latest_month(warehouse) == expected
+
+
+def test_closing_a_month_scans_the_raw_lines_once(spark, warehouse, basic_dir, source):
+    n_lines = 5000
+    lines = source("item_pedido", [(order, 1, "1", "10") for order in range(n_lines)])
+    store_raw(warehouse, read_metadata()["item_pedido"], lines)
+    tables = {**folder_tables(spark, basic_dir), "item_pedido": raw_zone_tables(warehouse)["item_pedido"]}
+    n_read = rows_read(spark, lambda: category_rate.store_orders(warehouse, tables, Period.month("2021-01")))
+    assert n_lines <= n_read < 2 * n_lines
+
+
+@pytest.mark.parametrize("hot_key_rows", ["2000", "5"])
+def test_a_month_counts_repeated_lines_once_and_unusable_ones_not(spark, warehouse, basic_dir, source, hot_key_rows):
+    # The damaged values are made up for the test.
+    pedido = [(1, DAY, 10, 1, 1, "10")] * 2 + [(None, DAY, 11, 1, 1, "10"), (2, "2021-02-01", 12, 1, 1, "10")]
+    pedido += [(3, DAY, 13, 1, 1, "10")]
+    lines = [(1, 1, "1", "10")] * 2 + [(1, None, "1", "10"), (1, 2, "", "10"), (1, 3, "1", None)]
+    lines += [(None, 1, "1", "10"), (2, 1, "1", "10"), (3, 1, "n/d", "10")]
+    tables = {**folder_tables(spark, basic_dir), "pedido": source("pedido", pedido)}
+    tables["item_pedido"] = source("item_pedido", lines)
+    with setting(spark, HOT_KEY_SETTING, hot_key_rows):
+        category_rate.store_orders(warehouse, tables, Period.month("2021-01"))
+    items = category_rate.stored_items(category_rate.orders_table(warehouse).read())
+    assert rows_of(items, "id_pedido", "id_parceiro", "id_produto") == [(1, 10, 1)]
+
+
+@pytest.mark.parametrize(("codes", "n_bad"), [(["a", "a", "b", "", None], 4), (["a", None], 0), ([], 0)])
+def test_a_uniqueness_check_counts_all_rows_in_its_own_scan(spark, frame, codes, n_bad):
+    rows, results = frame(zip(codes), "code string"), []
+    n_read = rows_read(spark, lambda: results.extend(validate("codes", rows, [Unique("code")], fatal=False)))
+    assert [(result.n_rows, result.bad_rows) for result in results] == [(len(codes), n_bad)]
+    assert n_read == len(codes)
+
+
+def test_rows_are_still_counted_for_a_table_check_that_tells_only_the_bad_ones(spark):
+    class OneIsBad(TableCheck, kind="one_is_bad"):
+        def count_bad(self, rows):
+            return 1
+
+    (result,) = validate("ids", spark.range(3), [OneIsBad("id")], fatal=False)
+    assert (result.n_rows, result.bad_rows) == (3, 1)
