Hold each row once in normalized_orders_as_written

Symptom: the tasks that match order rows with lines held their input several times over, and the write sorted finished item maps, so both spill when memory is short.
Evidence: at 10 times sf0.1 a matching task peaked at 218 MB, in four hash tables (42, 42, 42, 25) and two sorts (42, 25), and both list aggregates fell back to sorting too. A writing task sorted 92 MB.
Fix: sort narrow rows once and stream the rest. Repeats are counted and lines listed in windows over the sort that the join needs anyway, and rows are sorted by day before they get their maps. Hot orders keep their partial aggregates.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1790 -> 1775 s, shuffle 5.81 -> 5.91 GB, spill 0.13 -> 0.00 GB, read 2.89 -> 2.88 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 839 -> 570 MB; at 6 GB of input CPU 9140 -> 8946 s, shuffle 36.68 -> 37.68 GB, spill 2.38 -> 0.00 GB, read 17.47 -> 17.26 GB, longest task 52 -> 27 s, peak JVM execution memory of a task 1311 -> 638 MB; with hot keys, at 1 GB of input CPU 1859 -> 1926 s, shuffle 5.53 -> 5.59 GB, spill 0.13 -> 0.00 GB, read 2.78 -> 2.78 GB, longest task 20 -> 25 s, peak JVM execution memory of a task 839 -> 537 MB.

@@ -93,6 +93,10 @@ class KeyWork(ABC):
         ``within`` names non-null columns that narrow the group further.
         """
 
+    @abstractmethod
+    def grouped(self, rows: DataFrame, by: Sequence[str], totals: Named) -> DataFrame:
+        """One row for each key and values of ``by``, with aggregates (``totals``). Nulls in ``by`` group together."""
+
     @abstractmethod
     def join(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """The inner join on the key."""
@@ -110,6 +114,15 @@ class _Gathered(KeyWork):
             | {name: F.size(F.collect_set(of).over(group)).cast("bigint") for name, of in (distinct or {}).items()}
         )
 
+    def grouped(self, rows: DataFrame, by: Sequence[str], totals: Named) -> DataFrame:
+        # A window holds one group at a time, and its sort also serves coarser groups and the join. A groupBy
+        # would fill two hash tables with the task's rows, which the join then has to sort anyway.
+        group = Window.partitionBy(self.key, *by)
+        position = F.count("*").over(group.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        aggregates = (total.over(group).alias(name) for name, total in totals.items())
+        numbered = rows.select(self.key, *by, *aggregates, position.alias("_position"))
+        return numbered.filter(F.col("_position") == 1).drop("_position")
+
     def join(self, left: DataFrame, right: DataFrame) -> DataFrame:
         return left.join(right.hint("merge"), self.key)
 
@@ -127,6 +140,9 @@ class _Spread(KeyWork):
         )
         return rows.join(materialize(aggregated), group)
 
+    def grouped(self, rows: DataFrame, by: Sequence[str], totals: Named) -> DataFrame:
+        return rows.groupBy(self.key, *by).agg(*(total.alias(name) for name, total in totals.items()))
+
     def join(self, left: DataFrame, right: DataFrame) -> DataFrame:
         return tiled_join(materialize(left), materialize(right), self.key)
 

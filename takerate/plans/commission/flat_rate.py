@@ -75,13 +75,13 @@ def _order_lines(item_pedido: DataFrame) -> DataFrame:
 
 
 def _match_within_orders(work: KeyWork, rows: DataFrame, lines: DataFrame) -> DataFrame:
-    payments = work.with_totals(_counted(rows, "payment_copies", *rows.columns), {"n_rows": F.sum("payment_copies")})
+    distinct_rows = work.grouped(rows, rows.drop("id_pedido").columns, {"payment_copies": F.count("*")})
+    payments = work.with_totals(distinct_rows, {"n_rows": F.sum("payment_copies")})
+    product, texts = ("id_produto", "id_subcategoria"), ("quantidade", "vr_unitario")
+    distinct_lines = work.grouped(lines, (*product, *texts), {"copies": F.count("*")})
     total = line_total(read_quantity(F.col("quantidade")), read_amount(F.col("vr_unitario"))).alias("line_total")
-    products = (
-        _counted(lines, "copies", *lines.columns)
-        .groupBy("id_pedido", "id_produto", "id_subcategoria")
-        .agg(F.sort_array(F.collect_list(F.struct("quantidade", "vr_unitario", total, "copies"))).alias("lines"))
-    )
+    listed = work.grouped(distinct_lines, product, {"lines": F.collect_list(F.struct(*texts, total, "copies"))})
+    products = listed.withColumn("lines", F.sort_array("lines"))
     matched = (F.col("n_rows") > 1) & F.array_contains("lines.line_total", F.col("vr_total_pago"))
     judged = with_tie_verdict(work, work.join(payments, products), matched, "vr_total_pago")
     return judged.withColumn("doubled_total", F.when(matched & ~F.col("tied"), F.col("vr_total_pago")))
@@ -119,7 +119,7 @@ def with_item_maps(matches: DataFrame, by_day: bool = False) -> DataFrame:
     """The rows of ``cross_match`` with one item map per match of source rows.
 
     In an order with several rows and no price tie, a match of equal amounts is listed twice. With ``by_day`` the
-    rows are dealt out for a table of days first, while they are still without their maps and their long id.
+    rows are dealt out and sorted for a table of days first, while they are still without their maps and their long id.
     """
 
     def counted(line: Column) -> Column:
@@ -131,7 +131,7 @@ def with_item_maps(matches: DataFrame, by_day: bool = False) -> DataFrame:
 
     rows = matches.withColumn("lines", F.transform("lines", counted)).drop("row_copies", "doubled_total")
     if by_day:
-        rows = rows.drop("order_unique_id").hint("rebalance", F.col("partition"))
+        rows = rows.drop("order_unique_id").hint("rebalance", F.col("partition")).sortWithinPartitions("partition")
         rows = rows.withColumn("order_unique_id", unseparated_line_id())
     return rows.withColumn("order_partner_items", F.flatten(F.transform("lines", maps))).select(*ORDER_COLUMNS)
 

@@ -1,5 +1,6 @@
 """How much the jobs shuffle, and what they leave on the disks."""
 
+import re
 import time
 from pathlib import Path
 
@@ -9,11 +10,14 @@ import pytest
 
 from takerate.operators import factorization, graph, inner_products
 from takerate.operators.blocks import in_blocks
+from takerate.operators.hot_keys import HOT_KEY_SETTING
 from takerate.plans.commission import flat_rate
 from takerate.plans.quality.raw_zone import export_source_files
 from takerate.sources.metadata import read_metadata
 from takerate.sources.tables import folder_tables
-from tests.support import assert_rows, data_files, plan_of, rows_of
+from takerate.statements import statement
+from tests.marketplace import DAY, DIMENSIONS, write_tables
+from tests.support import assert_matches_sql, assert_rows, data_files, plan_of, rows_of
 
 
 @pytest.fixture
@@ -102,6 +106,28 @@ def test_flat_rate_orders_get_their_maps_after_the_shuffle_and_are_stored_compac
     assert {name.split(".")[-2] for name in data_files(table.path)} == {"zstd"}
 
 
+def test_flat_rate_orders_are_held_once_per_side_and_sorted_by_day_without_their_maps(spark, basic_dir):
+    plan = plan_of(flat_rate.with_item_maps(flat_rate.cross_match(folder_tables(spark, basic_dir)), by_day=True))
+    assert not re.search(r"HashAggregate\(keys=\[[^\]]*id_pedido", plan)
+    assert plan.count("Sort [id_pedido") == 2
+    _, held = plan.split("Sort [partition")
+    assert "order_partner_items" not in held and "order_unique_id" not in held
+
+
+@pytest.mark.parametrize("hot_key_rows", ["2000", "5"])
+def test_flat_rate_orders_group_nulls_together_and_multiply_repeats(spark, tmp_path, hot_key_rows):
+    # The damaged values are made up for the test.
+    pedido = [(1, DAY, 10, 1, 1, "10")] * 2 + [(1, "NaN", None, None, 1, ""), (1, None, None, None, 1, None)]
+    pedido += [(None, DAY, 10, 1, 1, "10"), (2, DAY, 11, 1, 1, "5"), (3, DAY, 11, 1, 1, "5")]
+    lines = [(1, 1, "1", "10"), (1, 1, "", None), (1, 2, "2", "n/d"), (1, 1, None, ""), (1, 1, "1", "10")]
+    lines += [(1, None, "1", "10"), (None, 1, "1", "10"), (2, 2, "1", "5")]
+    produto = [(1, "Mesa", 1), (1, "Mesa", 1), (2, "Cabo", 2), (2, "Cabo", 3)]
+    folder = write_tables(tmp_path, DIMENSIONS | {"pedido": pedido, "item_pedido": lines, "produto": produto})
+    session = spark.newSession()
+    session.conf.set(HOT_KEY_SETTING, hot_key_rows)
+    assert_matches_sql(flat_rate.flat_rate_orders(session, folder), statement("flat_rate_orders"), folder)
+
+
 def test_an_edge_carries_only_the_neighbours_that_can_close_its_triangles(frame):
     higher = frame([(1, [7, 3, 5]), (2, [5])], "low bigint, above_low array<bigint>")
     assert_rows(graph._open_triangles(higher), [(1, 7, [3, 5]), (1, 3, [5])])
