Bound what a task holds in monthly_commission_as_written

Symptom: the product lookup, the id check and the daily sums held more per task as the data or a best seller grew, until they had to spill.
Evidence: at 10 times sf0.1 the lookup task with the best seller sorted 657,482 rows in 102 MB, and the id check held 84 MB in each of the session's 12 partitions. None of the three steps took its number of tasks from the data.
Fix: size these steps by their files. The lookup streams the lines past a task's share of the catalog instead of sorting them; Spark measures the shares first and still sorts if one is large.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1821 -> 1852 s, shuffle 6.31 -> 6.41 GB, spill 0.13 -> 0.00 GB, read 1.98 -> 1.98 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 839 -> 570 MB; at 6 GB of input CPU 8582 -> 8494 s, shuffle 39.78 -> 40.76 GB, spill 2.38 -> 0.00 GB, read 11.96 -> 11.84 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 1311 -> 638 MB; with hot keys, at 1 GB of input CPU 1706 -> 1747 s, shuffle 5.96 -> 6.02 GB, spill 0.13 -> 0.00 GB, read 1.91 -> 1.90 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 839 -> 537 MB.

@@ -60,3 +60,19 @@ def tasks_sized_for(*frames: DataFrame) -> Iterator[None]:
         setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
     ):
         yield
+
+
+@contextmanager
+def hashed_lookup(rows: DataFrame, lookup: DataFrame) -> Iterator[None]:
+    """Let a join that runs inside the block hold a task's share of ``lookup`` instead of sorting its ``rows``.
+
+    The number of shares grows with the files, and Spark measures them first: it still broadcasts a small table,
+    and sorts if a share proves large.
+    """
+    spark = rows.sparkSession
+    largest_share = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    with (
+        tasks_sized_for(rows, lookup),
+        setting(spark, "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", largest_share),
+    ):
+        yield

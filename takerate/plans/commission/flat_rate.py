@@ -8,8 +8,6 @@ It differs from the category-rate edition on purpose:
 * the report is labelled by month but summed, and rewarded, per day.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +16,7 @@ from takerate.functions.parsing import read_amount, read_day, read_quantity
 from takerate.functions.text import blank_as_null
 from takerate.operators.checks import Unique, validate
 from takerate.operators.hot_keys import HotKeys, KeyWork
+from takerate.operators.sizing import hashed_lookup, tasks_sized_for
 from takerate.plans.commission.category_rate import BONUS, COMMISSION, MONTH, PAYABLE, REPORT_COLUMNS, item_map
 from takerate.plans.orders.attribution import unseparated_line_id, with_tie_verdict
 from takerate.plans.orders.dimensions import with_category, with_subcategory
@@ -165,15 +164,18 @@ def daily_report(commissions: DataFrame) -> DataFrame:
 
 def store_orders(warehouse: Warehouse, tables: Tables, strict: bool = True) -> None:
     """First stage: replace the order table. If ``strict``, repeated ids stop it before it writes."""
+
+    def check(stored: DataFrame) -> None:
+        with tasks_sized_for(stored):
+            validate("normalized_orders_flat_rate", stored, [Unique("order_unique_id")], fatal=strict)
+
     table = orders_table(warehouse)
     # Rows that are staged on their way into the table are dealt out by day after that.
     staged = strict or table.exists()
-    orders = with_item_maps(cross_match(tables), by_day=not staged)
-    check = partial(validate, "normalized_orders_flat_rate", checks=[Unique("order_unique_id")], fatal=strict)
-    if strict:
-        table.replace(orders, check=check)
-    else:
-        table.replace(orders, shuffle=staged)
+    with hashed_lookup(tables["item_pedido"], tables["produto"]):
+        orders = with_item_maps(cross_match(tables), by_day=not staged)
+        table.replace(orders, shuffle=staged, check=check if strict else None)
+    if not strict:
         check(table.read())
 
 
@@ -184,7 +186,9 @@ def store_commission(warehouse: Warehouse) -> None:
 
 def store_report(warehouse: Warehouse) -> None:
     """Third stage: replace the report from the stored commission."""
-    report_table(warehouse).replace(daily_report(commission_table(warehouse).read()))
+    commissions = commission_table(warehouse).read()
+    with tasks_sized_for(commissions):
+        report_table(warehouse).replace(daily_report(commissions))
 
 
 @query

@@ -4,14 +4,20 @@ import uuid
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from takerate.operators.series import fill_days
+from takerate.plans.commission import flat_rate
 from takerate.plans.orders.gaps import double_attributed_items
 from takerate.plans.quality.audit import duplicate_keys, order_key_collisions
 from takerate.plans.statistics.dependence import gold_category_independence
+from takerate.session import setting
+from takerate.sources.tables import folder_tables
+from takerate.statements import statement
 from takerate.streaming.clusters import OrderLineClusters
-from tests.support import assert_rows, rows_of
+from tests.marketplace import BASIC_ORDERS, DIMENSIONS, write_tables
+from tests.support import assert_matches_sql, assert_rows, plan_of, rows_of
 
 
 @pytest.fixture
@@ -77,3 +83,43 @@ def test_orders_are_attributed_in_tasks_of_bounded_size(assert_widens):
 
 def test_purchases_are_counted_in_tasks_of_bounded_size(assert_widens):
     assert_widens(gold_category_independence)
+
+
+def test_flat_rate_ids_are_checked_and_days_summed_in_tasks_of_bounded_size(spark, warehouse, basic_dir, monkeypatch):
+    widths, validate = [], flat_rate.validate
+
+    def measured(*args, **kwargs):
+        widths.append(widest_stage(spark, lambda: validate(*args, **kwargs)))
+
+    monkeypatch.setattr(flat_rate, "validate", measured)
+    n_tasks = spark.sparkContext.defaultParallelism + 8
+    with setting(spark, "spark.takerate.taskFileBytes", str(1000 // n_tasks)):
+        flat_rate.store_orders(warehouse, folder_tables(spark, basic_dir), strict=False)
+        flat_rate.store_commission(warehouse)
+        widths.append(widest_stage(spark, lambda: flat_rate.store_report(warehouse)))
+    assert len(widths) == 2 and min(widths) >= n_tasks
+    report = flat_rate.report_table(warehouse).read().select(*flat_rate.REPORT_COLUMNS)
+    assert_rows(report, [(10, "2021-1", 6.0, 0, 6.0), (11, "2021-1", 3.6, 0, 3.6)])
+
+
+@pytest.mark.parametrize(("largest_share", "join"), [("1m", "ShuffledHashJoin"), ("10b", "SortMergeJoin")])
+def test_flat_rate_lines_are_sorted_by_product_only_if_a_share_of_the_catalog_is_large(
+    narrow, tmp_path, monkeypatch, largest_share, join
+):
+    best_seller = [(order, 1, "1", str(order)) for order in range(500)]
+    lines = [*BASIC_ORDERS["item_pedido"], *best_seller, (1, None, "1", "10"), (1, 99, "1", "10")]
+    produto = [*DIMENSIONS["produto"], (1, "Mesa", 1), (2, "Cabo", 3)]
+    folder = write_tables(tmp_path, DIMENSIONS | BASIC_ORDERS | {"item_pedido": lines, "produto": produto})
+    narrow.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    narrow.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", largest_share)
+    steps, insert = [], DataFrameWriter.insertInto
+
+    def recording(writer, *args, **kwargs):
+        writer._df.collect()
+        steps.extend(plan_of(writer._df).splitlines())
+        insert(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", recording)
+    assert_matches_sql(flat_rate.flat_rate_orders(narrow, folder), statement("flat_rate_orders"), folder)
+    (lookup,) = (step for step in steps if "Join [id_produto" in step)
+    assert join in lookup and "BuildLeft" not in lookup
